@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,6 +21,7 @@ from tillroll.plans.warehouse import Warehouse
 from tillroll.queries import equivalent_sql
 from tillroll.schemas import DELIVERED
 from tillroll.sources.literals import literal_rows
+from tillroll.sources.tables import Draft
 
 
 def utc(text: str) -> datetime:
@@ -137,3 +139,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_before_publishing(table_name: str) -> Iterator[None]:
+    """Expect the block to stop, as a killed job would, just before that table is published."""
+    publish = Draft.publish
+
+    def publish_or_stop(draft: Draft) -> DataFrame:
+        if draft.table.path.endswith(f"/{table_name}"):
+            raise RuntimeError("stopped on purpose")
+        return publish(draft)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Draft, "publish", publish_or_stop)
+        yield

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what DuckDB gives, on sample, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from tests.support import assert_same_rows, expected
@@ -10,7 +12,10 @@ QUERIES = all_queries()
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
 def test_query_matches_its_sql(spark, any_dir, name):
-    assert_same_rows(QUERIES[name](spark, any_dir), expected(any_dir, name))
+    result = QUERIES[name](spark, any_dir)
+    assert_same_rows(result, expected(any_dir, name))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 def test_line_fact_keeps_every_line_and_gives_each_its_own_id(spark, any_dir):

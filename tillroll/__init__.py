@@ -1,3 +1,7 @@
 """Receipt analytics on Spark: from raw JSON exports to a checked warehouse and its reports."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

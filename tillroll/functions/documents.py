@@ -48,10 +48,11 @@ class JsonValue:
         return self._read("string")
 
     def text(self) -> Column:
-        return self._only("STRING")
+        # Of the JSON types only strings convert to binary, which saves asking for the type.
+        return self._read("binary").cast("string")
 
     def flag(self) -> Column:
-        return self._only("BOOLEAN")
+        return F.when(self._type() == "BOOLEAN", self._read("boolean"))
 
     def number(self) -> Column:
         """A JSON number, or text that spells one."""
@@ -59,7 +60,8 @@ class JsonValue:
 
     def timestamp(self) -> Column:
         """The instant in a ``{"$date": epoch milliseconds}`` wrapper."""
-        return epoch_millis_to_timestamp(self["$date"]._only("BIGINT"))
+        millis = self["$date"]
+        return F.when(millis._type() == "BIGINT", epoch_millis_to_timestamp(millis._read("long")))
 
     def elements(self) -> Column:
         return self._read("array<variant>")
@@ -84,9 +86,6 @@ class JsonValue:
     def _type(self) -> Column:
         return F.schema_of_variant(self._read("variant"))
 
-    def _only(self, sql_type: str) -> Column:
-        return F.when(self._type() == sql_type, self._read(sql_type))
-
 
 def parse_document(line: ColumnOrName) -> Column:
     """Parse a line that holds exactly one JSON object; any other line gives null.

@@ -7,8 +7,11 @@ from tillroll.functions import ColumnOrName, as_column
 
 
 def surrogate_key(*parts: ColumnOrName) -> Column:
-    """A 32-character id derived from non-null parts, so retries and reruns give the same one."""
-    return F.md5(F.concat_ws(":", *[as_column(part).cast("string") for part in parts]))
+    """An id spelt from non-null parts that hold no colon, so retries and reruns give the same one.
+
+    The parts are not hashed: neighbouring ids then share a prefix and compress to a few bytes.
+    """
+    return F.concat_ws(":", *[as_column(part).cast("string") for part in parts])
 
 
 def row_hash(*values: ColumnOrName, seed: int = 0) -> Column:

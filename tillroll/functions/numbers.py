@@ -15,8 +15,7 @@ _SHORT_DIGITS = r"^[0-9]{1,9}\z"
 
 def coerce_number(text: ColumnOrName) -> Column:
     """Decimal text as a number with ten places; ``NaN``, ``$4.50``, ``4,50`` and such give null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(NUMBER))
+    return F.regexp_extract(text, _DECIMAL_TEXT, 0).try_cast(NUMBER)
 
 
 def digits_to_int(text: ColumnOrName) -> Column:

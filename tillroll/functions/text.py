@@ -1,5 +1,6 @@
 """Text clean-up for brand names, codes and till descriptions."""
 
+import string
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from tillroll.schemas import CONSUMER, ITEM_NOT_FOUND, UNKNOWN
 
 # ASCII white space: codes 9 to 13 and 28 to 32.
 _WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
+# Listed one by one: Java tests such a class with one table lookup, many times faster than ranges.
+_ALPHANUMERIC = string.ascii_letters + string.digits
 
 
 def decompose(text: ColumnOrName) -> Column:
@@ -18,7 +21,7 @@ def decompose(text: ColumnOrName) -> Column:
     decomposed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True)
     )
-    return F.when(F.octet_length(text) > F.length(text), decomposed).otherwise(text)
+    return F.when(_has_non_ascii(text), decomposed).otherwise(text)
 
 
 def normalize_text(text: ColumnOrName) -> Column:
@@ -29,20 +32,22 @@ def normalize_text(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     spelt_out = F.replace(decompose(text), F.lit("&"), F.lit("and"))
-    kept = F.regexp_replace(spelt_out, f"[^A-Za-z0-9{_WHITE_SPACE}]+", "")
+    kept = F.regexp_replace(spelt_out, f"[^{_ALPHANUMERIC}{_WHITE_SPACE}]+", "")
     return F.when(text != "", F.btrim(kept, F.lit(_WHITE_SPACE)))
 
 
 def words(text: ColumnOrName) -> Column:
     """The runs of ASCII letters and digits in a text, in upper case and in order."""
-    spaced = F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
+    spaced = F.upper(F.regexp_replace(text, f"[^{_ALPHANUMERIC} ]+", " "))
     return F.array_remove(F.split(spaced, " "), "")
 
 
 def unaccented_words(text: ColumnOrName) -> Column:
-    """Like :func:`words`, but accented letters and apostrophes do not split a word."""
+    """Like :func:`words`, but an accented letter counts as its plain one."""
+    text = as_column(text)
     without_symbols = F.regexp_replace(text, r"\p{So}", " ")
-    return words(F.regexp_replace(decompose(without_symbols), r"[\p{M}'’]", ""))
+    unaccented = F.regexp_replace(decompose(without_symbols), r"\p{M}", "")
+    return words(F.when(_has_non_ascii(text), unaccented).otherwise(text))
 
 
 def consonants(word: ColumnOrName) -> Column:
@@ -58,12 +63,10 @@ def contains_ignore_case(text: ColumnOrName, needle: Column) -> Column:
 
 
 def first_keyword(text: ColumnOrName, keywords: Iterable[str]) -> Column:
-    """The position, from 0, of the first keyword that occurs in ``text``; null if none does."""
-    matches = [
-        F.when(contains_ignore_case(text, F.lit(keyword)), position)
-        for position, keyword in enumerate(keywords)
-    ]
-    return F.coalesce(*matches, F.lit(None).cast("int"))
+    """The position, from 0, of the first keyword that occurs in ``text``; -1 if none does."""
+    # Testing all keywords, not stopping at the first, lets Spark lower the text only once.
+    matches = F.array(*[contains_ignore_case(text, F.lit(keyword)) for keyword in keywords])
+    return F.array_position(matches.cast("array<boolean>"), True).cast("int") - 1
 
 
 def label_by_keywords(text: ColumnOrName, rules: Iterable[tuple[str, str]]) -> Column:
@@ -107,3 +110,7 @@ def is_real_barcode(barcode: ColumnOrName) -> Column:
 def is_real_description(description: ColumnOrName) -> Column:
     """Whether a description says anything: not null, empty or the placeholder."""
     return ~as_column(description).isin("", ITEM_NOT_FOUND)
+
+
+def _has_non_ascii(text: Column) -> Column:
+    return F.octet_length(text) > F.length(text)

@@ -98,12 +98,13 @@ class WordVoteModel:
 def tokenize(texts: DataFrame) -> DataFrame:
     """The distinct ``barcode, token`` pairs of ``barcode, description`` rows.
 
-    Each word also stands for its consonants, so a till's abbreviation meets the full spelling.
+    The first word, usually the brand, also stands for its consonants, so that a till's
+    abbreviation meets the full spelling.
     """
     with_words = texts.select("barcode", unaccented_words("description").alias("words"))
-    words = with_words.select("barcode", F.explode(F.array_append("words", _ANY_TEXT)).alias("word"))
-    tokens = F.explode(F.array_distinct(F.array("word", consonants("word"))))
-    return words.distinct().select("barcode", tokens.alias("token")).distinct()
+    further = F.array_compact(F.array(F.lit(_ANY_TEXT), consonants(F.get("words", 0))))
+    tokens = F.explode(F.concat("words", further)).alias("token")
+    return with_words.select("barcode", tokens).distinct()
 
 
 def predict_missing(

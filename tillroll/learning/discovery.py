@@ -32,7 +32,7 @@ def discover_unlisted_brands(
     * it stands first in ``min_lead_share`` of its uses, unlike a product word that only leads when
       the brand is left out;
     * most lines that it opens have no brand yet, by barcode or by rule;
-    * no known brand starts with it, and it abbreviates neither one of those nor another find.
+    * no known brand starts with it, and it abbreviates no other word that opens a line.
     """
     texts = materialize(_described(items, brands, rules))
     opening = texts.groupBy(F.get("words", 0).alias("word")).agg(
@@ -48,17 +48,14 @@ def discover_unlisted_brands(
         .groupBy("word")
         .agg(F.sum("lines").alias("uses"))
     )
-    candidates = (
-        opening.join(uses, "word")
+    spelt_out = _fold_abbreviations(materialize(opening.join(uses, "word")))
+    return (
+        find_orphans(spelt_out, _known_words(brands, rules), "word")
         .withColumn("lead_share", ratio("line_count", "uses"))
-        .where(F.col("word").rlike("^[A-Z]{2}"))
+        .where(F.col("word").rlike("^[A-Z]{3}"))
+        .where(F.col("varied") & (F.col("line_count") >= min_lines))
         .where(F.col("lead_share") >= min_lead_share)
         .where(F.col("unbranded_lines") * 2 > F.col("line_count"))
-    )
-    unknown = materialize(find_orphans(candidates, _known_words(brands, rules), "word"))
-    return (
-        _fold_abbreviations(unknown)
-        .where(F.col("varied") & (F.col("line_count") >= min_lines) & (F.length("word") >= 3))
         .select(
             F.initcap("word").alias("proposed_name"),
             F.lower("word").alias("keyword"),
@@ -89,14 +86,17 @@ def _described(items: DataFrame, brands: DataFrame, rules: DataFrame) -> DataFra
 
 
 def _known_words(brands: DataFrame, rules: DataFrame) -> DataFrame:
-    """The first word of every known name, code, keyword and label, in full and abbreviated."""
+    """The first word of each known name, code, keyword and label, as a till might print it."""
 
     def each_of(*columns: str | Column) -> Column:
         return F.explode(F.array(*columns)).alias("word")
 
-    names = brands.select(each_of("name", "brand_code")).union(rules.select(each_of("keyword", "label")))
-    first_words = names.distinct().select(F.get(unaccented_words("word"), 0).alias("word"))
-    return first_words.select(each_of("word", consonants("word")))
+    names = brands.select(each_of("name", "brand_code"))
+    names = names.union(rules.select(each_of("keyword", "label"))).distinct()
+    first_words = names.select(F.get(unaccented_words("word"), 0).alias("word"))
+    # The catalogue drops apostrophes, so its "Zeds" may be a till's "Zed's".
+    stems = first_words.select(each_of("word", F.regexp_replace("word", "S$", "")))
+    return stems.select(each_of("word", consonants("word")))
 
 
 def _fold_abbreviations(words: DataFrame) -> DataFrame:

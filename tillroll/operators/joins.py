@@ -9,6 +9,8 @@ Keys = str | Sequence[str]
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 _BYTES_PER_HASHED_ROW = 64
+# 2^27 bits are at most 2^21 rows of two longs, 32 MB, however many keys they stand for.
+_FILTER_BITS = 2**27
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -20,7 +22,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner")
     just aggregated by the key would switch it off. Joining on the key's hash as well gives the
     join a partitioning of its own, which always meets both conditions.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
@@ -39,15 +41,36 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     return join_lookup(rows, wanted.select(on).distinct(), on, "left_semi").select(*rows.columns)
 
 
+def probably_matching(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """The rows whose key occurs in ``wanted`` and a few others, without shuffling ``rows``.
+
+    Use it ahead of an exact step. The wanted keys are hashed into a Bloom filter of bounded size,
+    which is broadcast. More keys do not make it larger; they only let more other rows through.
+    """
+    bit = F.xxhash64(*_names(on)).bitwiseAND(_FILTER_BITS - 1)
+    word, mask = F.shiftright("_bit", 6), F.expr("shiftleft(1L, int(_bit & 63))")
+    bits = wanted.select(bit.alias("_bit")).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) != 0)
+    return rows.withColumn("_bit", bit).join(F.broadcast(bits), is_set, "left_semi").drop("_bit")
+
+
 def find_orphans(child: DataFrame, parent: DataFrame, on: Keys) -> DataFrame:
     """The child rows whose key is null or occurs in no parent row."""
     return join_lookup(child, parent.select(on).distinct(), on, "left_anti").select(*child.columns)
 
 
+def aggregate_orphans(child: DataFrame, parent: DataFrame, on: str, *measures: Column) -> DataFrame:
+    """Aggregates over the orphans of each key. Each task shuffles one row per key."""
+    # An outer join, because the optimizer would move an anti join ahead of the aggregation.
+    known = parent.select(on).distinct().withColumn("_known", F.lit(True))
+    per_key = child.groupBy(on).agg(*measures).join(known, on, "left")
+    return per_key.where(F.col("_known").isNull()).drop("_known")
+
+
 def count_orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
-    """One row with the ``count`` of orphans. Only one row per key is shuffled."""
-    orphaned_keys = child.groupBy(on).count().join(parent.select(on).distinct(), on, "left_anti")
-    return orphaned_keys.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
+    """One row with the ``count`` of orphans."""
+    orphans = aggregate_orphans(child, parent, on, F.count("*").alias("count"))
+    return orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
 
 
 def join_child_totals(parent: DataFrame, child: DataFrame, on: str, *measures: Column) -> DataFrame:
@@ -68,3 +91,7 @@ def fits_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     """Measure whether a single column of text keys is small enough to send to every executor."""
     size = F.sum(F.octet_length(keys.columns[0]) + _BYTES_PER_HASHED_ROW)
     return (keys.agg(size).first()[0] or 0) <= max_bytes
+
+
+def _names(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

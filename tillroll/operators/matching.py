@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_lookup, probably_matching
 
 
 def candidate_substrings(texts: DataFrame, needles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -15,19 +15,20 @@ def candidate_substrings(texts: DataFrame, needles: DataFrame, keys: Sequence[st
     each text contains, some more than once. Testing every needle on every text would be quadratic
     for a key that has many of both. Here a text meets only the distinct lengths of its key's
     needles: a length with one needle takes one test, and any other gives the text's windows of
-    that length.
+    that length. Nearly all windows that are no needle are dropped in the task that makes them.
     """
     # Offsets into bytes take constant time, and UTF-8 only ever matches on whole characters.
-    needle, text = F.col("needle").cast("binary"), F.col("text").cast("binary")
+    needle, text = F.col("needle").cast("binary"), F.col("_bytes")
+    encoded = texts.withColumn("_bytes", F.col("text").cast("binary"))
     width, low, high = F.col("_width"), F.col("_low"), F.col("_high")
     lengths = needles.groupBy(*keys, F.length(needle).alias("_width")).agg(
         F.min(needle).alias("_low"), F.max(needle).alias("_high")
     )
     if keys:
-        probes = join_lookup(texts, lengths, keys)
+        probes = join_lookup(encoded, lengths, keys)
     else:
         every_length = lengths.agg(F.collect_list(F.struct(width, low, high))).scalar()
-        probes = texts.withColumn("_lengths", every_length).select("*", F.inline("_lengths"))
+        probes = encoded.withColumn("_lengths", every_length).select("*", F.inline("_lengths"))
 
     alone = low == high
     last_start = F.length(text) - width + 1
@@ -35,11 +36,10 @@ def candidate_substrings(texts: DataFrame, needles: DataFrame, keys: Sequence[st
         last_start >= 1, F.sequence(F.lit(1), last_start)
     )
     piece = F.when(alone, low).otherwise(text.substr(F.col("_start"), width))
-    return (
-        probes.withColumn("_start", F.explode(starts))
-        .where(piece.between(low, high))
-        .select(*texts.columns, piece.cast("string").alias("needle"))
+    pieces = probes.withColumn("_start", F.explode(starts)).select(
+        *texts.columns, piece.cast("string").alias("needle")
     )
+    return probably_matching(pieces, needles, [*keys, "needle"])
 
 
 def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:

@@ -93,17 +93,15 @@ def running_total(
     )
 
 
-def lower_median(rows: DataFrame, key: str, price: str, name: str) -> DataFrame:
+def lower_median(counts: DataFrame, key: str, price: str, name: str) -> DataFrame:
     """The exact lower median of a ``decimal(10,2)`` column per key, beside its ``value_count``.
 
-    Rows shrink to counts per price. The middle is then found among bands of 1,000.00 and again
-    inside the one band that holds it, so no task sorts more than 200,000 rows for a key.
+    ``counts`` has the ``count`` of each key and price, and is read twice. The middle is found among
+    bands of 1,000.00 and again inside the one band that holds it, so no task sorts more than
+    200,000 rows for a key.
     """
-    prices = (
-        rows.dropna(subset=[key, price])
-        .groupBy(key, price)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.floor(F.col(price) / 1000))
+    prices = counts.withColumnRenamed("count", "_rows").withColumn(
+        "_band", F.floor(F.col(price).cast("double") / 1000)
     )
     per_key = Window.partitionBy(key)
     bands = (

@@ -14,19 +14,27 @@ DISTINCT_PRECISION = 14
 MERGE_GROUPS = 256
 
 
-def distinct_sketch(value: ColumnOrName) -> Column:
-    """Aggregate the non-null values into a HyperLogLog sketch."""
+def sketch_key(value: ColumnOrName) -> Column:
+    """What stands for a value in a sketch, which takes few types and would skip empty text.
+
+    Select it ahead of the aggregation, where it is compiled and makes shuffled rows narrow.
+    """
     value = as_column(value)
-    # The sketch takes few types and skips empty text; hashing first lifts both limits.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_PRECISION)
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def distinct_sketch(key: ColumnOrName) -> Column:
+    """Aggregate the results of :func:`sketch_key` into a HyperLogLog sketch."""
+    return F.hll_sketch_agg(key, DISTINCT_PRECISION)
 
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """Every column's exact ``non_null_count`` and estimated distinct values, from one pass."""
     names = rows.columns
-    groups = rows.groupBy(_merge_group()).agg(
-        *[F.count(quoted(name)).alias(f"count_{i}") for i, name in enumerate(names)],
-        *[distinct_sketch(quoted(name)).alias(f"sketch_{i}") for i, name in enumerate(names)],
+    keys = rows.select(*[sketch_key(quoted(name)).alias(f"key_{i}") for i, name in enumerate(names)])
+    groups = keys.groupBy(_merge_group()).agg(
+        *[F.count(key).alias(f"count_{i}") for i, key in enumerate(keys.columns)],
+        *[distinct_sketch(key).alias(f"sketch_{i}") for i, key in enumerate(keys.columns)],
     )
 
     def summary(i: int) -> Column:

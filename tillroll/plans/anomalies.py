@@ -70,9 +70,14 @@ def price_outliers(items: DataFrame, factor: int = 5, min_lines: int = 5) -> Dat
     """
     price, median = F.col("item_price"), F.col("median_price")
     priced = items.where(is_real_barcode("barcode") & (price > 0))
-    medians = lower_median(priced, "barcode", "item_price", "median_price")
-    return (
-        join_lookup(priced, medians.where(F.col("value_count") >= min_lines), "barcode")
+    prices = materialize(priced.groupBy("barcode", "item_price").count())
+    medians = lower_median(prices, "barcode", "item_price", "median_price")
+    # Written out so that Spark sees how few they are before it decides to shuffle the lines.
+    odd_prices = materialize(
+        join_lookup(prices, medians.where(F.col("value_count") >= min_lines), "barcode")
         .where((price > median * factor) | (price * factor < median))
-        .select("receipt_id", "barcode", "item_price", "median_price")
+        .select("barcode", "item_price", "median_price")
+    )
+    return join_lookup(priced, odd_prices, ["barcode", "item_price"]).select(
+        "receipt_id", *odd_prices.columns
     )

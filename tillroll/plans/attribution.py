@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import ratio
 from tillroll.functions.text import is_real_barcode, is_real_description, normalize_text, words
 from tillroll.operators.graph import spread_labels
-from tillroll.operators.joins import attach_scalar, find_orphans, join_lookup, keep_matching
+from tillroll.operators.joins import (
+    attach_scalar,
+    find_orphans,
+    join_lookup,
+    keep_matching,
+    probably_matching,
+)
 from tillroll.operators.ranking import pick_survivor
 from tillroll.plans.keywords import apply_rules
 from tillroll.plans.warehouse import SCAN_MONTH, Warehouse
@@ -38,9 +44,13 @@ def label_descriptions(items: DataFrame, rules: DataFrame) -> DataFrame:
 
 def brand_coverage_by_month(warehouse: Warehouse, rules: DataFrame) -> DataFrame:
     """How many of each month's lines, and how much spend, get a brand by barcode or by keyword."""
+
+    def with_keyword_flag(lines: DataFrame) -> DataFrame:
+        return apply_rules(lines, rules).withColumn("has_keyword", F.col("rule_id").isNotNull())
+
     per_barcode = (
-        apply_rules(warehouse.dated_items, rules)
-        .groupBy(SCAN_MONTH, "barcode", F.col("rule_id").isNotNull().alias("has_keyword"))
+        warehouse.dated_items(with_keyword_flag)
+        .groupBy(SCAN_MONTH, "barcode", "has_keyword")
         .agg(F.count("*").alias("line_count"), F.sum("final_price").alias("spend"))
     )
     listed = warehouse.brands.select("barcode", F.lit(True).alias("listed"))
@@ -92,35 +102,37 @@ def _significant_digits() -> Column:
 def backfill_missing_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
     """Propose for each unlisted barcode the known brand code that most of its lines mention.
 
-    A description is cut into runs of words as long as the codes are, and the runs are joined to
-    the codes, so the work does not grow with the number of codes.
+    Each word of a description is joined to the lengths of the codes that start with it, and the
+    runs of words of those lengths to the codes, so the work does not grow with the codes' number.
     """
-    code_words = words("brand_code")
-    phrases = (
+    phrases = materialize(
         brands.select("brand_code")
         .distinct()
-        .select(F.array_join(code_words, " ").alias("brand_code"), F.size(code_words).alias("size"))
+        .select(words("brand_code").alias("words"))
+        .select(
+            F.array_join("words", " ").alias("brand_code"),
+            F.get("words", 0).alias("word"),
+            F.size("words").alias("size"),
+        )
         .where(~F.col("brand_code").isin("", UNKNOWN))
     )
     unlisted = find_orphans(items.where(F.col("barcode").isNotNull()), brands, "barcode")
     texts = materialize(unlisted.groupBy("barcode", "description").count())
 
-    def runs(size: Column) -> Column:
-        last = F.size("words") - size + 1
-        starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array())
-        return F.transform(starts, lambda start: F.array_join(F.slice("words", start, size), " "))
-
-    mentions = (
-        attach_scalar(texts, phrases.agg(F.collect_set("size").alias("sizes")))
-        .withColumn("words", words("description"))
-        .select(
-            "barcode",
-            "count",
-            F.explode(F.array_distinct(F.flatten(F.transform("sizes", runs)))).alias("brand_code"),
-        )
+    starts = (
+        attach_scalar(texts, phrases.agg(F.max("size").alias("longest")))
+        .withColumns({"words": words("description"), "text": F.unhex(F.md5("description"))})
+        .select("*", F.posexplode("words").alias("start", "word"))
+        .withColumn("ahead", F.slice("words", F.col("start") + 1, F.col("longest")))
     )
+    lengths = phrases.select("word", "size").distinct()
+    runs = join_lookup(probably_matching(starts, phrases, "word"), lengths, "word").select(
+        "barcode", "text", "count", F.array_join(F.slice("ahead", 1, "size"), " ").alias("brand_code")
+    )
+    # A line that mentions a code twice supports it once.
     support = (
-        keep_matching(mentions, phrases, "brand_code")
+        keep_matching(runs, phrases, "brand_code")
+        .distinct()
         .groupBy("barcode", "brand_code")
         .agg(F.sum("count").alias("supporting_lines"))
     )

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import seconds_between
 from tillroll.operators.reshape import union_labelled
-from tillroll.operators.sketches import column_cardinality, distinct_sketch, frequent_values
+from tillroll.operators.sketches import (
+    column_cardinality,
+    distinct_sketch,
+    frequent_values,
+    sketch_key,
+)
 from tillroll.plans.staging import Staging
 from tillroll.plans.warehouse import SCAN_MONTH, Warehouse, join_receipt_lines
 from tillroll.schemas import MONEY_TOTAL
@@ -22,14 +27,16 @@ def brand_reach_sketches(warehouse: Warehouse) -> DataFrame:
 
     Store these, and :func:`brand_reach` estimates any range of months without the facts.
     """
-    dated = warehouse.dated_receipts.where(F.col(SCAN_MONTH).isNotNull())
+    dated = warehouse.dated_receipts.where(F.col(SCAN_MONTH).isNotNull()).withColumns(
+        {"user_key": sketch_key("user_id"), "receipt_key": sketch_key("receipt_id")}
+    )
     return (
         join_receipt_lines(dated, warehouse.items, warehouse.brand_names)
         .groupBy("brand_name", SCAN_MONTH)
         .agg(
             F.count("*").alias("line_count"),
-            distinct_sketch("user_id").alias("users"),
-            distinct_sketch("receipt_id").alias("receipts"),
+            distinct_sketch("user_key").alias("users"),
+            distinct_sketch("receipt_key").alias("receipts"),
         )
     )
 

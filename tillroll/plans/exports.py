@@ -32,6 +32,11 @@ class Export:
     parse: Callable[[DataFrame], DataFrame]
     datasets: tuple[str, ...]
 
+    def columns_for(self, datasets: Collection[str]) -> list[str]:
+        """The parsed columns that ``datasets`` are made of. The others are never computed."""
+        own = CLEANED[self.name].fieldNames() if self.name in datasets else [self.key]
+        return own + [child for child in self.datasets[1:] if child in datasets]
+
 
 EXPORTS = (
     Export("receipts", "receipt_id", parse_receipts, ("receipts", "items")),
@@ -60,7 +65,7 @@ def clean_exports(
     """
     exports = exports_for(datasets)
     with ExitStack() as scratch:
-        sort_out = partial(_sort_out, spark, scratch, locations.raw, strict, settle_repeats)
+        sort_out = partial(_sort_out, spark, scratch, locations.raw, datasets, strict, settle_repeats)
         outcomes = run_concurrently(spark, {e.name: partial(sort_out, e) for e in exports})
         writes = {}
         for export in exports:
@@ -103,6 +108,7 @@ def _sort_out(
     spark: SparkSession,
     scratch: ExitStack,
     raw: str,
+    datasets: Collection[str],
     strict: bool,
     settle_repeats: bool,
     export: Export,
@@ -110,9 +116,9 @@ def _sort_out(
     """Parse an export once. Gives its parsed lines and its ``problem, doc`` rejects."""
     lines = export.parse(read_lines(spark, f"{raw}/{export.name}.json"))
     unusable = F.col(export.key).isNull()
-    parsed = scratch.enter_context(
-        temporarily_materialized(lines.withColumn("doc", F.when(unusable, F.col("doc"))))
-    )
+    columns = export.columns_for(export.datasets if settle_repeats else datasets)
+    kept = lines.select(*columns, F.when(unusable, F.col("doc")).alias("doc"))
+    parsed = scratch.enter_context(temporarily_materialized(kept))
     rejects = {"unusable": parsed.where(unusable).select("doc")}
     if strict and (example := rejects["unusable"].first()):
         raise UnusableLinesError(

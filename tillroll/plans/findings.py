@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import exact_product, ratio
 from tillroll.functions.times import week_bucket
-from tillroll.operators.joins import find_orphans
+from tillroll.operators.joins import aggregate_orphans, find_orphans
 from tillroll.operators.reshape import names_that_hold
 from tillroll.plans.quality import breaks_any, count_rules, date_rules, sign_rules, with_line_totals
 from tillroll.plans.warehouse import Warehouse
@@ -46,13 +46,15 @@ def reconcile_receipts(warehouse: Warehouse) -> DataFrame:
 
 def unknown_users(warehouse: Warehouse) -> DataFrame:
     """The user ids that receipts name but the user dimension lacks, with their activity."""
-    activity = warehouse.receipts.groupBy("user_id").agg(
+    return aggregate_orphans(
+        warehouse.receipts,
+        warehouse.users,
+        "user_id",
         F.count("*").alias("receipt_count"),
         F.sum("total_spent").alias("total_spent"),
         F.min("date_scanned").alias("first_scan"),
         F.max("date_scanned").alias("last_scan"),
     )
-    return find_orphans(activity, warehouse.users, "user_id")
 
 
 def weekly_quality_alerts(

@@ -63,7 +63,7 @@ def build_model(
         if table == FCT_RECEIPTS:
             return views.dated_receipts
         if table == FCT_ITEMS and FCT_RECEIPTS in tables:
-            return views.dated_items
+            return views.dated_items()
         return views.table(table)
 
     def prepare(table: ModelTable, rows: DataFrame) -> Draft:

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import surrogate_key
 from tillroll.operators.joins import fits_broadcast, join_lookup, keep_matching
 from tillroll.operators.ranking import pick_survivor
 from tillroll.operators.reshape import conform_columns, explode_children
@@ -22,7 +23,7 @@ from tillroll.plans.warehouse import SCAN_MONTH, with_scan_month
 from tillroll.schemas import CLEANED, DIM_BRANDS, DIM_USERS, FCT_ITEMS, FCT_RECEIPTS, FEED
 from tillroll.session import run_concurrently
 from tillroll.sources.scratch import temporarily_materialized
-from tillroll.sources.tables import Draft, StoredTable, Version, partition_name
+from tillroll.sources.tables import Draft, StoredTable, Version, partitions_of
 from tillroll.sources.targets import FolderTarget
 
 log = logging.getLogger(__name__)
@@ -162,8 +163,8 @@ def _merge_facts(target: FolderTarget, messages: DataFrame) -> None:
     )
     with temporarily_materialized(newer) as changes:
         # A new receipt "leaves" the null month, which holds any lines that were waiting for it.
-        touched = changes.select(F.explode(F.array(SCAN_MONTH, "month_left"))).distinct()
-        months = {partition_name(SCAN_MONTH, month) for (month,) in touched.collect()}
+        either_month = F.explode(F.array(SCAN_MONTH, "month_left")).alias(SCAN_MONTH)
+        months = partitions_of(changes.select(either_month), SCAN_MONTH)
         if not months:
             return
         changed_ids = changes.select("receipt_id")
@@ -171,10 +172,9 @@ def _merge_facts(target: FolderTarget, messages: DataFrame) -> None:
         writes = {}
         if items_base.number:
             lines = explode_children(changes, ["receipt_id", SCAN_MONTH, "message_id"], "items")
-            position = F.concat_ws("#", "message_id", "position")
-            writes["items"] = partial(
-                swap, items, items_base, model.fct_items(lines, position).drop("position")
-            )
+            item_id = surrogate_key(F.lit("message"), "message_id", "position")
+            new_lines = model.fct_items(lines, item_id).drop("position")
+            writes["items"] = partial(swap, items, items_base, new_lines)
         writes["receipts"] = partial(swap, receipts, receipts_base, changes.drop("items", "month_left"))
         # Receipts are published last: until then, a repeat finds the same changes to apply.
         for draft in run_concurrently(target.spark, writes).values():

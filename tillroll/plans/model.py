@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import surrogate_key
 from tillroll.functions.numbers import digits_to_int
 from tillroll.functions.text import recode_values
-from tillroll.operators.joins import join_lookup, keep_matching
+from tillroll.operators.joins import join_lookup, probably_matching
 from tillroll.operators.matching import candidate_substrings
 from tillroll.operators.ranking import pick_survivor
 from tillroll.operators.reshape import conform_columns
@@ -22,6 +22,7 @@ from tillroll.schemas import (
     FINISHED,
     TEXT,
     TEXT_LIMITS,
+    ModelTable,
 )
 
 # The business calls a receipt accepted once the source system has finished it.
@@ -36,38 +37,40 @@ def dim_users(users: DataFrame) -> DataFrame:
 def fct_receipts(receipts: DataFrame) -> DataFrame:
     """The receipts in the model's types, finished ones reading accepted. Extra columns stay."""
     status = recode_values("rewards_receipt_status", STATUS_RECODING)
-    extra = receipts.drop(*FCT_RECEIPTS.columns).columns
-    return conform_columns(
-        receipts.withColumn("rewards_receipt_status", status), FCT_RECEIPTS.schema, extra
-    )
+    recoded = receipts.withColumn("rewards_receipt_status", status)
+    return conform_columns(recoded, FCT_RECEIPTS.schema, _extra_columns(receipts, FCT_RECEIPTS))
 
 
-def fct_items(items: DataFrame, position: Column | None = None) -> DataFrame:
+def fct_items(items: DataFrame, item_id: Column | None = None) -> DataFrame:
     """The lines in the model's types, each with its own id. Extra columns stay.
 
-    Identical lines are separate purchases, so the id comes from the receipt and a ``position``
-    that tells its lines apart. By default that is where the line is stored, which takes no shuffle.
+    Identical lines are separate purchases, so an id cannot come from a line's values. By default
+    it comes from where the line is stored, which takes no shuffle.
     """
-    item_id = surrogate_key("receipt_id", stored_position(items) if position is None else position)
-    extra = items.drop(*FCT_ITEMS.columns).columns
-    return conform_columns(items.withColumn("item_id", item_id), FCT_ITEMS.schema, extra)
+    identified = items.withColumn("item_id", _stored_position(items) if item_id is None else item_id)
+    return conform_columns(identified, FCT_ITEMS.schema, _extra_columns(items, FCT_ITEMS))
 
 
-def stored_position(rows: DataFrame) -> Column:
+def _stored_position(rows: DataFrame) -> Column:
     """A row's Parquet file and place in it or, for other sources, its task and place in that."""
-    in_file = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
     try:
-        metadata = rows.select(rows.metadataColumn("_metadata")).schema[0].dataType
+        metadata = rows.select(rows.metadataColumn("_metadata")).schema[0].dataType.fieldNames()
     except AnalysisException:
-        return F.monotonically_increasing_id()
-    return in_file if "row_index" in metadata.fieldNames() else F.monotonically_increasing_id()
+        metadata = []
+    if "row_index" in metadata:
+        return surrogate_key(F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index")
+    return surrogate_key(F.monotonically_increasing_id())
+
+
+def _extra_columns(rows: DataFrame, table: ModelTable) -> list[str]:
+    return [name for name in rows.columns if name not in table.columns]
 
 
 def dim_brands(brands: DataFrame, items: DataFrame) -> DataFrame:
     """One catalogue entry per barcode: one that receipt lines confirm, then the lowest id.
 
-    Evidence only matters where a barcode has several entries, so the lines of all other barcodes
-    are dropped before any description is looked at.
+    Evidence only matters where a barcode has several entries, so the lines of other barcodes are
+    dropped before anything is shuffled.
     """
     contested = (
         brands.groupBy("barcode")
@@ -75,7 +78,7 @@ def dim_brands(brands: DataFrame, items: DataFrame) -> DataFrame:
         .where(F.col("_entries") > 1)
         .select("barcode")
     )
-    entries = verify_by_evidence(brands, keep_matching(items, contested, "barcode"))
+    entries = verify_by_evidence(brands, probably_matching(items, contested, "barcode"))
     return pick_survivor(entries, ["barcode"], entry_precedence()).select(*DIM_BRANDS.columns)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import format_currency, rounded_quotient
@@ -30,21 +30,26 @@ def top_brands_latest_month(
     warehouse: Warehouse, k: int = 5, count: Counting = "lines"
 ) -> DataFrame:
     """The most scanned brands of the latest month with receipts; none if it has no branded line."""
-    lines = join_lookup(_latest_lines(warehouse), warehouse.brand_names, "barcode")
-    return _most_scanned(_scans_per_brand(lines, count), k).drop("latest_month")
+    lines, _ = warehouse.latest_lines()
+    return _most_scanned(_scans_per_brand(warehouse, lines, count), k).drop("latest_month")
 
 
 def top_brands_by_description(warehouse: Warehouse, rules: DataFrame, k: int = 5) -> DataFrame:
     """The brands on the most receipts of the latest month, named by keyword and not by barcode."""
-    lines = apply_rules(_latest_lines(warehouse), rules)
-    return _most_scanned(_scans_per_brand(lines, "receipts"), k)
+    lines, _ = warehouse.latest_lines()
+    brands = apply_rules(lines, rules).groupBy(SCAN_MONTH, "brand_name")
+    return _most_scanned(brands.agg(F.count_distinct("receipt_id").alias("scans")), k)
 
 
 def top_brands_latest_branded_month(
     warehouse: Warehouse, k: int = 5, count: Counting = "lines"
 ) -> DataFrame:
     """The most scanned brands of the latest month in which any line has a known brand."""
-    scans = materialize(_scans_per_brand(dated_branded_lines(warehouse), count))
+    lines, _ = warehouse.latest_lines()
+    scans = materialize(_scans_per_brand(warehouse, lines, count))
+    # The latest month nearly always qualifies, so the whole history is only a second resort.
+    if scans.isEmpty():
+        scans = materialize(_scans_per_brand(warehouse, warehouse.dated_items(), count))
     return _most_scanned(filter_latest_months(scans, SCAN_MONTH), k)
 
 
@@ -56,12 +61,12 @@ def brand_rank_month_over_month(
     A rank worse than ``k`` reads null. If the month before has no receipts at all, the latest
     month stands in for it, unless ``strict_previous`` is set.
     """
-    months = filter_latest_months(warehouse.dated_receipts, SCAN_MONTH, 2)
-    latest = warehouse.dated_receipts.agg(F.max(SCAN_MONTH)).scalar()
-    before = F.add_months(latest, -1) if strict_previous else months.agg(F.min(SCAN_MONTH)).scalar()
+    lines, months = warehouse.latest_lines(2)
+    latest, earliest = (F.lit(months[end] if months else None).cast("date") for end in (0, -1))
+    before = F.add_months(latest, -1) if strict_previous else earliest
 
-    lines = join_lookup(_latest_lines(warehouse, 2), warehouse.brand_names, "barcode")
-    leaders = top_ranks_per_group(_scans_per_brand(lines, "receipts"), [SCAN_MONTH], "scans", k)
+    scans = _scans_per_brand(warehouse, lines, "receipts")
+    leaders = top_ranks_per_group(scans, [SCAN_MONTH], "scans", k)
     ranks = pivot_periods(
         leaders, "brand_name", SCAN_MONTH, "rank", {"current_rank": latest, "previous_rank": before}
     )
@@ -70,7 +75,7 @@ def brand_rank_month_over_month(
 
 def monthly_brand_rankings(warehouse: Warehouse, k: int = 5) -> DataFrame:
     """Every month's leading brands by receipts, beside their rank a month earlier, however low."""
-    scans = materialize(_scans_per_brand(dated_branded_lines(warehouse), "receipts"))
+    scans = materialize(_scans_per_brand(warehouse, warehouse.dated_items(), "receipts"))
     ranked = rank_within(scans, [SCAN_MONTH], "scans", "brand_rank")
     month_later = ranked.select(
         F.add_months(SCAN_MONTH, 1).alias(SCAN_MONTH),
@@ -162,26 +167,25 @@ def cohort(warehouse: Warehouse, months: int | None) -> DataFrame:
     return filter_latest_months(users, month_bucket("created_date"), months + 1)
 
 
-def dated_branded_lines(warehouse: Warehouse) -> DataFrame:
-    """The lines that have both a ``scan_month`` and a ``brand_name``."""
-    dated = warehouse.dated_items.where(F.col(SCAN_MONTH).isNotNull())
-    return join_lookup(dated, warehouse.brand_names, "barcode")
-
-
-def _latest_lines(warehouse: Warehouse, months: int = 1) -> DataFrame:
-    return filter_latest_months(warehouse.dated_items, SCAN_MONTH, months, warehouse.dated_receipts)
-
-
-def _counted_rows(lines: DataFrame, columns: Sequence[str], count: Counting) -> DataFrame:
-    if count not in get_args(Counting):
+def _sum_per_brand(
+    warehouse: Warehouse, lines: DataFrame, count: Counting, keys: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """Add up values of the lines' receipts by brand: once per line, or once per receipt."""
+    sums = [F.sum(name).alias(name) for name in amounts]
+    rows = lines.withColumns(amounts).select("receipt_id", "barcode", *keys, *amounts)
+    if count == "lines":
+        per_barcode = rows.groupBy("barcode", *keys).agg(*sums)
+        branded = per_barcode.join(warehouse.brand_names, "barcode")
+    elif count == "receipts":
+        branded = join_lookup(rows, warehouse.brand_names, "barcode").drop("barcode").distinct()
+    else:
         raise ValueError(f"count must be one of {get_args(Counting)}, not {count!r}")
-    rows = lines.select("receipt_id", "brand_name", *columns)
-    return rows.distinct() if count == "receipts" else rows
+    return branded.groupBy(*keys, "brand_name").agg(*sums)
 
 
-def _scans_per_brand(lines: DataFrame, count: Counting) -> DataFrame:
-    rows = _counted_rows(lines, [SCAN_MONTH], count)
-    return rows.groupBy(SCAN_MONTH, "brand_name").agg(F.count("*").alias("scans"))
+def _scans_per_brand(warehouse: Warehouse, lines: DataFrame, count: Counting) -> DataFrame:
+    dated = lines.where(F.col(SCAN_MONTH).isNotNull())
+    return _sum_per_brand(warehouse, dated, count, [SCAN_MONTH], scans=F.lit(1))
 
 
 def _most_scanned(scans: DataFrame, k: int) -> DataFrame:
@@ -196,10 +200,8 @@ def _leading_brand(
     warehouse: Warehouse, users: DataFrame, by: Sequence[str], count: Counting
 ) -> DataFrame:
     """A brand's spend here is the whole receipt's total, once for each row that is counted."""
-    lines = join_receipt_lines(warehouse.receipts, warehouse.items, warehouse.brand_names, users)
-    brands = (
-        _counted_rows(lines, ["total_spent"], count)
-        .groupBy("brand_name")
-        .agg(F.sum("total_spent").alias("total_spend"), F.count("*").alias("total_transactions"))
+    lines = join_receipt_lines(warehouse.receipts, warehouse.items, users=users)
+    brands = _sum_per_brand(
+        warehouse, lines, count, [], total_spend=F.col("total_spent"), total_transactions=F.lit(1)
     )
     return top_k(brands, by, 1, "brand_name").withColumn("total_spend", format_currency("total_spend"))

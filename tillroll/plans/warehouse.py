@@ -77,28 +77,58 @@ class Warehouse:
             return source.select(*FCT_RECEIPTS.columns, SCAN_MONTH)
         return with_scan_month(self.receipts)
 
-    @cached_property
-    def dated_items(self) -> DataFrame:
+    def dated_items(self, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The lines with their receipt's ``scan_month``; null if the receipt or its date is missing.
 
-        Stored lines are partitioned by it, which spares monthly reports the join to receipts.
+        Stored lines are partitioned by it. Others are joined to their receipts, after ``prepare``
+        has had the chance to derive small columns from those that are costly to shuffle.
         """
-        source = self._source(FCT_ITEMS.name)
-        if SCAN_MONTH not in source.columns:
-            months = self.dated_receipts.select("receipt_id", SCAN_MONTH)
-            source = join_lookup(source, months, "receipt_id", "left")
-        return source.select(*FCT_ITEMS.columns, SCAN_MONTH)
+        if self._lines_know_their_month():
+            lines = self._source(FCT_ITEMS.name).select(*FCT_ITEMS.columns, SCAN_MONTH)
+            return prepare(lines) if prepare else lines
+        months = self.dated_receipts.select("receipt_id", SCAN_MONTH)
+        lines = prepare(self.items) if prepare else self.items
+        return join_lookup(lines, months, "receipt_id", "left").select(*lines.columns, SCAN_MONTH)
+
+    def latest_lines(self, months: int = 1) -> tuple[DataFrame, list[str]]:
+        """The dated lines of the last calendar ``months``, and those of them that have receipts.
+
+        The months are counted back from the latest scan and given as ``YYYY-MM-01``, latest first.
+        """
+        latest = (
+            self.dated_receipts.groupBy(SCAN_MONTH)
+            .agg(F.min("receipt_id").alias("low"), F.max("receipt_id").alias("high"))
+            .withColumn("number", F.year(SCAN_MONTH) * 12 + F.month(SCAN_MONTH))
+            .dropna(subset="number")
+            .select("number", F.col(SCAN_MONTH).cast("string"), "low", "high")
+        )
+        if self._lines_know_their_month():
+            latest = latest.drop("low", "high")
+        found = latest.orderBy(F.desc("number")).take(months)
+        found = [month for month in found if found[0].number - month.number < months]
+        names = [month[SCAN_MONTH] for month in found]
+
+        wanted = F.col(SCAN_MONTH).isin([F.lit(name).cast("date") for name in names])
+        if found and not self._lines_know_their_month():
+            # Ids mostly rise with time, so their range rules out most other lines before the join.
+            low, high = min(month.low for month in found), max(month.high for month in found)
+            wanted &= F.col("receipt_id").between(low, high)
+        return self.dated_items().where(wanted), names
 
     def with_folded_brand_names(self) -> Warehouse:
         """A view in which names that differ only by case or accents take their smallest spelling.
 
         Use it to reproduce reports from a database whose collation ignores both.
         """
-        brands = self.brands.withColumn("_folded", F.collate("name", "UNICODE_CI_AI"))
-        spellings = brands.groupBy("_folded").agg(F.min("name").alias("name"))
-        folded = join_lookup(brands.drop("name"), spellings, "_folded", "left")
+        names = self.brands.select("name").distinct()
+        names = names.withColumn("_folded", F.collate("name", "UNICODE_CI_AI"))
+        spellings = names.join(names.groupBy("_folded").agg(F.min("name").alias("_smallest")), "_folded")
+        folded = join_lookup(self.brands, spellings, "name", "left").withColumn("name", F.col("_smallest"))
         return Warehouse(lambda name: folded if name == DIM_BRANDS.name else self._source(name))
 
+    def _lines_know_their_month(self) -> bool:
+        return SCAN_MONTH in self._source(FCT_ITEMS.name).columns
+
     def _source(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)

@@ -1,2 +1,2 @@
 -- uses: raw_line_positions
-SELECT *, md5(receipt_id || ':' || line_id || ':' || position) AS item_id FROM raw_line_positions
+SELECT *, receipt_id || ':' || line_id || ':' || position AS item_id FROM raw_line_positions

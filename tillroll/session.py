@@ -17,20 +17,27 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip the sort where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Spark's default encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings that can only be made when a session starts. All but the first shorten planning.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Whatever ``settings`` or ``spark-submit`` sets wins over the defaults."""
-    builder = (
-        SparkSession.builder.appName("tillroll")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
+    """Start a session. ``settings`` win over everything, ``spark-submit`` over the SQL defaults."""
+    builder = SparkSession.builder.appName("tillroll").config(
+        map={**STARTUP_SETTINGS, **(settings or {})}
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_defaults(spark, SQL_DEFAULTS)

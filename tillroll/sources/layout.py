@@ -77,8 +77,10 @@ def write_with_layout(rows: DataFrame, table: StoredTable, layout: Layout) -> Da
     """
     folders = {level.name: level.derive(F.col(level.column)) for level in layout.partition_by}
     order = [*folders, *layout.sort_by]
-    arranged = rows.withColumns(folders).repartitionByRange(*order).sortWithinPartitions(*order)
-    return table.replace(arranged, list(folders))
+    # With a stated number, Spark does not merge tasks that have few bytes but many files to write.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.withColumns(folders).repartitionByRange(tasks, *order)
+    return table.replace(ranged.sortWithinPartitions(*order), list(folders))
 
 
 def lookup_cost(stored: DataFrame, column: str, layout: Layout = Layout()) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +39,11 @@ class Version:
         return {name for name, _ in self.parts.items() ^ earlier_parts.items()}
 
 
-def partition_name(column: str, value: date | int | None) -> str:
-    """The name of the partition that holds ``value``."""
-    return f"{column}={_NULL_PARTITION if value is None else value}"
+def partitions_of(rows: DataFrame, column: str) -> set[str]:
+    """The names of the partitions that ``rows`` fall into by a date column."""
+    # As text, because rounding the last second of 9999 gives a year that Python cannot hold.
+    dates = rows.select(column).distinct().select(quoted(column).cast("string")).collect()
+    return {f"{column}={date or _NULL_PARTITION}" for (date,) in dates}
 
 
 class StoredTable:

@@ -1,13 +1,18 @@
 """The places that staging tables can be loaded into."""
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.tables import StoredTable
 
+_HEX_DIGITS = "0123456789abcdef"
+
 
 class Target(Protocol):
     """Named tables that are replaced whole and read back."""
@@ -36,11 +41,10 @@ class FolderTarget:
 
 @dataclass(frozen=True)
 class DatabaseTarget:
-    """Tables of a relational database, loaded over at most ``connections`` connections.
+    """Tables of a relational database, written and read over ``connections`` connections each.
 
-    ``options`` go to Spark's JDBC source, for example ``user`` and ``password``. ``read_splits``
-    gives, by table, SQL conditions that together select each row once; every condition is read
-    by a task of its own. A failed load can leave a database table partly filled.
+    ``options`` go to Spark's JDBC source, for example ``user`` and ``password``. Unlike a stored
+    table, a database table can be left partly filled by a failed load.
     """
 
     spark: SparkSession
@@ -48,13 +52,18 @@ class DatabaseTarget:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 1000
     connections: int = 8
-    read_splits: Mapping[str, list[str]] = field(default_factory=dict)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
         writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.options))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(
-            self.url, name, predicates=self.read_splits.get(name), properties=dict(self.options)
-        )
+        """A table, split among the connections by the last hex digit of its first column, an id."""
+        rows = self.spark.read.jdbc(self.url, name, properties=dict(self.options))
+        key = F.col(rows.columns[0])
+        splits, taken = [], F.lit(False)
+        for first in range(1, min(self.connections, len(_HEX_DIGITS))):
+            digits = _HEX_DIGITS[first :: self.connections]
+            splits.append(reduce(operator.or_, [key.endswith(digit) for digit in digits]))
+            taken |= splits[-1]
+        return reduce(DataFrame.union, map(rows.where, [*splits, key.isNull() | ~taken]))

@@ -10,7 +10,7 @@ from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.ranking import pick_survivor
 from tillroll.sources import filesystem
 from tillroll.sources.literals import literal_rows
-from tillroll.sources.tables import WHOLE_TABLE, StoredTable, Version, partition_name
+from tillroll.sources.tables import WHOLE_TABLE, StoredTable, Version, partitions_of
 
 BATCH_ID = "batch_id"
 
@@ -108,7 +108,7 @@ class RunningTotals:
         if column is None:
             self.table.replace(self._summed(amounts, version), notes=notes)
             return
-        touched = {partition_name(column, day) for (day,) in amounts.select(column).distinct().collect()}
+        touched = partitions_of(amounts, column)
         totals = self._summed(amounts, version, touched).hint("rebalance", column)
         self.table.draft_partitions(totals, column, touched, notes, version).publish()
 
