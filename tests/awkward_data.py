@@ -18,15 +18,21 @@ NAMES = [
     *["Acme", "ACME", "Ac me", "Acne", "Acmes", "cme", "Ac😀e", "Zed", "zed", "Zed Co", "Z", "Y"],
     *["Ünï", "Bolt", "Bolts", "Nut", "Orchard", "Quay", "￿", "😀", " ", "UNKNOWN"],
 ]
-CODES = ["ACME", "acme", "Zed", "ZED CO", "zed-co", "BOLT", "NUT", "A", "%", "_", "é", "", "UNKNOWN"]
+CODES = [
+    "ACME", "acme", "Zed", "ZED CO", "zed-co", "BOLT", "NUT", "A", "%", "_", "é", "", "UNKNOWN"
+]
 DESCRIPTIONS = [
     *["ACME chips", "acme chips", " Acme  chips\t", "Acmé™ dip, ½ gal", "ZED CO pizza", "zed.co"],
     *["Zed\nbolt", "BOLT & NUT", "peanut", "100% Juice (1.5 l)", "100x juice", "2% milk", "???"],
     *['say "hi"', "back\\slash", "a\r\nb", "\r", "#1", "unknown", "ＺＥＤ", "😀", "\x1cpad\x1f"],
     *["NULL", '""', "", "ITEM NOT FOUND", "x" * 255, "é" * 252 + " NUT", None],
 ]
-STATUSES = ["FINISHED", "FINISHED", "ACCEPTED", "REJECTED", "REJECTED", "finished", " REJECTED", "", None]
-AMOUNTS = ["1.00", "1.00", "2.00", "2.50", "0.40", "-0.40", "-0.50", "0", "5.00", "5.01", "0.19", None]
+STATUSES = [
+    "FINISHED", "FINISHED", "ACCEPTED", "REJECTED", "REJECTED", "finished", " REJECTED", "", None
+]
+AMOUNTS = [
+    "1.00", "1.00", "2.00", "2.50", "0.40", "-0.40", "-0.50", "0", "5.00", "5.01", "0.19", None
+]
 LINE_NUMBERS = ["1", "007", "123456789", "1234567890", "-1", " 1", "1\n", "١", "A1", "", None]
 MOMENTS = [
     *["2024-06-30 23:59:59.499", "2024-06-15 12:00:00", "2024-06-15 12:00:00.400", "2024-06-01"],
@@ -37,7 +43,23 @@ MOMENTS = [
 ]
 
 JSON_NUMBERS = [
-    *[1, 2, 2.5, -3, 0.005, 1e2, "1", "2.50", " 4.50 ", "450e-2", "+.5", "5.", "-0.005", "1e9", "3e9"],
+    *[
+        1,
+        2,
+        2.5,
+        -3,
+        0.005,
+        1e2,
+        "1",
+        "2.50",
+        " 4.50 ",
+        "450e-2",
+        "+.5",
+        "5.",
+        "-0.005",
+        "1e9",
+        "3e9",
+    ],
     *["1e30", "", "n/a", "NaN", "2d", "$4.50", "4,50", True, [1], {}, None, ABSENT],
 ]
 WRONG_DATES = [
@@ -47,7 +69,12 @@ WRONG_DATES = [
 WRONG_TEXTS = [7, True, ["a"], {"a": 1}, None, ABSENT, ABSENT]
 UNUSABLE_LINES = [
     *["", " ", "[]", "null", "7", '"text"', "not json", '{"_id": {"$oid": "cut', "{}"],
-    *['{"_id": "plain"}', '{"_id": {"$oid": 7}}', '{"_id": {"$oid": null}}', '{"_ID": {"$oid": "r1"}}'],
+    *[
+        '{"_id": "plain"}',
+        '{"_id": {"$oid": 7}}',
+        '{"_id": {"$oid": null}}',
+        '{"_ID": {"$oid": "r1"}}',
+    ],
 ]
 
 
@@ -73,7 +100,9 @@ def _staging(random: Random) -> dict[str, list[dict]]:
         for user in USER_IDS[5:]
     ]
     brands = [
-        row(brand_id=[f"b{n}"], barcode=BARCODES[4:24] + BARCODES[-6:], brand_code=CODES, name=NAMES)
+        row(
+            brand_id=[f"b{n}"], barcode=BARCODES[4:24] + BARCODES[-6:], brand_code=CODES, name=NAMES
+        )
         | row(category=["Snacks", "snacks", "UNKNOWN"], category_code=["S", "S", "c" * 226])
         | row(cpg_id=["m1", "m2", "UNKNOWN"], cpg_ref=["Cogs"], top_brand=[True, False, None])
         for n in range(40)

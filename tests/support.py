@@ -151,6 +151,8 @@ def stop_before_publishing(table_name: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         return publish(draft)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         patch.setattr(Draft, "publish", publish_or_stop)
         yield

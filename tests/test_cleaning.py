@@ -2,10 +2,7 @@
 
 from decimal import Decimal
 
-import pytest
-
 from tests.support import bag, document, lines, tuples, utc
-from tillroll.errors import TillrollError
 from tillroll.operators.json_paths import count_paths, document_leaves
 from tillroll.plans.cleaning import cleaned_brands, cleaned_items, cleaned_receipts, cleaned_users
 from tillroll.plans.exploration import wide_form
@@ -52,7 +49,9 @@ def test_a_date_is_a_json_integer_within_the_calendar(spark):
 def test_a_default_stands_in_for_an_absent_key_only(spark):
     items = [{}, None, 7, {"description": None}, {"description": ""}, {"description": 7}]
     cleaned = cleaned_items(lines(spark, document("r", rewardsReceiptItemList=items)))
-    assert [text for (text,) in tuples(cleaned, "description")] == [*["ITEM NOT FOUND"] * 3, None, "", None]
+    assert [text for (text,) in tuples(cleaned, "description")] == [
+        *["ITEM NOT FOUND"] * 3, None, "", None
+    ]
 
 
 def test_a_list_that_is_no_array_gives_no_lines(spark):
@@ -63,11 +62,15 @@ def test_a_list_that_is_no_array_gives_no_lines(spark):
 def test_barcodes_stay_text_and_numbers_may_come_as_text(spark):
     items = [{"barcode": "007", "finalPrice": "1.10"}, {"barcode": 7, "finalPrice": 1.1}]
     cleaned = cleaned_items(lines(spark, document("r", rewardsReceiptItemList=items)))
-    assert tuples(cleaned, "barcode", "final_price") == [("007", Decimal("1.1")), (None, Decimal("1.1"))]
+    assert tuples(cleaned, "barcode", "final_price") == [
+        ("007", Decimal("1.1")), (None, Decimal("1.1"))
+    ]
 
 
 def test_a_brand_code_falls_back_to_the_name_only_if_missing_or_all_digits(spark):
-    cases = {"ab-c": "abc", "1.5": "15", "***": "UNKNOWN"} | dict.fromkeys(["007", "", 1.5, None], "ZEDS")
+    cases = {
+        "ab-c": "abc", "1.5": "15", "***": "UNKNOWN"
+    } | dict.fromkeys(["007", "", 1.5, None], "ZEDS")
     export = lines(spark, *[document("b", name="Zed's", brandCode=code) for code in cases])
     assert tuples(cleaned_brands(export), "brand_code") == [(code,) for code in cases.values()]
 
@@ -82,7 +85,9 @@ def test_a_brand_without_values_has_no_missing_text(spark):
 
 def test_every_user_is_a_consumer_and_keys_match_exactly(spark):
     export = lines(spark, document("u", role="staff", State="OR", active="true"))
-    assert tuples(cleaned_users(export), "state", "role", "active") == [("UNKNOWN", "CONSUMER", None)]
+    assert tuples(
+        cleaned_users(export), "state", "role", "active"
+    ) == [("UNKNOWN", "CONSUMER", None)]
 
 
 def test_validation_parts_faulty_from_sound_lines_and_changes_neither(spark, tmp_path):
@@ -110,9 +115,21 @@ def test_paths_are_followed_to_any_depth(spark):
 
 
 def test_wide_form_has_one_typed_column_per_path(spark):
-    export = lines(spark, '{"a": {"n": 1.5}, "b": true, "B": [1], "c": 2}', '{"c": "x"}', "{}", "[]")
+    export = lines(
+        spark, '{"a": {"n": 1.5}, "b": true, "B": [1], "c": 2}', '{"c": "x"}', "{}", "[]"
+    )
     wide = wide_form(document_leaves(export))
-    assert wide.dtypes[1:] == [("B", "string"), ("a.n", "double"), ("b~2", "boolean"), ("c", "string")]
-    assert tuples(wide) == [(0, "[1]", 1.5, True, "2"), (1, None, None, None, "x"), (2, *[None] * 4)]
-    with pytest.raises(TillrollError, match="over 3 paths"):
-        wide_form(document_leaves(export), max_columns=3)
+    assert wide.dtypes[1:] == [
+        ("B", "string"), ("a.n", "double"), ("b~2", "boolean"), ("c", "string")
+    ]
+    assert tuples(wide) == [
+        (0, "[1]", 1.5, True, "2"), (1, None, None, None, "x"), (2, *[None] * 4)
+    ]
+
+
+def test_paths_beyond_the_column_limit_are_kept_in_one_array(spark):
+    wide = wide_form(document_leaves(lines(spark, '{"z": 1, "a": "x"}', '{"z": 2}')), max_columns=1)
+    assert tuples(wide, "z", "other_leaves.path", "other_leaves.text_value") == [
+        (1, ["a"], ["x"]),
+        (2, [], []),
+    ]

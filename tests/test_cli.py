@@ -16,7 +16,9 @@ def run(spark, tmp_path, monkeypatch):
 
 def test_from_exports_to_reports_step_by_step(spark, run, tmp_path, capsys):
     write_exports(tmp_path)
-    assert [run(step) for step in ("clean", "stage", "model", "check")] == [0, 0, 0, cli.CHECKS_FAILED]
+    assert [
+        run(step) for step in ("clean", "stage", "model", "check")
+    ] == [0, 0, 0, cli.CHECKS_FAILED]
 
     assert run("report new_user_top_brand --as-of 2021-03-01") == 0
     assert "$20.00" in capsys.readouterr().out

@@ -47,7 +47,9 @@ def test_stored_sketches_answer_any_range_of_months(spark, awkward_dir):
 def test_spend_quantiles(spark, data_dir):
     groups = defaultdict(list)
     for receipt in expected(data_dir, "fct_receipts").to_pylist():
-        status, start, end = (receipt[c] for c in ("rewards_receipt_status", "date_scanned", "finished_date"))
+        status, start, end = (
+            receipt[c] for c in ("rewards_receipt_status", "date_scanned", "finished_date")
+        )
         if receipt["total_spent"] is not None:
             groups[status, "total_spent"].append(receipt["total_spent"])
         if start and end:

@@ -58,7 +58,9 @@ def test_normalize_text_agrees_with_python_on_mixed_text(spark, values):
 
 
 def test_words(spark):
-    assert_maps(spark, text.words, {"": [], " a-1\tb ": ["A", "1", "B"], "maße": ["MA", "E"], None: None})
+    assert_maps(
+        spark, text.words, {"": [], " a-1\tb ": ["A", "1", "B"], "maße": ["MA", "E"], None: None}
+    )
     assert_maps(spark, text.unaccented_words, {"Zéd's™ Crème": ["ZED", "S", "CREME"]})
     assert_maps(spark, text.consonants, {"ORCHARD": "ORCHRD", "A": "A", "": ""})
 
@@ -81,7 +83,9 @@ def test_coerce_number(spark):
 
 def test_round_to_int(spark):
     cases = {"2.5": 3, "-2.5": -3, "-0.4": 0, "2147483647.4": 2147483647, "2147483647.5": None}
-    assert_maps(spark, numbers.round_to_int, {Decimal(k): v for k, v in cases.items()}, "decimal(38,10)")
+    assert_maps(
+        spark, numbers.round_to_int, {Decimal(k): v for k, v in cases.items()}, "decimal(38,10)"
+    )
 
 
 def test_a_quotient_is_rounded_only_once(spark):
@@ -104,7 +108,9 @@ def test_half_seconds_go_to_the_later_second(spark):
         "2021-01-31 23:59:59.499": "2021-01-31 23:59:59",
         "1969-12-31 23:59:58.500": "1969-12-31 23:59:59",
     }
-    assert_maps(spark, times.round_to_second, {utc(k): utc(v) for k, v in cases.items()}, "timestamp")
+    assert_maps(
+        spark, times.round_to_second, {utc(k): utc(v) for k, v in cases.items()}, "timestamp"
+    )
 
 
 @pytest.mark.parametrize(
@@ -125,5 +131,7 @@ def test_months_before_keeps_the_time_of_day_and_stays_within_the_month(spark):
 
 
 def test_row_hash_notices_which_value_is_null(spark):
-    rows = literal_rows(spark, [("x", None), (None, "x"), ("x", ""), ("", "x")], "a string, b string")
+    rows = literal_rows(
+        spark, [("x", None), (None, "x"), ("x", ""), ("", "x")], "a string, b string"
+    )
     assert len(set(tuples(rows, row_hash("a", "b")))) == 4

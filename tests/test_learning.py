@@ -28,7 +28,9 @@ def changed(spark, data_dir: str, name: str, /, **columns) -> Warehouse:
 def test_held_out_barcodes_get_their_label(spark, large_sample_dir, tmp_path, column, least):
     warehouse = Warehouse.from_staging(Staging.in_folder(spark, large_sample_dir))
     found = tuples(predict_missing(spark, warehouse, column, str(tmp_path)))
-    truth = {row["barcode"]: row[column] for row in expected(large_sample_dir, "dim_brands").to_pylist()}
+    truth = {
+        row["barcode"]: row[column] for row in expected(large_sample_dir, "dim_brands").to_pylist()
+    }
     right = [label == truth[barcode] for barcode, held_out, label, _ in found if held_out]
 
     assert sum(right) / len(right) >= least
@@ -47,14 +49,18 @@ def test_every_held_out_or_unlabelled_barcode_gets_a_training_label(spark, any_d
     training = {barcode for barcode in labelled if barcode[-1] not in "05"}
 
     found = tuples(predictions.predict_barcode_brand(spark, any_dir))
-    assert sorted(row[:2] for row in found) == sorted((b, b in labelled) for b in with_text - training)
+    assert sorted(row[:2] for row in found) == sorted(
+        (b, b in labelled) for b in with_text - training
+    )
     assert {row[2] for row in found} <= {names[barcode] for barcode in training}
     assert all(0 <= row[3] <= 1 for row in found)
 
 
 def test_held_out_labels_do_not_inform_a_prediction(spark, sample_dir, tmp_path):
     held_out = F.col("barcode").rlike("[05]$") & (F.col("name") != "UNKNOWN")
-    hidden = changed(spark, sample_dir, "stg_brands", name=F.when(held_out, "?").otherwise(F.col("name")))
+    hidden = changed(
+        spark, sample_dir, "stg_brands", name=F.when(held_out, "?").otherwise(F.col("name"))
+    )
     assert_same_rows(
         predict_missing(spark, hidden, "name", str(tmp_path)),
         predictions.predict_barcode_brand(spark, sample_dir),
@@ -65,25 +71,37 @@ def test_a_stored_model_scores_new_abbreviated_and_wordless_texts(spark, tmp_pat
     products = {"1": "Orchard", "2": "Quayside", "3": "Quayside"}
     warehouse = warehouse_of(
         spark,
-        items=[{"receipt_id": "r", "barcode": b, "description": f"{n} tea"} for b, n in products.items()],
-        brands=[{"brand_id": b, "barcode": b, "brand_code": n, "name": n} for b, n in products.items()],
+        items=[
+            {"receipt_id": "r", "barcode": b, "description": f"{n} tea"}
+            for b, n in products.items()
+        ],
+        brands=[
+            {"brand_id": b, "barcode": b, "brand_code": n, "name": n} for b, n in products.items()
+        ],
     )
     predict_missing(spark, warehouse, "name", str(tmp_path))
-    texts = literal_rows(spark, [("8", "ORCHRD JAM"), ("9", "???")], "barcode string, description string")
+    texts = literal_rows(
+        spark, [("8", "ORCHRD JAM"), ("9", "???")], "barcode string, description string"
+    )
     scored = WordVoteModel.load(spark, str(tmp_path)).predict(tokenize(texts))
     assert dict(tuples(scored, "barcode", "prediction")) == {"8": "Orchard", "9": "Quayside"}
 
 
 def test_without_training_labels_nothing_is_predicted(spark, tmp_path):
-    warehouse = warehouse_of(spark, items=[{"receipt_id": "r", "barcode": "1", "description": "tea"}])
-    assert tuples(predict_missing(spark, warehouse, "category", str(tmp_path))) == [("1", False, None, None)]
+    warehouse = warehouse_of(
+        spark, items=[{"receipt_id": "r", "barcode": "1", "description": "tea"}]
+    )
+    assert tuples(
+        predict_missing(spark, warehouse, "category", str(tmp_path))
+    ) == [("1", False, None, None)]
 
 
 def test_rejected_receipts_score_above_accepted_ones(spark, sample_dir, tmp_path):
     warehouse = Warehouse.from_staging(Staging.in_folder(spark, sample_dir))
     scored = predict_rejections(spark, warehouse, CUT_OFF, str(tmp_path))
     rejected, accepted = (
-        [score for _, outcome, score in tuples(scored) if outcome is wanted] for wanted in (True, False)
+        [score for _, outcome, score in tuples(scored) if outcome is wanted]
+        for wanted in (True, False)
     )
     pairs = [(high > low) + (high == low) / 2 for high in rejected for low in accepted]
     share = sum(pairs) / len(pairs)
@@ -101,10 +119,14 @@ def test_a_score_does_not_depend_on_what_happened_to_the_receipt(spark, sample_d
     outcomes = ["rewards_receipt_status", "finished_date", "modify_date", "points_awarded_date"]
     outcomes += ["points_earned", "bonus_points_earned", "bonus_points_earned_reason"]
     history = F.col("date_scanned") < CUT_OFF
-    blind = changed(spark, sample_dir, "stg_receipts", **{c: F.when(history, F.col(c)) for c in outcomes})
+    blind = changed(
+        spark, sample_dir, "stg_receipts", **{c: F.when(history, F.col(c)) for c in outcomes}
+    )
     scores = ["receipt_id", "rejection_score"]
     found = dict(tuples(predict_rejections(spark, blind, CUT_OFF, str(tmp_path)), *scores))
-    assert found == pytest.approx(dict(tuples(predictions.predict_receipt_rejection(spark, sample_dir), *scores)))
+    assert found == pytest.approx(
+        dict(tuples(predictions.predict_receipt_rejection(spark, sample_dir), *scores))
+    )
 
 
 def test_every_later_receipt_is_scored(spark, any_dir):
@@ -120,8 +142,12 @@ def test_every_later_receipt_is_scored(spark, any_dir):
 
 
 def test_discovery_tells_a_new_brand_from_products_abbreviations_and_known_brands(spark):
-    texts = ["ORCHARD GREEN TEA", "Orchard™ Jam", "*orchard  tea", "ORCHRD TEA", "tea 1 lb", "tea 2 lb"]
-    texts += [f"{brand} {product}" for brand in ("ACME", "ACM", "QUAY") for product in ("TEA", "JAM")]
+    texts = [
+        "ORCHARD GREEN TEA", "Orchard™ Jam", "*orchard  tea", "ORCHRD TEA", "tea 1 lb", "tea 2 lb"
+    ]
+    texts += [
+        f"{brand} {product}" for brand in ("ACME", "ACM", "QUAY") for product in ("TEA", "JAM")
+    ]
     staging = staging_of(
         spark,
         items=[{"receipt_id": "r", "description": text} for text in texts * 2],
@@ -142,7 +168,9 @@ def test_discovery_recovers_brands_that_are_taken_out_of_the_catalogue(spark, la
     pattern = "|".join(hidden)
     catalogue = staging.brands.where(~F.lower(F.concat("name", "brand_code")).rlike(pattern))
 
-    found = {k for (k,) in tuples(discover_unlisted_brands(staging.items, catalogue, rules), "keyword")}
+    found = {
+        k for (k,) in tuples(discover_unlisted_brands(staging.items, catalogue, rules), "keyword")
+    }
     assert len(hidden) >= 10 and len(hidden & found) >= 0.9 * len(hidden)
     assert not found & (set(common) - hidden)
 

@@ -36,7 +36,7 @@ def test_a_strict_run_stops_before_it_touches_any_output(spark, tmp_path):
     assert [folder.name for folder in tmp_path.iterdir()] == ["raw"]
 
 
-def test_a_lenient_run_sets_unusable_and_conflicting_lines_aside(spark, tmp_path):
+def test_a_lenient_run_sets_unusable_and_conflicting_lines_aside(spark, tmp_path, caplog):
     items = [{"barcode": "1"}, {"barcode": "2"}]
     reordered = [document("r5", rewardsReceiptItemList=order) for order in (items, items[::-1])]
     respelt = [document("r6", totalSpent="1.50"), document("r6", totalSpent=1.5, unlisted=True)]
@@ -48,6 +48,7 @@ def test_a_lenient_run_sets_unusable_and_conflicting_lines_aside(spark, tmp_path
     rejects = read_json_lines(spark, f"{locations.rejects}/receipts", "problem string, doc string")
     wanted = [("unusable", BROKEN_LINE), *[("conflicting_id", line) for line in reordered]]
     assert sorted(tuples(rejects)) == sorted(wanted)
+    assert "Set 3 line(s) aside" in caplog.text
 
 
 def test_a_refresh_leaves_nothing_of_the_one_before(spark, tmp_path):
@@ -88,7 +89,9 @@ def test_a_key_fault_in_one_table_leaves_all_four_as_they_were(spark, tmp_path):
     build_model(spark, staging_of(spark, receipts=[{"receipt_id": "old"}]), str(tmp_path))
     users = [{"user_id": "u", "state": "OR"}, {"user_id": "u", "state": "TX"}]
     with pytest.raises(KeyViolationError, match="dim_users"):
-        build_model(spark, staging_of(spark, receipts=[{"receipt_id": "new"}], users=users), str(tmp_path))
+        build_model(
+            spark, staging_of(spark, receipts=[{"receipt_id": "new"}], users=users), str(tmp_path)
+        )
     assert tuples(Warehouse.stored(spark, str(tmp_path)).receipts, "receipt_id") == [("old",)]
 
 
@@ -107,7 +110,9 @@ def test_stored_lines_follow_their_rebuilt_receipts_to_another_month(spark, tmp_
 
     build_model(spark, scanned_on("2024-05-02"), str(tmp_path))
     warehouse = build_model(spark, scanned_on("2024-06-02"), str(tmp_path), tables=[FCT_RECEIPTS])
-    assert [str(month) for (month,) in tuples(warehouse.dated_items(), "scan_month")] == ["2024-06-01"]
+    assert [
+        str(month) for (month,) in tuples(warehouse.dated_items(), "scan_month")
+    ] == ["2024-06-01"]
 
 
 def test_line_ids_are_the_same_in_every_build(spark, sample_dir, tmp_path):

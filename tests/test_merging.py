@@ -99,11 +99,15 @@ def test_only_the_months_that_a_receipt_leaves_or_enters_are_rewritten(spark, tm
 
     lines = [{"barcode": "1"}] * 2
     moved = document("moves", dateScanned=json_date("2024-03-10"), rewardsReceiptItemList=lines)
-    merging.merge_feed(spark, str(tmp_path), table(spark, "receipt_feed", [{"message_id": 1, "doc": moved}]))
+    merging.merge_feed(
+        spark, str(tmp_path), table(spark, "receipt_feed", [{"message_id": 1, "doc": moved}])
+    )
 
     assert summary() == [(1, "Acme", 1), (3, "Acme", 2)]
     for stored, parts in before.items():
-        assert stored.version().changed_since(parts) == {"scan_month=2024-02-01", "scan_month=2024-03-01"}
+        assert stored.version().changed_since(parts) == {
+            "scan_month=2024-02-01", "scan_month=2024-03-01"
+        }
 
     build_model(spark, staged("Renamed"), str(tmp_path), tables=[DIM_BRANDS])
     assert summary() == [(1, "Renamed", 1), (3, "Renamed", 2)]
@@ -116,7 +120,9 @@ def test_merging_users_twice(spark, awkward_dir, root):
 
 
 def test_merging_brands_after_a_stop_and_once_more(spark, awkward_dir, root):
-    staging, catalogue = Staging.in_folder(spark, awkward_dir), FolderTarget(spark, root).table("entries")
+    staging, catalogue = Staging.in_folder(spark, awkward_dir), FolderTarget(spark, root).table(
+        "entries"
+    )
     catalogue.replace(staging.brands)
 
     def merge():

@@ -15,6 +15,7 @@ from tillroll.operators import joins, ranking
 from tillroll.operators.baskets import frequent_pairs
 from tillroll.operators.graph import connected_components, spread_labels, star_edges
 from tillroll.operators.matching import candidate_substrings, one_edit_pairs
+from tillroll.operators.profile import value_counts
 from tillroll.operators.reshape import flatten_structs
 from tillroll.plans.anomalies import duplicate_scans
 from tillroll.plans.keywords import apply_rules
@@ -39,13 +40,17 @@ def grouped(spark):
 def test_row_numbers_carry_over_between_the_slices_of_a_group(grouped):
     order = [F.desc("value"), F.col("id")]
     in_one_task = F.row_number().over(Window.partitionBy("key").orderBy(*order))
-    assert_same_rows(ranking.number_rows(grouped, ["key"], order, "n"), grouped.withColumn("n", in_one_task))
+    assert_same_rows(
+        ranking.number_rows(grouped, ["key"], order, "n"), grouped.withColumn("n", in_one_task)
+    )
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_rank_within(grouped, keys):
     in_one_task = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last("value")))
-    assert_same_rows(ranking.rank_within(grouped, keys, "value"), grouped.withColumn("rank", in_one_task))
+    assert_same_rows(
+        ranking.rank_within(grouped, keys, "value"), grouped.withColumn("rank", in_one_task)
+    )
 
 
 def test_survivor_ranks_null_lowest(spark):
@@ -56,10 +61,14 @@ def test_survivor_ranks_null_lowest(spark):
 
 def test_lower_median_across_bands(spark):
     random = Random(4)
-    prices = [Decimal(text) for text in ("-1000", "-0.01", "0", "999.99", "1000", "2500", "99999999.99")]
+    prices = [
+        Decimal(text) for text in ("-1000", "-0.01", "0", "999.99", "1000", "2500", "99999999.99")
+    ]
     groups = {key: random.choices(prices, k=1 + key % 9) for key in range(200)}
     rows = [(key, price) for key, group in groups.items() for price in group]
-    counts = literal_rows(spark, rows, "key int, price decimal(10,2)").groupBy("key", "price").count()
+    counts = literal_rows(
+        spark, rows, "key int, price decimal(10,2)"
+    ).groupBy("key", "price").count()
     found = sorted(tuples(ranking.lower_median(counts, "key", "price", "median")))
     assert found == [(key, median_low(group), len(group)) for key, group in groups.items()]
 
@@ -72,6 +81,12 @@ def test_null_keys_are_orphans_and_repeated_parents_change_nothing(spark):
     assert tuples(joins.count_orphans(child, parent, "key")) == [(2,)]
 
 
+def test_value_counts_come_largest_first(spark):
+    rows = literal_rows(spark, [("a",), ("b",), ("b",), (None,), (None,), (None,)], "key string")
+    assert tuples(value_counts(rows, "key")) == [("b", 2), ("a", 1)]
+    assert tuples(value_counts(rows, "key", dropna=False))[0] == (None, 3)
+
+
 def test_the_bloom_filter_loses_no_row_and_passes_few_others(spark):
     passed = joins.probably_matching(spark.range(1_000_000), spark.range(0, 1_000_000, 10), "id")
     assert passed.where("id % 10 = 0").count() == 100_000
@@ -89,14 +104,20 @@ def test_candidate_substrings_miss_nothing(spark, keys):
     random = Random(5)
 
     def drawn(count: int, longest: int) -> list[tuple[int, str]]:
-        texts = ["".join(random.choices("ab%é😀", k=random.randint(0, longest))) for _ in range(count)]
+        texts = [
+            "".join(random.choices("ab%é😀", k=random.randint(0, longest))) for _ in range(count)
+        ]
         return [(random.choice([0, 0, 0, 0, *range(12)]) if keys else 0, text) for text in texts]
 
     texts, needles = drawn(200, 12), drawn(120, 4)
     needle_rows = literal_rows(spark, needles, "key int, needle string")
-    candidates = candidate_substrings(literal_rows(spark, texts, "key int, text string"), needle_rows, keys)
+    candidates = candidate_substrings(
+        literal_rows(spark, texts, "key int, text string"), needle_rows, keys
+    )
     found = set(tuples(candidates.join(needle_rows, ["key", "needle"]), "key", "text", "needle"))
-    assert found == {(k, t, n) for (k, t), (other, n) in product(texts, needles) if k == other and n in t}
+    assert found == {
+        (k, t, n) for (k, t), (other, n) in product(texts, needles) if k == other and n in t
+    }
 
 
 def test_a_long_rule_table_gives_what_a_short_one_does(spark, awkward_dir):
@@ -153,21 +174,31 @@ def test_frequent_pairs_with_giant_baskets(spark, min_baskets, block_size):
         if count >= min_baskets
     ]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket * 2]
-    found = frequent_pairs(literal_rows(spark, rows, "basket int, item int"), min_baskets, block_size)
+    found = frequent_pairs(
+        literal_rows(spark, rows, "basket int, item int"), min_baskets, block_size
+    )
     assert sorted(tuples(found)) == sorted(wanted)
 
 
 def test_a_purchase_is_its_multiset_of_lines(spark):
     a, b = {"barcode": "x"}, {"description": "x"}
-    baskets = {"first": [a, a, b], "reordered": [b, a, a], "other counts": [a, b, b], "fewer": [a, b]}
+    baskets = {
+        "first": [a, a, b], "reordered": [b, a, a], "other counts": [a, b, b], "fewer": [a, b]
+    }
     staging = staging_of(
         spark,
-        receipts=[{"receipt_id": r, "purchase_date": "2024-01-01", "total_spent": 1} for r in baskets],
+        receipts=[
+            {"receipt_id": r, "purchase_date": "2024-01-01", "total_spent": 1} for r in baskets
+        ],
         items=[line | {"receipt_id": r} for r, basket in baskets.items() for line in basket],
     )
-    assert tuples(duplicate_scans(staging.receipts, staging.items)) == [("reordered", "first", False)]
+    assert tuples(
+        duplicate_scans(staging.receipts, staging.items)
+    ) == [("reordered", "first", False)]
 
 
 def test_flatten_structs_keeps_arrays_whole(spark):
-    nested = spark.sql("SELECT named_struct('b', named_struct('c.d', 1), 'e', array(2)) AS `a.z`, 3 AS f")
+    nested = spark.sql(
+        "SELECT named_struct('b', named_struct('c.d', 1), 'e', array(2)) AS `a.z`, 3 AS f"
+    )
     assert flatten_structs(nested).first().asDict() == {"a.z.b.c.d": 1, "a.z.e": [2], "f": 3}

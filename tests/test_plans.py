@@ -31,13 +31,17 @@ def rows_scanned(rows) -> int:
     """Run a query without shuffles and give the number of rows that its scans read."""
     rows.collect()
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+    return sum(
+        leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size())
+    )
 
 
 @pytest.fixture
 def hot_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
-    return spark.range(0, 150_000, 1, 8).select(key.alias("key"), F.md5(F.hex("id")).alias("payload"))
+    return spark.range(0, 150_000, 1, 8).select(
+        key.alias("key"), F.md5(F.hex("id")).alias("payload")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +61,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, hot_rows,
     table = spark.range(4_000).groupBy((F.col("id") % 3_000).alias("key")).count()
     with settings(spark, AS_IF_HUGE):
         joined = joins.join_lookup(hot_rows, table, "key", how)
-        assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.hash(*joined.columns))))
+        assert "skew=true" in executed_plan(
+            joined.groupBy("key").agg(F.max(F.hash(*joined.columns)))
+        )
 
 
 def test_orphans_are_counted_per_key_before_the_join(spark, hot_rows):
@@ -74,7 +80,9 @@ def test_orphans_are_counted_per_key_before_the_join(spark, hot_rows):
         (cleaning.cleaned_users, "user_export"),
     ],
 )
-def test_cleaning_parses_each_line_once_in_the_jvm_without_a_shuffle(spark, sample_dir, clean, export):
+def test_cleaning_parses_each_line_once_in_the_jvm_without_a_shuffle(
+    spark, sample_dir, clean, export
+):
     plan = executed_plan(clean(read_table(spark, sample_dir, export)))
     assert plan.count("parseJson") == 1
     assert not re.search("Exchange|Python|Arrow", plan)
@@ -88,7 +96,9 @@ def test_the_facts_are_made_without_a_shuffle(spark, sample_dir):
 
 def test_a_report_reads_only_its_columns(sample):
     with settings(sample.receipts.sparkSession, {"spark.sql.maxMetadataStringLength": "999"}):
-        read = re.search(r"ReadSchema: struct<(.*)>", executed_plan(reports.status_comparison(sample)))
+        read = re.search(
+            r"ReadSchema: struct<(.*)>", executed_plan(reports.status_comparison(sample))
+        )
     columns = re.findall(r"(\w+):", read[1])
     assert columns == ["purchased_item_count", "total_spent", "rewards_receipt_status"]
 
@@ -99,7 +109,9 @@ def test_the_latest_month_of_a_stored_warehouse_is_read_alone(spark, sample_dir,
     assert 0 < rows_scanned(lines) == lines.count() < stored.items.count() / 5
 
 
-@pytest.mark.parametrize("table", [FCT_RECEIPTS, FCT_ITEMS, DIM_BRANDS], ids=lambda table: table.name)
+@pytest.mark.parametrize(
+    "table", [FCT_RECEIPTS, FCT_ITEMS, DIM_BRANDS], ids=lambda table: table.name
+)
 def test_the_lookup_layout_changes_no_row(sample, store, table):
     assert_same_rows(store.stored(table).select(*table.columns), sample.table(table))
 

@@ -3,7 +3,16 @@
 import pytest
 
 from tests.small_shop import write_exports
-from tests.support import assert_same_rows, bag, expected, staging_of, table, tuples, utc, warehouse_of
+from tests.support import (
+    assert_same_rows,
+    bag,
+    expected,
+    staging_of,
+    table,
+    tuples,
+    utc,
+    warehouse_of,
+)
 from tillroll.cli import REPORTS
 from tillroll.errors import PartialFailureError
 from tillroll.plans import findings, quality, reports
@@ -59,7 +68,9 @@ def test_top_brands_by_description(spark, shop):
 
 
 def test_a_latest_month_without_branded_lines(spark):
-    warehouse = warehouse_of(spark, **scans(("2024-01-05", "A"), ("2024-03-05", "B"), ("2024-04-05", None)))
+    warehouse = warehouse_of(
+        spark, **scans(("2024-01-05", "A"), ("2024-03-05", "B"), ("2024-04-05", None))
+    )
     assert tuples(reports.top_brands_latest_month(warehouse)) == []
     assert tuples(reports.top_brands_latest_branded_month(warehouse)) == [("2024-03-01", "B", 1)]
     assert tuples(reports.brand_rank_month_over_month(warehouse)) == [("B", None, 1)]
@@ -72,7 +83,9 @@ def test_ranks_month_over_month(shop):
 def test_the_latest_month_stands_in_for_an_empty_one_before_it(spark):
     warehouse = warehouse_of(spark, **scans(("2024-01-05", "A"), ("2024-03-05", "B")))
     assert tuples(reports.brand_rank_month_over_month(warehouse)) == [("B", 1, 1)]
-    assert tuples(reports.brand_rank_month_over_month(warehouse, strict_previous=True)) == [("B", 1, None)]
+    assert tuples(
+        reports.brand_rank_month_over_month(warehouse, strict_previous=True)
+    ) == [("B", 1, None)]
 
 
 def test_a_scan_in_the_last_second_of_the_calendar(spark, tmp_path):
@@ -82,7 +95,9 @@ def test_a_scan_in_the_last_second_of_the_calendar(spark, tmp_path):
 
 
 def test_names_can_be_folded_by_case_and_accents(spark):
-    warehouse = warehouse_of(spark, **scans(*[("2024-01-05", n) for n in ("Café", "CAFE", "cafe", "Tea")]))
+    warehouse = warehouse_of(
+        spark, **scans(*[("2024-01-05", n) for n in ("Café", "CAFE", "cafe", "Tea")])
+    )
     assert len(tuples(reports.top_brands_latest_month(warehouse))) == 4
     folded = warehouse.with_folded_brand_names()
     assert tuples(reports.top_brands_latest_month(folded)) == [("CAFE", 3), ("Tea", 1)]
@@ -104,7 +119,9 @@ def test_new_users_are_counted_back_from_the_run_time(shop):
 def test_cohort_reports(shop):
     assert tuples(reports.cohort_top_brand(shop)) == [(ZEDS, "$35.00", 2)]
     assert tuples(reports.cohort_top_brand(shop, months=6)) == [(ACME, "$20.00", 2)]
-    assert tuples(reports.cohort_top_brand(shop, months=6, count="receipts")) == [(ACME, "$10.00", 1)]
+    assert tuples(
+        reports.cohort_top_brand(shop, months=6, count="receipts")
+    ) == [(ACME, "$10.00", 1)]
     assert tuples(reports.cohort_top_brand_by_spend(shop)) == [(ZEDS, "$35.00")]
     assert tuples(reports.cohort_top_brand_by_transactions(shop)) == [(ACME, 2)]
 

@@ -83,7 +83,9 @@ def test_a_batch_that_is_given_again_after_a_stop_counts_once(awkward_dir, new_j
         assert set(tuples(resumed.rejects.read(), "message_id", "doc")) <= delivered
     if name == "daily-scans":
         late = bag(resumed.late_messages.read().dropna(subset="doc"), "message_id")
-        assert list(late.values()) == [1] * sum(n for (n,) in tuples(resumed.result(), "late_messages"))
+        assert list(late.values()) == [1] * sum(
+            n for (n,) in tuples(resumed.result(), "late_messages")
+        )
 
 
 @pytest.mark.parametrize(
@@ -105,7 +107,9 @@ def test_a_keyed_table_is_compacted_without_changing(spark, tmp_path):
     keyed, wanted = KeyedTable(StoredTable(spark, str(tmp_path)), "key", compact_after=2), {}
     for batch_id, keys in enumerate(["ab", "bc", "ad", "c"]):
         rows = literal_rows(spark, [(key, batch_id) for key in keys], "key string, value int")
-        assert dict(tuples(keyed.lookup(rows))) == {key: wanted[key] for key in keys if key in wanted}
+        assert dict(tuples(keyed.lookup(rows))) == {
+            key: wanted[key] for key in keys if key in wanted
+        }
         keyed.upsert(rows, batch_id)
         wanted |= dict.fromkeys(keys, batch_id)
         assert sorted(tuples(keyed.read())) == sorted(wanted.items())

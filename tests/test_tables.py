@@ -43,7 +43,9 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, stored):
 def test_a_failed_write_leaves_the_old_table_and_no_files(spark, stored):
     stored.replace(spark.range(1))
     with pytest.raises(Exception, match="no good"):
-        stored.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "no good").isNull()).coalesce(1))
+        stored.replace(
+            spark.range(9).where(F.assert_true(F.col("id") < 8, "no good").isNull()).coalesce(1)
+        )
     assert ids(stored.read()) == [0]
     assert stored.superseded_folders() == []
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import TillrollError
@@ -86,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     try:
         return args.run(spark, args) or 0
-    except TillrollError as error:
+    except (TillrollError, AnalysisException) as error:
         log.error("%s", error)
         return STOPPED
 
@@ -165,7 +166,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the raw exports into flat CSV and JSON files."""
-    clean_exports(spark, _locations(args), strict=not args.lenient, settle_repeats=args.settle_repeats)
+    clean_exports(
+        spark, _locations(args), strict=not args.lenient, settle_repeats=args.settle_repeats
+    )
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,7 +191,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run and log the quality checks. The exit status is 3 if any fails."""
     root = _locations(args).warehouse
     quality_log = FolderTarget(spark, root).table("quality_log")
-    outcomes = quality.quality_report(spark, Warehouse.stored(spark, root), quality_log, args.run_id)
+    outcomes = quality.quality_report(
+        spark, Warehouse.stored(spark, root), quality_log, args.run_id
+    )
     _emit(outcomes, args)
     return 0 if outcomes.where("NOT passed").isEmpty() else CHECKS_FAILED
 
@@ -196,7 +201,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on the stored warehouse."""
     report = REPORTS[args.name]
-    options = {name: getattr(args, name) for name in REPORT_OPTIONS if getattr(args, name) is not None}
+    options = {
+        name: getattr(args, name) for name in REPORT_OPTIONS if getattr(args, name) is not None
+    }
     if "rules" in options:
         options["rules"] = spark.read.schema(DELIVERED["keyword_rules"]).parquet(args.rules)
     warehouse = Warehouse.stored(spark, _locations(args).warehouse)
@@ -204,7 +211,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         inspect.signature(report).bind(warehouse, **options)
     except TypeError as error:
         raise TillrollError(f"Wrong options for {args.name}: {error}") from None
-    _emit(report(warehouse.with_folded_brand_names() if args.fold_case else warehouse, **options), args)
+    if args.fold_case:
+        warehouse = warehouse.with_folded_brand_names()
+    _emit(report(warehouse, **options), args)
 
 
 def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -98,7 +98,7 @@ def parse_document(line: ColumnOrName) -> Column:
     line = as_column(line)
     seal = F.hash(line).cast("string")
     parsed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
-    opens_object = F.ltrim(line, F.lit(_JSON_WHITE_SPACE)).startswith("{")
+    opens_object = F.btrim(line, F.lit(_JSON_WHITE_SPACE)).startswith("{")
     candidate = F.array(F.when(opens_object, parsed))
     return F.explode_outer(F.filter(candidate, lambda one: JsonValue(one)[1].spelling() == seal))
 

@@ -35,10 +35,11 @@ def discover_unlisted_brands(
     * no known brand starts with it, and it abbreviates no other word that opens a line.
     """
     texts = materialize(_described(items, brands, rules))
+    real_barcode = F.when(is_real_barcode("barcode"), F.col("barcode"))
     opening = texts.groupBy(F.get("words", 0).alias("word")).agg(
         F.sum("lines").alias("line_count"),
         F.sum(F.when(~F.col("has_brand"), F.col("lines"))).alias("unbranded_lines"),
-        F.count_distinct(F.when(is_real_barcode("barcode"), F.col("barcode"))).alias("barcode_count"),
+        F.count_distinct(real_barcode).alias("barcode_count"),
         F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
         F.min_by("description", F.struct(-F.col("lines"), "description")).alias("example"),
         (F.min("description") != F.max("description")).alias("varied"),

@@ -52,14 +52,14 @@ class RejectionModel:
         )
         # One plain receipt of each outcome is the prior, so that any history gives a finite model.
         prior = [(label, [0.0] * len(names), 1) for label in (0.0, 1.0)]
-        training = materialize(
-            combinations.union(literal_rows(examples.sparkSession, prior, combinations.schema)).hint(
-                "rebalance"
-            )
+        with_prior = combinations.union(
+            literal_rows(examples.sparkSession, prior, combinations.schema)
         )
+        training = materialize(with_prior.hint("rebalance"))
         regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50, tol=1e-5)
         fitted = regression.fit(training.withColumn("features", array_to_vector("values")))
-        return cls({INTERCEPT: fitted.intercept, **dict(zip(names, fitted.coefficients.toArray().tolist()))})
+        weights = dict(zip(names, fitted.coefficients.toArray().tolist()))
+        return cls({INTERCEPT: fitted.intercept, **weights})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RejectionModel:

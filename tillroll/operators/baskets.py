@@ -11,7 +11,9 @@ from tillroll.sources.scratch import materialize
 BLOCK_SIZE = 256
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Pairs ``a < b`` of ``item`` values that share at least ``min_baskets`` ``basket`` values.
 
     Gives their exact number of shared ``baskets`` and their ``lift`` over chance. Three things
@@ -35,7 +37,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
         )
         .where(F.col("_baskets") >= min_baskets)
     )
-    pairs = _count_pairs(keep_matching(contents.where(~in_largest), items, "item"), sizes, block_size)
+    proposing = keep_matching(contents.where(~in_largest), items, "item")
+    pairs = _count_pairs(proposing, sizes, block_size)
     for end in ("a", "b"):
         pairs = join_lookup(pairs, items.toDF(end, f"_baskets_{end}", f"_largest_{end}"), end)
 

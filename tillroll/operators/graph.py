@@ -22,7 +22,7 @@ def star_edges(memberships: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an edge ``a, b`` to another: its ``component`` and that one's ``size``.
+    """Each ``node`` of the edges ``a, b``, with its ``component`` and that one's ``size``.
 
     A component is named by its smallest node. The graph is shrunk by randomised contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): each node merges

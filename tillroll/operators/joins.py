@@ -49,7 +49,8 @@ def probably_matching(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame
     """
     bit = F.xxhash64(*_names(on)).bitwiseAND(_FILTER_BITS - 1)
     word, mask = F.shiftright("_bit", 6), F.expr("shiftleft(1L, int(_bit & 63))")
-    bits = wanted.select(bit.alias("_bit")).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    wanted_bits = wanted.select(bit.alias("_bit"))
+    bits = wanted_bits.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) != 0)
     return rows.withColumn("_bit", bit).join(F.broadcast(bits), is_set, "left_semi").drop("_bit")
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import join_lookup, probably_matching
 
 
-def candidate_substrings(texts: DataFrame, needles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def candidate_substrings(
+    texts: DataFrame, needles: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
     """The rows of ``texts``, once for each piece of their ``text`` that may be a ``needle``.
 
     Joining the result to ``needles`` on ``keys`` and ``needle`` gives exactly the needles that

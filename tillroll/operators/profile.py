@@ -14,10 +14,11 @@ from tillroll.schemas import TEXT, TIME
 from tillroll.sources.literals import literal_rows
 
 
-def value_counts(rows: DataFrame, column: str, dropna: bool = True) -> DataFrame:
-    """The ``count`` of rows that hold each ``value`` of a column, in no particular order."""
+def value_counts(rows: DataFrame, column: str, dropna: bool = True, sort: bool = True) -> DataFrame:
+    """The ``count`` of rows that hold each ``value`` of a column; with ``sort``, largest first."""
     values = rows.select(quoted(column).alias("value"))
-    return (values.dropna() if dropna else values).groupBy("value").count()
+    counts = (values.dropna() if dropna else values).groupBy("value").count()
+    return counts.orderBy(F.desc("count"), "value") if sort else counts
 
 
 def share_of_total(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,7 +45,9 @@ def _profile(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def measure_columns(tables: Mapping[tuple[str, ...], DataFrame], labels: Sequence[str]) -> DataFrame:
+def measure_columns(
+    tables: Mapping[tuple[str, ...], DataFrame], labels: Sequence[str]
+) -> DataFrame:
     """Every column's rows, nulls, exact distinct values and, for text, total characters.
 
     ``tables`` is keyed by the values of the ``labels`` columns. All columns of all tables go

@@ -40,7 +40,9 @@ def top_ranks_per_group(
     return rows.withColumn(name, rank).where(F.col(name) <= k)
 
 
-def rank_within(rows: DataFrame, keys: Sequence[str], measure: str, name: str = "rank") -> DataFrame:
+def rank_within(
+    rows: DataFrame, keys: Sequence[str], measure: str, name: str = "rank"
+) -> DataFrame:
     """Rank every row in its group, or overall without keys: highest first, null last, no gaps.
 
     Only the distinct values are numbered, and the rows then look their value up. ``rows`` is read

@@ -70,7 +70,7 @@ def _conform(value: Column, source: DataType, target: DataType) -> Column:
 
 
 def union_all(frames: Sequence[DataFrame], fill_missing: bool = False) -> DataFrame:
-    """All rows of several results, by column name. ``fill_missing`` reads absent columns as null."""
+    """All rows of several results, by column name. ``fill_missing`` allows absent columns."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 

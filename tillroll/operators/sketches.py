@@ -31,7 +31,9 @@ def distinct_sketch(key: ColumnOrName) -> Column:
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """Every column's exact ``non_null_count`` and estimated distinct values, from one pass."""
     names = rows.columns
-    keys = rows.select(*[sketch_key(quoted(name)).alias(f"key_{i}") for i, name in enumerate(names)])
+    keys = rows.select(
+        *[sketch_key(quoted(name)).alias(f"key_{i}") for i, name in enumerate(names)]
+    )
     groups = keys.groupBy(_merge_group()).agg(
         *[F.count(key).alias(f"count_{i}") for i, key in enumerate(keys.columns)],
         *[distinct_sketch(key).alias(f"sketch_{i}") for i, key in enumerate(keys.columns)],

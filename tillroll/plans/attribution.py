@@ -64,13 +64,15 @@ def brand_coverage_by_month(warehouse: Warehouse, rules: DataFrame) -> DataFrame
     return (
         join_lookup(per_barcode, listed, "barcode", "left")
         .groupBy(SCAN_MONTH, attribution.alias("attribution"))
-        .agg(F.sum("line_count").alias("line_count"), F.sum("spend").cast(MONEY_TOTAL).alias("spend"))
+        .agg(
+            F.sum("line_count").alias("line_count"), F.sum("spend").cast(MONEY_TOTAL).alias("spend")
+        )
         .withColumn("line_share", ratio("line_count", month_lines))
     )
 
 
 def unmatched_barcodes(items: DataFrame, brands: DataFrame) -> DataFrame:
-    """The scanned barcodes that the catalogue lacks, with volume, usual text and a likely repair."""
+    """The barcodes that the catalogue lacks, with their volume, usual text and a likely repair."""
     unlisted = find_orphans(items.where(F.col("barcode").isNotNull()), brands, "barcode")
     volumes = unlisted.groupBy("barcode").agg(
         F.count("*").alias("line_count"),
@@ -96,7 +98,7 @@ def unmatched_barcodes(items: DataFrame, brands: DataFrame) -> DataFrame:
 
 def _significant_digits() -> Column:
     """A barcode without the padding and leading zeros that tills add or lose."""
-    return F.ltrim(F.trim("barcode"), F.lit("0"))
+    return F.regexp_replace(F.trim("barcode"), "^0+", "")
 
 
 def backfill_missing_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
@@ -127,7 +129,10 @@ def backfill_missing_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
     )
     lengths = phrases.select("word", "size").distinct()
     runs = join_lookup(probably_matching(starts, phrases, "word"), lengths, "word").select(
-        "barcode", "text", "count", F.array_join(F.slice("ahead", 1, "size"), " ").alias("brand_code")
+        "barcode",
+        "text",
+        "count",
+        F.array_join(F.slice("ahead", 1, "size"), " ").alias("brand_code"),
     )
     # A line that mentions a code twice supports it once.
     support = (

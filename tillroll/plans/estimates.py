@@ -68,7 +68,9 @@ def brand_reach_by_period(sketches: DataFrame) -> DataFrame:
     return monthly.unionByName(brand_reach(sketches).withColumn("period", F.lit("all")))
 
 
-def approx_spend_quantiles(warehouse: Warehouse, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def approx_spend_quantiles(
+    warehouse: Warehouse, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Percentiles of spend and of processing time per status, where outliers distort the mean."""
     values = warehouse.receipts.select(
         "rewards_receipt_status",
@@ -99,7 +101,9 @@ def approx_frequent_values(
 ) -> DataFrame:
     """Dominant barcodes, descriptions and users, which tend to be placeholders or test accounts."""
     found = {
-        "stg_items": frequent_values(staging.items, ["barcode", "description"], min_share, tolerance),
+        "stg_items": frequent_values(
+            staging.items, ["barcode", "description"], min_share, tolerance
+        ),
         "stg_receipts": frequent_values(staging.receipts, ["user_id"], min_share, tolerance),
     }
     return union_labelled(found, "table_name")

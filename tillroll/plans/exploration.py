@@ -1,22 +1,23 @@
 """Finding out what the raw exports really hold, and how that changes."""
 
-from collections import Counter
 from collections.abc import Mapping
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.errors import TillrollError
 from tillroll.functions.documents import JsonValue, extract_object_id
 from tillroll.functions.numbers import exact_product
 from tillroll.functions.times import month_bucket
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.json_paths import count_paths
+from tillroll.operators.ranking import top_k
 from tillroll.operators.reshape import union_labelled
 from tillroll.plans.cleaning import open_documents
 from tillroll.sources.scratch import materialize
 
-MAX_WIDE_COLUMNS = 5_000
+MAX_WIDE_COLUMNS = 2_000
+_SQL_TYPES = {("number",): "double", ("boolean",): "boolean"}
 
 
 def profile_raw_fields(exports: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,31 +35,30 @@ def wide_form(documents: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> Data
 
     A path that only holds numbers or only booleans gets that type. Any other is text, with arrays
     as JSON. Names that would clash in Spark, which ignores their case, get a suffix such as ``~2``.
+    If keys are really data and there are over ``max_columns`` paths, the rarer ones share the
+    array column ``other_leaves``.
     """
     paths = (
-        documents.select(F.explode("leaves").alias("leaf"))
-        .groupBy(F.col("leaf.path").alias("path"))
-        .agg(F.array_remove(F.collect_set("leaf.json_type"), "null").alias("types"))
-        .orderBy("path")
-        .limit(max_columns + 1)
-        .collect()
+        documents.select(F.inline("leaves"))
+        .groupBy("path")
+        .agg(F.collect_set("json_type").alias("types"), F.count("*").alias("uses"))
     )
-    if len(paths) > max_columns:
-        raise TillrollError(f"The documents have over {max_columns} paths; use the long form.")
+    common = top_k(paths, ["uses"], max_columns + 1, "path").collect()
+    types = {row.path: set(row.types) - {"null"} for row in common[:max_columns]}
 
-    by_path = documents.select(
-        "line_id",
-        F.col("leaves.path").alias("paths"),
-        F.zip_with("leaves.text_value", "leaves.json", lambda a, b: F.coalesce(a, b)).alias("texts"),
-    )
-    uses = Counter(["line_id"])
-    columns = []
-    for path, types in paths:
-        uses[path.lower()] += 1
-        name = path if path and uses[path.lower()] == 1 else f"{path}~{uses[path.lower()]}"
-        sql_type = {("number",): "double", ("boolean",): "boolean"}.get(tuple(types), "string")
-        position = F.array_position("paths", path).cast("int") - 1
-        columns.append(F.get("texts", position).cast(sql_type).alias(name))
+    columns, taken = [], {"", "line_id", "other_leaves"}
+    for path in sorted(types):
+        names = chain([path], (f"{path}~{number}" for number in count(2)))
+        name = next(name for name in names if name.lower() not in taken)
+        taken.add(name.lower())
+        text = F.get("_texts", F.array_position("_paths", path).cast("int") - 1)
+        columns.append(text.cast(_SQL_TYPES.get(tuple(types[path]), "string")).alias(name))
+    if len(common) > max_columns:
+        rarer = F.filter("leaves", lambda leaf: ~leaf["path"].isin(*types))
+        columns.append(rarer.alias("other_leaves"))
+
+    texts = F.transform("leaves", lambda leaf: F.coalesce(leaf["text_value"], leaf["json"]))
+    by_path = documents.withColumns({"_paths": F.col("leaves.path"), "_texts": texts})
     return by_path.select("line_id", *columns)
 
 
@@ -81,7 +81,10 @@ def schema_drift(receipt_lines: DataFrame, min_points: int = 20) -> DataFrame:
         counts.withColumnRenamed("count", "field_lines")
         .unionByName(month_later.withColumnRenamed("count", "previous"), allowMissingColumns=True)
         .groupBy("scan_month", "field", "json_type")
-        .agg(F.sum("field_lines").alias("field_lines"), F.sum("previous").alias("previous_field_lines"))
+        .agg(
+            F.sum("field_lines").alias("field_lines"),
+            F.sum("previous").alias("previous_field_lines"),
+        )
         .fillna(0)
     )
     # Every usable line has one _id object, so that key's counts are the months' own.

@@ -1,17 +1,18 @@
 """The cleaning job: JSON Lines exports in, four flat datasets out, each as CSV and as JSON."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Collection
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import KeyViolationError, UnusableLinesError
 from tillroll.locations import Locations
-from tillroll.operators.joins import keep_matching
+from tillroll.operators.joins import keep_matching, probably_matching
 from tillroll.operators.profile import measure_columns
 from tillroll.operators.reshape import union_labelled
 from tillroll.plans.cleaning import dataset_rows, parse_brands, parse_receipts, parse_users
@@ -63,23 +64,11 @@ def clean_exports(
     and are in conflict otherwise. An unusable or conflicting line stops a strict run before any
     output is touched. A lenient run writes such lines to the rejects folder and goes on.
     """
-    exports = exports_for(datasets)
     with ExitStack() as scratch:
-        sort_out = partial(_sort_out, spark, scratch, locations.raw, datasets, strict, settle_repeats)
-        outcomes = run_concurrently(spark, {e.name: partial(sort_out, e) for e in exports})
-        writes = {}
-        for export in exports:
-            parsed, rejects = outcomes[export.name]
-            writes[f"{export.name} rejects"] = partial(
-                write_json, rejects, f"{locations.rejects}/{export.name}"
-            )
-            for dataset in set(export.datasets) & set(datasets):
-                rows = dataset_rows(parsed, dataset)
-                writes[f"{dataset} csv"] = partial(write_csv, rows, _csv_path(locations, dataset))
-                writes[f"{dataset} json"] = partial(
-                    write_json, rows, _json_path(locations, dataset), array=True
-                )
-        run_concurrently(spark, writes)
+        run = _CleaningRun(spark, locations, datasets, strict, settle_repeats, scratch)
+        readings = {export.name: partial(run.read, export) for export in exports_for(datasets)}
+        writes = run_concurrently(spark, readings).values()
+        run_concurrently(spark, ChainMap(*writes))
     log.info("Cleaned %s", ", ".join(datasets))
 
 
@@ -94,7 +83,7 @@ def read_cleaned_csv(spark: SparkSession, locations: Locations, dataset: str) ->
 
 
 def measure_outputs(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Column figures of all eight outputs as read back. Equal figures show that nothing was lost."""
+    """Column figures of all eight outputs as read back, to show that nothing was lost."""
     readers = {"csv": read_cleaned_csv, "json": read_cleaned_json}
     outputs = {
         (dataset, file_format): read(spark, locations, dataset)
@@ -104,39 +93,66 @@ def measure_outputs(spark: SparkSession, locations: Locations) -> DataFrame:
     return measure_columns(outputs, ["dataset", "file_format"])
 
 
-def _sort_out(
-    spark: SparkSession,
-    scratch: ExitStack,
-    raw: str,
-    datasets: Collection[str],
-    strict: bool,
-    settle_repeats: bool,
-    export: Export,
-) -> tuple[DataFrame, DataFrame]:
-    """Parse an export once. Gives its parsed lines and its ``problem, doc`` rejects."""
-    lines = export.parse(read_lines(spark, f"{raw}/{export.name}.json"))
-    unusable = F.col(export.key).isNull()
-    columns = export.columns_for(export.datasets if settle_repeats else datasets)
-    kept = lines.select(*columns, F.when(unusable, F.col("doc")).alias("doc"))
-    parsed = scratch.enter_context(temporarily_materialized(kept))
-    rejects = {"unusable": parsed.where(unusable).select("doc")}
-    if strict and (example := rejects["unusable"].first()):
-        raise UnusableLinesError(
-            f"The {export.name} export has {rejects['unusable'].count()} unusable line(s), "
-            f"such as {example.doc!r:.200}"
-        )
-    if settle_repeats:
-        settled = _settle(parsed.where(~unusable).drop("doc"), export.key)
-        settled = scratch.enter_context(temporarily_materialized(settled))
-        conflicts = settled.where("_conflict").select(export.key)
-        if example := conflicts.first():
-            if strict:
-                raise KeyViolationError(
-                    f"The {export.name} export has differing lines with {export.key} {example[0]!r}"
-                )
-            rejects["conflicting_id"] = keep_matching(lines, conflicts, export.key).select("doc")
-        parsed = settled.where(~F.col("_conflict"))
-    return parsed, union_labelled(rejects, "problem")
+@dataclass(frozen=True)
+class _CleaningRun:
+    spark: SparkSession
+    locations: Locations
+    datasets: Collection[str]
+    strict: bool
+    settle_repeats: bool
+    scratch: ExitStack
+
+    def read(self, export: Export) -> dict[str, Callable[[], None]]:
+        """Parse and check an export. Gives the steps that would write its outputs, by path."""
+        lines = export.parse(read_lines(self.spark, f"{self.locations.raw}/{export.name}.json"))
+        unusable = F.col(export.key).isNull()
+        columns = export.columns_for(export.datasets if self.settle_repeats else self.datasets)
+        parsed = self._keep(lines.select(*columns, F.when(unusable, F.col("doc")).alias("doc")))
+
+        usable = parsed.where(~unusable).drop("doc")
+        rejects = {"unusable": parsed.where(unusable).select("doc")}
+        if self.strict and (example := rejects["unusable"].first()):
+            raise UnusableLinesError(
+                f"The {export.name} export has {rejects['unusable'].count()} unusable line(s), "
+                f"such as {example.doc!r:.200}"
+            )
+
+        if self.settle_repeats:
+            settled = self._keep(_settle(usable, export.key))
+            usable = settled.where(~F.col("_conflict"))
+            conflicts = settled.where("_conflict").select(export.key)
+            if example := conflicts.first():
+                if self.strict:
+                    raise KeyViolationError(
+                        f"The {export.name} export has differing lines with id {example[0]!r}"
+                    )
+                suspects = probably_matching(lines.select(export.key, "doc"), conflicts, export.key)
+                in_conflict = keep_matching(suspects, conflicts, export.key)
+                rejects["conflicting_id"] = in_conflict.select("doc")
+        return self._writes(export, usable, union_labelled(rejects, "problem"))
+
+    def _writes(
+        self, export: Export, usable: DataFrame, rejects: DataFrame
+    ) -> dict[str, Callable[[], None]]:
+        rejects_path = f"{self.locations.rejects}/{export.name}"
+        writes = {rejects_path: partial(_write_rejects, rejects, rejects_path)}
+        for dataset in set(export.datasets) & set(self.datasets):
+            rows = dataset_rows(usable, dataset)
+            csv, json = _csv_path(self.locations, dataset), _json_path(self.locations, dataset)
+            writes[csv] = partial(write_csv, rows, csv)
+            writes[json] = partial(write_json, rows, json, array=True)
+        return writes
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and keep them until the run ends."""
+        return self.scratch.enter_context(temporarily_materialized(rows))
+
+
+def _write_rejects(rejects: DataFrame, path: str) -> None:
+    written = Observation()
+    write_json(rejects.observe(written, F.count("*").alias("lines")), path)
+    if count := written.get["lines"]:
+        log.warning("Set %d line(s) aside in %s", count, path)
 
 
 def _settle(rows: DataFrame, key: str) -> DataFrame:

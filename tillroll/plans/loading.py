@@ -92,9 +92,12 @@ def rebuild_table(table: StoredTable, rows: DataFrame, unique_keys: Sequence[str
 
 
 def checked_draft(
-    table: StoredTable, rows: DataFrame, unique_keys: Sequence[str], partition_by: Sequence[str] = ()
+    table: StoredTable,
+    rows: DataFrame,
+    unique_keys: Sequence[str],
+    partition_by: Sequence[str] = (),
 ) -> Draft:
-    """Write a replacement and check its keys on the written files, so the rows are computed once."""
+    """Write a replacement and check its keys on the written files, so rows are computed once."""
     draft = table.draft(rows, partition_by)
     try:
         written = draft.read()

@@ -1,4 +1,4 @@
-"""A copy of the warehouse laid out for lookups by user, purchase date, status, barcode and brand."""
+"""A copy of the warehouse for lookups by user, purchase date, status, barcode and brand."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -68,7 +68,9 @@ class LookupStore:
     def receipts_purchased(self, start: datetime, end: datetime) -> DataFrame:
         """The receipts purchased from ``start`` up to but excluding ``end``."""
         layout = LAYOUTS[FCT_RECEIPTS.name]
-        return self._find(FCT_RECEIPTS, layout.during("purchase_date", instant(start), instant(end)))
+        return self._find(
+            FCT_RECEIPTS, layout.during("purchase_date", instant(start), instant(end))
+        )
 
     def lines_with_barcode(self, barcode: str | None) -> DataFrame:
         return self._equal_to(FCT_ITEMS, "barcode", barcode)

@@ -18,7 +18,13 @@ from tillroll.operators.reshape import conform_columns, explode_children
 from tillroll.plans import model
 from tillroll.plans.cleaning import parse_brands, parse_users
 from tillroll.plans.loading import by_month, rebuild_table
-from tillroll.plans.messages import VERSION_ORDER, is_usable, newest_versions, read_messages
+from tillroll.plans.messages import (
+    VERSION_ORDER,
+    is_usable,
+    newer_than,
+    newest_versions,
+    read_messages,
+)
 from tillroll.plans.warehouse import SCAN_MONTH, with_scan_month
 from tillroll.schemas import CLEANED, DIM_BRANDS, DIM_USERS, FCT_ITEMS, FCT_RECEIPTS, FEED
 from tillroll.session import run_concurrently
@@ -69,8 +75,9 @@ def merge_users(spark: SparkSession, root: str, export: DataFrame) -> DataFrame:
     """
     table = FolderTarget(spark, root).table(DIM_USERS.name)
     stored = _with_outcome(table.read(), DIM_USERS.columns)
-    lines = conform_columns(parse_users(export), DIM_USERS.schema, ["line_id"]).dropna(subset="user_id")
-    newest = pick_survivor(lines, ["user_id"], ["last_login", "line_id"], last=True)
+    lines = conform_columns(parse_users(export), DIM_USERS.schema, ["line_id"])
+    usable = lines.dropna(subset="user_id")
+    newest = pick_survivor(usable, ["user_id"], ["last_login", "line_id"], last=True)
 
     new, old = F.col("new"), F.col("old")
     wins = new.isNotNull() & (F.struct(new["last_login"]) >= F.struct(old["last_login"]))
@@ -96,8 +103,9 @@ def merge_brands(
     newest = pick_survivor(lines.dropna(subset="brand_id"), ["brand_id"], ["line_id"], last=True)
 
     with temporarily_materialized(newest.drop("line_id")) as changes:
-        combined = catalogue.draft(entries.join(changes, "brand_id", "left_anti").unionByName(changes))
+        unchanged = entries.join(changes, "brand_id", "left_anti")
         replaced = entries.join(changes, "brand_id", "left_semi")
+        combined = catalogue.draft(unchanged.unionByName(changes))
         touched = replaced.unionByName(changes).select("barcode").distinct()
         winners = model.dim_brands(keep_matching(combined.read(), touched, "barcode"), items)
 
@@ -121,7 +129,8 @@ def refresh_brand_month_summary(spark: SparkSession, root: str) -> DataFrame:
     rewritten since are computed again, or all of them after a change to the brands.
     """
     target = FolderTarget(spark, root)
-    summary, items, brands = map(target.table, (BRAND_MONTH_SUMMARY, FCT_ITEMS.name, DIM_BRANDS.name))
+    summary = target.table(BRAND_MONTH_SUMMARY)
+    items, brands = target.table(FCT_ITEMS.name), target.table(DIM_BRANDS.name)
     base, items_version, brands_version = summary.version(), items.version(), brands.version()
     sources = {"items": items_version.parts, "brands": brands_version.parts}
 
@@ -154,10 +163,8 @@ def _merge_facts(target: FolderTarget, messages: DataFrame) -> None:
     newest = with_scan_month(newest_versions(messages.select(*FCT_RECEIPTS.columns, *carried)))
 
     old = F.col("old")
-    versions = stored.select("receipt_id", *VERSION_ORDER, "outcome", SCAN_MONTH)
     newer = (
-        newest.join(_packed(versions, "receipt_id", "old"), "receipt_id", "left")
-        .where(F.struct(*VERSION_ORDER) > F.struct(*[old[name] for name in VERSION_ORDER]))
+        newer_than(newest, stored.select("receipt_id", *VERSION_ORDER, "outcome", SCAN_MONTH))
         .withColumns({"outcome": _outcome_of_change(old), "month_left": old[SCAN_MONTH]})
         .drop("old")
     )
@@ -175,7 +182,8 @@ def _merge_facts(target: FolderTarget, messages: DataFrame) -> None:
             item_id = surrogate_key(F.lit("message"), "message_id", "position")
             new_lines = model.fct_items(lines, item_id).drop("position")
             writes["items"] = partial(swap, items, items_base, new_lines)
-        writes["receipts"] = partial(swap, receipts, receipts_base, changes.drop("items", "month_left"))
+        new_receipts = changes.drop("items", "month_left")
+        writes["receipts"] = partial(swap, receipts, receipts_base, new_receipts)
         # Receipts are published last: until then, a repeat finds the same changes to apply.
         for draft in run_concurrently(target.spark, writes).values():
             draft.publish()

@@ -25,3 +25,14 @@ def is_usable() -> Column:
 def newest_versions(messages: DataFrame) -> DataFrame:
     """The newest usable message of each receipt."""
     return pick_survivor(messages.where(is_usable()), ["receipt_id"], VERSION_ORDER, last=True)
+
+
+def newer_than(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that supersede their receipt's stored row, which is added as struct ``old``.
+
+    ``old`` is null for a new receipt. A row that no message made has no ``message_id``, so a
+    message with the same ``modify_date`` supersedes it.
+    """
+    rows = stored.select("receipt_id", F.struct(*stored.columns).alias("old"))
+    is_newer = F.struct(*VERSION_ORDER) > F.struct(*[f"old.{name}" for name in VERSION_ORDER])
+    return versions.join(rows, "receipt_id", "left").where(is_newer)

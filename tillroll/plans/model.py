@@ -47,7 +47,9 @@ def fct_items(items: DataFrame, item_id: Column | None = None) -> DataFrame:
     Identical lines are separate purchases, so an id cannot come from a line's values. By default
     it comes from where the line is stored, which takes no shuffle.
     """
-    identified = items.withColumn("item_id", _stored_position(items) if item_id is None else item_id)
+    if item_id is None:
+        item_id = _stored_position(items)
+    identified = items.withColumn("item_id", item_id)
     return conform_columns(identified, FCT_ITEMS.schema, _extra_columns(items, FCT_ITEMS))
 
 
@@ -108,7 +110,9 @@ def verify_by_evidence(brands: DataFrame, items: DataFrame) -> DataFrame:
 def limit_violations(staged: DataFrame) -> DataFrame:
     """One row per value of a staging table that does not fit its warehouse column."""
     faults = {
-        column.name: _limit_fault(column.name) for column in staged.schema if column.dataType == TEXT
+        column.name: _limit_fault(column.name)
+        for column in staged.schema
+        if column.dataType == TEXT
     }
     findings = [
         F.struct(

@@ -95,7 +95,8 @@ def check_orphaned_items(warehouse: Warehouse) -> DataFrame:
 
 def check_unbranded_items(warehouse: Warehouse) -> DataFrame:
     """Count the lines whose barcode is missing or not in the catalogue."""
-    return _test("Items without Brands", count_orphans(warehouse.items, warehouse.brands, "barcode"))
+    unbranded = count_orphans(warehouse.items, warehouse.brands, "barcode")
+    return _test("Items without Brands", unbranded)
 
 
 def check_date_order(warehouse: Warehouse) -> DataFrame:
@@ -155,7 +156,9 @@ def quality_report(
         return test, count, count == 0
 
     def record(outcomes: Mapping[str, tuple[str, int, bool]]) -> DataFrame:
-        report = literal_rows(spark, [*outcomes.values()], "test string, count long, passed boolean")
+        report = literal_rows(
+            spark, [*outcomes.values()], "test string, count long, passed boolean"
+        )
         run = run_id or uuid.uuid4().hex
         time = instant(run_at or datetime.now(timezone.utc))
         entries = report.select(F.lit(run).alias("run_id"), time.alias("run_at"), "*")

@@ -1,8 +1,8 @@
 """The standing business questions: leading brands, accepted against rejected, new users' brands.
 
 Brands are grouped by name, so barcodes that share a name count together. Several reports count
-receipt lines by default although their columns speak of receipts or transactions, because the
-published figures were always made that way. ``count="receipts"`` counts each receipt once per brand.
+receipt lines by default, although their columns speak of receipts or transactions.
+``count="receipts"`` counts each receipt once per brand instead.
 """
 
 from collections.abc import Sequence
@@ -107,7 +107,7 @@ def status_comparison(
 def new_user_top_brand(
     warehouse: Warehouse, as_of: datetime | None = None, months: int = 6, count: Counting = "lines"
 ) -> DataFrame:
-    """The brand with the most spend among users created from ``months`` before ``as_of`` (or now)."""
+    """The top brand by spend among users created from ``months`` before ``as_of`` (or now)."""
     users = filter_trailing_months(warehouse.users, "created_date", months, as_of)
     return _leading_brand(warehouse, users, ["total_spend"], count)
 
@@ -204,4 +204,5 @@ def _leading_brand(
     brands = _sum_per_brand(
         warehouse, lines, count, [], total_spend=F.col("total_spent"), total_transactions=F.lit(1)
     )
-    return top_k(brands, by, 1, "brand_name").withColumn("total_spend", format_currency("total_spend"))
+    leader = top_k(brands, by, 1, "brand_name")
+    return leader.withColumn("total_spend", format_currency("total_spend"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import ratio
 from tillroll.functions.times import month_bucket, months_apart
 from tillroll.operators.baskets import frequent_pairs
-from tillroll.operators.joins import join_child_totals, join_groups, join_lookup
+from tillroll.operators.joins import join_child_totals, join_groups
 from tillroll.operators.periods import instant
 from tillroll.plans.warehouse import SCAN_MONTH, Warehouse, join_receipt_lines
 from tillroll.schemas import ACCEPTED, MONEY_TOTAL, UNKNOWN
@@ -47,7 +47,7 @@ def monthly_status_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def user_activity(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    """Each user's active flag beside two other definitions: a login or a scan in ``[start, end)``."""
+    """Each user's active flag beside whether they logged in or scanned in ``[start, end)``."""
 
     def is_recent(time: str) -> Column:
         return (F.col(time) >= instant(start)) & (F.col(time) < instant(end))
@@ -73,7 +73,7 @@ def user_activity(warehouse: Warehouse, start: datetime, end: datetime) -> DataF
 
 
 def signup_cohort_activity(warehouse: Warehouse) -> DataFrame:
-    """Each monthly sign-up cohort's active users, receipts and spend in the months after sign-up."""
+    """Each monthly sign-up cohort's active users, receipts and spend in the months that follow."""
     signups = warehouse.users.select("user_id", month_bucket("created_date").alias("signup_month"))
     # A user has one row per month here, however many receipts they scan.
     user_months = warehouse.dated_receipts.groupBy("user_id", SCAN_MONTH).agg(
@@ -92,7 +92,12 @@ def signup_cohort_activity(warehouse: Warehouse) -> DataFrame:
     )
     sizes = signups.groupBy("signup_month").agg(F.count("*").alias("cohort_users"))
     return activity.join(sizes, "signup_month").select(
-        "signup_month", "months_since", "cohort_users", "active_users", "receipt_count", "total_spent"
+        "signup_month",
+        "months_since",
+        "cohort_users",
+        "active_users",
+        "receipt_count",
+        "total_spent",
     )
 
 
@@ -119,4 +124,5 @@ def brands_bought_together(warehouse: Warehouse, min_receipts: int = 3) -> DataF
     brands = warehouse.brand_names.where(F.col("brand_name") != UNKNOWN)
     lines = join_receipt_lines(warehouse.receipts, warehouse.items, brands)
     contents = lines.select("receipt_id", "brand_name").toDF("basket", "item")
-    return frequent_pairs(contents, min_receipts).toDF("brand_a", "brand_b", "receipt_count", "lift")
+    pairs = frequent_pairs(contents, min_receipts)
+    return pairs.toDF("brand_a", "brand_b", "receipt_count", "lift")

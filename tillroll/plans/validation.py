@@ -39,9 +39,11 @@ def validate_exports(
         temporarily_materialized(_faulty_lines(inspected)) as faulty,
     ):
         lines = union_labelled({table: exports[table] for table in inspections}, "source")
-        writes = {"quarantine": partial(quarantine.replace, lines.join(faulty, ["source", "line_id"]))}
+        with_problems = lines.join(faulty, ["source", "line_id"])
+        writes = {"quarantine": partial(quarantine.replace, with_problems)}
         for name, table in EXPORT_TABLES.items():
-            sound = exports[table].join(faulty.where(F.col("source") == table), "line_id", "left_anti")
+            its_faulty = faulty.where(F.col("source") == table)
+            sound = exports[table].join(its_faulty, "line_id", "left_anti")
             writes[name] = partial(write_lines, sound, f"{sound_dir}/{name}.json")
         quarantined = run_concurrently(spark, writes)["quarantine"]
     return quarantined.select("source", "line_id", F.explode("problems").alias("problem"))

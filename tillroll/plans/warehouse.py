@@ -1,4 +1,4 @@
-"""The warehouse as reports see it: users, their receipts, the receipts' lines, the lines' brands."""
+"""The warehouse as reports see it: users, receipts, receipt lines and brands."""
 
 from __future__ import annotations
 
@@ -78,7 +78,7 @@ class Warehouse:
         return with_scan_month(self.receipts)
 
     def dated_items(self, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The lines with their receipt's ``scan_month``; null if the receipt or its date is missing.
+        """The lines with their receipt's ``scan_month``; null without a receipt or a date.
 
         Stored lines are partitioned by it. Others are joined to their receipts, after ``prepare``
         has had the chance to derive small columns from those that are costly to shuffle.
@@ -122,8 +122,9 @@ class Warehouse:
         """
         names = self.brands.select("name").distinct()
         names = names.withColumn("_folded", F.collate("name", "UNICODE_CI_AI"))
-        spellings = names.join(names.groupBy("_folded").agg(F.min("name").alias("_smallest")), "_folded")
-        folded = join_lookup(self.brands, spellings, "name", "left").withColumn("name", F.col("_smallest"))
+        smallest = names.groupBy("_folded").agg(F.min("name").alias("_smallest"))
+        spelt = join_lookup(self.brands, names.join(smallest, "_folded"), "name", "left")
+        folded = spelt.withColumn("name", F.col("_smallest"))
         return Warehouse(lambda name: folded if name == DIM_BRANDS.name else self._source(name))
 
     def _lines_know_their_month(self) -> bool:

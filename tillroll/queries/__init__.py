@@ -1,7 +1,7 @@
 """Every job as a ready-made query: a function of a session and a data folder.
 
-A data folder holds the tables of ``tillroll.schemas.DELIVERED``, each as ``<name>.parquet``. A query
-opens only the tables that it needs. What it stores goes to a new scratch folder; to keep the
+A data folder holds the tables of ``tillroll.schemas.DELIVERED``, each as ``<name>.parquet``. A
+query opens only the tables that it needs. What it stores goes to a new scratch folder; to keep the
 output, call the job that the query names or use the command line.
 
 The folder ``sql`` states what the queries return a second time, in DuckDB's SQL and independently

@@ -60,7 +60,8 @@ def raw_brand_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand code that each raw brand gets, before missing ones are filled in."""
 
     def code(brand: JsonValue) -> dict[str, Column]:
-        return {"brand_code": text.derive_brand_code(brand["brandCode"].text(), brand["name"].text())}
+        given, name = brand["brandCode"].text(), brand["name"].text()
+        return {"brand_code": text.derive_brand_code(given, name)}
 
     return _per_document(read_table(spark, data_dir, "brand_export"), code)
 

@@ -31,7 +31,9 @@ def write_warehouse_layout(
         return rows.agg(F.count("*").alias("row_count"), money.cast(MONEY_TOTAL).alias("amount"))
 
     keys = {"user_id": FCT_RECEIPTS, "barcode": FCT_ITEMS, "brand_id": DIM_BRANDS}
-    ids = run_concurrently(spark, {key: partial(greatest, table, key) for key, table in keys.items()})
+    ids = run_concurrently(
+        spark, {key: partial(greatest, table, key) for key, table in keys.items()}
+    )
     found = {
         "user_id": totals(store.receipts_of_user(ids["user_id"]), "total_spent"),
         "purchase_date": totals(store.receipts_purchased(*purchased), "total_spent"),
@@ -43,7 +45,9 @@ def write_warehouse_layout(
 
 
 def check_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the receipts for lookups, and audit how much a search by user or purchase date reads."""
+    """Store the receipts for lookups, and audit what a search by user or purchase date reads."""
     store = lookups.LookupStore(spark, scratch_folder(spark, "lookups"))
     store.write(warehouse_of(spark, data_dir), [FCT_RECEIPTS])
-    return lookups.check_table_layout(store.stored(FCT_RECEIPTS), lookups.LAYOUTS[FCT_RECEIPTS.name])
+    return lookups.check_table_layout(
+        store.stored(FCT_RECEIPTS), lookups.LAYOUTS[FCT_RECEIPTS.name]
+    )

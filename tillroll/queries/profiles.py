@@ -55,11 +55,9 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency tables of five staged columns."""
 
     def of_table(name: str) -> DataFrame:
-        rows = read_table(spark, data_dir, name)
-        counts = {
-            column: profile.value_counts(rows.select(F.col(column).cast("string")), column)
-            for column in COUNTED_COLUMNS[name]
-        }
+        as_text = [F.col(column).cast("string") for column in COUNTED_COLUMNS[name]]
+        rows = read_table(spark, data_dir, name).select(*as_text)
+        counts = {column: profile.value_counts(rows, column, sort=False) for column in rows.columns}
         return union_labelled(counts, "column_name")
 
     return union_labelled({name: of_table(name) for name in COUNTED_COLUMNS}, "table_name")

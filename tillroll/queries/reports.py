@@ -47,7 +47,9 @@ def status_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.status_comparison(warehouse_of(spark, data_dir))
 
 
-def new_user_top_brand(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
+def new_user_top_brand(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END
+) -> DataFrame:
     """The brand with the most spend among users created from six months before ``as_of``."""
     return reports.new_user_top_brand(warehouse_of(spark, data_dir), as_of)
 

@@ -8,43 +8,45 @@ from tillroll.queries._inputs import store_model
 from tillroll.schemas import DIM_BRANDS
 from tillroll.sources.delivery import table_path
 from tillroll.sources.scratch import scratch_folder
-from tillroll.streaming.job import read_feed
+from tillroll.streaming.job import FeedJob, read_feed
 from tillroll.streaming.messages import DailyScans, QualityCounts, ReceiptIngest
 from tillroll.streaming.receipts import CurrentReceipts, StatusComparison, TopBrands
 
 
 def stream_ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message once, as loaded into the history tables or rejected."""
-    return ReceiptIngest(spark, scratch_folder(spark, "ingest")).catch_up(_feed(spark, data_dir))
+    return _catch_up(spark, data_dir, ReceiptIngest)
 
 
 def stream_current_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every receipt in the feed."""
-    return CurrentReceipts(spark, scratch_folder(spark, "current")).catch_up(_feed(spark, data_dir))
+    return _catch_up(spark, data_dir, CurrentReceipts)
 
 
 def stream_daily_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts and users per scan day, with messages over three days late set apart."""
-    return DailyScans(spark, scratch_folder(spark, "daily-scans")).catch_up(_feed(spark, data_dir))
+    return _catch_up(spark, data_dir, DailyScans)
 
 
 def stream_status_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts, items and average spend by current status."""
-    return StatusComparison(spark, scratch_folder(spark, "statuses")).catch_up(_feed(spark, data_dir))
+    return _catch_up(spark, data_dir, StatusComparison)
 
 
 def stream_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's top five ranks among the feed's receipts, by the stored brand dimension."""
-    brands = Warehouse.stored(spark, store_model(spark, data_dir, [DIM_BRANDS])).brand_names
-    return TopBrands(spark, scratch_folder(spark, "top-brands"), brands).catch_up(_feed(spark, data_dir))
+    warehouse = Warehouse.stored(spark, store_model(spark, data_dir, [DIM_BRANDS]))
+    return _catch_up(spark, data_dir, TopBrands, warehouse.brand_names)
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's faults per day of publication."""
     staging = Staging.in_folder(spark, data_dir)
-    job = QualityCounts(spark, scratch_folder(spark, "quality"), staging.users, staging.brands)
-    return job.catch_up(_feed(spark, data_dir))
+    return _catch_up(spark, data_dir, QualityCounts, staging.users, staging.brands)
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "receipt_feed"))
+def _catch_up(
+    spark: SparkSession, data_dir: str, job_class: type[FeedJob], *tables: DataFrame
+) -> DataFrame:
+    job = job_class(spark, scratch_folder(spark, "stream"), *tables)
+    return job.catch_up(read_feed(spark, table_path(data_dir, "receipt_feed")))

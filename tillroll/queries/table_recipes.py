@@ -24,7 +24,8 @@ def implausible_decided_receipts(spark: SparkSession, data_dir: str) -> DataFram
     """The accepted or rejected receipts that have impossible dates or negative numbers."""
     receipts = warehouse_of(spark, data_dir).receipts
     decided = F.col(STATUS).isin(ACCEPTED, REJECTED)
-    return receipts.where(decided & breaks_any(date_rules() | sign_rules())).select("receipt_id", STATUS)
+    implausible = breaks_any(date_rules() | sign_rules())
+    return receipts.where(decided & implausible).select("receipt_id", STATUS)
 
 
 def receipts_of_latest_two_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def receipts_of_latest_two_months(spark: SparkSession, data_dir: str) -> DataFra
 
 def recent_signups(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """The users created from six months before ``as_of``."""
-    return periods.filter_trailing_months(warehouse_of(spark, data_dir).users, "created_date", 6, as_of)
+    users = warehouse_of(spark, data_dir).users
+    return periods.filter_trailing_months(users, "created_date", 6, as_of)
 
 
 def lines_with_scan_times(spark: SparkSession, data_dir: str) -> DataFrame:

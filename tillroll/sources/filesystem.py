@@ -10,6 +10,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder."""
     file_system, location = _resolve(spark, folder)

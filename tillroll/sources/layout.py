@@ -1,4 +1,4 @@
-"""Arranging a table's files so that lookups can skip most of them, which is what indexes are for."""
+"""Arranging a table's files so that lookups skip most of them, as an index would let them."""
 
 from __future__ import annotations
 
@@ -38,7 +38,9 @@ class Partitioning:
     def by_listed_value(cls, column: str, values: Sequence[str]) -> Partitioning:
         """A folder for each of ``values`` and one for all the rest."""
         return cls(
-            f"{column}_group", column, lambda value: F.when(value.isin(*values), value).otherwise("other")
+            f"{column}_group",
+            column,
+            lambda value: F.when(value.isin(*values), value).otherwise("other"),
         )
 
 
@@ -78,7 +80,7 @@ def write_with_layout(rows: DataFrame, table: StoredTable, layout: Layout) -> Da
     folders = {level.name: level.derive(F.col(level.column)) for level in layout.partition_by}
     order = [*folders, *layout.sort_by]
     # With a stated number, Spark does not merge tasks that have few bytes but many files to write.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
     ranged = rows.withColumns(folders).repartitionByRange(tasks, *order)
     return table.replace(ranged.sortWithinPartitions(*order), list(folders))
 
@@ -91,11 +93,14 @@ def lookup_cost(stored: DataFrame, column: str, layout: Layout = Layout()) -> Da
     """
     folders = [level.name for level in layout.levels_of(column)]
     file = F.col("_metadata.file_path") if stored.inputFiles() else F.lit("")
-    files = stored.groupBy(file.alias("file"), F.struct(F.lit(column), *folders).alias("folder")).agg(
+    folder = F.struct(F.lit(column), *folders)
+    files = stored.groupBy(file.alias("file"), folder.alias("folder")).agg(
         F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("rows")
     )
     # Sweep over the files' bounds, two per file, keeping count of the rows in files that are open.
-    bounds = files.select("folder", "rows", F.posexplode(F.array("low", "high")).alias("end", "value"))
+    bounds = files.select(
+        "folder", "rows", F.posexplode(F.array("low", "high")).alias("end", "value")
+    )
     opens = F.col("end") == 0
     change = F.when(F.col("value").isNull(), 0).when(opens, F.col("rows")).otherwise(-F.col("rows"))
     so_far = Window.partitionBy("folder").orderBy("value", "end")

@@ -150,7 +150,11 @@ class StoredTable:
         return Draft(self, version, folder)
 
     def _publish(self, version: Version) -> None:
-        saved = {"schema": version.schema.jsonValue(), "parts": version.parts, "notes": version.notes}
+        saved = {
+            "schema": version.schema.jsonValue(),
+            "parts": version.parts,
+            "notes": version.notes,
+        }
         target = self._version_file(version.number)
         if not filesystem.create_text(self.spark, target, json.dumps(saved, indent=1)):
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run this again.")

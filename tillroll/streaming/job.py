@@ -81,6 +81,6 @@ class FeedJob(ABC):
         return self.result()
 
     def _absorb_once_computed(self, batch: DataFrame, batch_id: int) -> None:
-        # Read back in the job's own session, where adaptive execution is on, unlike in the stream's.
+        # Read back in the job's session, because a stateful stream turns adaptive execution off.
         with temporarily_materialized(batch, self.spark) as computed:
             self.absorb(computed, batch_id)

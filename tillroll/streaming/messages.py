@@ -19,7 +19,7 @@ from tillroll.streaming.sinks import History, RunningTotals
 
 
 class ReceiptIngest(FeedJob):
-    """Append each message to the receipt and line histories or, if it is unusable, to the rejects."""
+    """Append each message to the receipt and line histories or, if unusable, to the rejects."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -92,7 +92,9 @@ class DailyScans(FeedJob):
     def _count(self, batch: DataFrame, batch_id: int) -> None:
         late, kind = F.col("late"), F.col("kind")
         messages = batch.select(
-            "scan_day", _one_if(~late).alias("on_time_messages"), _one_if(late).alias("late_messages")
+            "scan_day",
+            _one_if(~late).alias("on_time_messages"),
+            _one_if(late).alias("late_messages"),
         )
         ids = self._first_seen(batch.where(~late), batch_id).select(
             "scan_day",
@@ -103,7 +105,8 @@ class DailyScans(FeedJob):
 
     def _first_seen(self, on_time: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the receipts and users that no earlier batch counted for their day."""
-        ids = on_time.unpivot("scan_day", ["receipt_id", "user_id"], "kind", "id").dropna().distinct()
+        mentions = on_time.unpivot("scan_day", ["receipt_id", "user_id"], "kind", "id")
+        ids = mentions.dropna().distinct()
         # On-time messages concern recent days, so the files of older batches are skipped.
         recent = F.col("scan_day") >= on_time.agg(F.min("scan_day")).scalar()
         counted = self.counted_ids.before(batch_id, ids.schema).where(recent)
@@ -128,7 +131,11 @@ class QualityCounts(FeedJob):
         messages = read_messages(feed, ["barcode", "quantity_purchased"]).withColumn(
             "actual_count", F.aggregate("items", F.lit(None).cast("long"), add_quantity)
         )
-        faults = {"bad_dates": date_rules(), "negative_values": sign_rules(), "count_mismatches": count_rules()}
+        faults = {
+            "bad_dates": date_rules(),
+            "negative_values": sign_rules(),
+            "count_mismatches": count_rules(),
+        }
         return first_deliveries(
             messages.select(
                 "message_id",

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import ratio
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ranking import top_ranks_per_group
-from tillroll.plans.messages import VERSION_ORDER, is_usable, newest_versions, read_messages
+from tillroll.plans.messages import (
+    VERSION_ORDER,
+    is_usable,
+    newer_than,
+    newest_versions,
+    read_messages,
+)
 from tillroll.plans.warehouse import SCAN_MONTH, with_scan_month
 from tillroll.sources.scratch import temporarily_materialized
 from tillroll.streaming.job import FeedJob, first_deliveries
@@ -71,20 +77,17 @@ class NewestVersionTotals(FeedJob):
         return versions
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with temporarily_materialized(self.as_counted(newest_versions(batch))) as arrived:
-            counted = self.counted.lookup(arrived)
-            new, old = F.struct(*arrived.columns), F.col("old")
-            changes = arrived.join(counted.select("receipt_id", new.alias("old")), "receipt_id", "left")
-            newer = F.struct(*VERSION_ORDER) > F.struct(*[old[name] for name in VERSION_ORDER])
-            with temporarily_materialized(changes.where(newer)) as changes:
-                added = changes.select(*arrived.columns)
-                replaced = changes.where(old.isNotNull()).select("old.*")
-                signed = added.withColumn("sign", F.lit(1).cast("long")).unionByName(
-                    replaced.withColumn("sign", F.lit(-1))
-                )
-                # The totals go first: until the versions follow, a retry finds the same changes.
-                self.totals.add(self.amounts(signed), batch_id)
-                self.counted.upsert(added, batch_id)
+        with (
+            temporarily_materialized(self.as_counted(newest_versions(batch))) as arrived,
+            temporarily_materialized(newer_than(arrived, self.counted.lookup(arrived))) as changes,
+        ):
+            added = changes.select(*arrived.columns)
+            replaced = changes.where(F.col("old").isNotNull()).select("old.*")
+            plus = F.lit(1).cast("long")
+            signed = added.withColumn("sign", plus).unionByName(replaced.withColumn("sign", -plus))
+            # The totals go first: until the versions follow, a retry finds the same changes.
+            self.totals.add(self.amounts(signed), batch_id)
+            self.counted.upsert(added, batch_id)
 
 
 class StatusComparison(NewestVersionTotals):
@@ -150,7 +153,9 @@ class TopBrands(NewestVersionTotals):
 
     def amounts(self, versions: DataFrame) -> DataFrame:
         return versions.where(F.col(SCAN_MONTH).isNotNull()).select(
-            SCAN_MONTH, F.explode("brand_names").alias("brand_name"), F.col("sign").alias("receipt_count")
+            SCAN_MONTH,
+            F.explode("brand_names").alias("brand_name"),
+            F.col("sign").alias("receipt_count"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -163,7 +168,7 @@ class TopBrands(NewestVersionTotals):
     def _rank_changed_months(self) -> None:
         counts, ranked = self.totals.table.version(), self.ranking.version()
         months = counts.changed_since(ranked.notes.get("counts", {}))
-        leaders = top_ranks_per_group(
-            self.totals.table.read(months, counts), [SCAN_MONTH], "receipt_count", self.k, "brand_rank"
-        )
-        self.ranking.draft_partitions(leaders, SCAN_MONTH, months, {"counts": counts.parts}).publish()
+        changed = self.totals.table.read(months, counts)
+        leaders = top_ranks_per_group(changed, [SCAN_MONTH], "receipt_count", self.k, "brand_rank")
+        notes = {"counts": counts.parts}
+        self.ranking.draft_partitions(leaders, SCAN_MONTH, months, notes, ranked).publish()

@@ -59,7 +59,8 @@ class KeyedTable:
         version = self.table.version()
         if _holds_batch(version, batch_id):
             return
-        stamped, notes = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), {BATCH_ID: batch_id}
+        stamped = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        notes = {BATCH_ID: batch_id}
         self.table.append(stamped, f"batch {batch_id}" if version.number else WHOLE_TABLE, notes)
         if len(version.parts) >= self.compact_after:
             self.table.replace(self._current().hint("rebalance"), notes=notes)
@@ -73,7 +74,8 @@ class KeyedTable:
             return rows.limit(0)
         keys = rows.select(self.key)
         wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
-        return self._newest(self.table.read().join(wanted, self.key, "left_semi")).select(rows.columns)
+        every_state = self.table.read().join(wanted, self.key, "left_semi")
+        return self._newest(every_state).select(*rows.columns)
 
     def _current(self) -> DataFrame:
         version = self.table.version()
@@ -115,11 +117,15 @@ class RunningTotals:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _summed(self, amounts: DataFrame, version: Version, parts: set[str] | None = None) -> DataFrame:
+    def _summed(
+        self, amounts: DataFrame, version: Version, parts: set[str] | None = None
+    ) -> DataFrame:
         measures = amounts.drop(*self.keys).schema
         if version.number:
             amounts = amounts.unionByName(self.table.read(parts, version))
-        sums = [F.coalesce(F.sum(m.name), F.lit(0)).cast(m.dataType).alias(m.name) for m in measures]
+        sums = [
+            F.coalesce(F.sum(m.name), F.lit(0)).cast(m.dataType).alias(m.name) for m in measures
+        ]
         totals = amounts.groupBy(*self.keys).agg(*sums)
         return totals.where(F.greatest(F.lit(False), *[F.col(m.name) != 0 for m in measures]))
 
