@@ -4,6 +4,7 @@ import pytest
 from tests.small_shop import USERS, write_exports
 from tests.support import arrow_table, document, tuples
 from tillroll import cli
+from tillroll.plans.warehouse import Warehouse
 from tillroll.queries import all_queries
 from tillroll.sources.files import read_csv
 
@@ -43,6 +44,26 @@ def test_a_refresh_is_strict_unless_told_otherwise(run, tmp_path):
     assert (tmp_path / "elsewhere" / "dim_users").is_dir()
 
 
+def test_validated_lines_pass_a_strict_refresh_and_new_exports_are_merged(spark, run, tmp_path):
+    write_exports(tmp_path, users=[*USERS, "[]"])
+    assert run(f"validate --output {tmp_path}/problems") == cli.CHECKS_FAILED
+    assert sorted(tuples(read_csv(spark, f"{tmp_path}/problems", "a string, b int, c string"))) == [
+        ("receipt_export", 4, "bad_number"),
+        ("user_export", 2, "repeated_id"),
+        ("user_export", 4, "not_an_object"),
+    ]
+    assert run(f"refresh --raw {tmp_path}/sound") == 0
+
+    moves = [document("u1", state=state) for state in ("TX", "WI")]
+    (tmp_path / "users").write_text("\n".join(moves))
+    (tmp_path / "brands").write_text(document("b2", barcode="300"))
+    assert run(f"merge-users {tmp_path}/users") == run(f"merge-brands {tmp_path}/brands") == 0
+    warehouse = Warehouse.stored(spark, f"{tmp_path}/warehouse")
+    assert dict(tuples(warehouse.users, "user_id", "state")) == {"u1": "WI", "u2": "UNKNOWN"}
+    owners = dict(tuples(warehouse.brands, "barcode", "brand_id"))
+    assert owners == {"100": "b1", "200": "b3", "300": "b2"}
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, settings, staging_of, tuples
+from tests.support import assert_same_rows, bag, session_settings, staging_of, tuples
 from tillroll.operators import joins, ranking
 from tillroll.operators.baskets import frequent_pairs
 from tillroll.operators.graph import connected_components, spread_labels, star_edges
@@ -25,7 +25,7 @@ from tillroll.sources.literals import literal_rows
 
 @pytest.fixture(autouse=True)
 def partitions_stay_apart(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, settings, tuples, utc
+from tests.support import assert_same_rows, executed_plan, session_settings, tuples, utc
 from tillroll.operators import joins
 from tillroll.plans import cleaning, model, reports
 from tillroll.plans.loading import build_model
@@ -59,7 +59,7 @@ def store(spark, sample, tmp_path_factory) -> LookupStore:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, hot_rows, how):
     table = spark.range(4_000).groupBy((F.col("id") % 3_000).alias("key")).count()
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         joined = joins.join_lookup(hot_rows, table, "key", how)
         assert "skew=true" in executed_plan(
             joined.groupBy("key").agg(F.max(F.hash(*joined.columns)))
@@ -95,7 +95,9 @@ def test_the_facts_are_made_without_a_shuffle(spark, sample_dir):
 
 
 def test_a_report_reads_only_its_columns(sample):
-    with settings(sample.receipts.sparkSession, {"spark.sql.maxMetadataStringLength": "999"}):
+    with session_settings(
+        sample.receipts.sparkSession, {"spark.sql.maxMetadataStringLength": "999"}
+    ):
         read = re.search(
             r"ReadSchema: struct<(.*)>", executed_plan(reports.status_comparison(sample))
         )

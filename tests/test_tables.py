@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings, tuples
+from tests.support import session_settings, tuples
 from tillroll.errors import ConcurrentWriteError, KeyViolationError, MissingTableError
 from tillroll.plans.loading import rebuild_table
 from tillroll.sources.literals import literal_rows
@@ -84,8 +84,8 @@ def test_appending_under_the_same_name_repeats_nothing(spark, stored):
 
 def test_scratch_lies_in_the_shared_folder_and_only_own_folders_are_removed(spark, tmp_path):
     (tmp_path / "foreign").mkdir()
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
             with temporarily_materialized(spark.range(3)):
                 assert len(list(tmp_path.iterdir())) == 3

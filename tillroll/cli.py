@@ -16,11 +16,13 @@ from tillroll.locations import Locations
 from tillroll.plans import findings, loading, merging, quality, reports, summaries
 from tillroll.plans.exports import clean_exports
 from tillroll.plans.staging import Staging, load_staging, summarize_staging
+from tillroll.plans.validation import validate_exports
 from tillroll.plans.warehouse import Warehouse
 from tillroll.queries import all_queries
 from tillroll.schemas import DELIVERED, FEED
 from tillroll.session import build_session
-from tillroll.sources.files import write_csv
+from tillroll.sources.delivery import EXPORT_TABLES
+from tillroll.sources.files import read_numbered_lines, write_csv
 from tillroll.sources.scratch import release_scratch
 from tillroll.sources.targets import DatabaseTarget, FolderTarget, Target
 from tillroll.streaming.job import read_feed
@@ -123,6 +125,7 @@ def parser() -> argparse.ArgumentParser:
         added.set_defaults(run=handler)
         return added
 
+    command(_validate, places, output)
     command(_refresh, places, load, database, output)
     command(_clean, places, load).add_argument(
         "--settle-repeats", action="store_true", help="keep one line per id, as refresh does"
@@ -144,6 +147,8 @@ def parser() -> argparse.ArgumentParser:
     report.add_argument("--fold-case", action="store_true", help="ignore case and accents of names")
 
     command(_merge_feed, places).add_argument("feed", help="Parquet file or folder of messages")
+    command(_merge_users, places, output).add_argument("export", help="a JSON Lines user export")
+    command(_merge_brands, places, output).add_argument("export", help="a JSON Lines brand export")
 
     stream = command(_stream, places, output)
     stream.add_argument("job", choices=STREAMS)
@@ -157,6 +162,19 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Part the raw lines into ROOT/quarantine and ROOT/sound. Faults give exit status 3."""
+    raw = _locations(args).raw
+    exports = {
+        table: read_numbered_lines(spark, f"{raw}/{name}.json")
+        for name, table in EXPORT_TABLES.items()
+    }
+    quarantine = FolderTarget(spark, args.root).table("quarantine")
+    problems = validate_exports(exports, quarantine, f"{args.root}/sound")
+    _emit(problems.orderBy("source", "line_id", "problem"), args)
+    return 0 if problems.isEmpty() else CHECKS_FAILED
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the raw exports all the way to the warehouse."""
     target = _staging_target(spark, args)
@@ -223,6 +241,24 @@ def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     merging.refresh_brand_month_summary(spark, root)
 
 
+def _merge_users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a new user export into the user dimension."""
+    export = read_numbered_lines(spark, args.export)
+    merged = merging.merge_users(spark, _locations(args).warehouse, export)
+    _emit(merged.groupBy("outcome").count(), args)
+
+
+def _merge_brands(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a new brand export into the staged catalogue and the brand dimension."""
+    locations = _locations(args)
+    staging = FolderTarget(spark, locations.staging)
+    export = read_numbered_lines(spark, args.export)
+    merged = merging.merge_brands(
+        spark, locations.warehouse, export, staging.table("stg_brands"), staging.read("stg_items")
+    )
+    _emit(merged.groupBy("outcome").count(), args)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job. Its tables go to ROOT/streams/JOB."""
     job_class, tables = STREAMS[args.job]
