@@ -1,4 +1,4 @@
-"""The learnt models, judged on data that they have not seen."""
+"""The learnt models, measured on data that they have not seen."""
 
 import pytest
 from pyspark.sql import functions as F

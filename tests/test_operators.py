@@ -81,6 +81,14 @@ def test_null_keys_are_orphans_and_repeated_parents_change_nothing(spark):
     assert tuples(joins.count_orphans(child, parent, "key")) == [(2,)]
 
 
+@pytest.mark.parametrize("block_size", [1, 16])
+def test_a_crowded_key_is_joined_block_by_block(spark, grouped, block_size):
+    table = grouped.where("id < 90").drop("id")
+    rows = literal_rows(spark, [("hot",), ("hot",), ("a",), ("absent",), (None,)], "key string")
+    joined = joins.left_join_many(rows, table, "key", block_size)
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+
+
 def test_value_counts_come_largest_first(spark):
     rows = literal_rows(spark, [("a",), ("b",), ("b",), (None,), (None,), (None,)], "key string")
     assert tuples(value_counts(rows, "key")) == [("b", 2), ("a", 1)]

@@ -43,7 +43,7 @@ def rounded_quotient(total: ColumnOrName, count: ColumnOrName, places: int) -> C
     """``total / count`` at ``places`` decimals, halves away from zero.
 
     Decimal division keeps a limited number of places, and rounding its result a second time can
-    move the last digit. Integer division rounds once.
+    move the last digit. With integer division it is rounded once.
     """
     total, count = as_column(total).cast("decimal(24,2)"), as_column(count)
     divisor = F.when(count > 0, count * 2)

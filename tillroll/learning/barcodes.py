@@ -96,15 +96,16 @@ class WordVoteModel:
 
 
 def tokenize(texts: DataFrame) -> DataFrame:
-    """The distinct ``barcode, token`` pairs of ``barcode, description`` rows.
+    """Turn ``barcode, description`` rows into distinct ``barcode, token`` rows; other columns stay.
 
     The first word, usually the brand, also stands for its consonants, so that a till's
     abbreviation meets the full spelling.
     """
-    with_words = texts.select("barcode", unaccented_words("description").alias("words"))
+    keys = texts.drop("description").columns
+    with_words = texts.select(*keys, unaccented_words("description").alias("words"))
     further = F.array_compact(F.array(F.lit(_ANY_TEXT), consonants(F.get("words", 0))))
     tokens = F.explode(F.concat("words", further)).alias("token")
-    return with_words.select("barcode", tokens).distinct()
+    return with_words.select(*keys, tokens).distinct()
 
 
 def predict_missing(
@@ -118,8 +119,8 @@ def predict_missing(
     labels = warehouse.brands.where(F.col(column) != UNKNOWN).select(
         "barcode", F.col(column).alias("truth")
     )
-    tokens = tokenize(barcode_texts(warehouse.items))
-    examples = materialize(join_lookup(tokens, labels, "barcode", "left"))
+    texts = join_lookup(barcode_texts(warehouse.items), labels, "barcode", "left")
+    examples = materialize(tokenize(texts))
     labelled = F.col("truth").isNotNull()
     for_training = labelled & ~F.substring("barcode", -1, 1).isin(*HELD_OUT_ENDINGS)
 

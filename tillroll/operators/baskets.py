@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import hash_bucket
-from tillroll.operators.joins import attach_scalar, join_lookup, keep_matching
+from tillroll.operators.joins import attach_scalar, join_lookup
 from tillroll.operators.ranking import top_k
 from tillroll.sources.scratch import materialize
 
@@ -26,29 +26,28 @@ def frequent_pairs(
     """
     contents = materialize(contents.select("basket", "item").dropna().distinct())
     sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("_size")))
-    largest = [row.basket for row in top_k(sizes, ["_size"], min_baskets - 1, "basket").collect()]
-    in_largest = F.col("basket").isin(largest)
 
-    items = materialize(
+    # Each of the largest baskets gets one bit of a long, and an item the bits of those it is in.
+    largest = top_k(sizes, ["_size"], min(min_baskets - 1, 63), "basket").collect()
+    bits = [F.when(F.col("basket") == row.basket, 1 << n) for n, row in enumerate(largest)]
+    bit = F.coalesce(*bits, F.lit(0).cast("long"))
+    items = (
         contents.groupBy("item")
-        .agg(
-            F.count("*").alias("_baskets"),
-            F.collect_list(F.when(in_largest, F.col("basket"))).alias("_largest"),
-        )
-        .where(F.col("_baskets") >= min_baskets)
+        .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("bits"))
+        .where(F.col("baskets") >= min_baskets)
     )
-    proposing = keep_matching(contents.where(~in_largest), items, "item")
-    pairs = _count_pairs(proposing, sizes, block_size)
-    for end in ("a", "b"):
-        pairs = join_lookup(pairs, items.toDF(end, f"_baskets_{end}", f"_largest_{end}"), end)
+    proposing = join_lookup(contents.where(bit == 0), items, "item")
+    described = proposing.select("basket", F.struct("item", "baskets", "bits").alias("item"))
+    pairs = _count_pairs(described, sizes, block_size)
 
-    together = F.col("count") + F.size(F.array_intersect("_largest_a", "_largest_b"))
-    by_chance = F.col("_baskets_a").cast("double") * F.col("_baskets_b")
+    together = F.col("count") + F.bit_count(F.col("a.bits").bitwiseAND(F.col("b.bits")))
+    by_chance = F.col("a.baskets").cast("double") * F.col("b.baskets")
     lift = together.cast("double") * F.col("_all_baskets") / by_chance
+    all_baskets = sizes.agg(F.count("*").alias("_all_baskets"))
     return (
-        attach_scalar(pairs, sizes.agg(F.count("*").alias("_all_baskets")))
-        .where(together >= min_baskets)
-        .select("a", "b", together.alias("baskets"), lift.alias("lift"))
+        attach_scalar(pairs.where(together >= min_baskets), all_baskets)
+        .select("a.item", "b.item", together, lift)
+        .toDF("a", "b", "baskets", "lift")
     )
 
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import hash_bucket
+from tillroll.sources.scratch import materialize
+
 Keys = str | Sequence[str]
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -27,6 +30,28 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner")
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def left_join_many(rows: DataFrame, table: DataFrame, on: str, block_size: int = 16) -> DataFrame:
+    """A left join for a ``table`` that may have very many rows for one key.
+
+    Spark judges skew by the size of a join's input, and does not see a key whose output is huge.
+    Such a key's table rows are therefore dealt into blocks, and each of its ``rows`` goes to every
+    block. The output is then spread like the input, and no task holds all of a key's table rows.
+    """
+    sizes = table.groupBy(on).agg(F.ceil(F.count(on) / block_size).cast("int").alias("_blocks"))
+    crowded = materialize(sizes.where(F.col("_blocks") > 1))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    dealt = join_lookup(table, crowded, on, "left").select(
+        *table.columns,
+        hash_bucket(F.struct(*table.columns), blocks).alias("_block"),
+        F.lit(True).alias("_matched"),
+    )
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    copies = join_lookup(rows, crowded, on, "left").withColumn("_block", every_block)
+    joined = join_lookup(copies, dealt, [on, "_block"], "left")
+    # A crowded key always has a match, so a copy that met an empty block is left out.
+    return joined.where(F.col("_matched") | (blocks == 1)).drop("_block", "_blocks", "_matched")
+
+
 def join_groups(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

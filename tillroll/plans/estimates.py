@@ -19,7 +19,7 @@ from tillroll.plans.warehouse import SCAN_MONTH, Warehouse, join_receipt_lines
 from tillroll.schemas import MONEY_TOTAL
 
 # A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 
 def brand_reach_sketches(warehouse: Warehouse) -> DataFrame:

@@ -91,9 +91,9 @@ class Warehouse:
         return join_lookup(lines, months, "receipt_id", "left").select(*lines.columns, SCAN_MONTH)
 
     def latest_lines(self, months: int = 1) -> tuple[DataFrame, list[str]]:
-        """The dated lines of the last calendar ``months``, and those of them that have receipts.
+        """The dated lines of the last calendar ``months``, counted back from the latest scan.
 
-        The months are counted back from the latest scan and given as ``YYYY-MM-01``, latest first.
+        Also gives those of the months that have receipts, as ``YYYY-MM-01`` and latest first.
         """
         latest = (
             self.dated_receipts.groupBy(SCAN_MONTH)

@@ -13,7 +13,11 @@ texts AS (
     WHERE barcode IS NOT NULL
     GROUP BY 1, 2
 )
-SELECT DISTINCT ON (barcode) barcode, phrase AS brand_code, sum(lines)::BIGINT AS supporting_lines, line_count
+SELECT DISTINCT ON (barcode)
+    barcode,
+    phrase AS brand_code,
+    sum(lines)::BIGINT AS supporting_lines,
+    line_count
 FROM texts
 JOIN phrases ON phrase NOT IN ('', 'UNKNOWN') AND contains(spaced, ' ' || phrase || ' ')
 GROUP BY barcode, phrase, line_count

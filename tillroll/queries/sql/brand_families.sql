@@ -2,7 +2,9 @@ WITH RECURSIVE named AS (SELECT DISTINCT name, barcode FROM stg_brands WHERE nam
 links AS (
     SELECT a.name, b.name AS partner FROM named a JOIN named b ON lower(a.name) = lower(b.name)
     UNION
-    SELECT a.name, b.name FROM named a JOIN named b ON a.barcode = b.barcode AND a.barcode <> 'UNKNOWN'
+    SELECT a.name, b.name
+    FROM named a
+    JOIN named b ON a.barcode = b.barcode AND a.barcode <> 'UNKNOWN'
 ),
 reachable AS (
     SELECT name, name AS member FROM named

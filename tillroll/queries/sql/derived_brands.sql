@@ -16,7 +16,9 @@ normalised AS (
         *,
         [
             regexp_replace(
-                regexp_replace(replace(nfkd(t), '&', 'and'), '[^A-Za-z0-9\x09-\x0d\x1c-\x20]', '', 'g'),
+                regexp_replace(
+                    replace(nfkd(t), '&', 'and'), '[^A-Za-z0-9\x09-\x0d\x1c-\x20]', '', 'g'
+                ),
                 '^[^A-Za-z0-9]+|[^A-Za-z0-9]+$', '', 'g'
             )
             FOR t IN texts

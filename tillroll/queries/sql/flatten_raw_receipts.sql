@@ -7,4 +7,5 @@ SELECT
     if(json_type = 'number', TRY_CAST(value AS DOUBLE), NULL) AS number_value,
     if(json_type = 'array', json_array_length(value)::INTEGER, NULL) AS array_length
 FROM raw_values
-WHERE source = 'receipt_export' AND NOT in_array AND (json_type <> 'object' OR json_keys(value) = [])
+WHERE source = 'receipt_export' AND NOT in_array
+    AND (json_type <> 'object' OR json_keys(value) = [])

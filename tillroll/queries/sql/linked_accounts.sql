@@ -7,7 +7,9 @@ WITH RECURSIVE links AS (
 reachable AS (
     SELECT user_id, user_id AS member FROM links
     UNION
-    SELECT reachable.user_id, links.partner FROM reachable JOIN links ON links.user_id = reachable.member
+    SELECT reachable.user_id, links.partner
+    FROM reachable
+    JOIN links ON links.user_id = reachable.member
 )
 SELECT user_id, min(member) AS group_id, count(DISTINCT member) AS group_size
 FROM reachable

@@ -10,5 +10,6 @@ SELECT
     'stg_' || dataset AS table_name,
     record_count,
     distinct_rows,
-    (SELECT count(*) FROM cleaned_cells c WHERE c.dataset = sizes.dataset AND cell IS NULL) AS null_values
+    (SELECT count(*) FROM cleaned_cells c WHERE c.dataset = sizes.dataset AND cell IS NULL)
+        AS null_values
 FROM sizes

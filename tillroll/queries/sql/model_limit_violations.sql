@@ -1,5 +1,7 @@
 WITH cells AS (
-    UNPIVOT (SELECT 'stg_users' AS table_name, user_id AS row_key, user_id, state, role FROM stg_users)
+    UNPIVOT (
+        SELECT 'stg_users' AS table_name, user_id AS row_key, user_id, state, role FROM stg_users
+    )
     ON COLUMNS(* EXCLUDE (table_name, row_key))
     UNION ALL
     (UNPIVOT (
@@ -13,7 +15,8 @@ WITH cells AS (
     ) ON COLUMNS(* EXCLUDE (table_name, row_key)))
     UNION ALL
     (UNPIVOT (
-        SELECT 'stg_brands' AS table_name, brand_id AS row_key, * EXCLUDE (top_brand) FROM stg_brands
+        SELECT 'stg_brands' AS table_name, brand_id AS row_key, * EXCLUDE (top_brand)
+        FROM stg_brands
     ) ON COLUMNS(* EXCLUDE (table_name, row_key)))
 )
 SELECT

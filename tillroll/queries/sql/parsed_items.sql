@@ -8,7 +8,11 @@ WITH fields AS (
             FOR path IN ['/barcode', '/description', '/partnerItemId']
         ] AS texts,
         [
-            if(n SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *', TRY_CAST(trim(n) AS DECIMAL(38, 10)), NULL)
+            if(
+                n SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *',
+                TRY_CAST(trim(n) AS DECIMAL(38, 10)),
+                NULL
+            )
             FOR n IN (item ->> ['finalPrice', 'itemPrice', 'quantityPurchased'])
         ] AS numbers
     FROM raw_items

@@ -4,13 +4,17 @@ WITH fields AS (
     SELECT
         *,
         [
-            if(json_type(doc, path) IN ('BIGINT', 'UBIGINT'), TRY_CAST(doc ->> path AS BIGINT), NULL)
+            if(
+                json_type(doc, path) IN ('BIGINT', 'UBIGINT'), TRY_CAST(doc ->> path AS BIGINT),
+                NULL
+            )
             FOR path IN [
                 '/createDate/$date', '/dateScanned/$date', '/finishedDate/$date',
                 '/modifyDate/$date', '/pointsAwardedDate/$date', '/purchaseDate/$date'
             ]
         ] AS millis,
-        doc ->> ['bonusPointsEarned', 'pointsEarned', 'purchasedItemCount', 'totalSpent'] AS numerals,
+        doc ->> ['bonusPointsEarned', 'pointsEarned', 'purchasedItemCount', 'totalSpent']
+            AS numerals,
         [
             if(json_type(doc, path) = 'VARCHAR', doc ->> path, NULL)
             FOR path IN ['/rewardsReceiptStatus', '/userId', '/bonusPointsEarnedReason']
@@ -26,7 +30,11 @@ typed AS (
             FOR ms IN millis
         ] AS dates,
         [
-            if(n SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *', TRY_CAST(trim(n) AS DECIMAL(38, 10)), NULL)
+            if(
+                n SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *',
+                TRY_CAST(trim(n) AS DECIMAL(38, 10)),
+                NULL
+            )
             FOR n IN numerals
         ] AS numbers
     FROM fields
@@ -47,5 +55,6 @@ SELECT
     numbers[4] AS total_spent,
     texts[1] AS rewards_receipt_status,
     texts[2] AS user_id,
-    if(json_exists(doc, '/bonusPointsEarnedReason'), texts[3], 'UNKNOWN') AS bonus_points_earned_reason
+    if(json_exists(doc, '/bonusPointsEarnedReason'), texts[3], 'UNKNOWN')
+        AS bonus_points_earned_reason
 FROM typed

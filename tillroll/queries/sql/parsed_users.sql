@@ -6,7 +6,10 @@ WITH fields AS (
         [
             if(ms BETWEEN -62135596800000 AND 253402300799999, make_timestamptz(ms * 1000), NULL)
             FOR ms IN [
-                if(json_type(doc, path) IN ('BIGINT', 'UBIGINT'), TRY_CAST(doc ->> path AS BIGINT), NULL)
+                if(
+                    json_type(doc, path) IN ('BIGINT', 'UBIGINT'), TRY_CAST(doc ->> path AS BIGINT),
+                    NULL
+                )
                 FOR path IN ['/createdDate/$date', '/lastLogin/$date']
             ]
         ] AS dates

@@ -6,7 +6,11 @@ WITH RECURSIVE pairs AS (
 ),
 sources AS (SELECT barcode, name FROM dim_brands WHERE name <> 'UNKNOWN'),
 ambiguous AS (
-    SELECT description FROM pairs JOIN sources USING (barcode) GROUP BY ALL HAVING count(DISTINCT name) > 1
+    SELECT description
+    FROM pairs
+    JOIN sources USING (barcode)
+    GROUP BY ALL
+    HAVING count(DISTINCT name) > 1
 ),
 neighbours AS (
     SELECT DISTINCT a.barcode, b.barcode AS neighbour

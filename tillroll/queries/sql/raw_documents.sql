@@ -6,7 +6,10 @@ WITH lines AS (
     UNION ALL SELECT DISTINCT 'receipt_feed', message_id, doc FROM receipt_feed
 ),
 objects AS (
-    SELECT source, line_id, CASE WHEN json_valid(doc) THEN if(json_type(doc) = 'OBJECT', doc, NULL) END AS doc
+    SELECT
+        source,
+        line_id,
+        CASE WHEN json_valid(doc) THEN if(json_type(doc) = 'OBJECT', doc, NULL) END AS doc
     FROM lines
 )
 SELECT *, if(json_type(doc, '/_id/$oid') = 'VARCHAR', doc ->> '/_id/$oid', NULL) AS id

@@ -8,7 +8,10 @@ WITH RECURSIVE nested AS (
     SELECT
         source,
         line_id,
-        if(json_type(nested.value) = 'ARRAY', nested.path || '[]', concat_ws('.', nested.path, child.key)),
+        if(
+            json_type(nested.value) = 'ARRAY', nested.path || '[]',
+            concat_ws('.', nested.path, child.key)
+        ),
         coalesce(child.value, 'null'::JSON),
         depth + 1,
         in_array OR json_type(nested.value) = 'ARRAY'

@@ -9,7 +9,9 @@ item_lists AS (
     SELECT
         line_id,
         list(
-            struct_pack(barcode, description, final_price, item_price, quantity_purchased, partner_item_id)
+            struct_pack(
+                barcode, description, final_price, item_price, quantity_purchased, partner_item_id
+            )
             ORDER BY position
         ) AS items
     FROM parsed_items
@@ -29,7 +31,9 @@ lines AS (SELECT unnest(items, recursive := true) FROM receipts),
 brands AS (
     SELECT DISTINCT ON (barcode) name
     FROM (
-        SELECT e.*, count_if(contains(upper(description), upper(brand_code)) IS TRUE) > 0 AS confirmed
+        SELECT
+            e.*,
+            count_if(contains(upper(description), upper(brand_code)) IS TRUE) > 0 AS confirmed
         FROM entries e
         LEFT JOIN lines USING (barcode)
         GROUP BY ALL

@@ -2,7 +2,10 @@
 SELECT receipt_id, user_id, date_scanned, (purchase_date, total_spent, lines) AS purchase
 FROM stg_receipts
 JOIN (
-    SELECT receipt_id, list_sort(list(json_array(barcode, description, final_price, quantity_purchased)::VARCHAR)) AS lines
+    SELECT
+        receipt_id,
+        list_sort(list(json_array(barcode, description, final_price, quantity_purchased)::VARCHAR))
+            AS lines
     FROM stg_items
     GROUP BY receipt_id
 ) USING (receipt_id)

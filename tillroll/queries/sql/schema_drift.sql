@@ -24,4 +24,5 @@ FROM months now
 JOIN months past ON past.month + INTERVAL 1 MONTH = now.month
 JOIN fields f ON f.month IN (now.month, past.month)
 GROUP BY now.month, field, json_type, now.lines, past.lines
-HAVING 5 * abs(field_lines * past.lines - previous_field_lines * now.lines) >= now.lines * past.lines
+HAVING 5 * abs(field_lines * past.lines - previous_field_lines * now.lines)
+    >= now.lines * past.lines

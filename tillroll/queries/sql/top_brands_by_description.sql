@@ -1,5 +1,8 @@
 -- uses: label_descriptions, dated_receipts
-SELECT scan_month::VARCHAR AS latest_month, brand_name, count(DISTINCT receipt_id) AS receipts_scanned
+SELECT
+    scan_month::VARCHAR AS latest_month,
+    brand_name,
+    count(DISTINCT receipt_id) AS receipts_scanned
 FROM label_descriptions
 JOIN dated_receipts USING (receipt_id)
 WHERE scan_month = (SELECT max(scan_month) FROM dated_receipts)

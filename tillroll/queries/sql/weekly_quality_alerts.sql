@@ -4,7 +4,11 @@ WITH weeks AS (
         date_trunc('week', timezone('UTC', date_scanned))::DATE AS week_start,
         count(*) AS receipt_count,
         count(*) FILTER (
-            receipt_id IN (SELECT receipt_id FROM invalid_receipts WHERE regexp_matches(rule, '_after_|mismatch'))
+            receipt_id IN (
+                SELECT receipt_id
+                FROM invalid_receipts
+                WHERE regexp_matches(rule, '_after_|mismatch')
+            )
         ) AS failed_count
     FROM fct_receipts
     WHERE date_scanned IS NOT NULL
@@ -13,7 +17,9 @@ WITH weeks AS (
 compared AS (
     SELECT *, sum(failed_count) OVER earlier AS failed, sum(receipt_count) OVER earlier AS receipts
     FROM weeks
-    WINDOW earlier AS (ORDER BY week_start RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING)
+    WINDOW earlier AS (
+        ORDER BY week_start RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING
+    )
 )
 SELECT
     week_start,
