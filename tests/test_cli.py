@@ -1,3 +1,5 @@
+import shlex
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +14,7 @@ from tillroll.sources.files import read_csv
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("TILLROLL_ROOT", str(tmp_path))
-    return lambda command: cli.run(spark, cli.parser().parse_args(command.split()))
+    return lambda command: cli.run(spark, cli.parser().parse_args(shlex.split(command)))
 
 
 def test_from_exports_to_reports_step_by_step(spark, run, tmp_path, capsys):
@@ -23,6 +25,8 @@ def test_from_exports_to_reports_step_by_step(spark, run, tmp_path, capsys):
 
     assert run("report new_user_top_brand --as-of 2021-03-01") == 0
     assert "$20.00" in capsys.readouterr().out
+    assert run("sql 'SELECT max(name) FROM fct_items JOIN dim_brands USING (barcode)'") == 0
+    assert "Zeds" in capsys.readouterr().out
     assert run("report status_comparison --months 3") == cli.STOPPED
 
     change = document("r4", rewardsReceiptStatus="REJECTED", totalSpent="10.50")

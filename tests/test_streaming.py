@@ -103,6 +103,13 @@ def test_a_stop_between_two_tables_of_one_batch(awkward_dir, new_job, deliver, n
     assert_same_rows(new_job(name).catch_up(deliver(2)), expected(awkward_dir, RESULTS[name]))
 
 
+@pytest.mark.parametrize("name", ["current-receipts", "daily-scans"])
+def test_bounded_memory_of_ids_drops_no_old_message(awkward_dir, new_job, deliver, name):
+    job = new_job(name)
+    job.forget_after = "30 days"
+    assert_same_rows(job.catch_up(deliver(0, 1, 2)), expected(awkward_dir, RESULTS[name]))
+
+
 def test_a_keyed_table_is_compacted_without_changing(spark, tmp_path):
     keyed, wanted = KeyedTable(StoredTable(spark, str(tmp_path)), "key", compact_after=2), {}
     for batch_id, keys in enumerate(["ab", "bc", "ad", "c"]):

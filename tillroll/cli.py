@@ -146,6 +146,8 @@ def parser() -> argparse.ArgumentParser:
     report.add_argument("--rules", help="a Parquet table of keyword rules")
     report.add_argument("--fold-case", action="store_true", help="ignore case and accents of names")
 
+    command(_sql, places, output).add_argument("statement", help="a query in Spark SQL")
+
     command(_merge_feed, places).add_argument("feed", help="Parquet file or folder of messages")
     command(_merge_users, places, output).add_argument("export", help="a JSON Lines user export")
     command(_merge_brands, places, output).add_argument("export", help="a JSON Lines brand export")
@@ -154,6 +156,7 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("feed", help="the folder in which Parquet files of messages arrive")
     stream.add_argument("--interval", help='keep running, one batch every "5 minutes" for example')
+    stream.add_argument("--forget-after", help='remember message ids only this long, as "30 days"')
 
     query = command(_query, output)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
@@ -234,6 +237,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(report(warehouse, **options), args)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run your own SQL on dim_users, fct_receipts, fct_items and dim_brands."""
+    Warehouse.stored(spark, _locations(args).warehouse).create_views()
+    _emit(spark.sql(args.statement), args)
+
+
 def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge changed receipts into the warehouse and refresh its month-by-brand summary."""
     root = _locations(args).warehouse
@@ -265,6 +274,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse.stored(spark, _locations(args).warehouse)
     inputs = [getattr(warehouse, table) for table in tables]
     job = job_class(spark, f"{args.root}/streams/{args.job}", *inputs)
+    job.forget_after = args.forget_after
     job.start(read_feed(spark, args.feed), args.interval).awaitTermination()
     _emit(job.result(), args)
 

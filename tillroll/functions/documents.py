@@ -61,7 +61,7 @@ class JsonValue:
     def timestamp(self) -> Column:
         """The instant in a ``{"$date": epoch milliseconds}`` wrapper."""
         millis = self["$date"]
-        return F.when(millis._type() == "BIGINT", epoch_millis_to_timestamp(millis._read("long")))
+        return epoch_millis_to_timestamp(F.when(millis._type() == "BIGINT", millis._read("long")))
 
     def elements(self) -> Column:
         return self._read("array<variant>")
@@ -112,4 +112,4 @@ def default_if_absent(document: JsonValue, field: str, default: str | bool) -> C
     """A text or flag, with ``default`` only for an absent key: an explicit null stays null."""
     value = document[field]
     present = value.flag() if isinstance(default, bool) else value.text()
-    return F.when(value.is_absent(), F.lit(default)).otherwise(present)
+    return F.coalesce(present, F.when(value.is_absent(), default))

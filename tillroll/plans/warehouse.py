@@ -12,7 +12,7 @@ from tillroll.functions.times import month_bucket
 from tillroll.operators.joins import join_lookup
 from tillroll.plans import model
 from tillroll.plans.staging import Staging
-from tillroll.schemas import DIM_BRANDS, DIM_USERS, FCT_ITEMS, FCT_RECEIPTS, ModelTable
+from tillroll.schemas import DIM_BRANDS, DIM_USERS, FCT_ITEMS, FCT_RECEIPTS, MODEL, ModelTable
 from tillroll.sources.targets import FolderTarget
 
 SCAN_MONTH = "scan_month"
@@ -124,9 +124,14 @@ class Warehouse:
         names = names.withColumn("_folded", F.collate("name", "UNICODE_CI_AI"))
         smallest = names.groupBy("_folded").agg(F.min("name").alias("_smallest"))
         spelt = join_lookup(self.brands, names.join(smallest, "_folded"), "name", "left")
-        folded = spelt.withColumn("name", F.col("_smallest"))
+        folded = spelt.withColumn("name", F.col("_smallest")).select(*DIM_BRANDS.columns)
         return Warehouse(lambda name: folded if name == DIM_BRANDS.name else self._source(name))
 
+    def create_views(self) -> None:
+        """Make the four tables available to ``spark.sql`` under their names."""
+        for table in MODEL:
+            self._source(table.name).createOrReplaceTempView(table.name)
+
     def _lines_know_their_month(self) -> bool:
         return SCAN_MONTH in self._source(FCT_ITEMS.name).columns
 

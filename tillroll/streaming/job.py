@@ -4,6 +4,7 @@ import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schemas import FEED
@@ -32,19 +33,18 @@ def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_B
     return reader.option("maxFileAge", "36500d").parquet(f"{parent or '.'}/{pattern}")
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. A redelivery may come at any time, so no watermark forgets an id."""
-    set_defaults(messages.sparkSession, STATE_DEFAULTS)
-    return messages.dropDuplicates(["message_id"])
-
-
 class FeedJob(ABC):
     """A job that keeps tables under ``folder`` up to date. Its checkpoint lies there too.
 
     Start a job on the same folder again and it resumes where it stopped.
+
+    By default a redelivery may come at any time, so jobs that count messages remember every id. If
+    the feed promises a limit, set ``forget_after`` (``"30 days"``, say) before the job's first
+    start to bound that state.
     """
 
     output_mode = "append"
+    forget_after: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -80,6 +80,19 @@ class FeedJob(ABC):
         self.start(feed).awaitTermination()
         return self.result()
 
+    def first_deliveries(self, messages: DataFrame) -> DataFrame:
+        """The stream with each ``message_id`` once."""
+        set_defaults(self.spark, STATE_DEFAULTS)
+        if self.forget_after is None:
+            return messages.dropDuplicates(["message_id"])
+        # The watermark follows arrival, so a message is never dropped for being old.
+        return (
+            messages.withColumn("_arrived_at", F.current_timestamp())
+            .withWatermark("_arrived_at", self.forget_after)
+            .dropDuplicatesWithinWatermark(["message_id"])
+            .drop("_arrived_at")
+        )
+
     def _absorb_once_computed(self, batch: DataFrame, batch_id: int) -> None:
         # Read back in the job's session, because a stateful stream turns adaptive execution off.
         with temporarily_materialized(batch, self.spark) as computed:

@@ -14,7 +14,7 @@ from tillroll.plans.messages import is_usable, read_messages
 from tillroll.plans.quality import breaks_any, count_rules, date_rules, sign_rules
 from tillroll.schemas import FEED
 from tillroll.session import run_concurrently
-from tillroll.streaming.job import FeedJob, first_deliveries
+from tillroll.streaming.job import FeedJob
 from tillroll.streaming.sinks import History, RunningTotals
 
 
@@ -28,7 +28,7 @@ class ReceiptIngest(FeedJob):
         self.rejects = History(spark, f"{self.folder}/rejects")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        messages = parse_receipts(first_deliveries(feed))
+        messages = parse_receipts(self.first_deliveries(feed))
         return messages.withColumn("doc", F.when(~is_usable(), F.col("doc")))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +67,7 @@ class DailyScans(FeedJob):
         delay = F.unix_micros("published_at") - F.unix_micros("date_scanned")
         late = delay > self.allowed_hours * 3_600_000_000
         dated = read_messages(feed).where(is_usable() & F.col("date_scanned").isNotNull())
-        return first_deliveries(
+        return self.first_deliveries(
             dated.select(
                 "message_id",
                 "published_at",
@@ -136,7 +136,7 @@ class QualityCounts(FeedJob):
             "negative_values": sign_rules(),
             "count_mismatches": count_rules(),
         }
-        return first_deliveries(
+        return self.first_deliveries(
             messages.select(
                 "message_id",
                 day_bucket("published_at").alias("published_day"),

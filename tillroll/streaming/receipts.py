@@ -17,7 +17,7 @@ from tillroll.plans.messages import (
 )
 from tillroll.plans.warehouse import SCAN_MONTH, with_scan_month
 from tillroll.sources.scratch import temporarily_materialized
-from tillroll.streaming.job import FeedJob, first_deliveries
+from tillroll.streaming.job import FeedJob
 from tillroll.streaming.sinks import KeyedTable, RunningTotals
 
 STATUS = "rewards_receipt_status"
@@ -35,7 +35,8 @@ class CurrentReceipts(FeedJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         version = [*VERSION_ORDER, STATUS, "total_spent", "user_id"]
         messages = read_messages(feed).where(is_usable()).select("receipt_id", *version)
-        states = first_deliveries(messages).groupBy("receipt_id").agg(
+        per_receipt = self.first_deliveries(messages).groupBy("receipt_id")
+        states = per_receipt.agg(
             F.max(F.struct(*version)).alias("newest"),
             F.min(F.struct(*VERSION_ORDER, STATUS)).alias("oldest"),
             F.count("*").alias("versions"),
