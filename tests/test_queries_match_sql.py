@@ -1,21 +1,27 @@
 """Every query that SQL can state gives what DuckDB gives, on sample, awkward and empty tables."""
 
 import re
+from functools import partial
 
 import pytest
 
 from tests.support import assert_same_rows, expected
 from tillroll.queries import all_queries, equivalent_sql, loads
+from tillroll.session import attempt_all
 
 QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
-def test_query_matches_its_sql(spark, any_dir, name):
-    result = QUERIES[name](spark, any_dir)
-    assert_same_rows(result, expected(any_dir, name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_same_rows(result, expected(data_dir, name))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    attempt_all(spark, {kind: partial(check, folder) for kind, folder in folders.items()})
 
 
 def test_line_fact_keeps_every_line_and_gives_each_its_own_id(spark, any_dir):

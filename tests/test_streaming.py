@@ -110,6 +110,13 @@ def test_bounded_memory_of_ids_drops_no_old_message(awkward_dir, new_job, delive
     assert_same_rows(job.catch_up(deliver(0, 1, 2)), expected(awkward_dir, RESULTS[name]))
 
 
+def test_message_ids_are_kept_on_disk(new_job, deliver):
+    query = new_job("ingest").start(deliver(0))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+
+
 def test_a_keyed_table_is_compacted_without_changing(spark, tmp_path):
     keyed, wanted = KeyedTable(StoredTable(spark, str(tmp_path)), "key", compact_after=2), {}
     for batch_id, keys in enumerate(["ab", "bc", "ad", "c"]):

@@ -7,7 +7,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import KeyViolationError, UnusableLinesError
@@ -149,9 +149,8 @@ class _CleaningRun:
 
 
 def _write_rejects(rejects: DataFrame, path: str) -> None:
-    written = Observation()
-    write_json(rejects.observe(written, F.count("*").alias("lines")), path)
-    if count := written.get["lines"]:
+    write_json(rejects, path)
+    if count := read_lines(rejects.sparkSession, path).count():
         log.warning("Set %d line(s) aside in %s", count, path)
 
 
