@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(work / "catalog"),
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         # Far from UTC and with summer time, so that a result which depends on the zone fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, session_settings, tuples, utc
+from tests.support import assert_same_rows, bag, executed_plan, session_settings, tuples, utc
 from tillroll.operators import joins
+from tillroll.operators.skew import spark_splits_hot_keys
 from tillroll.plans import cleaning, model, reports
 from tillroll.plans.loading import build_model
 from tillroll.plans.lookups import LAYOUTS, LookupStore, check_table_layout
@@ -66,6 +67,23 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, hot_rows,
         )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_salted_where_spark_would_not_split_it(spark, hot_rows, how, hot_key):
+    rows, table = hot_rows.replace(0, hot_key, "key"), spark.range(3_000).toDF("key")
+    with session_settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_lookup(rows, table, "key", how)
+        assert max(bag(joined, F.spark_partition_id()).values()) < rows.count() / 8
+        assert_same_rows(joined, rows.join(table, "key", how))
+
+
+def test_very_many_partitions_hide_hot_keys_from_an_untuned_session(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert spark_splits_hot_keys(spark)
+        with session_settings(spark, {"spark.shuffle.accurateBlockSkewedFactor": "-1"}):
+            assert not spark_splits_hot_keys(spark)
+
+
 def test_orphans_are_counted_per_key_before_the_join(spark, hot_rows):
     plan = executed_plan(joins.count_orphans(hot_rows, spark.range(9).toDF("key"), "key"))
     assert re.search(r"Join.*partial_count", plan.split("Initial Plan")[0], re.DOTALL)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import hash_bucket
+from tillroll.operators.skew import salt_hot_keys, spark_splits_hot_keys
 from tillroll.sources.scratch import materialize
 
 Keys = str | Sequence[str]
@@ -24,9 +25,14 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner")
     from a shuffle and nothing downstream counts on the join's partitioning, so a table that was
     just aggregated by the key would switch it off. Joining on the key's hash as well gives the
     join a partitioning of its own, which always meets both conditions.
+
+    In a session where Spark cannot see hot partitions at all, the hot keys are salted instead,
+    at the price of one more pass over the keys of ``rows``.
     """
     keys = _names(on)
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    if not spark_splits_hot_keys(rows.sparkSession):
+        left, right = salt_hot_keys(left, right, "_key_hash")
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 

@@ -23,9 +23,12 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Settings that can only be made when a session starts. All but the first shorten planning.
+# Settings that can only be made when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Without this, Spark cannot see hot partitions once there are over 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # These shorten planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
