@@ -168,10 +168,12 @@ def test_discovery_recovers_brands_that_are_taken_out_of_the_catalogue(spark, la
     pattern = "|".join(hidden)
     catalogue = staging.brands.where(~F.lower(F.concat("name", "brand_code")).rlike(pattern))
 
-    found = {
-        k for (k,) in tuples(discover_unlisted_brands(staging.items, catalogue, rules), "keyword")
-    }
+    proposals = discover_unlisted_brands(staging.items, catalogue, rules)
+    names = dict(tuples(proposals, "keyword", "proposed_name"))
+    found = set(names)
+    true_names = dict(tuples(staging.brands.groupBy(code).agg(F.mode("name"))))
     assert len(hidden) >= 10 and len(hidden & found) >= 0.9 * len(hidden)
+    assert sum(names.get(word) == true_names[word] for word in hidden) >= 0.9 * len(hidden)
     assert not found & (set(common) - hidden)
 
 

@@ -87,6 +87,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a parsed command in an existing session and return the exit status."""
     try:
         return args.run(spark, args) or 0
     except (TillrollError, AnalysisException) as error:
@@ -95,6 +96,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def parser() -> argparse.ArgumentParser:
+    """The commands and their options. Each command's name and help come from its handler."""
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the whole result as CSV to this folder")
     output.add_argument("--show", type=int, default=40, help="otherwise print this many rows")

@@ -64,9 +64,11 @@ class JsonValue:
         return epoch_millis_to_timestamp(F.when(millis._type() == "BIGINT", millis._read("long")))
 
     def elements(self) -> Column:
+        """An array's elements, each to be read with a ``JsonValue`` of its own."""
         return self._read("array<variant>")
 
     def members(self) -> Column:
+        """An object as a map from its keys to their values."""
         return self._read("map<string,variant>")
 
     def json_type(self) -> Column:

@@ -8,6 +8,7 @@ from tillroll.functions.text import (
     consonants,
     is_real_barcode,
     is_real_description,
+    normalize_text,
     unaccented_words,
 )
 from tillroll.operators.joins import find_orphans, join_lookup
@@ -16,6 +17,8 @@ from tillroll.plans.keywords import apply_rules
 from tillroll.schemas import MONEY_TOTAL, UNKNOWN
 from tillroll.sources.scratch import materialize
 
+MAX_NAME_WORDS = 3
+
 
 def discover_unlisted_brands(
     items: DataFrame,
@@ -36,6 +39,7 @@ def discover_unlisted_brands(
     """
     texts = materialize(_described(items, brands, rules))
     real_barcode = F.when(is_real_barcode("barcode"), F.col("barcode"))
+    in_full = F.when(F.col("description").rlike(r"^\p{Lu}\p{Ll}"), F.col("description"))
     opening = texts.groupBy(F.get("words", 0).alias("word")).agg(
         F.sum("lines").alias("line_count"),
         F.sum(F.when(~F.col("has_brand"), F.col("lines"))).alias("unbranded_lines"),
@@ -43,6 +47,8 @@ def discover_unlisted_brands(
         F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
         F.min_by("description", F.struct(-F.col("lines"), "description")).alias("example"),
         (F.min("description") != F.max("description")).alias("varied"),
+        F.min(in_full).alias("first_in_full"),
+        F.max(in_full).alias("last_in_full"),
     )
     uses = (
         texts.select(F.explode(F.array_distinct("words")).alias("word"), "lines")
@@ -58,7 +64,7 @@ def discover_unlisted_brands(
         .where(F.col("lead_share") >= min_lead_share)
         .where(F.col("unbranded_lines") * 2 > F.col("line_count"))
         .select(
-            F.initcap("word").alias("proposed_name"),
+            _proposed_name().alias("proposed_name"),
             F.lower("word").alias("keyword"),
             F.lower("abbreviation").alias("abbreviation"),
             "line_count",
@@ -71,6 +77,20 @@ def discover_unlisted_brands(
     )
 
 
+def _proposed_name() -> Column:
+    """The brand's whole name, normalised as in the catalogue.
+
+    Tills that print mixed case print the name in full, so it is the words that all of those
+    descriptions start with. With few products, those words may run on into a product's name, and
+    only the first is taken.
+    """
+    first, last = F.split("first_in_full", " "), F.split("last_in_full", " ")
+    shared = F.array_position(F.zip_with(first, last, lambda a, b: a.eqNullSafe(b)), False) - 1
+    is_plausible = (F.col("barcode_count") >= 3) & shared.between(1, MAX_NAME_WORDS)
+    name = F.when(is_plausible, F.array_join(F.slice(first, 1, shared.cast("int")), " "))
+    return F.coalesce(normalize_text(name), F.initcap("word"))
+
+
 def _described(items: DataFrame, brands: DataFrame, rules: DataFrame) -> DataFrame:
     """Each barcode and description with its ``lines``, ``spend``, ``words`` and ``has_brand``."""
     texts = (

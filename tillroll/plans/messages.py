@@ -19,6 +19,7 @@ def read_messages(feed: DataFrame, item_fields: Sequence[str] = ITEM_FIELDS) ->
 
 
 def is_usable() -> Column:
+    """Whether a parsed message held a JSON object with an id."""
     return F.col("receipt_id").isNotNull()
 
 

@@ -46,6 +46,7 @@ class Warehouse:
         return cls(FolderTarget(spark, root).read)
 
     def table(self, table: ModelTable) -> DataFrame:
+        """A table with exactly the model's columns."""
         return self._source(table.name).select(*table.columns)
 
     @cached_property
@@ -142,6 +143,7 @@ class Warehouse:
 
 
 def with_scan_month(receipts: DataFrame) -> DataFrame:
+    """Add ``scan_month``, the first day of the UTC month of each receipt's scan."""
     return receipts.withColumn(SCAN_MONTH, month_bucket("date_scanned"))
 
 

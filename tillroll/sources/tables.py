@@ -188,8 +188,10 @@ class Draft:
         return self.table.read(version=self.version)
 
     def publish(self) -> DataFrame:
+        """Make this the table's latest version, and return its rows."""
         self.table._publish(self.version)
         return self.read()
 
     def discard(self) -> None:
+        """Remove the files that this draft wrote."""
         self.folder.remove()
