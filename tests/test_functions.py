@@ -51,7 +51,7 @@ def test_normalize_text_agrees_with_python_on_every_basic_character(spark):
     assert_maps(spark, text.normalize_text, {value: plain_normalize(value) for value in samples})
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.text(string.printable + "éǅ™½＆ ́\x1e😀"), min_size=20))
 def test_normalize_text_agrees_with_python_on_mixed_text(spark, values):
     assert_maps(spark, text.normalize_text, {value: plain_normalize(value) for value in values})

@@ -66,9 +66,8 @@ def test_lower_median_across_bands(spark):
     ]
     groups = {key: random.choices(prices, k=1 + key % 9) for key in range(200)}
     rows = [(key, price) for key, group in groups.items() for price in group]
-    counts = literal_rows(
-        spark, rows, "key int, price decimal(10,2)"
-    ).groupBy("key", "price").count()
+    priced = literal_rows(spark, rows, "key int, price decimal(10,2)")
+    counts = priced.groupBy("key", "price").count()
     found = sorted(tuples(ranking.lower_median(counts, "key", "price", "median")))
     assert found == [(key, median_low(group), len(group)) for key, group in groups.items()]
 

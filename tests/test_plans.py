@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +14,10 @@ from tillroll.plans.loading import build_model
 from tillroll.plans.lookups import LAYOUTS, LookupStore, check_table_layout
 from tillroll.plans.staging import Staging
 from tillroll.plans.warehouse import Warehouse
+from tillroll.queries import lookups
 from tillroll.schemas import DIM_BRANDS, FCT_ITEMS, FCT_RECEIPTS
 from tillroll.sources.delivery import read_table
-from tillroll.sources.layout import Layout, write_with_layout
+from tillroll.sources.layout import Layout, lookup_cost, write_with_layout
 from tillroll.sources.tables import StoredTable
 
 # Nothing is small enough to broadcast, and a few kilobytes already count as a hot partition.
@@ -161,3 +163,24 @@ def test_the_layout_audit_tells_arranged_files_from_mixed_ones(spark, sample, st
     assert missing(by_user) == ["Missing purchase_date index"]
     assert missing(mixed) == ["Missing user_id index", "Missing purchase_date index"]
     assert missing(table.replace(sample.receipts.limit(0), ["user_id"])) == []
+
+
+@pytest.mark.parametrize("column", ["user_id", "purchase_date"])
+def test_lookup_cost_equals_trying_every_value_on_every_file(spark, awkward_dir, tmp_path, column):
+    receipts = read_table(spark, awkward_dir, "stg_receipts")
+    stored = StoredTable(spark, str(tmp_path)).replace(
+        receipts.repartitionByRange(60, "user_id", "receipt_id")
+    )
+    files = [pq.ParquetFile(part).read()[column].to_pylist() for part in tmp_path.rglob("part-*")]
+    known = [[value for value in values if value is not None] for values in files]
+
+    def rows_read(wanted) -> int:
+        return sum(len(f) for f, k in zip(files, known) if k and min(k) <= wanted <= max(k))
+
+    worst = max(rows_read(value) for values in known for value in values)
+    assert tuples(lookup_cost(stored, column)) == [(len(files), worst / receipts.count())]
+
+
+def test_the_lookup_layout_passes_its_audit_on_any_data(spark, any_dir):
+    audit = lookups.check_table_layout(spark, any_dir)
+    assert tuples(audit, "result") == [(False,), (False,)]

@@ -73,14 +73,14 @@ def brand_coverage_by_month(warehouse: Warehouse, rules: DataFrame) -> DataFrame
 
 def unmatched_barcodes(items: DataFrame, brands: DataFrame) -> DataFrame:
     """The barcodes that the catalogue lacks, with their volume, usual text and a likely repair."""
-    unlisted = find_orphans(items.where(F.col("barcode").isNotNull()), brands, "barcode")
-    volumes = unlisted.groupBy("barcode").agg(
+    scanned = items.where(F.col("barcode").isNotNull())
+    volumes = scanned.groupBy("barcode").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("receipt_id").alias("receipt_count"),
         F.sum("final_price").cast(MONEY_TOTAL).alias("spend"),
     )
     described = (
-        unlisted.where(is_real_description("description"))
+        scanned.where(is_real_description("description"))
         .groupBy("barcode", F.col("description").alias("top_description"))
         .count()
     )
@@ -90,7 +90,8 @@ def unmatched_barcodes(items: DataFrame, brands: DataFrame) -> DataFrame:
         .agg(F.min("barcode").alias("repaired_barcode"))
         .where(F.col("digits") != "")
     )
-    work_list = volumes.join(usual.drop("count"), "barcode", "left")
+    unlisted = find_orphans(volumes, brands, "barcode")
+    work_list = unlisted.join(usual.drop("count"), "barcode", "left")
     return join_lookup(
         work_list.withColumn("digits", _significant_digits()), repairs, "digits", "left"
     ).drop("digits")
@@ -118,8 +119,8 @@ def backfill_missing_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
         )
         .where(~F.col("brand_code").isin("", UNKNOWN))
     )
-    unlisted = find_orphans(items.where(F.col("barcode").isNotNull()), brands, "barcode")
-    texts = materialize(unlisted.groupBy("barcode", "description").count())
+    counted = items.where(F.col("barcode").isNotNull()).groupBy("barcode", "description").count()
+    texts = materialize(find_orphans(counted, brands, "barcode"))
 
     starts = (
         attach_scalar(texts, phrases.agg(F.max("size").alias("longest")))
