@@ -30,10 +30,25 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner")
     at the price of one more pass over the keys of ``rows``.
     """
     keys = _names(on)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    name, key_hash = unused_name("_key_hash", rows, table), _shared_hash(rows, table, keys)
+    left, right = (side.withColumn(name, key_hash) for side in (rows, table))
     if not spark_splits_hot_keys(rows.sparkSession):
-        left, right = salt_hot_keys(left, right, "_key_hash")
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+        left, right = salt_hot_keys(left, right, name)
+    return left.join(right, [name, *keys], how).drop(name)
+
+
+def _shared_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that equal keys share even if the two sides store them in different types."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
+
+
+def unused_name(wish: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of ``frames`` has yet."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
 
 
 def left_join_many(rows: DataFrame, table: DataFrame, on: str, block_size: int = 16) -> DataFrame:

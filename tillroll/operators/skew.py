@@ -44,17 +44,18 @@ def salt_hot_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFram
         return rows, table
     log.info("Salting %d hot join key(s)", len(hot))
 
-    tasks = F.broadcast(literal_rows(spark, hot, f"{key} long, _tasks int"))
-    salts = F.coalesce("_tasks", F.lit(1))
-    salted = F.col(key).bitwiseXOR(F.col("_salt"))
+    count_name, salt_name = f"{key}_tasks", f"{key}_salt"
+    tasks = F.broadcast(literal_rows(spark, hot, f"{key} long, {count_name} int"))
+    salts = F.coalesce(count_name, F.lit(1))
+    salted = F.col(key).bitwiseXOR(F.col(salt_name))
     # Unlike a random number, the task's number is the same when lost work is done again.
     one_salt = F.spark_partition_id() % salts
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left, right = (
-        side.join(tasks, key, "left").withColumn("_salt", salt).withColumn(key, salted)
+        side.join(tasks, key, "left").withColumn(salt_name, salt).withColumn(key, salted)
         for side, salt in ((rows, one_salt), (table, every_salt))
     )
-    return left.drop("_tasks", "_salt"), right.drop("_tasks", "_salt")
+    return left.drop(count_name, salt_name), right.drop(count_name, salt_name)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
