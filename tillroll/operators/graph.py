@@ -28,11 +28,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): each node merges
     into the neighbour with the lowest hash. That removes a constant share of the nodes per step,
     so even a long chain takes a logarithmic number of steps, and the edges never grow in number.
+    One hash serves three steps in a row, so that a star collapses in two however large it is.
     """
     remaining = materialize(_simplified(edges))
     merges = []
     while not merges or not remaining.isEmpty():
-        merges.append(materialize(_choose_leaders(remaining, seed=len(merges))))
+        merges.append(materialize(_choose_leaders(remaining, seed=len(merges) // 3)))
         remaining = materialize(_simplified(_contracted(remaining, merges[-1])))
 
     # Later steps are the smaller ones, so the merges are chained from the last to the first.

@@ -10,6 +10,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a whole URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     file_system, location = _resolve(spark, pattern)
