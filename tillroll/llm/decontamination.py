@@ -26,7 +26,7 @@ from tillroll.sources.scratch import materialize
 _PERIOD = 7
 _IGNORED = (0, 1, 3)
 _ASCII_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
-_WINDOW_COLUMNS = "start int, words array<long>, seeds array<long>"
+_WINDOW_COLUMNS = "words array<long>, seeds array<long>"
 
 
 def matching_windows(
@@ -61,10 +61,12 @@ def matching_windows(
                 hits = [possible_members(shared.value, of_mask) for of_mask in seeds]
                 starts = np.unique(np.concatenate(hits))
                 inside, texts = within_texts(starts, width, bounds)
-                owners = rows.select(["row"]).take(texts[inside])
-                yield _window_rows(owners, words, seeds, starts[inside], width)
+                starts, texts = starts[inside], texts[inside]
+                places = {"row": rows["row"].take(texts), "start": starts - bounds[texts]}
+                yield _window_rows(pa.record_batch(places), words, seeds, starts, width)
 
-    probes = keyed_texts(docs).mapInArrow(probe, f"row {ROW_KEY_TYPE}, {_WINDOW_COLUMNS}")
+    schema = f"row {ROW_KEY_TYPE}, start long, {_WINDOW_COLUMNS}"
+    probes = keyed_texts(docs).mapInArrow(probe, schema)
     hits = join_lookup(probes.select("row", "start", "words", _each_seed()), item_seeds, "seed")
     differences = F.zip_with("words", "expected", lambda found, expected: found != expected)
     verified = hits.select(
@@ -165,11 +167,9 @@ def _window_rows(
         bounds = np.arange(len(starts) + 1) * matrix.shape[1]
         return list_array(matrix.ravel().view(np.int64), bounds)
 
-    return (
-        owners.append_column("start", pa.array(starts, pa.int32()))
-        .append_column("words", lists(words[starts[:, None] + np.arange(width)]))
-        .append_column("seeds", lists(np.column_stack([of_mask[starts] for of_mask in seeds])))
-    )
+    own_words = lists(words[starts[:, None] + np.arange(width)])
+    own_seeds = lists(np.column_stack([of_mask[starts] for of_mask in seeds]))
+    return owners.append_column("words", own_words).append_column("seeds", own_seeds)
 
 
 def _joined_spans(windows: Column) -> Column:
