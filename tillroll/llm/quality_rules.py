@@ -7,6 +7,7 @@ Everything here is a built-in Spark expression, and judging a document needs no
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,14 +30,16 @@ class LanguageProfile:
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """What a text must meet. A histogram of n words may be ``noise / sqrt(n)`` further off."""
+    """What a text must meet.
+
+    ``max_distance`` bounds the two distances together, as the root of the sum of their squares,
+    after taking off what chance alone adds to the word histogram of a text of that length.
+    """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.28
-    noise: float = 0.7
+    max_distance: float = 0.26
     min_characters_to_compare: int = 100
     min_terms_to_compare: int = 40
 
@@ -213,11 +216,13 @@ def _compare(own: Column, profile: Column, limits: QualityLimits) -> Column:
 
     def judge(found: Column) -> Column:
         characters, words = (F.coalesce(found[of], F.lit(0.0)) for of in ("characters", "words"))
-        slack = limits.noise / F.sqrt(F.greatest(own["n_terms"], F.lit(limits.min_words), F.lit(1)))
+        divergence = characters * characters + words * words
+        # The expected divergence, in bits, of a random sample from the profile itself.
+        chance = F.size(profile["words"]) / (8 * log(2)) / F.greatest(own["n_terms"], F.lit(1))
+        allowed = limits.max_distance**2 + F.when(found["words"].isNotNull(), chance).otherwise(0)
         return record(
-            too_far=(characters > limits.max_character_distance + slack)
-            | (words > limits.max_word_distance + slack),
-            total=characters + words,
+            too_far=divergence > allowed,
+            divergence=divergence,
             lang=profile["lang"],
             characters=found["characters"],
             words=found["words"],
