@@ -76,11 +76,23 @@ def test_coerce_number(spark):
     readable = {"5.0": 5, "1e2": 100, " 4.50 ": 4.5, "450e-2": 4.5, "+.5": 0.5, "-7.": -7}
     rounded = {"0.00000000005": Decimal("1e-10"), "-0.00000000005": Decimal("-1e-10"), "1e-400": 0}
     unreadable = ["", " ", ".", "1d", "NaN", "Infinity", "$4.50", "4,50", "0x10", "١٢", "4\n", None]
-    out_of_range = ["1e28", "1e999999999", "1e-999999999"]
+    out_of_range = ["1e28", "1e999999999", "0.1e29", "1e" + "9" * 400]
     cases = readable | rounded | dict.fromkeys(unreadable + out_of_range)
     assert_maps(spark, numbers.coerce_number, cases)
 
 
+def test_an_exponent_may_be_of_any_size(spark):
+    zeros = ["1e-10000", "1e-999999999", "0e50", "-0.00e999999999999", "1e-" + "9" * 400, "4e-11"]
+    exact = {
+        "5e-11": Decimal("1e-10"),
+        "0.1e28": Decimal("1e27"),
+        "1" + "0" * 20_000 + "e-20000": 1,
+        "0." + "0" * 20_000 + "25e20001": 2.5,
+        "-3E+0000000000002": -300,
+    }
+    assert_maps(spark, numbers.coerce_number, dict.fromkeys(zeros, 0) | exact)
+
+
 def test_round_to_int(spark):
     cases = {"2.5": 3, "-2.5": -3, "-0.4": 0, "2147483647.4": 2147483647, "2147483647.5": None}
     assert_maps(

@@ -15,6 +15,9 @@ from tillroll.functions.numbers import coerce_number
 from tillroll.functions.times import epoch_millis_to_timestamp
 
 _JSON_WHITE_SPACE = " \t\r\n"
+# A key and a number that the parser would round to a double, for its exponent or its many digits.
+_ROUNDED_NUMBER = r'"(?<!\\")(\w++)"\s*+:\s*+(-?[0-9.]++[eE][+-]?[0-9]++|-?[0-9.]{39,}+)'
+_AS_WRITTEN = " as written\u2063"
 
 
 class JsonValue:
@@ -55,8 +58,11 @@ class JsonValue:
         return F.when(self._type() == "BOOLEAN", self._read("boolean"))
 
     def number(self) -> Column:
-        """A JSON number, or text that spells one."""
-        return coerce_number(self.spelling())
+        """A JSON number, or text that spells one. See also ``exact_numbers`` of the parser."""
+        if not self._path.endswith('"]'):
+            return coerce_number(self.spelling())
+        as_written = JsonValue(self._variant, f'{self._path[:-2]}{_AS_WRITTEN}"]')
+        return coerce_number(F.coalesce(as_written.spelling(), self.spelling()))
 
     def timestamp(self) -> Column:
         """The instant in a ``{"$date": epoch milliseconds}`` wrapper."""
@@ -82,6 +88,15 @@ class JsonValue:
             .when(kind.isNotNull(), "number")
         )
 
+    def scalar_type(self) -> Column:
+        """Like :meth:`json_type`, and cheaper, for a value that is present and no container."""
+        return (
+            F.when(self.text().isNotNull(), "string")
+            .when(~self.has_value(), "null")
+            .when(self.flag().isNotNull(), "boolean")
+            .otherwise("number")
+        )
+
     def _read(self, sql_type: str) -> Column:
         return F.try_variant_get(self._variant, self._path, sql_type)
 
@@ -89,17 +104,24 @@ class JsonValue:
         return F.schema_of_variant(self._read("variant"))
 
 
-def parse_document(line: ColumnOrName) -> Column:
+def parse_document(line: ColumnOrName, exact_numbers: bool = False) -> Column:
     """Parse a line that holds exactly one JSON object; any other line gives null.
 
     Read the result with :meth:`JsonValue.of_document`. Spark's parser ignores whatever follows
     the first value, so the line is parsed inside an array, and its hash must come out as the
     next element. The result is a one-row generator, which keeps Spark from copying the parse
-    into every filter that follows it.
+    into every filter that follows it. The parser also refuses nesting of over 1,000 levels and
+    numbers of over 1,000 digits.
+
+    A number with an exponent becomes a double. With ``exact_numbers``, its digits are also kept
+    as text under a second key, which :meth:`JsonValue.number` prefers.
     """
     line = as_column(line)
     seal = F.hash(line).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
+    text = line
+    if exact_numbers:
+        text = F.regexp_replace(line, _ROUNDED_NUMBER, f'$0,"$1{_AS_WRITTEN}":"$2"')
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     opens_object = F.btrim(line, F.lit(_JSON_WHITE_SPACE)).startswith("{")
     candidate = F.array(F.when(opens_object, parsed))
     return F.explode_outer(F.filter(candidate, lambda one: JsonValue(one)[1].spelling() == seal))

@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 from tillroll.functions import ColumnOrName, as_column
 from tillroll.schemas import NUMBER, WHOLE
 
-# Exponents stop at four digits: rescaling a value such as 1e-999999999 would stall its task.
-_DECIMAL_TEXT = r"^ *[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?0*[0-9]{1,4})? *\z"
+_MANTISSA = r"^ *[+-]?(?=\.?[0-9])0*+([0-9]*+)(?:\.(0*+)([0-9]*+))?"
+_EVERYDAY_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9])? *\z"
+_ANY_NUMBER = _MANTISSA + r"[eE]([+-]?[0-9]++) *\z"
 _SHORT_DIGITS = r"^[0-9]{1,9}\z"
 
 
 def coerce_number(text: ColumnOrName) -> Column:
     """Decimal text as a number with ten places; ``NaN``, ``$4.50``, ``4,50`` and such give null."""
-    return F.regexp_extract(text, _DECIMAL_TEXT, 0).try_cast(NUMBER)
+    everyday = F.regexp_extract(text, _EVERYDAY_NUMBER, 0).try_cast(NUMBER)
+    return F.coalesce(everyday, _with_any_exponent(text))
+
+
+def _with_any_exponent(text: ColumnOrName) -> Column:
+    """Zero, underflow and overflow are settled first: rescaling 1e-999999999 would stall a task."""
+    number, whole, zeros, fraction, exponent = (
+        F.regexp_extract(text, _ANY_NUMBER, group) for group in range(5)
+    )
+    point = F.when(whole != "", F.length(whole)).otherwise(-F.length(zeros))
+    magnitude = point + exponent.try_cast("double")
+    vanishes = (F.concat(whole, fraction) == "") | (magnitude < -NUMBER.scale)
+    fits = magnitude <= NUMBER.precision - NUMBER.scale
+    return F.when(number != "", F.when(vanishes, "0").when(fits, number)).try_cast(NUMBER)
 
 
 def digits_to_int(text: ColumnOrName) -> Column:

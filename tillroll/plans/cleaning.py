@@ -61,14 +61,15 @@ def document_key(column: str) -> str:
     return first + "".join(word.capitalize() for word in rest)
 
 
-def open_documents(lines: DataFrame) -> tuple[DataFrame, JsonValue]:
+def open_documents(lines: DataFrame, exact_numbers: bool = False) -> tuple[DataFrame, JsonValue]:
     """The lines, each parsed once, and the handle through which to read their documents."""
-    return lines.withColumn("_document", parse_document("doc")), JsonValue.of_document("_document")
+    parsed = lines.withColumn("_document", parse_document("doc", exact_numbers))
+    return parsed, JsonValue.of_document("_document")
 
 
 def parse_receipts(lines: DataFrame, item_fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """Add the receipt's columns, and its lines as the array ``items`` with ``item_fields``."""
-    parsed, receipt = open_documents(lines)
+    parsed, receipt = open_documents(lines, exact_numbers=True)
 
     def item(element: Column) -> Column:
         fields = [CLEANED["items"][name] for name in item_fields]

@@ -51,7 +51,7 @@ def validate_exports(
 
 def _inspect(lines: DataFrame, dataset: str) -> DataFrame:
     """Each line's ``id`` and the ``problems`` that show in the line alone."""
-    parsed, document = open_documents(lines)
+    parsed, document = open_documents(lines, exact_numbers=dataset == "receipts")
     object_id = extract_object_id(document)
     bad_number = _any_key(document, dataset, NUMBER, _is_bad_number)
     if dataset == "receipts":

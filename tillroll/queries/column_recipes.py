@@ -51,7 +51,7 @@ def raw_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def total(receipt: JsonValue) -> dict[str, Column]:
         spent = receipt["totalSpent"]
-        return {"as_text": spent.text(), "total_spent": numbers.coerce_number(spent.spelling())}
+        return {"as_text": spent.text(), "total_spent": spent.number()}
 
     return _per_document(read_table(spark, data_dir, "receipt_export"), total)
 
@@ -185,6 +185,6 @@ def name_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_document(lines: DataFrame, read: Callable[[JsonValue], dict[str, Column]]) -> DataFrame:
     """The ``line_id`` of each usable line, with the columns that ``read`` takes from it."""
-    parsed, document = open_documents(lines)
+    parsed, document = open_documents(lines, exact_numbers=True)
     columns = [value.alias(name) for name, value in read(document).items()]
     return parsed.where(extract_object_id(document).isNotNull()).select("line_id", *columns)
