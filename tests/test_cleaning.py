@@ -1,11 +1,12 @@
 """The cleaning rules on single documents. The broken lines are made up for these tests."""
 
+import json
 from decimal import Decimal
 
 from tests.support import bag, document, lines, tuples, utc
 from tillroll.operators.json_paths import count_paths, document_leaves
 from tillroll.plans.cleaning import cleaned_brands, cleaned_items, cleaned_receipts, cleaned_users
-from tillroll.plans.exploration import wide_form
+from tillroll.plans.exploration import profile_raw_fields, refused_lines, wide_form
 from tillroll.plans.validation import validate_exports
 from tillroll.sources.files import read_lines
 from tillroll.sources.tables import StoredTable
@@ -29,7 +30,9 @@ NOT_ONE_OBJECT = [
 def test_only_a_line_with_exactly_one_object_is_usable(spark):
     export = lines(spark, *NOT_ONE_OBJECT, None, f" \t{document('padded')} \r")
     assert tuples(cleaned_receipts(export), "receipt_id") == [("padded",)]
-    assert bag(count_paths(export), "path", "line_count") == {("_id", 1): 1, ("_id.$oid", 1): 1}
+    refused = (None, len(NOT_ONE_OBJECT) + 1)
+    wanted = {("_id", 1): 1, ("_id.$oid", 1): 1, refused: 1}
+    assert bag(count_paths(export), "path", "line_count") == wanted
 
 
 def test_a_date_is_a_json_integer_within_the_calendar(spark):
@@ -127,9 +130,31 @@ def test_wide_form_has_one_typed_column_per_path(spark):
     ]
 
 
-def test_paths_beyond_the_column_limit_are_kept_in_one_array(spark):
-    wide = wide_form(document_leaves(lines(spark, '{"z": 1, "a": "x"}', '{"z": 2}')), max_columns=1)
-    assert tuples(wide, "z", "other_leaves.path", "other_leaves.text_value") == [
-        (1, ["a"], ["x"]),
-        (2, [], []),
+def test_every_path_gets_a_column_however_many_there_are(spark):
+    keys = {f"k{n:04}": n for n in range(2_500)}
+    wide = wide_form(document_leaves(lines(spark, json.dumps(keys))))
+    assert wide.columns == ["line_id", *keys]
+    assert tuples(wide, "k0000", "k2499") == [(0, 2_499)]
+
+
+def test_lines_that_the_parser_refuses_are_reported(spark, caplog):
+    export = lines(spark, '{"a": 1}', '{"a": ' + "9" * 5_000 + "}", "[]", "{}", None)
+    assert tuples(refused_lines(document_leaves(export))) == [(1,), (2,), (4,)]
+    assert tuples(profile_raw_fields({"users": export})) == [("users", "a", "number", 1, 1)]
+    assert "refused 3 line(s) of users" in caplog.text
+
+
+def test_json_numbers_keep_all_their_digits(spark):
+    long = "0.12345678904" + "9" * 40
+    quoted = '"totalSpent": 1e5'
+    line = (
+        '{"_id": {"$oid": "r"}, "totalSpent" : 1234567890.1234567891e0, "pointsEarned": 1e-99999,'
+        f'"userId": 1e5, "bonusPointsEarnedReason": {json.dumps(quoted)},'
+        f'"rewardsReceiptItemList": [{{"finalPrice": -12345678901234567891E-10, "itemPrice": {long}}}]}}'
+    )
+    columns = ["total_spent", "points_earned", "user_id", "bonus_points_earned_reason"]
+    exact = Decimal("1234567890.1234567891")
+    assert tuples(cleaned_receipts(lines(spark, line)), *columns) == [(exact, 0, None, quoted)]
+    assert tuples(cleaned_items(lines(spark, line)), "final_price", "item_price") == [
+        (-exact, Decimal("0.1234567890"))
     ]

@@ -1,130 +1,124 @@
 """Opening JSON documents whose keys and depth are not known beforehand.
 
-Spark's expressions open one level of nesting each, so an unknown depth would take a pass over the
-data per level. The short recursive walk here runs on Arrow batches instead, in a single pass.
+Lines go through the same parser as in the cleaning jobs. A document is then opened level by level
+inside one expression, each level carrying on only with the containers that it found. Any depth
+therefore takes a single pass, in the JVM.
 """
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-# The tasks carry this module's code, so executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_JSON_TYPES = {
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-    list: "array",
-    dict: "object",
-}
-_PATH = {"path": pa.string(), "json_type": pa.string()}
-_COUNTS = pa.schema({**_PATH, "value_count": pa.int64(), "line_count": pa.int64()})
-_LEAF = pa.struct(
-    {
-        **_PATH,
-        "text_value": pa.string(),
-        "number_value": pa.float64(),
-        "array_length": pa.int32(),
-        "json": pa.string(),
-    }
-)
-_LEAVES = pa.schema({"line_id": pa.int64(), "leaves": pa.list_(_LEAF)})
+
+from tillroll.functions import let, record
+from tillroll.functions.documents import JsonValue, parse_document
 
 
 def count_paths(lines: DataFrame) -> DataFrame:
     """How many values, and how many of the objects in ``doc``, have each path and JSON type.
 
-    A path joins keys with dots and adds ``[]`` for an array's elements.
+    A path joins keys with dots and adds ``[]`` for an array's elements. The lines that the parser
+    refuses are counted in one more row, whose path is null.
     """
-    per_task = lines.select("doc").mapInArrow(_count_paths, from_arrow_schema(_COUNTS))
-    return per_task.groupBy("path", "json_type").agg(
-        F.sum("value_count").alias("value_count"), F.sum("line_count").alias("line_count")
+
+    def describe(nodes: Column) -> Column:
+        return F.transform(nodes, lambda node: record(path=node["path"], json_type=_type(node)))
+
+    def tallies(found: Column) -> Column:
+        def counted(paths: Column, values: int) -> Column:
+            return F.transform(paths, lambda path: record(key=path, values=F.lit(values)))
+
+        return F.concat(counted(found, 1), counted(F.array_distinct(found), 0))
+
+    refused = F.array(record(path=F.lit(None).cast("string"), json_type=F.lit("refused")))
+    found = F.when(F.col("_document").isNull(), refused).otherwise(_walk(describe, True))
+    return (
+        lines.select("doc", parse_document("doc").alias("_document"))
+        .select(F.inline(let(found, tallies)))
+        .groupBy("key.path", "key.json_type")
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.count_if(F.col("values") == 0).alias("line_count"),
+        )
     )
 
 
 def document_leaves(lines: DataFrame) -> DataFrame:
-    """Each ``line_id`` whose ``doc`` is an object, with the array of its ``leaves``.
+    """Each ``line_id`` with the array of its ``doc``'s ``leaves``; null if the parser refuses it.
 
     A leaf is any value but a non-empty object, so arrays stay whole. Numbers, arrays and empty
     objects also keep their ``json`` text.
     """
-    return lines.select("line_id", "doc").mapInArrow(_list_leaves, from_arrow_schema(_LEAVES))
-
-
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values, lines = Counter(), Counter()
-        for line in batch["doc"].to_pylist():
-            found = [(path, _JSON_TYPES[type(value)]) for path, value in _walk(_parse(line), True)]
-            values.update(found)
-            lines.update(set(found))
-        rows = [(_utf8(path), kind, n, lines[path, kind]) for (path, kind), n in values.items()]
-        yield _as_batch(rows, _COUNTS)
-
-
-def _list_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for line_id, line in zip(batch["line_id"].to_pylist(), batch["doc"].to_pylist()):
-            if (document := _parse(line)) is not None:
-                found = _walk(document, False)
-                leaves = [_leaf(path, v) for path, v in found if not (isinstance(v, dict) and v)]
-                rows.append((line_id, leaves))
-        yield _as_batch(rows, _LEAVES)
-
-
-def _parse(line: str | None) -> dict | None:
-    try:
-        document = json.loads(line or "", parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    return document if isinstance(document, dict) else None
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _walk(document: dict | None, open_arrays: bool) -> list[tuple[str, object]]:
-    """Every value below the top with its path. The list is its own work queue."""
-    found = list((document or {}).items())
-    for path, value in found:
-        if type(value) is dict:
-            found += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif open_arrays and type(value) is list:
-            found += [(f"{path}[]", element) for element in value]
-    return found
-
-
-def _leaf(path: str, value: object) -> tuple:
-    kind = _JSON_TYPES[type(value)]
-    if kind == "string":
-        return _utf8(path), kind, _utf8(value), None, None, None
-    spelling = json.dumps(value)
-    return (
-        _utf8(path),
-        kind,
-        spelling if kind == "boolean" else None,
-        float(spelling) if kind == "number" else None,
-        len(value) if kind == "array" else None,
-        spelling if kind in ("number", "array", "object") else None,
+
+    def leaf(node: Column) -> Column:
+        value = JsonValue(node["value"])
+        return let(
+            _type(node),
+            lambda kind: record(
+                path=node["path"],
+                json_type=kind,
+                text_value=F.when(kind.isin("string", "boolean"), value.spelling()),
+                number_value=F.when(kind == "number", value.spelling().try_cast("double")),
+                array_length=F.array_size(node["elements"]),
+                json=F.when(kind.isin("number", "array", "object"), value.spelling()),
+            ),
+        )
+
+    def describe(nodes: Column) -> Column:
+        return F.transform(F.filter(nodes, lambda node: ~_is_filled(node["members"])), leaf)
+
+    parsed = lines.select("line_id", "doc", parse_document("doc").alias("_document"))
+    leaves = F.when(F.col("_document").isNotNull(), _walk(describe, False))
+    return parsed.select("line_id", leaves.alias("leaves"))
+
+
+def _walk(describe: Callable[[Column], Column], open_arrays: bool) -> Column:
+    """What ``describe`` makes of the nodes of each level below the top of ``_document``."""
+
+    def children(node: Column) -> Column:
+        members = _members(node["members"], F.concat(node["path"], F.lit(".")))
+        if not open_arrays:
+            return members
+        path = F.concat(node["path"], F.lit("[]"))
+        return F.coalesce(members, F.transform(node["elements"], lambda value: _node(path, value)))
+
+    def opens(node: Column) -> Column:
+        return _is_filled(node["members"]) | (_is_filled(node["elements"]) & F.lit(open_arrays))
+
+    def descend(state: Column, _: Column) -> Column:
+        level = state["level"]
+        deeper = record(
+            found=F.concat(state["found"], describe(level)),
+            level=F.flatten(F.transform(F.filter(level, opens), children)),
+        )
+        return F.when(F.size(level) > 0, deeper).otherwise(state)
+
+    # A document cannot be deeper than it has opening brackets.
+    brackets = (F.replace("doc", F.lit(bracket), F.lit("")) for bracket in "{[")
+    depth = sum(F.octet_length("doc") - F.octet_length(without) for without in brackets)
+    top = _members(JsonValue.of_document("_document").members(), F.lit(""))
+    start = let(top, lambda level: record(found=describe(F.slice(level, 1, 0)), level=level))
+    return F.aggregate(F.sequence(F.lit(1), depth), start, descend)["found"]
+
+
+def _members(members: Column, prefix: Column) -> Column:
+    return F.transform(
+        F.map_entries(members), lambda entry: _node(F.concat(prefix, entry["key"]), entry["value"])
     )
 
 
-def _utf8(text: str) -> str:
-    """JSON can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
+def _node(path: Column, value: Column) -> Column:
+    opened = JsonValue(value)
+    return record(path=path, value=value, members=opened.members(), elements=opened.elements())
+
+
+def _type(node: Column) -> Column:
+    return (
+        F.when(node["members"].isNotNull(), "object")
+        .when(node["elements"].isNotNull(), "array")
+        .otherwise(JsonValue(node["value"]).scalar_type())
+    )
 
 
-def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+def _is_filled(container: Column) -> Column:
+    return container.isNotNull() & (F.size(container) > 0)

@@ -1,5 +1,6 @@
 """Finding out what the raw exports really hold, and how that changes."""
 
+import logging
 from collections.abc import Mapping
 from itertools import chain, count
 
@@ -11,18 +12,30 @@ from tillroll.functions.numbers import exact_product
 from tillroll.functions.times import month_bucket
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.json_paths import count_paths
-from tillroll.operators.ranking import top_k
 from tillroll.operators.reshape import union_labelled
 from tillroll.plans.cleaning import open_documents
 from tillroll.sources.scratch import materialize
 
-MAX_WIDE_COLUMNS = 2_000
+log = logging.getLogger(__name__)
+
 _SQL_TYPES = {("number",): "double", ("boolean",): "boolean"}
 
 
 def profile_raw_fields(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """Every path and JSON type in each export, with how many values and lines have it."""
-    return union_labelled({name: count_paths(lines) for name, lines in exports.items()}, "source")
+    """Every path and JSON type in each export, with how many values and lines have it.
+
+    Lines that the parser does not take for one JSON object have none, and their number is logged.
+    """
+    per_export = {name: count_paths(lines) for name, lines in exports.items()}
+    counts = materialize(union_labelled(per_export, "source"))
+    for refused in counts.where(F.col("path").isNull()).collect():
+        log.warning("The parser refused %d line(s) of %s", refused.line_count, refused.source)
+    return counts.where(F.col("path").isNotNull())
+
+
+def refused_lines(documents: DataFrame) -> DataFrame:
+    """The ``line_id`` of each line that the parser refused, from ``document_leaves``."""
+    return documents.where(F.col("leaves").isNull()).select("line_id")
 
 
 def long_form(documents: DataFrame) -> DataFrame:
@@ -30,35 +43,30 @@ def long_form(documents: DataFrame) -> DataFrame:
     return documents.select("line_id", F.inline("leaves")).drop("json")
 
 
-def wide_form(documents: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
+def wide_form(documents: DataFrame) -> DataFrame:
     """One row per line and one column per path, from the result of ``document_leaves``.
 
     A path that only holds numbers or only booleans gets that type. Any other is text, with arrays
     as JSON. Names that would clash in Spark, which ignores their case, get a suffix such as ``~2``.
-    If keys are really data and there are over ``max_columns`` paths, the rarer ones share the
-    array column ``other_leaves``.
     """
     paths = (
         documents.select(F.inline("leaves"))
         .groupBy("path")
-        .agg(F.collect_set("json_type").alias("types"), F.count("*").alias("uses"))
+        .agg(F.collect_set("json_type").alias("types"))
     )
-    common = top_k(paths, ["uses"], max_columns + 1, "path").collect()
-    types = {row.path: set(row.types) - {"null"} for row in common[:max_columns]}
+    types = {row.path: set(row.types) - {"null"} for row in paths.collect()}
 
-    columns, taken = [], {"", "line_id", "other_leaves"}
+    columns, taken = [], {"", "line_id"}
     for path in sorted(types):
         names = chain([path], (f"{path}~{number}" for number in count(2)))
         name = next(name for name in names if name.lower() not in taken)
         taken.add(name.lower())
         text = F.get("_texts", F.array_position("_paths", path).cast("int") - 1)
         columns.append(text.cast(_SQL_TYPES.get(tuple(types[path]), "string")).alias(name))
-    if len(common) > max_columns:
-        rarer = F.filter("leaves", lambda leaf: ~leaf["path"].isin(*types))
-        columns.append(rarer.alias("other_leaves"))
 
     texts = F.transform("leaves", lambda leaf: F.coalesce(leaf["text_value"], leaf["json"]))
-    by_path = documents.withColumns({"_paths": F.col("leaves.path"), "_texts": texts})
+    objects = documents.where(F.col("leaves").isNotNull())
+    by_path = objects.withColumns({"_paths": F.col("leaves.path"), "_texts": texts})
     return by_path.select("line_id", *columns)
 
 

@@ -30,9 +30,13 @@ def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_raw_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf of every raw receipt under its dotted path. The wide form is stored too."""
+    """Every leaf of every raw receipt under its dotted path.
+
+    The wide form is stored too, and so are the ids of the lines that the parser refused.
+    """
     documents = materialize(document_leaves(read_table(spark, data_dir, "receipt_export")))
     scratch_table(spark, "wide-receipts").replace(exploration.wide_form(documents))
+    scratch_table(spark, "refused-lines").replace(exploration.refused_lines(documents))
     return exploration.long_form(documents)
 
 
