@@ -2,46 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup, probably_matching
 
 
 def candidate_substrings(
-    texts: DataFrame, needles: DataFrame, keys: Sequence[str] = ()
+    texts: DataFrame, needles: DataFrame, keys: Sequence[str] = (), min_needles: int = 1
 ) -> DataFrame:
     """The rows of ``texts``, once for each piece of their ``text`` that may be a ``needle``.
 
     Joining the result to ``needles`` on ``keys`` and ``needle`` gives exactly the needles that
-    each text contains, some more than once. Testing every needle on every text would be quadratic
-    for a key that has many of both. Here a text meets only the distinct lengths of its key's
-    needles: a length with one needle takes one test, and any other gives the text's windows of
-    that length. Nearly all windows that are no needle are dropped in the task that makes them.
+    each text contains, some more than once. Keys with fewer than ``min_needles`` rows in
+    ``needles`` are passed over.
+
+    Testing every needle on every text would be quadratic for a key that has many of both. Here a
+    text meets only the distinct lengths of its key's needles. A length with one or two needles
+    takes a test for each, which covers nearly all keys, and any other gives the text's windows of
+    that length. Without keys most lengths are of that kind, so a filter of the needles drops
+    nearly all other windows in the task that makes them.
     """
     # Offsets into bytes take constant time, and UTF-8 only ever matches on whole characters.
     needle, text = F.col("needle").cast("binary"), F.col("_bytes")
     encoded = texts.withColumn("_bytes", F.col("text").cast("binary"))
-    width, low, high = F.col("_width"), F.col("_low"), F.col("_high")
+    width, low, high, count = map(F.col, ("_width", "_low", "_high", "_needles"))
+    # Partitioned by key and length first, so that a crowded key reaches its task as a few rows.
     lengths = needles.groupBy(*keys, F.length(needle).alias("_width")).agg(
-        F.min(needle).alias("_low"), F.max(needle).alias("_high")
+        F.min(needle).alias("_low"), F.max(needle).alias("_high"), F.count("*").alias("_needles")
     )
+    if min_needles > 1:
+        of_key = F.sum(count).over(Window.partitionBy(*keys))
+        lengths = lengths.withColumn("_of_key", of_key).where(F.col("_of_key") >= min_needles)
     if keys:
         probes = join_lookup(encoded, lengths, keys)
     else:
-        every_length = lengths.agg(F.collect_list(F.struct(width, low, high))).scalar()
+        every_length = lengths.agg(F.collect_list(F.struct(width, low, high, count))).scalar()
         probes = encoded.withColumn("_lengths", every_length).select("*", F.inline("_lengths"))
 
-    alone = low == high
-    last_start = F.length(text) - width + 1
-    starts = F.when(alone, F.when(F.contains(text, low), F.array(F.lit(1)))).when(
-        last_start >= 1, F.sequence(F.lit(1), last_start)
-    )
-    piece = F.when(alone, low).otherwise(text.substr(F.col("_start"), width))
-    pieces = probes.withColumn("_start", F.explode(starts)).select(
-        *texts.columns, piece.cast("string").alias("needle")
+    few, place = (low == high) | (count == 2), F.col("_place")
+    places = F.when(low == high, 1).when(few, 2).otherwise(F.length(text) - width + 1)
+    piece = F.when(~few, text.substr(place, width)).when(place == 1, low).otherwise(high)
+    pieces = (
+        probes.withColumn("_place", F.explode(F.when(places >= 1, F.sequence(F.lit(1), places))))
+        .where(~few | F.contains(text, piece))
+        .select(*texts.columns, piece.cast("string").alias("needle"))
     )
-    return probably_matching(pieces, needles, [*keys, "needle"])
+    return pieces if keys else probably_matching(pieces, needles, "needle")
 
 
 def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import surrogate_key
 from tillroll.functions.numbers import digits_to_int
 from tillroll.functions.text import recode_values
-from tillroll.operators.joins import join_lookup, probably_matching
+from tillroll.operators.joins import join_lookup
 from tillroll.operators.matching import candidate_substrings
 from tillroll.operators.ranking import pick_survivor
 from tillroll.operators.reshape import conform_columns
@@ -71,16 +71,9 @@ def _extra_columns(rows: DataFrame, table: ModelTable) -> list[str]:
 def dim_brands(brands: DataFrame, items: DataFrame) -> DataFrame:
     """One catalogue entry per barcode: one that receipt lines confirm, then the lowest id.
 
-    Evidence only matters where a barcode has several entries, so the lines of other barcodes are
-    dropped before anything is shuffled.
+    Evidence only matters where a barcode has several entries, so no other entry is verified.
     """
-    contested = (
-        brands.groupBy("barcode")
-        .agg(F.count("*").alias("_entries"))
-        .where(F.col("_entries") > 1)
-        .select("barcode")
-    )
-    entries = verify_by_evidence(brands, probably_matching(items, contested, "barcode"))
+    entries = verify_by_evidence(brands, items, min_entries=2)
     return pick_survivor(entries, ["barcode"], entry_precedence()).select(*DIM_BRANDS.columns)
 
 
@@ -89,8 +82,11 @@ def entry_precedence() -> list[Column]:
     return [~F.col("is_verified"), F.col("brand_id")]
 
 
-def verify_by_evidence(brands: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``is_verified``: some line with the entry's barcode has its code in the description."""
+def verify_by_evidence(brands: DataFrame, items: DataFrame, min_entries: int = 1) -> DataFrame:
+    """Add ``is_verified``: some line with the entry's barcode has its code in the description.
+
+    The entries of a barcode with fewer than ``min_entries`` are not looked into, and get false.
+    """
     entries = brands.withColumn("needle", F.upper("brand_code"))
     texts = (
         items.select("barcode", "description")
@@ -98,7 +94,7 @@ def verify_by_evidence(brands: DataFrame, items: DataFrame) -> DataFrame:
         .select("barcode", F.upper("description").alias("text"))
     )
     seen = (
-        candidate_substrings(texts, entries, ["barcode"])
+        candidate_substrings(texts, entries, ["barcode"], min_entries)
         .select("barcode", "needle")
         .distinct()
         .withColumn("is_verified", F.lit(True))
