@@ -158,6 +158,30 @@ def test_discovery_tells_a_new_brand_from_products_abbreviations_and_known_brand
     assert [row[:5] for row in tuples(found)] == [("Orchard", "orchard", "orchrd", 6, 2)]
 
 
+@pytest.mark.parametrize("own_products", [False, True], ids=["shared", "distinct"])
+def test_discovery_gives_whole_names_and_keywords_that_label_nothing_else(spark, own_products):
+    # All the brands are made up for this test.
+    unlisted = ["Old Mill Creek Farms", "Blue Harbor", "Blue Summit", "Acme Organics", "La Costera"]
+    unlisted += ["Dr Fizz", "7Seas", "V9", "Tea Leaf", "Северный Сад"]
+    products = ["Gold Tea", "Cold Brew 12 oz", "Jam", "Salted Crackers"]
+    owners = {
+        f"{brand} {f'Kind{n}x{at} ' * own_products}{product}": brand
+        for n, brand in enumerate([*unlisted, "Acme Foods"])
+        for at, product in enumerate(products)
+    }
+    items = [
+        {"receipt_id": "r", "barcode": str(n), "description": text} for n, text in enumerate(owners)
+    ]
+    listed = {"brand_id": "b", "barcode": "x", "brand_code": "ACME", "name": "Acme Foods"}
+    staging = staging_of(spark, items=items * 3, brands=[listed])
+    found = discover_unlisted_brands(staging.items, staging.brands, table(spark, "keyword_rules", []))
+    proposals = tuples(found, "proposed_name", "keyword", "line_count", "foreign_lines")
+    assert sorted(name for name, *_ in proposals) == sorted(unlisted)
+    for name, keyword, line_count, foreign_lines in proposals:
+        assert [brand for text, brand in owners.items() if keyword in text.lower()] == [name] * 4
+        assert (line_count, foreign_lines) == (12, 0)
+
+
 def test_discovery_recovers_brands_that_are_taken_out_of_the_catalogue(spark, large_sample_dir):
     staging = Staging.in_folder(spark, large_sample_dir)
     rules = read_table(spark, large_sample_dir, "keyword_rules").limit(0)

@@ -1,23 +1,36 @@
-"""Discovering brands that tills print but that neither the catalogue nor a keyword rule knows."""
+"""Discovering brands that tills print but that neither the catalogue nor a keyword rule knows.
+
+Tills print the brand first, so a brand is a *phrase* that opens descriptions. Each phrase starts as
+one word and grows for as long as the next word belongs to the name and not to a product.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import ColumnOrName, let
 from tillroll.functions.numbers import ratio
 from tillroll.functions.text import (
     consonants,
+    decompose,
     is_real_barcode,
     is_real_description,
     normalize_text,
-    unaccented_words,
 )
 from tillroll.operators.joins import find_orphans, join_lookup
+from tillroll.operators.matching import candidate_substrings
 from tillroll.operators.ranking import pick_survivor
+from tillroll.operators.reshape import union_all
 from tillroll.plans.keywords import apply_rules
 from tillroll.schemas import MONEY_TOTAL, UNKNOWN
 from tillroll.sources.scratch import materialize
 
-MAX_NAME_WORDS = 3
+# The share of a phrase's lines from which a next word counts as predictable.
+PREDICTABLE = 0.8
+# A word that comes after this many different first words names a product.
+PRODUCT_WORD_OPENINGS = 3
+
+_WORD, _GAP = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*", r"[^\p{L}\p{Nd}]*"
+_QUANTITY = r" \d+[A-Z]*( [A-Z]{1,4}\b)?"
 
 
 def discover_unlisted_brands(
@@ -29,70 +42,58 @@ def discover_unlisted_brands(
 ) -> DataFrame:
     """Propose a name and a keyword rule for each unknown brand, with the lines at stake.
 
-    Tills print the brand first. A word is taken for an unknown brand if
+    An opening phrase of any length and script is taken for an unknown brand if
 
     * it opens at least ``min_lines`` lines, in at least two different descriptions;
     * it stands first in ``min_lead_share`` of its uses, unlike a product word that only leads when
       the brand is left out;
     * most lines that it opens have no brand yet, by barcode or by rule;
-    * no known brand starts with it, and it abbreviates no other word that opens a line.
+    * no known name, code or keyword starts with all of it, and it abbreviates no other phrase.
+
+    Rules match inside words too, so each keyword is tried on all descriptions. It ends in a space
+    if that labels fewer lines of others, and ``foreign_lines`` counts those that it still would.
     """
     texts = materialize(_described(items, brands, rules))
-    real_barcode = F.when(is_real_barcode("barcode"), F.col("barcode"))
-    in_full = F.when(F.col("description").rlike(r"^\p{Lu}\p{Ll}"), F.col("description"))
-    opening = texts.groupBy(F.get("words", 0).alias("word")).agg(
-        F.sum("lines").alias("line_count"),
-        F.sum(F.when(~F.col("has_brand"), F.col("lines"))).alias("unbranded_lines"),
-        F.count_distinct(real_barcode).alias("barcode_count"),
-        F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
-        F.min_by("description", F.struct(-F.col("lines"), "description")).alias("example"),
-        (F.min("description") != F.max("description")).alias("varied"),
-        F.min(in_full).alias("first_in_full"),
-        F.max(in_full).alias("last_in_full"),
-    )
-    uses = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"), "lines")
-        .groupBy("word")
-        .agg(F.sum("lines").alias("uses"))
+    known = materialize(_known_phrases(brands, rules))
+    named = _with_phrases(texts, known)
+    proposals = materialize(
+        find_orphans(_fold_abbreviations(materialize(_summarized(named))), known, "squeezed")
+        .where(F.col("varied") & (F.col("line_count") >= min_lines))
+        .where(F.col("unbranded_lines") * 2 > F.col("line_count"))
     )
-    spelt_out = _fold_abbreviations(materialize(opening.join(uses, "word")))
     return (
-        find_orphans(spelt_out, _known_words(brands, rules), "word")
-        .withColumn("lead_share", ratio("line_count", "uses"))
-        .where(F.col("word").rlike("^[A-Z]{3}"))
-        .where(F.col("varied") & (F.col("line_count") >= min_lines))
+        _with_keywords(proposals, named)
+        .withColumn("lead_share", ratio("line_count", F.col("line_count") + F.col("other_uses")))
         .where(F.col("lead_share") >= min_lead_share)
-        .where(F.col("unbranded_lines") * 2 > F.col("line_count"))
         .select(
-            _proposed_name().alias("proposed_name"),
-            F.lower("word").alias("keyword"),
+            "proposed_name",
+            "keyword",
             F.lower("abbreviation").alias("abbreviation"),
             "line_count",
             "abbreviated_lines",
             "barcode_count",
             "spend",
             "lead_share",
+            "foreign_lines",
             F.col("example").alias("example_description"),
         )
     )
 
 
-def _proposed_name() -> Column:
-    """The brand's whole name, normalised as in the catalogue.
+def _words(text: ColumnOrName) -> Column:
+    """The runs of letters and digits of any script, in upper case and without accents."""
+    spaced = F.array_join(F.regexp_extract_all(text, F.lit(_WORD), 0), " ")
+    plain = F.upper(F.regexp_replace(decompose(spaced), r"\p{M}", ""))
+    return F.array_remove(F.split(plain, " "), "")
 
-    Tills that print mixed case print the name in full, so it is the words that all of those
-    descriptions start with. With few products, those words may run on into a product's name, and
-    only the first is taken.
-    """
-    first, last = F.split("first_in_full", " "), F.split("last_in_full", " ")
-    shared = F.array_position(F.zip_with(first, last, lambda a, b: a.eqNullSafe(b)), False) - 1
-    is_plausible = (F.col("barcode_count") >= 3) & shared.between(1, MAX_NAME_WORDS)
-    name = F.when(is_plausible, F.array_join(F.slice(first, 1, shared.cast("int")), " "))
-    return F.coalesce(normalize_text(name), F.initcap("word"))
+
+def _squeezed(phrase: Column) -> Column:
+    """A phrase as it compares with the catalogue, which drops apostrophes and spells out ``&``."""
+    return F.regexp_replace(phrase, r" AND\b| ", "")
 
 
 def _described(items: DataFrame, brands: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each barcode and description with its ``lines``, ``spend``, ``words`` and ``has_brand``."""
+    """Each barcode and description with its ``lines``, ``unbranded_lines``, spend and words."""
     texts = (
         items.where(is_real_description("description"))
         .groupBy("barcode", "description")
@@ -102,33 +103,178 @@ def _described(items: DataFrame, brands: DataFrame, rules: DataFrame) -> DataFra
     listed = named.select("barcode", F.lit(True).alias("listed")).distinct()
     has_brand = F.col("listed").isNotNull() | F.col("rule_id").isNotNull()
     return join_lookup(apply_rules(texts, rules), listed, "barcode", "left").select(
-        *texts.columns, unaccented_words("description").alias("words"), has_brand.alias("has_brand")
+        *texts.columns,
+        F.when(has_brand, 0).otherwise(F.col("lines")).alias("unbranded_lines"),
+        _words("description").alias("words"),
     )
 
 
-def _known_words(brands: DataFrame, rules: DataFrame) -> DataFrame:
-    """The first word of each known name, code, keyword and label, as a till might print it."""
+def _known_phrases(brands: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each known name, code, keyword and label, and every way in which a till may shorten it."""
 
     def each_of(*columns: str | Column) -> Column:
-        return F.explode(F.array(*columns)).alias("word")
+        return F.explode(F.array(*columns)).alias("phrase")
+
+    def openings(words: Column) -> Column:
+        return F.transform(words, lambda _, at: F.array_join(F.slice(words, 1, at + 1), " "))
 
     names = brands.select(each_of("name", "brand_code"))
     names = names.union(rules.select(each_of("keyword", "label"))).distinct()
-    first_words = names.select(F.get(unaccented_words("word"), 0).alias("word"))
-    # The catalogue drops apostrophes, so its "Zeds" may be a till's "Zed's".
-    stems = first_words.select(each_of("word", F.regexp_replace("word", "S$", "")))
-    return stems.select(each_of("word", consonants("word")))
+    phrases = names.select(F.explode(let(_words("phrase"), openings)).alias("phrase"))
+    # The catalogue's "Zeds" and "ZedTM" may be a till's "Zed".
+    stems = phrases.select(each_of("phrase", F.regexp_replace("phrase", "(S|TM)$", "")))
+    forms = stems.select(each_of("phrase", _abbreviated("phrase")))
+    return forms.select(_squeezed(F.col("phrase")).alias("squeezed")).distinct()
+
+
+def _with_phrases(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the ``phrase`` that opens each text. Every step reads only the texts that still grow."""
+    growing = texts.where(F.size("words") > 0).withColumn("phrase", F.get("words", 0))
+    product_words = materialize(
+        growing.select("phrase", F.explode(F.slice("words", 2, F.size("words"))).alias("word"))
+        .groupBy("word")
+        .agg(F.count_distinct(_abbreviated("phrase")).alias("openings"))
+        .where(F.col("openings") >= PRODUCT_WORD_OPENINGS)
+    )
+    settled = []
+    while not settled or not growing.isEmpty():
+        onward = growing.withColumn("word", F.get("words", len(settled) + 1))
+        extensions = _name_words(onward, product_words, known)
+        judged = materialize(join_lookup(onward, extensions, ["phrase", "word"], "left"))
+        settled.append(judged.where(F.col("longer").isNull()).select(*growing.columns))
+        longer = judged.dropna(subset="longer").withColumn("phrase", F.col("longer"))
+        growing = longer.select(*growing.columns)
+    return union_all(settled)
 
 
-def _fold_abbreviations(words: DataFrame) -> DataFrame:
-    """Drop each word that is another's consonants, and credit it to the most used such word."""
-    spelt_out = words.select("word", "line_count", consonants("word").alias("abbreviation"))
+def _name_words(texts: DataFrame, product_words: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``phrase`` and next ``word`` that make a ``longer`` part of a name.
+
+    A word continues a name if that gives a known one, or if it is no product word and several
+    products follow it, as with "Blue Harbor" beside "Blue Summit". If it is predictable, one
+    product is enough, and for a product word three. An unknown phrase only grows if most of its
+    lines do, so that a brand is not split by one of its product ranges.
+    """
+
+    def with_known(rows: DataFrame, phrase: str, flag: str) -> DataFrame:
+        keyed = rows.withColumn("squeezed", _squeezed(F.col(phrase)))
+        found = join_lookup(keyed, known.withColumn(flag, F.lit(True)), "squeezed", "left")
+        return found.fillna({flag: False}).drop("squeezed")
+
+    longer = F.concat("phrase", F.lit(" "), "word")
+    rest = F.substr(F.array_join("words", " "), F.length(longer) + 1)
+    product = F.nullif(F.regexp_replace(rest, _QUANTITY, ""), F.lit(""))
+    steps = texts.groupBy("phrase", "word", longer.alias("longer")).agg(
+        F.sum("unbranded_lines").alias("lines"), F.count_distinct(product).alias("products")
+    )
+    steps = with_known(with_known(steps, "phrase", "known_start"), "longer", "known")
+    steps = materialize(join_lookup(steps, product_words, "word", "left"))
+
+    unknown_lines = F.sum(F.when(~F.col("known"), F.col("lines")))
+    totals = steps.groupBy("phrase").agg(unknown_lines.alias("unknown_lines"))
+    predictable = (F.col("lines") > 0) & (F.col("lines") >= PREDICTABLE * F.col("unknown_lines"))
+    needed = F.when(F.col("openings").isNull(), F.when(predictable, 1).otherwise(2)).when(
+        predictable, 3
+    )
+    continues = F.col("known") | (F.col("products") >= needed)
+    steps = join_lookup(steps, totals, "phrase")
+    shares = steps.groupBy("phrase").agg(
+        ratio(F.sum(F.when(continues, F.col("lines"))), F.sum("lines")).alias("share")
+    )
+    grows = F.col("known_start") | (F.col("share") >= PREDICTABLE)
+    chosen = join_lookup(steps.where(continues), shares, "phrase").where(grows)
+    return chosen.select("phrase", "word", "longer")
+
+
+def _summarized(named: DataFrame) -> DataFrame:
+    """Each phrase's volume, its ``spelling`` on the commonest line, and its ``proposed_name``.
+
+    Tills that print mixed case print a name in full where others shorten it. The name is therefore
+    the words that three or more such descriptions all start with, if those go beyond the phrase.
+    """
+    real_barcode = F.when(is_real_barcode("barcode"), F.col("barcode"))
+    in_full = F.when(
+        F.col("description").rlike(r"^[\p{Lu}\d]\P{Ll}*(?<=\p{Lu})\p{Ll}"), F.col("description")
+    )
+    phrases = named.groupBy("phrase").agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("unbranded_lines").alias("unbranded_lines"),
+        F.count_distinct(real_barcode).alias("barcode_count"),
+        F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
+        F.min_by("description", F.struct(-F.col("lines"), "description")).alias("example"),
+        (F.min("description") != F.max("description")).alias("varied"),
+        F.min(in_full).alias("first_in_full"),
+        F.max(in_full).alias("last_in_full"),
+        F.count_distinct(F.regexp_replace(F.upper(in_full), _QUANTITY, "")).alias("in_full"),
+    )
+    length = F.size(F.split("phrase", " "))
+    same = F.zip_with(_words("first_in_full"), _words("last_in_full"), lambda a, b: a.eqNullSafe(b))
+    shared = F.when(F.col("in_full") >= 3, F.array_position(same, False).cast("int") - 1)
+    name = F.coalesce(
+        _opening("first_in_full", F.greatest(shared, length)),
+        F.initcap(_opening("example", length)),
+    )
+    return phrases.withColumns(
+        {
+            "squeezed": _squeezed(F.col("phrase")),
+            "spelling": F.lower(_opening("example", length)),
+            "proposed_name": let(
+                name, lambda own: F.coalesce(F.nullif(normalize_text(own), F.lit("")), own)
+            ),
+        }
+    )
+
+
+def _opening(text: str, words: Column) -> Column:
+    """The first words of a text, exactly as it spells them."""
+    pieces = F.slice(F.regexp_extract_all(text, F.lit(_GAP + _WORD), 0), 1, words)
+    return F.regexp_replace(F.array_join(pieces, ""), f"^{_GAP}", "")
+
+
+def _abbreviated(phrase: str) -> Column:
+    return F.array_join(F.transform(F.split(phrase, " "), lambda word: consonants(word)), " ")
+
+
+def _fold_abbreviations(phrases: DataFrame) -> DataFrame:
+    """Drop each phrase that is another's consonants, and credit it to the most used such one."""
+    spelt_out = phrases.select("phrase", "line_count", _abbreviated("phrase").alias("abbreviation"))
     owners = pick_survivor(
-        spelt_out.where(F.col("word") != F.col("abbreviation")),
+        spelt_out.where(F.col("phrase") != F.col("abbreviation")),
         ["abbreviation"],
-        [-F.col("line_count"), "word"],
+        [-F.col("line_count"), "phrase"],
     ).drop("line_count")
-    short_forms = words.select("word", "line_count").toDF("abbreviation", "abbreviated_lines")
-    full_words = words.join(owners.select(F.col("abbreviation").alias("word")), "word", "left_anti")
-    credited = full_words.join(owners.join(short_forms, "abbreviation"), "word", "left")
+    short_forms = phrases.select("phrase", "line_count").toDF("abbreviation", "abbreviated_lines")
+    full = phrases.join(owners.select(F.col("abbreviation").alias("phrase")), "phrase", "left_anti")
+    credited = full.join(owners.join(short_forms, "abbreviation"), "phrase", "left")
     return credited.fillna({"abbreviated_lines": 0})
+
+
+def _with_keywords(proposals: DataFrame, named: DataFrame) -> DataFrame:
+    """Add the better ``keyword``, its ``foreign_lines``, and the phrase's ``other_uses``."""
+    both_forms = F.explode(F.array("spelling", F.concat("spelling", F.lit(" "))))
+    needles = proposals.select("phrase", both_forms.alias("needle"))
+    texts = named.groupBy(
+        F.col("phrase").alias("own_phrase"), F.lower("description").alias("text")
+    ).agg(F.sum("lines").alias("lines"))
+
+    def padded(phrase: ColumnOrName) -> Column:
+        return F.concat(F.lit(" "), phrase, F.lit(" "))
+
+    as_words = F.contains(padded(F.array_join(_words("text"), " ")), padded("phrase"))
+    foreign = (
+        join_lookup(candidate_substrings(texts, needles), needles, "needle")
+        .where(F.col("own_phrase") != F.col("phrase"))
+        .distinct()
+        .withColumn("as_words", as_words)
+        .groupBy("phrase", "needle")
+        .agg(
+            F.sum("lines").alias("foreign_lines"),
+            F.sum(F.when(F.col("as_words"), F.col("lines"))).alias("other_uses"),
+        )
+    )
+    tried = needles.join(foreign, ["phrase", "needle"], "left").fillna(0)
+    best = tried.groupBy("phrase").agg(
+        F.min(F.struct("foreign_lines", F.col("needle").alias("keyword"))).alias("best"),
+        F.max("other_uses").alias("other_uses"),
+    )
+    return proposals.join(best.select("phrase", "best.*", "other_uses"), "phrase")
