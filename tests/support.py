@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.plans.staging import Staging
@@ -21,7 +21,7 @@ from tillroll.plans.warehouse import Warehouse
 from tillroll.queries import equivalent_sql
 from tillroll.schemas import DELIVERED
 from tillroll.sources.literals import literal_rows
-from tillroll.sources.tables import Draft
+from tillroll.sources.tables import Draft, TableGroup
 
 
 def utc(text: str) -> datetime:
@@ -144,15 +144,39 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
 @contextmanager
 def stop_before_publishing(table_name: str) -> Iterator[None]:
     """Expect the block to stop, as a killed job would, just before that table is published."""
-    publish = Draft.publish
+    publish, publish_together = Draft.publish, TableGroup.publish
 
     def publish_or_stop(draft: Draft) -> DataFrame:
         if draft.table.path.endswith(f"/{table_name}"):
             raise RuntimeError("stopped on purpose")
         return publish(draft)
 
+    def publish_together_or_stop(group: TableGroup, versions: Mapping) -> None:
+        if table_name in versions:
+            raise RuntimeError("stopped on purpose")
+        publish_together(group, versions)
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(
         Exception, match="stopped on purpose"
     ):
         patch.setattr(Draft, "publish", publish_or_stop)
+        patch.setattr(TableGroup, "publish", publish_together_or_stop)
         yield
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of everything that the block writes to files."""
+    plans: list[str] = []
+
+    def recording(write):
+        def record_and_write(writer: DataFrameWriter, *args, **options) -> None:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *args, **options)
+
+        return record_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "json", "csv", "text"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield plans

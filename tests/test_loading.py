@@ -1,9 +1,10 @@
 """Cleaning, staging and modelling as jobs: strict and lenient runs, failures and repeats."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.small_shop import RECEIPTS, USERS, write_exports
-from tests.support import assert_same_rows, bag, document, staging_of, tuples
+from tests.support import assert_same_rows, bag, document, staging_of, stop_before_publishing, tuples
 from tillroll.errors import (
     KeyViolationError,
     LimitViolationError,
@@ -12,10 +13,12 @@ from tillroll.errors import (
 )
 from tillroll.plans.exports import clean_exports, read_cleaned_csv, read_cleaned_json
 from tillroll.plans.loading import build_model, refresh_warehouse, summarize_model
+from tillroll.plans.reports import top_brands_latest_month
 from tillroll.plans.staging import Staging, load_staging
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import CLEANED, FCT_RECEIPTS
 from tillroll.sources.files import read_json_lines
+from tillroll.sources.literals import literal_rows
 from tillroll.sources.targets import DatabaseTarget, FolderTarget
 
 # Made up for these tests: a line that is cut off, and a second state of user u2.
@@ -85,6 +88,41 @@ def test_staging_can_be_a_relational_database(spark, tmp_path):
     assert len(bag(lines, "item_id")) == 5
 
 
+def test_each_database_connection_reads_its_own_range_of_ids(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    target = DatabaseTarget(spark, "jdbc:derby:memory:ranges;create=true", connections=4)
+    ids = [f"5ff1{n * 163:04x}" for n in range(400)] + [None, "5ff18 not hex", "5ff18'"]
+    rows = literal_rows(spark, [(key, 1) for key in ids], "receipt_id string, n int")
+    target.replace("stg_ranges", rows)
+    assert bag(target.read("stg_ranges")) == bag(rows)
+    sizes = bag(target.read("stg_ranges"), F.spark_partition_id()).values()
+    assert len(sizes) == 4 and max(sizes) < 110
+    target.replace("stg_ranges", rows.limit(0))
+    assert target.read("stg_ranges").isEmpty()
+
+
+def test_a_build_is_seen_whole_or_not_at_all(spark, tmp_path):
+    def staged(day: str, name: str) -> Staging:
+        return staging_of(
+            spark,
+            receipts=[{"receipt_id": "r", "date_scanned": day}],
+            items=[{"receipt_id": "r", "barcode": "1"}],
+            brands=[{"brand_id": "b", "barcode": "1", "brand_code": "X", "name": name}],
+        )
+
+    root, rebuilt = str(tmp_path), staged("2024-06-02", "New")
+    build_model(spark, staged("2024-05-02", "Old"), root)
+    for table in ("fct_items", "dim_brands"):
+        with stop_before_publishing(table):
+            build_model(spark, rebuilt, root)
+        assert tuples(top_brands_latest_month(Warehouse.stored(spark, root))) == [("Old", 1)]
+
+    opened_before = Warehouse.stored(spark, root)
+    build_model(spark, rebuilt, root)
+    assert tuples(top_brands_latest_month(opened_before)) == [("Old", 1)]
+    assert tuples(top_brands_latest_month(Warehouse.stored(spark, root))) == [("New", 1)]
+
+
 def test_a_key_fault_in_one_table_leaves_all_four_as_they_were(spark, tmp_path):
     build_model(spark, staging_of(spark, receipts=[{"receipt_id": "old"}]), str(tmp_path))
     users = [{"user_id": "u", "state": "OR"}, {"user_id": "u", "state": "TX"}]
@@ -115,7 +153,7 @@ def test_stored_lines_follow_their_rebuilt_receipts_to_another_month(spark, tmp_
     ] == ["2024-06-01"]
 
 
-def test_line_ids_are_the_same_in_every_build(spark, sample_dir, tmp_path):
+def test_line_ids_are_the_same_in_every_build_from_one_staging(spark, sample_dir, tmp_path):
     staging = Staging.in_folder(spark, sample_dir)
     stored = build_model(spark, staging, str(tmp_path), strict=False)
     assert_same_rows(stored.items, Warehouse.from_staging(staging).items)

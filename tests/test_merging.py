@@ -20,6 +20,7 @@ from tillroll.plans.staging import Staging
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import DIM_BRANDS
 from tillroll.sources.delivery import read_table
+from tillroll.sources.tables import TableGroup
 from tillroll.sources.targets import FolderTarget
 
 
@@ -57,10 +58,9 @@ def test_portions_in_any_order_and_with_repeats(spark, awkward_dir, root, feed):
     untouched = merging.merged_items(spark, root).where("origin = 'staged'").drop("origin")
     assert bag(untouched) <= bag(before)
 
-    receipts = FolderTarget(spark, root).table("fct_receipts")
-    version = receipts.version()
+    version = TableGroup(spark, root).version("fct_receipts")
     merging.merge_feed(spark, root, feed)
-    assert receipts.version() == version
+    assert version.number > 1 and TableGroup(spark, root).version("fct_receipts") == version
 
 
 def test_changes_too_many_to_broadcast(spark, awkward_dir, root, feed, monkeypatch):
@@ -70,10 +70,12 @@ def test_changes_too_many_to_broadcast(spark, awkward_dir, root, feed, monkeypat
 
 
 @pytest.mark.parametrize("table_name", ["fct_items", "fct_receipts"])
-def test_a_merge_that_stopped_is_run_again(spark, awkward_dir, root, feed, table_name):
+def test_a_merge_that_stopped_changed_neither_fact(spark, awkward_dir, root, feed, table_name):
     with stop_before_publishing(table_name):
         merging.merge_feed(spark, root, feed)
-    assert_same_rows(Warehouse.stored(spark, root).receipts, expected(awkward_dir, "fct_receipts"))
+    stopped = Warehouse.stored(spark, root)
+    assert_same_rows(stopped.receipts, expected(awkward_dir, "fct_receipts"))
+    assert_same_rows(stopped.items.drop("item_id"), expected(awkward_dir, "typed_items"))
     merging.merge_feed(spark, root, feed)
     assert_whole_feed_is_merged(spark, root, awkward_dir)
 
@@ -92,10 +94,14 @@ def test_only_the_months_that_a_receipt_leaves_or_enters_are_rewritten(spark, tm
         rows = merging.refresh_brand_month_summary(spark, str(tmp_path))
         return sorted(tuples(rows, F.month("scan_month"), "brand_name", "line_count"))
 
+    def versions() -> list:
+        facts = map(TableGroup(spark, str(tmp_path)).version, ["fct_receipts", "fct_items"])
+        summarized = FolderTarget(spark, str(tmp_path)).table(merging.BRAND_MONTH_SUMMARY)
+        return [*facts, summarized.version()]
+
     build_model(spark, staged("Acme"), str(tmp_path))
     assert summary() == [(1, "Acme", 1), (2, "Acme", 1)]
-    names = ["fct_receipts", "fct_items", merging.BRAND_MONTH_SUMMARY]
-    before = {t: t.version().parts for t in map(FolderTarget(spark, str(tmp_path)).table, names)}
+    before = versions()
 
     lines = [{"barcode": "1"}] * 2
     moved = document("moves", dateScanned=json_date("2024-03-10"), rewardsReceiptItemList=lines)
@@ -104,10 +110,8 @@ def test_only_the_months_that_a_receipt_leaves_or_enters_are_rewritten(spark, tm
     )
 
     assert summary() == [(1, "Acme", 1), (3, "Acme", 2)]
-    for stored, parts in before.items():
-        assert stored.version().changed_since(parts) == {
-            "scan_month=2024-02-01", "scan_month=2024-03-01"
-        }
+    for old, new in zip(before, versions()):
+        assert new.changed_since(old.parts) == {"scan_month=2024-02-01", "scan_month=2024-03-01"}
 
     build_model(spark, staged("Renamed"), str(tmp_path), tables=[DIM_BRANDS])
     assert summary() == [(1, "Renamed", 1), (3, "Renamed", 2)]

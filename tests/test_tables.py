@@ -4,11 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_settings, tuples
-from tillroll.errors import ConcurrentWriteError, KeyViolationError, MissingTableError
+from tillroll.errors import (
+    ConcurrentWriteError,
+    KeyViolationError,
+    LimitViolationError,
+    MissingTableError,
+)
 from tillroll.plans.loading import rebuild_table
+from tillroll.schemas import TEXT, WHOLE, schema_of
 from tillroll.sources.literals import literal_rows
 from tillroll.sources.scratch import materialize, release_scratch, temporarily_materialized
-from tillroll.sources.tables import StoredTable, partitions_of
+from tillroll.sources.tables import StoredTable, TableGroup, partitions_of
 
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
 
@@ -58,6 +64,26 @@ def test_a_null_or_repeated_key_leaves_the_old_table(spark, stored, keys):
     assert ids(stored.read()) == [0]
 
 
+def test_a_rebuild_takes_a_schema_and_stops_on_an_overlong_value(spark, stored):
+    rows = literal_rows(spark, [("Oregon", 2.5, "extra")], "state string, id double, note string")
+    schema = schema_of(id=WHOLE, state=TEXT)
+    rebuilt = rebuild_table(stored, rows, ["id"], schema, widths={"state": 6})
+    assert (rebuilt.schema, tuples(rebuilt)) == (schema, [(3, "Oregon")])
+    with pytest.raises(LimitViolationError, match="state takes 5 characters"):
+        rebuild_table(stored, rows, ["id"], schema, widths={"state": 5})
+    assert stored.version().number == 1
+
+
+def test_writers_of_a_group_only_conflict_over_the_same_table(spark, tmp_path):
+    first, second, third = (TableGroup(spark, str(tmp_path)) for _ in range(3))
+    first.table("a").replace(spark.range(1))
+    second.table("b").replace(spark.range(2))
+    with pytest.raises(ConcurrentWriteError):
+        third.table("a").replace(spark.range(3))
+    latest = TableGroup(spark, str(tmp_path))
+    assert (ids(latest.read("a")), ids(latest.read("b"))) == ([0], [0, 1])
+
+
 def test_the_slower_of_two_writers_fails(spark, stored):
     slower = stored.draft(spark.range(5))
     stored.replace(spark.range(1))

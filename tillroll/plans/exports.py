@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import KeyViolationError, UnusableLinesError
 from tillroll.locations import Locations
-from tillroll.operators.joins import keep_matching, probably_matching
+from tillroll.operators.joins import fits_broadcast, join_lookup
 from tillroll.operators.profile import measure_columns
 from tillroll.operators.reshape import union_labelled
 from tillroll.plans.cleaning import dataset_rows, parse_brands, parse_receipts, parse_users
@@ -20,6 +20,7 @@ from tillroll.schemas import CLEANED
 from tillroll.session import run_concurrently
 from tillroll.sources.files import read_csv, read_json_records, read_lines, write_csv, write_json
 from tillroll.sources.scratch import temporarily_materialized
+from tillroll.sources.targets import Target
 
 log = logging.getLogger(__name__)
 
@@ -57,15 +58,17 @@ def clean_exports(
     datasets: Collection[str] = tuple(CLEANED),
     strict: bool = True,
     settle_repeats: bool = False,
+    stage_into: Target | None = None,
 ) -> None:
     """Clean the exports and replace the CSV and JSON files of ``datasets``.
 
     With ``settle_repeats``, lines that share an id count once if they clean to the same values,
     and are in conflict otherwise. An unusable or conflicting line stops a strict run before any
     output is touched. A lenient run writes such lines to the rejects folder and goes on.
+    ``stage_into`` gets the same rows as its staging tables, which saves parsing the files again.
     """
     with ExitStack() as scratch:
-        run = _CleaningRun(spark, locations, datasets, strict, settle_repeats, scratch)
+        run = _CleaningRun(spark, locations, datasets, strict, settle_repeats, stage_into, scratch)
         readings = {export.name: partial(run.read, export) for export in exports_for(datasets)}
         writes = run_concurrently(spark, readings).values()
         run_concurrently(spark, ChainMap(*writes))
@@ -100,6 +103,7 @@ class _CleaningRun:
     datasets: Collection[str]
     strict: bool
     settle_repeats: bool
+    stage_into: Target | None
     scratch: ExitStack
 
     def read(self, export: Export) -> dict[str, Callable[[], None]]:
@@ -118,19 +122,27 @@ class _CleaningRun:
             )
 
         if self.settle_repeats:
-            settled = self._keep(_settle(usable, export.key))
-            usable = settled.where(~F.col("_conflict"))
-            conflicts = settled.where("_conflict").select(export.key)
+            usable, conflicts = self._without_repeats(usable, export.key)
             if example := conflicts.first():
                 if self.strict:
                     raise KeyViolationError(
                         f"The {export.name} export has differing lines with id {example[0]!r}"
                     )
-                suspects = probably_matching(lines.select(export.key, "doc"), conflicts, export.key)
-                in_conflict = keep_matching(suspects, conflicts, export.key)
+                in_conflict, _ = _split_by(lines.select(export.key, "doc"), conflicts)
                 rejects["conflicting_id"] = in_conflict.select("doc")
         return self._writes(export, usable, union_labelled(rejects, "problem"))
 
+    def _without_repeats(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """One row for each id whose rows agree, and the other ids.
+
+        Repeats are found from the ids alone, and only their rows are compared whole.
+        """
+        repeated = self._keep(rows.groupBy(key).count().where("count > 1").select(key))
+        copies, single = _split_by(rows, repeated, self._keep)
+        settled = self._keep(_settle(copies, key))
+        agreed = settled.where(~F.col("_conflict")).drop("_conflict")
+        return single.unionByName(agreed), settled.where("_conflict").select(key)
+
     def _writes(
         self, export: Export, usable: DataFrame, rejects: DataFrame
     ) -> dict[str, Callable[[], None]]:
@@ -141,6 +153,8 @@ class _CleaningRun:
             csv, json = _csv_path(self.locations, dataset), _json_path(self.locations, dataset)
             writes[csv] = partial(write_csv, rows, csv)
             writes[json] = partial(write_json, rows, json, array=True)
+            if self.stage_into:
+                writes[f"stg_{dataset}"] = partial(self.stage_into.replace, f"stg_{dataset}", rows)
         return writes
 
     def _keep(self, rows: DataFrame) -> DataFrame:
@@ -154,6 +168,17 @@ def _write_rejects(rejects: DataFrame, path: str) -> None:
         log.warning("Set %d line(s) aside in %s", count, path)
 
 
+def _split_by(
+    rows: DataFrame, keys: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with one of the distinct ``keys``, and the others, which ``keep`` if shuffled."""
+    if fits_broadcast(keys):
+        few = F.broadcast(keys)
+        return rows.join(few, keys.columns, "left_semi"), rows.join(few, keys.columns, "left_anti")
+    others = keep(join_lookup(rows, keys, keys.columns, "left_anti"))
+    return join_lookup(rows, keys, keys.columns, "left_semi"), others
+
+
 def _settle(rows: DataFrame, key: str) -> DataFrame:
     """One row per key. Its rows all agree exactly if the least of them equals the greatest."""
     values = F.struct(*rows.drop(key).columns)

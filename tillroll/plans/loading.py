@@ -1,22 +1,23 @@
 """Storing the warehouse, from staging or all the way from the raw exports."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.errors import KeyViolationError, LimitViolationError, PartialFailureError
 from tillroll.locations import Locations
-from tillroll.operators.reshape import union_labelled
+from tillroll.operators.reshape import conform_columns, union_labelled
 from tillroll.plans.exports import clean_exports
 from tillroll.plans.model import limit_violations
-from tillroll.plans.staging import Staging, load_staging
-from tillroll.plans.warehouse import SCAN_MONTH, Warehouse
+from tillroll.plans.staging import Staging
+from tillroll.plans.warehouse import RECEIPT_LAYOUT, SCAN_MONTH, Warehouse
 from tillroll.schemas import FCT_ITEMS, FCT_RECEIPTS, MODEL, MONEY_TOTAL, ModelTable
 from tillroll.session import attempt_all
-from tillroll.sources.tables import Draft, StoredTable
+from tillroll.sources.tables import Draft, StoredTable, TableGroup
 from tillroll.sources.targets import FolderTarget, Target
 
 log = logging.getLogger(__name__)
@@ -34,9 +35,9 @@ def refresh_warehouse(
 
     Every step replaces its output whole, so a run that stopped is simply started again.
     """
-    clean_exports(spark, locations, strict=strict, settle_repeats=True)
     target = staging_target or FolderTarget(spark, locations.staging)
-    return build_model(spark, load_staging(spark, locations, target), locations.warehouse, strict)
+    clean_exports(spark, locations, strict=strict, settle_repeats=True, stage_into=target)
+    return build_model(spark, Staging(target.read), locations.warehouse, strict)
 
 
 def build_model(
@@ -48,47 +49,63 @@ def build_model(
 ) -> Warehouse:
     """Rebuild model tables from staging and store them under ``root``.
 
-    All of them are written and their keys checked before any is published, so a fault leaves the
-    old warehouse as it was. A strict build also stops on values that do not fit their columns.
+    All of them are written and their keys checked, and then they are published in one step. A
+    fault or a stop therefore leaves the old warehouse as it was. A strict build also stops on
+    values that do not fit their columns.
 
     Both facts are partitioned by the receipt's scan month, and so one is never rebuilt without the
     other. Only a warehouse that holds no receipts stores its lines unpartitioned.
     """
-    target = FolderTarget(spark, root)
+    target = TableGroup(spark, root)
     views = Warehouse.from_staging(staging)
     if any(fact in tables for fact in FACTS):
         tables = [t for t in MODEL if t in tables or (t in FACTS and target.table(t.name).exists())]
 
-    def rows_of(table: ModelTable) -> DataFrame:
-        if table == FCT_RECEIPTS:
-            return views.dated_receipts
-        if table == FCT_ITEMS and FCT_RECEIPTS in tables:
-            return views.dated_items()
-        return views.table(table)
-
-    def prepare(table: ModelTable, rows: DataFrame) -> Draft:
+    def prepare(table: ModelTable) -> Draft:
         if strict:
             _require_fit(table.staged_as, staging.table(table.staged_as))
-        months = [SCAN_MONTH] if SCAN_MONTH in rows.columns else []
         stored = target.table(table.name)
-        return checked_draft(stored, by_month(rows) if months else rows, table.unique_keys, months)
+        if table == FCT_RECEIPTS:
+            arranged = RECEIPT_LAYOUT.arrange(views.receipts)
+            return checked_draft(stored, arranged, table.unique_keys, RECEIPT_LAYOUT.folders)
+        if table != FCT_ITEMS:
+            return checked_draft(stored, views.table(table), table.unique_keys)
+        _require_distinct_line_ids(views.items)
+        if FCT_RECEIPTS in tables:
+            return stored.draft(by_month(views.dated_items()), [SCAN_MONTH])
+        return stored.draft(views.items)
 
     try:
-        drafts = attempt_all(spark, {t.name: partial(prepare, t, rows_of(t)) for t in tables})
+        drafts = attempt_all(spark, {table.name: partial(prepare, table) for table in tables})
     except PartialFailureError as error:
         for draft in error.results.values():
             draft.discard()
         log.error("The model was left unchanged: %s", error)
         raise error.__cause__ from None
-    for name, draft in drafts.items():
-        draft.publish()
-        log.info("Published %s", name)
-    return Warehouse.stored(spark, root)
+    target.publish({name: draft.version for name, draft in drafts.items()})
+    log.info("Published %s", ", ".join(drafts))
+    return Warehouse(target.read)
 
 
-def rebuild_table(table: StoredTable, rows: DataFrame, unique_keys: Sequence[str]) -> DataFrame:
-    """Replace a table unless one of its keys would be null or repeated. Returns it as stored."""
-    return checked_draft(table, rows, unique_keys).publish()
+def rebuild_table(
+    table: StoredTable,
+    rows: DataFrame,
+    unique_keys: Sequence[str],
+    schema: StructType | None = None,
+    widths: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Replace a table with ``rows``, in the columns and types of ``schema`` if one is given.
+
+    The old table stays if a key would be null or repeated, or if a value has more characters than
+    ``widths`` allows its column. Returns the table as stored.
+    """
+    typed = rows if schema is None else conform_columns(rows, schema)
+    if widths:
+        lengths = typed.agg(*(F.max(F.length(name)) for name in widths)).first()
+        for (name, width), longest in zip(widths.items(), lengths):
+            if (longest or 0) > width:
+                raise LimitViolationError(f"{name} takes {width} characters, but got {longest}")
+    return checked_draft(table, typed, unique_keys).publish()
 
 
 def checked_draft(
@@ -143,6 +160,18 @@ def summarize_model(warehouse: Warehouse) -> DataFrame:
     return union_labelled(summaries, "table_name")
 
 
+def _require_distinct_line_ids(lines: DataFrame) -> None:
+    """An id ends in the line's position in its file, so bitmaps stand in for a shuffle of lines."""
+    last_part = F.substring_index("item_id", ":", -1)
+    source = F.left("item_id", F.length("item_id") - F.length(last_part))
+    position = last_part.cast("long")
+    distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(position)))
+    blocks = lines.groupBy(source.alias("source"), F.bitmap_bucket_number(position))
+    repeats = blocks.agg((F.count("*") - distinct).alias("repeats")).where("repeats > 0")
+    if example := repeats.first():
+        raise KeyViolationError(f"Line ids that start with {example.source!r} would repeat")
+
+
 def _require_fit(name: str, staged: DataFrame) -> None:
     if example := limit_violations(staged).first():
         raise LimitViolationError(

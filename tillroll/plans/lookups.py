@@ -1,4 +1,8 @@
-"""A copy of the warehouse for lookups by user, purchase date, status, barcode and brand."""
+"""Auditing how stored tables serve lookups, and a copy of the warehouse made for lookups alone.
+
+The warehouse's own receipts can be searched by user and purchase date. The copy gives up the scan
+month, which merges need, and so can also serve lookups by status, barcode and brand.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -21,7 +25,7 @@ BUCKETS = 8
 LAYOUTS = {
     FCT_RECEIPTS.name: Layout(
         partition_by=(
-            Partitioning.by_hash("user_id", BUCKETS),
+            Partitioning.by_hash("user_id", BUCKETS // 2),
             Partitioning.by_listed_value("rewards_receipt_status", (ACCEPTED, REJECTED)),
             Partitioning.by_month("purchase_date"),
         ),
@@ -90,14 +94,21 @@ def check_table_layout(
     layout: Layout = Layout(),
     columns: Sequence[str] = ("user_id", "purchase_date"),
     max_share: float = 0.5,
+    trivial_rows: int = 100,
 ) -> DataFrame:
     """Audit a stored table from its files: can each column be searched without reading all of it?
 
     ``result`` is true, meaning that the index is missing, where looking up some value would read
-    more than ``max_share`` of the rows.
+    more than ``max_share`` of the rows, and more than ``trivial_rows``.
     """
     costs = {f"Missing {column} index": lookup_cost(stored, column, layout) for column in columns}
-    missing = F.coalesce(F.col("worst_share") > max_share, F.lit(False))
+    too_much = (F.col("worst_share") > max_share) & (F.col("worst_rows") > trivial_rows)
+    missing = F.coalesce(too_much, F.lit(False))
     return union_labelled(costs, "test").select(
         "test", missing.alias("result"), "file_count", "worst_share"
     )
+
+
+def check_warehouse_layout(warehouse: Warehouse) -> DataFrame:
+    """Audit the receipts of a stored warehouse, as the last build or merge left them."""
+    return check_table_layout(*warehouse.receipt_storage())

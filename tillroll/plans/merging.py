@@ -5,7 +5,7 @@ gain an ``outcome`` column that says what happened to each row since the last fu
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +25,11 @@ from tillroll.plans.messages import (
     newest_versions,
     read_messages,
 )
-from tillroll.plans.warehouse import SCAN_MONTH, with_scan_month
+from tillroll.plans.warehouse import RECEIPT_LAYOUT, SCAN_MONTH, with_scan_month
 from tillroll.schemas import CLEANED, DIM_BRANDS, DIM_USERS, FCT_ITEMS, FCT_RECEIPTS, FEED
 from tillroll.session import run_concurrently
 from tillroll.sources.scratch import temporarily_materialized
-from tillroll.sources.tables import Draft, StoredTable, Version, partitions_of
+from tillroll.sources.tables import StoredTable, TableGroup, partitions_of
 from tillroll.sources.targets import FolderTarget
 
 log = logging.getLogger(__name__)
@@ -43,26 +43,25 @@ def merge_feed(spark: SparkSession, root: str, feed: DataFrame) -> None:
 
     A message replaces a receipt, and all its lines, if it is the newer version. Changed rows
     remember their ``message_id``, so the feed may be merged in any portions and any order. Only
-    the months that changed receipts leave or enter are rewritten. Unusable messages are added to
-    the table ``feed_rejects``.
+    the months that changed receipts leave or enter are rewritten, and both facts are published
+    in one step. Unusable messages are added to the table ``feed_rejects``.
     """
-    target = FolderTarget(spark, root)
     messages = read_messages(feed)
     steps = {
-        "facts": partial(_merge_facts, target, messages),
-        "rejects": partial(_keep_rejects, target.table(FEED_REJECTS), messages),
+        "facts": partial(_merge_facts, TableGroup(spark, root), messages),
+        "rejects": partial(_keep_rejects, FolderTarget(spark, root).table(FEED_REJECTS), messages),
     }
     run_concurrently(spark, steps)
 
 
 def merged_receipts(spark: SparkSession, root: str) -> DataFrame:
     """The stored receipts, each with its ``outcome``: inserted, updated or kept."""
-    return _with_outcome(FolderTarget(spark, root).read(FCT_RECEIPTS.name), FCT_RECEIPTS.columns)
+    return _with_outcome(TableGroup(spark, root).read(FCT_RECEIPTS.name), FCT_RECEIPTS.columns)
 
 
 def merged_items(spark: SparkSession, root: str) -> DataFrame:
     """The stored lines, each with its ``origin``: staged or feed."""
-    lines = _or_null(FolderTarget(spark, root).read(FCT_ITEMS.name), message_id="long")
+    lines = _or_null(TableGroup(spark, root).read(FCT_ITEMS.name), message_id="long")
     origin = F.when(F.col("message_id").isNull(), "staged").otherwise("feed")
     return lines.select(*FCT_ITEMS.columns, origin.alias("origin"))
 
@@ -73,7 +72,7 @@ def merge_users(spark: SparkSession, root: str, export: DataFrame) -> DataFrame:
     The latest state has the latest login. On a tie the later line wins, and a line beats the
     stored row. Returns the merged table.
     """
-    table = FolderTarget(spark, root).table(DIM_USERS.name)
+    table = TableGroup(spark, root).table(DIM_USERS.name)
     stored = _with_outcome(table.read(), DIM_USERS.columns)
     lines = conform_columns(parse_users(export), DIM_USERS.schema, ["line_id"])
     usable = lines.dropna(subset="user_id")
@@ -97,7 +96,7 @@ def merge_brands(
     evidence. An entry that had lost can then win, and a barcode without entries disappears.
     Returns the merged dimension.
     """
-    table = FolderTarget(spark, root).table(DIM_BRANDS.name)
+    table = TableGroup(spark, root).table(DIM_BRANDS.name)
     stored, entries = _with_outcome(table.read(), DIM_BRANDS.columns), catalogue.read()
     lines = parse_brands(export).select("line_id", *CLEANED["brands"].fieldNames())
     newest = pick_survivor(lines.dropna(subset="brand_id"), ["brand_id"], ["line_id"], last=True)
@@ -128,8 +127,8 @@ def refresh_brand_month_summary(spark: SparkSession, root: str) -> DataFrame:
     The summary notes which files each month was computed from. Only months whose lines have been
     rewritten since are computed again, or all of them after a change to the brands.
     """
-    target = FolderTarget(spark, root)
-    summary = target.table(BRAND_MONTH_SUMMARY)
+    target = TableGroup(spark, root)
+    summary = FolderTarget(spark, root).table(BRAND_MONTH_SUMMARY)
     items, brands = target.table(FCT_ITEMS.name), target.table(DIM_BRANDS.name)
     base, items_version, brands_version = summary.version(), items.version(), brands.version()
     sources = {"items": items_version.parts, "brands": brands_version.parts}
@@ -155,11 +154,10 @@ def refresh_brand_month_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary.draft_partitions(by_month(rows), SCAN_MONTH, stale, sources, base).publish()
 
 
-def _merge_facts(target: FolderTarget, messages: DataFrame) -> None:
+def _merge_facts(target: TableGroup, messages: DataFrame) -> None:
     receipts, items = target.table(FCT_RECEIPTS.name), target.table(FCT_ITEMS.name)
-    receipts_base, items_base = receipts.version(), items.version()
-    stored = _or_null(receipts.read(version=receipts_base), message_id="long", outcome="string")
-    carried = ["message_id", "items"] if items_base.number else ["message_id"]
+    stored = _or_null(receipts.read(), message_id="long", outcome="string")
+    carried = ["message_id", "items"] if items.exists() else ["message_id"]
     newest = with_scan_month(newest_versions(messages.select(*FCT_RECEIPTS.columns, *carried)))
 
     old = F.col("old")
@@ -174,40 +172,39 @@ def _merge_facts(target: FolderTarget, messages: DataFrame) -> None:
         months = partitions_of(changes.select(either_month), SCAN_MONTH)
         if not months:
             return
-        changed_ids = changes.select("receipt_id")
-        swap = partial(_swap_receipts, changed_ids, fits_broadcast(changed_ids), months)
-        writes = {}
-        if items_base.number:
-            lines = explode_children(changes, ["receipt_id", SCAN_MONTH, "message_id"], "items")
-            item_id = surrogate_key(F.lit("message"), "message_id", "position")
-            new_lines = model.fct_items(lines, item_id).drop("position")
-            writes["items"] = partial(swap, items, items_base, new_lines)
-        new_receipts = changes.drop("items", "month_left")
-        writes["receipts"] = partial(swap, receipts, receipts_base, new_receipts)
-        # Receipts are published last: until then, a repeat finds the same changes to apply.
-        for draft in run_concurrently(target.spark, writes).values():
-            draft.publish()
+        _rewrite_months(target, changes, months)
     log.info("Merged the feed into %d month(s)", len(months))
 
 
-def _swap_receipts(
-    changed_ids: DataFrame,
-    few_changes: bool,
-    months: Collection[str],
-    table: StoredTable,
-    base: Version,
-    new_rows: DataFrame,
-) -> Draft:
-    """Rewrite ``months`` with ``new_rows`` in place of all rows of the changed receipts."""
-    old_rows = table.read(months, base)
-    if few_changes:
-        # The rows that stay pass from file to file, already apart by month, without a shuffle.
-        kept = old_rows.join(F.broadcast(changed_ids), "receipt_id", "left_anti")
-        rows = by_month(new_rows).unionByName(kept, allowMissingColumns=True)
-    else:
-        kept = join_lookup(old_rows, changed_ids, "receipt_id", "left_anti")
-        rows = by_month(new_rows.unionByName(kept, allowMissingColumns=True))
-    return table.draft_partitions(rows, SCAN_MONTH, months, base=base)
+def _rewrite_months(target: TableGroup, changes: DataFrame, months: set[str]) -> None:
+    """Put the changed receipts, and their lines, in place of all their old rows."""
+    receipts, items = target.table(FCT_RECEIPTS.name), target.table(FCT_ITEMS.name)
+    changed_ids = changes.select("receipt_id")
+    few_changes = fits_broadcast(changed_ids)
+
+    def beside_unchanged(new_rows: DataFrame, table: StoredTable) -> DataFrame:
+        if few_changes:
+            kept = table.read(months).join(F.broadcast(changed_ids), "receipt_id", "left_anti")
+        else:
+            kept = join_lookup(table.read(months), changed_ids, "receipt_id", "left_anti")
+        return new_rows.unionByName(kept, allowMissingColumns=True)
+
+    rows = RECEIPT_LAYOUT.arrange(beside_unchanged(changes.drop("items", "month_left"), receipts))
+    writes = {
+        FCT_RECEIPTS.name: partial(receipts.draft_partitions, rows, RECEIPT_LAYOUT.folders, months)
+    }
+    if items.exists():
+        lines = explode_children(changes, ["receipt_id", SCAN_MONTH, "message_id"], "items")
+        item_id = surrogate_key(F.lit("message"), "message_id", "position")
+        lines = model.fct_items(lines, item_id).drop("position")
+        if few_changes:
+            # The lines that stay pass from file to file, already apart by month, without a shuffle.
+            lines = beside_unchanged(by_month(lines), items)
+        else:
+            lines = by_month(beside_unchanged(lines, items))
+        writes[FCT_ITEMS.name] = partial(items.draft_partitions, lines, SCAN_MONTH, months)
+    drafts = run_concurrently(target.spark, writes)
+    target.publish({name: draft.version for name, draft in drafts.items()})
 
 
 def _keep_rejects(table: StoredTable, messages: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,30 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import month_bucket
 from tillroll.operators.joins import join_lookup
+from tillroll.operators.periods import instant
 from tillroll.plans import model
 from tillroll.plans.staging import Staging
 from tillroll.schemas import DIM_BRANDS, DIM_USERS, FCT_ITEMS, FCT_RECEIPTS, MODEL, ModelTable
-from tillroll.sources.targets import FolderTarget
+from tillroll.sources.layout import Layout, Partitioning
+from tillroll.sources.tables import TableGroup
 
 SCAN_MONTH = "scan_month"
 
+# How receipts are stored. Setting apart the few that were not bought in their scan month leaves
+# the other files one month of purchase dates each. Buckets and then ranges narrow down the users.
+RECEIPT_LAYOUT = Layout(
+    partition_by=(
+        Partitioning(SCAN_MONTH, "date_scanned", month_bucket, keeps_order=True),
+        Partitioning(
+            "bought_that_month",
+            "date_scanned",
+            lambda scan: month_bucket(scan).eqNullSafe(month_bucket("purchase_date")).cast("int"),
+        ),
+        Partitioning.by_hash("user_id", 4),
+    ),
+    sort_by=("user_id", "receipt_id"),
+)
+
 
 class Warehouse:
     """The four model tables. Each is opened by its name on first use.
@@ -42,8 +60,11 @@ class Warehouse:
 
     @classmethod
     def stored(cls, spark: SparkSession, root: str) -> Warehouse:
-        """The model that ``build_model`` stored. Reports on some months read only those."""
-        return cls(FolderTarget(spark, root).read)
+        """The model that ``build_model`` stored, with all its tables as they are at this moment.
+
+        Reports on some months read only those.
+        """
+        return cls(TableGroup(spark, root).read)
 
     def table(self, table: ModelTable) -> DataFrame:
         """A table with exactly the model's columns."""
@@ -78,6 +99,24 @@ class Warehouse:
             return source.select(*FCT_RECEIPTS.columns, SCAN_MONTH)
         return with_scan_month(self.receipts)
 
+    def receipt_storage(self) -> tuple[DataFrame, Layout]:
+        """The receipts with any folder columns, and the layout that those follow."""
+        source = self._source(FCT_RECEIPTS.name)
+        arranged = set(RECEIPT_LAYOUT.folders) <= set(source.columns)
+        return source, RECEIPT_LAYOUT if arranged else Layout()
+
+    def receipts_of_user(self, user_id: str) -> DataFrame:
+        """One user's receipts. A stored warehouse skips most of its files."""
+        source, layout = self.receipt_storage()
+        wanted = layout.equal_to("user_id", F.lit(user_id))
+        return source.where(wanted).select(*FCT_RECEIPTS.columns)
+
+    def receipts_purchased(self, start: datetime, end: datetime) -> DataFrame:
+        """The receipts purchased from ``start`` up to but excluding ``end``."""
+        source, layout = self.receipt_storage()
+        wanted = layout.during("purchase_date", instant(start), instant(end))
+        return source.where(wanted).select(*FCT_RECEIPTS.columns)
+
     def dated_items(self, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The lines with their receipt's ``scan_month``; null without a receipt or a date.
 
@@ -131,7 +170,8 @@ class Warehouse:
     def create_views(self) -> None:
         """Make the four tables available to ``spark.sql`` under their names."""
         for table in MODEL:
-            self._source(table.name).createOrReplaceTempView(table.name)
+            rows = self._source(table.name).drop(*RECEIPT_LAYOUT.folders[1:])
+            rows.createOrReplaceTempView(table.name)
 
     def _lines_know_their_month(self) -> bool:
         return SCAN_MONTH in self._source(FCT_ITEMS.name).columns

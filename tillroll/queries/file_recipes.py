@@ -1,9 +1,11 @@
 """Worked examples of the readers and writers, each on a whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans.loading import rebuild_table
 from tillroll.queries._inputs import scratch_table
+from tillroll.schemas import CLEANED
 from tillroll.sources import files
 from tillroll.sources.delivery import read_table, unload_exports
 from tillroll.sources.layout import Layout, Partitioning, write_with_layout
@@ -14,7 +16,7 @@ def raw_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each role occurs in the user export, read as JSON Lines files."""
     raw = scratch_folder(spark, "raw")
     unload_exports(spark, data_dir, raw, ["users"])
-    users = files.read_json_lines(spark, f"{raw}/users.json", "role string", strict=False)
+    users = files.read_json_lines(spark, f"{raw}/users.json", "role string", f"{raw}/rejects")
     return users.dropna().groupBy("role").count()
 
 
@@ -40,13 +42,15 @@ def receipts_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_with_checked_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged catalogue, stored only if every entry has an id of its own."""
+    """The staged catalogue, typed, and stored only if every entry has an id of its own."""
     brands = read_table(spark, data_dir, "stg_brands")
-    return rebuild_table(scratch_table(spark, "catalogue"), brands, ["brand_id"])
+    return rebuild_table(scratch_table(spark, "catalogue"), brands, ["brand_id"], CLEANED["brands"])
 
 
 def items_bucketed_by_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged lines, stored so that those of one receipt are found quickly."""
     items = read_table(spark, data_dir, "stg_items")
-    layout = Layout((Partitioning.by_hash("receipt_id", 8),), sort_by=("receipt_id",))
-    return write_with_layout(items, scratch_table(spark, "items"), layout).select(*items.columns)
+    # A line's place in its file lets the lines of one huge receipt spread over many tasks.
+    placed = items.withColumn("source_row", F.col("_metadata.row_index"))
+    layout = Layout((Partitioning.by_hash("receipt_id", 8),), ("receipt_id", "source_row"))
+    return write_with_layout(placed, scratch_table(spark, "items"), layout).select(*items.columns)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.reshape import union_labelled
 from tillroll.plans import lookups
-from tillroll.queries._inputs import warehouse_of
+from tillroll.plans.warehouse import Warehouse
+from tillroll.queries._inputs import store_model, warehouse_of
 from tillroll.schemas import DIM_BRANDS, FCT_ITEMS, FCT_RECEIPTS, MONEY_TOTAL, REJECTED, ModelTable
 from tillroll.session import run_concurrently
 from tillroll.sources.scratch import scratch_folder
@@ -45,9 +46,6 @@ def write_warehouse_layout(
 
 
 def check_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the receipts for lookups, and audit what a search by user or purchase date reads."""
-    store = lookups.LookupStore(spark, scratch_folder(spark, "lookups"))
-    store.write(warehouse_of(spark, data_dir), [FCT_RECEIPTS])
-    return lookups.check_table_layout(
-        store.stored(FCT_RECEIPTS), lookups.LAYOUTS[FCT_RECEIPTS.name]
-    )
+    """Build the receipt fact, and audit what a search by user or purchase date reads of it."""
+    root = store_model(spark, data_dir, [FCT_RECEIPTS])
+    return lookups.check_warehouse_layout(Warehouse.stored(spark, root))

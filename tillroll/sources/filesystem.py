@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,10 +17,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+def literal_pattern(text: str) -> str:
+    """A glob pattern that matches exactly this text."""
+    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", text)
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of a folder match a glob pattern."""
+    file_system, location = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")
+    return len(file_system.globStatus(location) or ())
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -13,6 +13,8 @@ from tillroll.functions.numbers import ratio
 from tillroll.functions.times import month_bucket
 from tillroll.sources.tables import StoredTable
 
+_TASK_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -67,26 +69,41 @@ class Layout:
                 condition &= F.col(level.name).between(level.derive(start), level.derive(last))
         return condition
 
+    @property
+    def folders(self) -> list[str]:
+        return [level.name for level in self.partition_by]
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the folder columns and put the rows in order, ready to be written.
+
+        Rows are spread over the tasks by range, so every file covers a narrow run of ``sort_by``
+        values. End ``sort_by`` with a unique column, and even a hot key is split over many tasks.
+        """
+        folders = {level.name: level.derive(F.col(level.column)) for level in self.partition_by}
+        order = [*folders, *self.sort_by]
+        # With a stated number, Spark does not merge tasks that have few bytes but many files.
+        ranged = rows.withColumns(folders).repartitionByRange(_writing_tasks(rows), *order)
+        return ranged.sortWithinPartitions(*order)
+
     def levels_of(self, column: str) -> list[Partitioning]:
         return [level for level in self.partition_by if level.column == column]
 
 
-def write_with_layout(rows: DataFrame, table: StoredTable, layout: Layout) -> DataFrame:
-    """Replace a table in the given layout. Returns it as stored, with its folder columns.
+def _writing_tasks(rows: DataFrame) -> int:
+    """One for each core, or more by Spark's estimate of the size, up to the shuffle partitions."""
+    spark = rows.sparkSession
+    by_size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // _TASK_BYTES
+    wanted = max(spark.sparkContext.defaultParallelism, by_size)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    Rows are spread over the tasks by range, so every file covers a narrow run of ``sort_by``
-    values. End ``sort_by`` with a unique column, and even a hot key is split over many tasks.
-    """
-    folders = {level.name: level.derive(F.col(level.column)) for level in layout.partition_by}
-    order = [*folders, *layout.sort_by]
-    # With a stated number, Spark does not merge tasks that have few bytes but many files to write.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    ranged = rows.withColumns(folders).repartitionByRange(tasks, *order)
-    return table.replace(ranged.sortWithinPartitions(*order), list(folders))
+
+def write_with_layout(rows: DataFrame, table: StoredTable, layout: Layout) -> DataFrame:
+    """Replace a table in the given layout. Returns it as stored, with its folder columns."""
+    return table.replace(layout.arrange(rows), layout.folders)
 
 
 def lookup_cost(stored: DataFrame, column: str, layout: Layout = Layout()) -> DataFrame:
-    """One row: the table's ``file_count``, and the ``worst_share`` of its rows that a lookup reads.
+    """One row: the ``file_count``, and the ``worst_share`` and ``worst_rows`` that a lookup reads.
 
     A lookup of one value must read the files that lie in that value's folders and whose smallest
     and largest value enclose it. ``stored`` must come straight from Parquet files.
@@ -107,4 +124,5 @@ def lookup_cost(stored: DataFrame, column: str, layout: Layout = Layout()) -> Da
     return bounds.withColumn("open_rows", F.sum(change).over(so_far)).agg(
         F.count_if(opens).alias("file_count"),
         ratio(F.max("open_rows"), F.sum(F.when(opens, F.col("rows")))).alias("worst_share"),
+        F.max("open_rows").alias("worst_rows"),
     )

@@ -2,7 +2,8 @@
 
 Every write goes to a new folder under ``data``. A small numbered file under ``versions`` then
 names the folders that make up the table. A job that stops before that file appears has changed
-nothing and can simply be started again. Each table takes one writer at a time.
+nothing and can simply be started again. Each table takes one writer at a time. The tables of a
+:class:`TableGroup` share those files, so several of them can change in the same step.
 """
 
 from __future__ import annotations
@@ -34,18 +35,54 @@ class Version:
     parts: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, saved: Mapping[str, Any]) -> Version:
+        schema = StructType.fromJson(saved["schema"])
+        return cls(saved["number"], schema, saved["parts"], saved["notes"])
+
+    def to_json(self) -> dict[str, Any]:
+        return {**vars(self), "schema": self.schema.jsonValue()}
+
     def changed_since(self, earlier_parts: Mapping[str, str]) -> set[str]:
         """The partitions that were added, rewritten or dropped since an earlier version."""
         return {name for name, _ in self.parts.items() ^ earlier_parts.items()}
 
 
 def partitions_of(rows: DataFrame, column: str) -> set[str]:
-    """The names of the partitions that ``rows`` fall into by a date column."""
+    """The names of the partitions that ``rows`` fall into by a date or integer column."""
     # As text, because rounding the last second of 9999 gives a year that Python cannot hold.
     dates = rows.select(column).distinct().select(quoted(column).cast("string")).collect()
     return {f"{column}={date or _NULL_PARTITION}" for (date,) in dates}
 
 
+@dataclass(frozen=True)
+class _VersionFiles:
+    spark: SparkSession
+    path: str
+
+    def latest(self) -> tuple[int, dict]:
+        """The highest number and its content. There are no gaps, so a binary search finds it."""
+        present, absent = 0, 1
+        while filesystem.exists(self.spark, self._file(absent)):
+            present, absent = absent, absent * 2
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if filesystem.exists(self.spark, self._file(middle)):
+                present = middle
+            else:
+                absent = middle
+        if not present:
+            return 0, {}
+        return present, json.loads(filesystem.read_text(self.spark, self._file(present)))
+
+    def add(self, number: int, content: Mapping[str, Any]) -> None:
+        if not filesystem.create_text(self.spark, self._file(number), json.dumps(content)):
+            raise ConcurrentWriteError(f"{self.path} was changed by another job; run this again.")
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+
 class StoredTable:
     """A table in a folder of its own."""
 
@@ -55,14 +92,11 @@ class StoredTable:
 
     def version(self) -> Version:
         """The latest published state; number 0 if there is none."""
-        number = self._latest_number()
-        if not number:
-            return Version()
-        saved = json.loads(filesystem.read_text(self.spark, self._version_file(number)))
-        return Version(number, StructType.fromJson(saved["schema"]), saved["parts"], saved["notes"])
+        number, saved = _VersionFiles(self.spark, self.path).latest()
+        return Version.from_json({**saved, "number": number}) if number else Version()
 
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, self._version_file(1))
+        return self.version().number > 0
 
     def read(self, parts: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """The table, or the named parts of it. Later writes do not change the result."""
@@ -98,19 +132,20 @@ class StoredTable:
     def draft_partitions(
         self,
         rows: DataFrame,
-        column: str,
+        partition_by: str | Sequence[str],
         partitions: Collection[str],
         notes: Mapping[str, Any] | None = None,
         base: Version | None = None,
     ) -> Draft:
         """Write ``rows`` as the new content of the named partitions. The others keep their files.
 
-        ``base`` is the version that ``rows`` were derived from. Publishing fails if the table has
-        changed since.
+        Partitions are named by the first column of ``partition_by``. ``base`` is the version that
+        ``rows`` were derived from. Publishing fails if the table has changed since.
         """
         base = base or self.version()
         kept = {name: folder for name, folder in base.parts.items() if name not in partitions}
-        return self._write(base, rows, [column], kept, notes)
+        columns = [partition_by] if isinstance(partition_by, str) else partition_by
+        return self._write(base, rows, columns, kept, notes)
 
     def append(
         self, rows: DataFrame, name: str, notes: Mapping[str, Any] | None = None
@@ -150,30 +185,52 @@ class StoredTable:
         return Draft(self, version, folder)
 
     def _publish(self, version: Version) -> None:
-        saved = {
-            "schema": version.schema.jsonValue(),
-            "parts": version.parts,
-            "notes": version.notes,
-        }
-        target = self._version_file(version.number)
-        if not filesystem.create_text(self.spark, target, json.dumps(saved, indent=1)):
-            raise ConcurrentWriteError(f"{self.path} was changed by another job; run this again.")
+        _VersionFiles(self.spark, self.path).add(version.number, version.to_json())
 
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a binary search replaces a long listing."""
-        present, absent = 0, 1
-        while filesystem.exists(self.spark, self._version_file(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if filesystem.exists(self.spark, self._version_file(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+class TableGroup:
+    """Tables under one folder that are published together.
+
+    A group shows all of them as they were when it was opened, or when it last published. Queries
+    that join them therefore never mix two states.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._files = _VersionFiles(spark, self.root)
+        _, self._seen = self._files.latest()
+
+    def table(self, name: str) -> StoredTable:
+        return _GroupedTable(self, name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
+    def version(self, name: str) -> Version:
+        return Version.from_json(self._seen[name]) if name in self._seen else Version()
+
+    def publish(self, versions: Mapping[str, Version]) -> None:
+        """Make the versions of several drafts, by table name, visible in one step."""
+        number, current = self._files.latest()
+        for name, version in versions.items():
+            if current.get(name, {}).get("number", 0) != version.number - 1:
+                raise ConcurrentWriteError(f"{name} was changed by another job; run this again.")
+        current |= {name: version.to_json() for name, version in versions.items()}
+        self._files.add(number + 1, current)
+        self._seen = current
+
+
+class _GroupedTable(StoredTable):
+    def __init__(self, group: TableGroup, name: str):
+        super().__init__(group.spark, f"{group.root}/{name}")
+        self._group, self._name = group, name
+
+    def version(self) -> Version:
+        return self._group.version(self._name)
+
+    def _publish(self, version: Version) -> None:
+        self._group.publish({self._name: version})
 
 
 @dataclass(frozen=True)

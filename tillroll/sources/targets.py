@@ -1,9 +1,9 @@
 """The places that staging tables can be loaded into."""
 
-import operator
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from os.path import commonprefix
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.tables import StoredTable
 
-_HEX_DIGITS = "0123456789abcdef"
+_MIN_KEY_WIDTH = 255
+_CUT_DIGITS = 8
 
 
 class Target(Protocol):
@@ -54,16 +55,57 @@ class DatabaseTarget:
     connections: int = 8
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-        writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.options))
+        """Replace a table, and index its first column, a text id."""
+        key = rows.columns[0]
+        width = max(rows.agg(F.max(F.length(key))).first()[0] or 0, _MIN_KEY_WIDTH)
+        rows.write.options(
+            batchsize=self.batch_size,
+            numPartitions=self.connections,
+            createTableColumnTypes=f"{key} VARCHAR({width})",
+        ).jdbc(self.url, name, mode="overwrite", properties=dict(self.options))
+        self._execute(f"CREATE INDEX {name}_key ON {name} ({self._quoted(key)})")
 
     def read(self, name: str) -> DataFrame:
-        """A table, split among the connections by the last hex digit of its first column, an id."""
-        rows = self.spark.read.jdbc(self.url, name, properties=dict(self.options))
-        key = F.col(rows.columns[0])
-        splits, taken = [], F.lit(False)
-        for first in range(1, min(self.connections, len(_HEX_DIGITS))):
-            digits = _HEX_DIGITS[first :: self.connections]
-            splits.append(reduce(operator.or_, [key.endswith(digit) for digit in digits]))
-            taken |= splits[-1]
-        return reduce(DataFrame.union, map(rows.where, [*splits, key.isNull() | ~taken]))
+        """A table, each connection reading one range of its indexed id."""
+        whole = self._select(name)
+        key = self._quoted(whole.columns[0])
+        ends = self._select(f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}) ids")
+        cuts = [f"'{cut}'" for cut in hex_cuts(*ends.first(), self.connections)]
+        if not cuts:
+            return whole
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
+        first, last = f"{key} < {cuts[0]} OR {key} IS NULL", f"{key} >= {cuts[-1]}"
+        return self._select(name, [first, *inner, last])
+
+    def _select(self, source: str, ranges: list[str] | None = None) -> DataFrame:
+        properties = dict(self.options)
+        return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=properties)
+
+    def _quoted(self, column: str) -> str:
+        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
+
+def hex_cuts(low: str | None, high: str | None, ranges: int) -> list[str]:
+    """Ascending hex strings that cut the ids from ``low`` to ``high`` into even ranges.
+
+    They ascend in any collation, so the ranges hold every row once even if some ids are not hex.
+    """
+    low, high = (re.match("[0-9a-f]*", end or "")[0] for end in (low, high))
+    shared = commonprefix([low, high])
+    start, stop = (
+        int(end[len(shared) :].ljust(_CUT_DIGITS, filler)[:_CUT_DIGITS], 16)
+        for end, filler in ((low, "0"), (high, "f"))
+    )
+    cuts = {start + (stop - start) * step // ranges for step in range(1, ranges)}
+    return [f"{shared}{cut:0{_CUT_DIGITS}x}" for cut in sorted(cuts)]
