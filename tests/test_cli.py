@@ -22,6 +22,7 @@ def test_from_exports_to_reports_step_by_step(spark, run, tmp_path, capsys):
     assert [
         run(step) for step in ("clean", "stage", "model", "check")
     ] == [0, 0, 0, cli.CHECKS_FAILED]
+    assert "Missing user_id index" in capsys.readouterr().out
 
     assert run("report new_user_top_brand --as-of 2021-03-01") == 0
     assert "$20.00" in capsys.readouterr().out

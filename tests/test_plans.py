@@ -6,12 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, executed_plan, session_settings, tuples, utc
+from tests.support import (
+    assert_same_rows,
+    bag,
+    executed_plan,
+    session_settings,
+    tuples,
+    utc,
+    written_plans,
+)
 from tillroll.operators import joins
 from tillroll.operators.skew import spark_splits_hot_keys
-from tillroll.plans import cleaning, model, reports
+from tillroll.plans import cleaning, merging, model, quality, reports
 from tillroll.plans.loading import build_model
-from tillroll.plans.lookups import LAYOUTS, LookupStore, check_table_layout
+from tillroll.plans.lookups import LAYOUTS, LookupStore, check_table_layout, check_warehouse_layout
 from tillroll.plans.staging import Staging
 from tillroll.plans.warehouse import Warehouse
 from tillroll.queries import lookups
@@ -181,6 +189,51 @@ def test_lookup_cost_equals_trying_every_value_on_every_file(spark, awkward_dir,
     assert tuples(lookup_cost(stored, column)) == [(len(files), worst / receipts.count())]
 
 
-def test_the_lookup_layout_passes_its_audit_on_any_data(spark, any_dir):
+def test_the_stored_receipts_pass_their_audit_on_any_data(spark, any_dir):
     audit = lookups.check_table_layout(spark, any_dir)
     assert tuples(audit, "result") == [(False,), (False,)]
+
+
+def test_the_warehouse_stays_searchable_after_a_merge(spark, sample_dir, tmp_path):
+    root = str(tmp_path)
+    build_model(spark, Staging.in_folder(spark, sample_dir), root, False, [FCT_RECEIPTS])
+    merging.merge_feed(spark, root, read_table(spark, sample_dir, "receipt_feed"))
+    merged = Warehouse.stored(spark, root)
+    assert tuples(check_warehouse_layout(merged), "result") == [(False,), (False,)]
+
+    (user,), march = merged.receipts.agg(F.max("user_id")).first(), utc("2024-03-01")
+    in_march = F.col("purchase_date").between(march, utc("2024-03-31 23:59:59"))
+    for found, wanted in [
+        (merged.receipts_of_user(user), F.col("user_id") == user),
+        (merged.receipts_purchased(march, utc("2024-04-01")), in_march),
+    ]:
+        assert 0 < rows_scanned(found) < merged.receipts.count() / 3
+        assert_same_rows(found, merged.receipts.where(wanted))
+
+
+def test_a_build_shuffles_the_lines_at_most_twice(spark, sample_dir, tmp_path):
+    staging, facts = Staging.in_folder(spark, sample_dir), [FCT_RECEIPTS, FCT_ITEMS]
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts), written_plans() as plans:
+        build_model(spark, staging, str(tmp_path), False, facts)
+    (of_lines,) = [plan for plan in plans if "item_id" in plan]
+    # One of the three exchanges moves the receipts' months.
+    assert of_lines.count("Exchange") == 3
+
+
+def test_the_brand_dimension_scans_the_catalogue_twice_and_needs_no_filter(sample):
+    plan = sample.brands._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[brand_id", plan)) == 2
+    assert "bit_or" not in plan
+
+
+def test_the_quality_report_scans_the_lines_three_times(spark, sample, tmp_path, monkeypatch):
+    plans, collect = [], type(sample.items).collect
+
+    def record_and_collect(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(type(sample.items), "collect", record_and_collect)
+    assert quality.quality_report(spark, sample, StoredTable(spark, str(tmp_path))).count() == 14
+    assert len(re.findall(r"Relation \[receipt_id#\d+,barcode", "".join(plans))) == 3

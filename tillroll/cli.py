@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import TillrollError
 from tillroll.locations import Locations
-from tillroll.plans import findings, loading, merging, quality, reports, summaries
+from tillroll.plans import findings, loading, lookups, merging, quality, reports, summaries
 from tillroll.plans.exports import clean_exports
 from tillroll.plans.staging import Staging, load_staging, summarize_staging
 from tillroll.plans.validation import validate_exports
@@ -158,7 +158,6 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("feed", help="the folder in which Parquet files of messages arrive")
     stream.add_argument("--interval", help='keep running, one batch every "5 minutes" for example')
-    stream.add_argument("--forget-after", help='remember message ids only this long, as "30 days"')
 
     query = command(_query, output)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
@@ -211,11 +210,11 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run and log the quality checks. The exit status is 3 if any fails."""
+    """Run and log the quality checks and the layout audit. The exit status is 3 if any fails."""
     root = _locations(args).warehouse
     quality_log = FolderTarget(spark, root).table("quality_log")
     outcomes = quality.quality_report(
-        spark, Warehouse.stored(spark, root), quality_log, args.run_id
+        spark, Warehouse.stored(spark, root), quality_log, args.run_id, audit_layout=True
     )
     _emit(outcomes, args)
     return 0 if outcomes.where("NOT passed").isEmpty() else CHECKS_FAILED
@@ -276,7 +275,6 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse.stored(spark, _locations(args).warehouse)
     inputs = [getattr(warehouse, table) for table in tables]
     job = job_class(spark, f"{args.root}/streams/{args.job}", *inputs)
-    job.forget_after = args.forget_after
     job.start(read_feed(spark, args.feed), args.interval).awaitTermination()
     _emit(job.result(), args)
 

@@ -23,7 +23,8 @@ def value_counts(rows: DataFrame, column: str, dropna: bool = True, sort: bool =
 
 def share_of_total(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's ``count``, and that count as a ``percentage`` of all rows."""
-    counts = attach_scalar(rows.groupBy(*keys).count(), rows.agg(F.count("*").alias("_total")))
+    groups = rows.groupBy(*keys).count()
+    counts = attach_scalar(groups, groups.agg(F.sum("count").alias("_total")))
     return counts.select(*keys, "count", format_percent("count", "_total").alias("percentage"))
 
 

@@ -15,9 +15,10 @@ from tillroll.operators.joins import count_orphans, join_child_totals
 from tillroll.operators.periods import instant
 from tillroll.operators.profile import share_of_total
 from tillroll.operators.reshape import union_labelled
+from tillroll.plans.lookups import check_warehouse_layout
 from tillroll.plans.staging import Staging
 from tillroll.plans.warehouse import Warehouse
-from tillroll.schemas import MODEL, ModelTable
+from tillroll.schemas import FCT_RECEIPTS, MODEL, ModelTable
 from tillroll.session import attempt_all
 from tillroll.sources.literals import literal_rows
 from tillroll.sources.tables import StoredTable
@@ -26,6 +27,11 @@ log = logging.getLogger(__name__)
 
 Rules = Mapping[str, Column]
 
+ORPHANED_ITEMS = "Orphaned Items"
+INVALID_DATES = "Invalid Date Records"
+INVALID_NUMBERS = "Invalid Numeric Values"
+COUNT_MISMATCHES = "Receipts with Item Count Mismatch"
+
 
 def date_rules() -> dict[str, Column]:
     """Orders of a receipt's dates that cannot be true."""
@@ -90,7 +96,7 @@ def check_orphaned_receipts(warehouse: Warehouse) -> DataFrame:
 
 def check_orphaned_items(warehouse: Warehouse) -> DataFrame:
     """Count the lines whose receipt is unknown."""
-    return _test("Orphaned Items", count_orphans(warehouse.items, warehouse.receipts, "receipt_id"))
+    return _test(ORPHANED_ITEMS, count_orphans(warehouse.items, warehouse.receipts, "receipt_id"))
 
 
 def check_unbranded_items(warehouse: Warehouse) -> DataFrame:
@@ -101,18 +107,18 @@ def check_unbranded_items(warehouse: Warehouse) -> DataFrame:
 
 def check_date_order(warehouse: Warehouse) -> DataFrame:
     """Count the receipts whose dates are in an impossible order."""
-    return _count_breaking("Invalid Date Records", warehouse.receipts, date_rules())
+    return _count_breaking(INVALID_DATES, warehouse.receipts, date_rules())
 
 
 def check_non_negative(warehouse: Warehouse) -> DataFrame:
     """Count the receipts with a negative total, item count or points."""
-    return _count_breaking("Invalid Numeric Values", warehouse.receipts, sign_rules())
+    return _count_breaking(INVALID_NUMBERS, warehouse.receipts, sign_rules())
 
 
 def check_item_counts(warehouse: Warehouse) -> DataFrame:
     """Count the receipts whose reported item count differs from their lines' quantities."""
     receipts = with_line_totals(warehouse)
-    return _count_breaking("Receipts with Item Count Mismatch", receipts, count_rules())
+    return _count_breaking(COUNT_MISMATCHES, receipts, count_rules())
 
 
 def status_distribution(warehouse: Warehouse) -> DataFrame:
@@ -120,57 +126,71 @@ def status_distribution(warehouse: Warehouse) -> DataFrame:
     return share_of_total(warehouse.receipts, ["rewards_receipt_status"])
 
 
-FAULT_CHECKS = (
-    check_orphaned_receipts,
-    check_orphaned_items,
-    check_unbranded_items,
-    check_date_order,
-    check_non_negative,
-    check_item_counts,
-)
-
-
 def quality_report(
     spark: SparkSession,
     warehouse: Warehouse,
     quality_log: StoredTable,
     run_id: str | None = None,
     run_at: datetime | None = None,
+    audit_layout: bool = False,
 ) -> DataFrame:
     """Run all the checks, add their ``test, count, passed`` rows to a log and return them.
 
-    Repeating a ``run_id`` replaces that run's log rows. A check that cannot run at all does not
-    stop the others: theirs are logged, and then a ``PartialFailureError`` names it.
+    Repeating a ``run_id`` replaces that run's log rows. Checks that read the same rows share a
+    pass. A pass that cannot run at all does not stop the others: theirs are logged, and then a
+    ``PartialFailureError`` names it. ``audit_layout`` adds the two tests of a stored warehouse's
+    layout, each counting 1 if it fails.
     """
 
-    def presence(table: ModelTable) -> tuple[str, int, bool]:
-        count = warehouse.table(table).count()
-        return f"{table.name} rows", count, count > 0
-
-    def uniqueness(table: ModelTable) -> tuple[str, int, bool]:
-        (count,) = _duplicates(warehouse.table(table), table.key).first()
-        return f"{table.name} duplicates", count, count == 0
-
-    def faults(check: Callable[[Warehouse], DataFrame]) -> tuple[str, int, bool]:
-        test, count = check(warehouse).first()
-        return test, count, count == 0
-
-    def record(outcomes: Mapping[str, tuple[str, int, bool]]) -> DataFrame:
-        report = literal_rows(
-            spark, [*outcomes.values()], "test string, count long, passed boolean"
+    def within(table: ModelTable) -> dict[str, int]:
+        counts = {
+            f"{table.name} rows": F.count("*"),
+            f"{table.name} duplicates": F.count("*") - F.count_distinct(table.key),
+        }
+        if table == FCT_RECEIPTS:
+            counts[INVALID_DATES] = F.count_if(breaks_any(date_rules()))
+            counts[INVALID_NUMBERS] = F.count_if(breaks_any(sign_rules()))
+        return dict(zip(counts, warehouse.table(table).agg(*counts.values()).first()))
+
+    def lines_against_receipts() -> dict[str, int]:
+        receipts = warehouse.receipts.withColumn("known", F.lit(True))
+        per_receipt = warehouse.items.groupBy("receipt_id").agg(
+            F.count("*").alias("lines"), F.sum("quantity_purchased").alias("actual_count")
+        )
+        orphans, mismatches = (
+            per_receipt.join(receipts, "receipt_id", "left")
+            .agg(
+                F.sum(F.when(F.col("known").isNull(), F.col("lines"))),
+                F.count_if(breaks_any(count_rules())),
+            )
+            .first()
         )
+        return {ORPHANED_ITEMS: orphans or 0, COUNT_MISMATCHES: mismatches}
+
+    def layout() -> dict[str, int]:
+        return {row.test: int(row.result) for row in check_warehouse_layout(warehouse).collect()}
+
+    def record(passes: Mapping[str, Mapping[str, int]]) -> DataFrame:
+        outcomes = [
+            (test, count, count > 0 if test.endswith(" rows") else count == 0)
+            for counts in passes.values()
+            for test, count in counts.items()
+        ]
+        report = literal_rows(spark, outcomes, "test string, count long, passed boolean")
         run = run_id or uuid.uuid4().hex
         time = instant(run_at or datetime.now(timezone.utc))
         entries = report.select(F.lit(run).alias("run_id"), time.alias("run_at"), "*")
         quality_log.append(entries.hint("rebalance"), run)
-        for test, count, passed in outcomes.values():
+        for test, count, passed in outcomes:
             log.log(logging.INFO if passed else logging.WARNING, "%s: %d", test, count)
         return report
 
     steps = {
-        **{f"{table.name} rows": partial(presence, table) for table in MODEL},
-        **{f"{table.name} duplicates": partial(uniqueness, table) for table in MODEL},
-        **{check.__name__: partial(faults, check) for check in FAULT_CHECKS},
+        **{table.name: partial(within, table) for table in MODEL},
+        "receipts against users": lambda: dict(check_orphaned_receipts(warehouse).collect()),
+        "lines against brands": lambda: dict(check_unbranded_items(warehouse).collect()),
+        "lines against receipts": lines_against_receipts,
+        **({"layout": layout} if audit_layout else {}),
     }
     try:
         return record(attempt_all(spark, steps))
