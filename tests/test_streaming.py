@@ -5,8 +5,16 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.support import assert_same_rows, bag, expected, stop_before_publishing, tuples
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_same_rows,
+    bag,
+    expected,
+    session_settings,
+    stop_before_publishing,
+    tuples,
+)
 from tillroll.cli import STREAMS
 from tillroll.plans.loading import build_model
 from tillroll.plans.staging import Staging
@@ -103,18 +111,13 @@ def test_a_stop_between_two_tables_of_one_batch(awkward_dir, new_job, deliver, n
     assert_same_rows(new_job(name).catch_up(deliver(2)), expected(awkward_dir, RESULTS[name]))
 
 
-@pytest.mark.parametrize("name", ["current-receipts", "daily-scans"])
-def test_bounded_memory_of_ids_drops_no_old_message(awkward_dir, new_job, deliver, name):
-    job = new_job(name)
-    job.forget_after = "30 days"
-    assert_same_rows(job.catch_up(deliver(0, 1, 2)), expected(awkward_dir, RESULTS[name]))
-
-
-def test_message_ids_are_kept_on_disk(new_job, deliver):
+def test_message_ids_are_kept_on_disk_and_the_session_stays_as_it_was(spark, new_job, deliver):
+    before = spark.conf.getAll
     query = new_job("ingest").start(deliver(0))
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
     assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == before
 
 
 def test_a_keyed_table_is_compacted_without_changing(spark, tmp_path):
@@ -130,6 +133,31 @@ def test_a_keyed_table_is_compacted_without_changing(spark, tmp_path):
         assert len(keyed.table.version().parts) <= 2
 
 
+def test_a_small_batch_reads_and_rewrites_a_small_share_of_a_keyed_table(spark, tmp_path):
+    def rows_in(files) -> int:
+        return sum(pq.read_metadata(file.removeprefix("file://")).num_rows for file in files)
+
+    def states(ids, value: int):
+        return ids.select(F.md5(F.hex("id")).alias("key"), F.lit(value).alias("value"))
+
+    keyed = KeyedTable(StoredTable(spark, str(tmp_path)), "key", compact_after=2)
+    many_ranges = {
+        "spark.sql.shuffle.partitions": "30",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, many_ranges):
+        keyed.upsert(states(spark.range(30_000), 0), 0)
+    settled = set(keyed.read().inputFiles())
+
+    for batch_id, ids in ((1, spark.range(5, 7)), (2, spark.range(29_999, 30_001))):
+        assert 0 < rows_in(keyed.lookup(states(ids, batch_id)).inputFiles()) < 4_000
+        keyed.upsert(states(ids, batch_id), batch_id)
+    assert not [name for name in keyed.table.version().parts if name.startswith("batch")]
+    assert 0 < rows_in(set(keyed.read().inputFiles()) - settled) < 7_000
+    everything = states(spark.range(30_001), 9)
+    assert bag(keyed.lookup(everything), "value") == {(0,): 29_997, (1,): 2, (2,): 2}
+
+
 def test_totals_skip_a_repeated_batch_and_drop_what_returns_to_zero(spark, tmp_path):
     totals = RunningTotals(StoredTable(spark, str(tmp_path)), ["key"])
     batches = [[("a", 2), (None, 1)], [("a", -2), (None, 1)]]

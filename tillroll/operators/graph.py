@@ -77,6 +77,8 @@ def spread_labels(memberships: DataFrame, labelled_links: DataFrame) -> DataFram
     Gives each ``node`` that is reached, its ``hops`` (1 for a member of a labelled link) and the
     smallest ``label`` at that distance. The search passes from nodes to links and back, so the
     members of a link are never paired up, and each step writes only the nodes that it reaches.
+    Whenever a quarter of the nodes that were left has been reached, their memberships are dropped,
+    so later steps read less and less.
     """
     spark = memberships.sparkSession
     levels = scratch_folder(spark, "levels")
@@ -92,9 +94,18 @@ def spread_labels(memberships: DataFrame, labelled_links: DataFrame) -> DataFram
     shared = memberships.groupBy("link").count().where(F.col("count") > 1)
     bridges = materialize(keep_matching(unlabelled, shared, "link"))
 
+    def count_nodes(rows: DataFrame) -> int:
+        return rows.agg(F.approx_count_distinct("node")).first()[0]
+
     # A neighbour of one level lies in the level before it, in the level itself or in the next.
     recent, hops = frontier, 1
-    while not frontier.isEmpty():
+    nodes, passed, passed_levels = count_nodes(bridges), 0, []
+    while reached := frontier.count():
+        if passed_levels and passed * 4 >= nodes:
+            behind = spark.read.schema(first.schema).parquet(*passed_levels)
+            bridges = materialize(join_lookup(bridges, behind, "node", "left_anti"))
+            nodes, passed, passed_levels = count_nodes(bridges), 0, []
+        passed, passed_levels = passed + reached, [*passed_levels, f"{levels}/hops={hops}"]
         hops += 1
         neighbours = step(step(frontier, bridges, "node", "link"), bridges, "link", "node")
         new = neighbours.join(recent, "node", "left_anti")

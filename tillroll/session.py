@@ -1,7 +1,9 @@
 """Starting a Spark session, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,8 @@ from tillroll.errors import PartialFailureError
 
 T = TypeVar("T")
 
+_settings_lock = RLock()
+
 # No result depends on these settings; they only make the jobs faster.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,11 +51,24 @@ def build_session(
     return spark
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Apply each setting that nobody has chosen for this session yet."""
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply each setting that nobody has chosen for this session yet, and give their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`set_defaults`, but the session is as before when the block ends."""
+    with _settings_lock:
+        applied = set_defaults(spark, defaults)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def run_concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:

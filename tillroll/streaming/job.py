@@ -1,6 +1,5 @@
 """Reading the feed as a stream, and what all streaming jobs share."""
 
-import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schemas import FEED
-from tillroll.session import set_defaults
+from tillroll.session import temporary_defaults
+from tillroll.sources.filesystem import literal_pattern
 from tillroll.sources.scratch import temporarily_materialized
 from tillroll.sources.targets import FolderTarget
 
@@ -27,7 +27,7 @@ def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_B
     """A Parquet file of feed messages, or a folder in which such files arrive, as a stream."""
     parent, _, name = path.rstrip("/").rpartition("/")
     # Spark streams from folders and from patterns only, so the name is given as a pattern.
-    pattern = "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"
+    pattern = "{" + literal_pattern(name) + "}"
     reader = spark.readStream.schema(FEED).option("maxBytesPerTrigger", max_batch_bytes)
     # By default Spark would ignore a file that is dated a week before the newest one.
     return reader.option("maxFileAge", "36500d").parquet(f"{parent or '.'}/{pattern}")
@@ -36,15 +36,11 @@ def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_B
 class FeedJob(ABC):
     """A job that keeps tables under ``folder`` up to date. Its checkpoint lies there too.
 
-    Start a job on the same folder again and it resumes where it stopped.
-
-    By default a redelivery may come at any time, so jobs that count messages remember every id. If
-    the feed promises a limit, set ``forget_after`` (``"30 days"``, say) before the job's first
-    start to bound that state.
+    Start a job on the same folder again and it resumes where it stopped. A redelivery may come at
+    any time, so jobs that count messages remember every id.
     """
 
     output_mode = "append"
-    forget_after: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -66,14 +62,16 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"5 minutes"``, or until the feed is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._absorb_once_computed)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        with temporary_defaults(self.spark, STATE_DEFAULTS):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process all that has arrived and return the result."""
@@ -82,16 +80,7 @@ class FeedJob(ABC):
 
     def first_deliveries(self, messages: DataFrame) -> DataFrame:
         """The stream with each ``message_id`` once."""
-        set_defaults(self.spark, STATE_DEFAULTS)
-        if self.forget_after is None:
-            return messages.dropDuplicates(["message_id"])
-        # The watermark follows arrival, so a message is never dropped for being old.
-        return (
-            messages.withColumn("_arrived_at", F.current_timestamp())
-            .withWatermark("_arrived_at", self.forget_after)
-            .dropDuplicatesWithinWatermark(["message_id"])
-            .drop("_arrived_at")
-        )
+        return messages.dropDuplicates(["message_id"])
 
     def _absorb_once_computed(self, batch: DataFrame, batch_id: int) -> None:
         # Read back in the job's session, because a stateful stream turns adaptive execution off.

@@ -1,8 +1,10 @@
 """Tables that take micro-batches exactly once: giving one the same batch again changes nothing."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,9 +12,10 @@ from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.ranking import pick_survivor
 from tillroll.sources import filesystem
 from tillroll.sources.literals import literal_rows
-from tillroll.sources.tables import WHOLE_TABLE, StoredTable, Version, partitions_of
+from tillroll.sources.tables import StoredTable, Version, partitions_of
 
 BATCH_ID = "batch_id"
+_RANGE, _RANGES = "key_range", "ranges"
 
 
 class History:
@@ -43,47 +46,95 @@ class History:
 
 
 class KeyedTable:
-    """One current row per key, for a table too large to rewrite with every batch.
+    """One current row per key, for a table too large to read or rewrite with every batch.
 
-    A batch writes only its own rows, which hide the older rows of their keys from readers. Once
-    ``compact_after`` batches have piled up, they are folded into the table.
+    Settled rows lie in ranges of the key, each as large as Spark makes a shuffle partition. A batch
+    writes only its own rows, which hide the older rows of their keys from readers. Every
+    ``compact_after`` batches are folded into the ranges that they touch. So lookups and compactions
+    follow the size of the change, and the rest of the history is not opened.
     """
 
-    def __init__(self, table: StoredTable, key: str, compact_after: int = 50):
+    def __init__(self, table: StoredTable, key: str, compact_after: int = 10):
         self.table = table
         self.key = key
         self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
+        """Insert or replace ``rows``, which hold each key at most once. No key is null."""
         version = self.table.version()
         if _holds_batch(version, batch_id):
             return
         stamped = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        notes = {BATCH_ID: batch_id}
-        self.table.append(stamped, f"batch {batch_id}" if version.number else WHOLE_TABLE, notes)
-        if len(version.parts) >= self.compact_after:
-            self.table.replace(self._current().hint("rebalance"), notes=notes)
+        if not version.number:
+            self._fold(stamped, version, batch_id)
+        elif len(self._batch_parts(version)) + 1 < self.compact_after:
+            self.table.append(stamped, f"batch {batch_id}", {**version.notes, BATCH_ID: batch_id})
+        else:
+            recent = self._rows(self._batch_parts(version), version)
+            self._fold(self._newest(stamped.unionByName(recent)), version, batch_id)
 
     def read(self) -> DataFrame:
-        return self._current().drop(BATCH_ID)
+        version = self.table.version()
+        rows = self._rows([name for _, name in version.notes.get(_RANGES, [])], version)
+        if batches := self._batch_parts(version):
+            rows = self._overlaid(self._newest(self._rows(batches, version)), rows)
+        return rows.drop(BATCH_ID)
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The current rows for the keys of ``rows``, which have this table's columns."""
-        if not self.table.exists():
+        version = self.table.version()
+        if not version.number:
             return rows.limit(0)
         keys = rows.select(self.key)
         wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
-        every_state = self.table.read().join(wanted, self.key, "left_semi")
+        parts = [*self._touched_ranges(keys, version), *self._batch_parts(version)]
+        every_state = self._rows(parts, version).join(wanted, self.key, "left_semi")
         return self._newest(every_state).select(*rows.columns)
 
-    def _current(self) -> DataFrame:
-        version = self.table.version()
-        folded = self.table.read([WHOLE_TABLE], version)
-        if len(version.parts) == 1:
-            return folded
-        recent = self._newest(self.table.read(version.parts.keys() - {WHOLE_TABLE}, version))
-        return recent.unionByName(folded.join(recent, self.key, "left_anti"))
+    def _fold(self, changes: DataFrame, version: Version, batch_id: int) -> None:
+        """Rewrite the ranges that ``changes`` fall into. One that has grown comes out as several."""
+        touched = self._touched_ranges(changes, version)
+        rows = self._overlaid(changes, self._rows(touched, version)) if touched else changes
+        piece = (F.lit(batch_id), self._range_number(rows, version), F.spark_partition_id())
+        pieces = rows.orderBy(self.key).withColumn(_RANGE, F.concat_ws("_", *piece))
+        draft = self.table.draft_partitions(pieces, _RANGE, touched, base=version)
+
+        written = self.table.read(draft.version.parts.keys() - version.parts.keys(), draft.version)
+        lowest = written.groupBy(_RANGE).agg(F.min(self.key)).collect()
+        ranges = [(low, name) for low, name in version.notes.get(_RANGES, []) if name not in touched]
+        ranges += [(low, f"{_RANGE}={name}") for name, low in lowest]
+        notes = {BATCH_ID: batch_id, _RANGES: sorted(ranges)}
+        replace(draft, version=replace(draft.version, notes=notes)).publish()
+
+    def _range_number(self, rows: DataFrame, version: Version) -> Column:
+        """The range of each key, by binary search among the ranges' lowest keys."""
+        lows = [low for low, _ in version.notes.get(_RANGES, [])]
+        if len(lows) < 2:
+            return F.lit(0)
+        key_type = rows.schema[self.key].dataType.simpleString()
+        bounds = F.from_json(F.lit(json.dumps(lows)), f"array<{key_type}>")
+        steps = F.lit([2**power for power in reversed(range(len(lows).bit_length()))])
+
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(bounds, at + step) <= F.col(self.key), at + step).otherwise(at)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    def _touched_ranges(self, rows: DataFrame, version: Version) -> set[str]:
+        names = [name for _, name in version.notes.get(_RANGES, [])]
+        if len(names) < 2:
+            return set(names)
+        numbers = rows.select(self._range_number(rows, version)).distinct().collect()
+        return {names[number] for (number,) in numbers}
+
+    def _batch_parts(self, version: Version) -> list[str]:
+        return [name for name in version.parts if not name.startswith(_RANGE)]
+
+    def _rows(self, parts: Collection[str], version: Version) -> DataFrame:
+        return self.table.read(parts, version).drop(_RANGE)
+
+    def _overlaid(self, newer: DataFrame, older: DataFrame) -> DataFrame:
+        return newer.unionByName(older.join(newer.select(self.key), self.key, "left_anti"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return pick_survivor(rows, [self.key], [BATCH_ID], last=True)
