@@ -80,6 +80,19 @@ def test_null_keys_are_orphans_and_repeated_parents_change_nothing(spark):
     assert tuples(joins.count_orphans(child, parent, "key")) == [(2,)]
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"], ids=["split", "salted"])
+@pytest.mark.parametrize("types", [("int", "bigint"), ("decimal(5,1)", "decimal(30,4)")])
+def test_a_lookup_matches_keys_of_different_types(spark, types, adaptive):
+    key = F.when(F.col("id") < 6, F.col("id")).otherwise(2)
+    rows = spark.range(0, 2_000, 1, 2).select(key.cast(types[0]).alias("key"), "id")
+    table = spark.range(2, 9, 1, 1).select(F.col("id").cast(types[1]).alias("key"))
+    rows = rows.withColumn("_key_hash", F.lit("the caller's own"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        for how in ("inner", "left", "left_semi", "left_anti"):
+            found = joins.join_lookup(rows, table, "key", how)
+            assert_same_rows(found, rows.join(table, "key", how))
+
+
 @pytest.mark.parametrize("block_size", [1, 16])
 def test_a_crowded_key_is_joined_block_by_block(spark, grouped, block_size):
     table = grouped.where("id < 90").drop("id")

@@ -5,11 +5,15 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, written_plans
 from tillroll.queries import all_queries, equivalent_sql, loads
 from tillroll.session import attempt_all
 
 QUERIES = all_queries()
+# Python runs on executors only to close JSON array files.
+UNWANTED_STEPS = re.compile(
+    "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|MapInArrow (?!join_into_arrays)"
+)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
@@ -17,11 +21,12 @@ def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
     def check(data_dir: str) -> None:
         result = QUERIES[name](spark, data_dir)
         assert_same_rows(result, expected(data_dir, name))
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
 
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
-    attempt_all(spark, {kind: partial(check, folder) for kind, folder in folders.items()})
+    with written_plans() as plans:
+        attempt_all(spark, {kind: partial(check, folder) for kind, folder in folders.items()})
+    assert not UNWANTED_STEPS.findall("\n".join(plans))
 
 
 def test_line_fact_keeps_every_line_and_gives_each_its_own_id(spark, any_dir):
