@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import record
 from tillroll.operators.joins import join_lookup, unused_name
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -48,19 +49,6 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def record(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once.
-
-    Spark shares no subexpressions inside array functions, so a lambda that mentions a split text
-    would otherwise split it again for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def array_sum(values: Column, kind: str = "long") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
 

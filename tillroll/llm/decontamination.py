@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import let, record
 from tillroll.llm.arrays import list_array, text_slices, within_texts, word_hashes
-from tillroll.llm.corpus import ROW_KEY_TYPE, keyed_texts, let, record, row_key, with_findings
+from tillroll.llm.corpus import ROW_KEY_TYPE, keyed_texts, row_key, with_findings
 from tillroll.llm.hash_filter import broadcast_filter, possible_members
 from tillroll.operators.joins import join_lookup, unused_name
 from tillroll.sources.scratch import materialize

@@ -5,7 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import WHITE_SPACE, keyed_texts, let, whole_text, with_findings
+from tillroll.functions import let
+from tillroll.llm.corpus import WHITE_SPACE, keyed_texts, whole_text, with_findings
 from tillroll.operators.joins import join_lookup
 from tillroll.sources.scratch import materialize
 

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import let, record
 from tillroll.llm.arrays import (
     bounds_of,
     list_array,
@@ -24,7 +25,7 @@ from tillroll.llm.arrays import (
     within_texts,
     word_hashes,
 )
-from tillroll.llm.corpus import ROW_KEY_TYPE, keyed_texts, let, record, with_findings
+from tillroll.llm.corpus import ROW_KEY_TYPE, keyed_texts, with_findings
 from tillroll.llm.hash_filter import broadcast_filter, possible_members
 from tillroll.llm.mentions import BASE_KINDS, SEPARATORS, find_mentions
 from tillroll.operators.joins import find_orphans, join_lookup

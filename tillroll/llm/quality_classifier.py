@@ -10,8 +10,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import let, record
 from tillroll.llm import text_statistics as statistics
-from tillroll.llm.corpus import array_sum, bounded_sample, let, record, whole_text, with_fields
+from tillroll.llm.corpus import array_sum, bounded_sample, whole_text, with_fields
 from tillroll.llm.rule_fitting import RuleEnsemble, fit_rule_ensemble
 
 

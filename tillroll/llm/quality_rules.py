@@ -12,8 +12,9 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import let, record
 from tillroll.llm import text_statistics as statistics
-from tillroll.llm.corpus import array_sum, let, record, whole_text, with_fields
+from tillroll.llm.corpus import array_sum, whole_text, with_fields
 from tillroll.sources.scratch import temporarily_materialized
 
 _UNLABELLED = "und"

@@ -3,8 +3,12 @@
 The folder holds ``documents.parquet`` and, for the queries that need them, ``labels.parquet`` and
 ``benchmark.parquet``. Every query gives a row for each document. Bulky outputs such as texts and
 token ids are reported as counts and digests; call the operator to keep them.
+
+Where SQL can state a query, ``sql/<query>.sql`` does so for DuckDB, and the tests compare the two.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def equivalent_sql(name: str) -> str | None:
+    """The DuckDB statement of that name, or None if there is none."""
+    file = resources.files(__package__) / "sql" / f"{name}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, linked from 75% in common."""
     return JaccardJoin.of(read_table(spark, data_dir)).components()

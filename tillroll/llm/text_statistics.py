@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import array_sum, let, record
+from tillroll.functions import let, record
+from tillroll.llm.corpus import array_sum
 
 # The classes of a character histogram, commonest first. Whatever is in none of them is a symbol.
 _CLASS_PATTERNS = {
