@@ -146,7 +146,7 @@ def stop_before_publishing(table_name: str) -> Iterator[None]:
     """Expect the block to stop, as a killed job would, just before that table is published."""
     publish, publish_together = Draft.publish, TableGroup.publish
 
-    def publish_or_stop(draft: Draft) -> DataFrame:
+    def publish_or_stop(draft: Draft) -> Draft:
         if draft.table.path.endswith(f"/{table_name}"):
             raise RuntimeError("stopped on purpose")
         return publish(draft)

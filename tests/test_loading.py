@@ -91,7 +91,7 @@ def test_staging_can_be_a_relational_database(spark, tmp_path):
 def test_each_database_connection_reads_its_own_range_of_ids(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     target = DatabaseTarget(spark, "jdbc:derby:memory:ranges;create=true", connections=4)
-    ids = [f"5ff1{n * 163:04x}" for n in range(400)] + [None, "5ff18 not hex", "5ff18'"]
+    ids = [f"5ff1{n * 163:04x}" for n in range(400)] + ["5ff18 not hex", "5ff18'"]
     rows = literal_rows(spark, [(key, 1) for key in ids], "receipt_id string, n int")
     target.replace("stg_ranges", rows)
     assert bag(target.read("stg_ranges")) == bag(rows)

@@ -186,14 +186,24 @@ def test_lookup_cost_equals_trying_every_value_on_every_file(spark, awkward_dir,
         return sum(len(f) for f, k in zip(files, known) if k and min(k) <= wanted <= max(k))
 
     worst = max(rows_read(value) for values in known for value in values)
-    assert tuples(lookup_cost(stored, column)) == [(len(files), worst / receipts.count())]
+    assert tuples(lookup_cost(stored, column)) == [(len(files), worst / receipts.count(), worst)]
 
 
-def test_the_stored_receipts_pass_their_audit_on_any_data(spark, any_dir):
-    audit = lookups.check_table_layout(spark, any_dir)
+def test_the_lookup_layout_passes_its_audit_on_any_data(spark, any_dir, tmp_path):
+    store = LookupStore(spark, str(tmp_path))
+    store.write(Warehouse.from_staging(Staging.in_folder(spark, any_dir)), [FCT_RECEIPTS])
+    audit = check_table_layout(store.stored(FCT_RECEIPTS), LAYOUTS[FCT_RECEIPTS.name])
     assert tuples(audit, "result") == [(False,), (False,)]
 
 
+def test_the_warehouse_passes_its_audit_unless_purchases_lie_far_from_their_scans(
+    spark, sample_dir, awkward_dir, empty_dir
+):
+    for data_dir, by_date in ((sample_dir, False), (empty_dir, False), (awkward_dir, True)):
+        audit = lookups.check_table_layout(spark, data_dir)
+        assert tuples(audit, "result") == [(False,), (by_date,)]
+
+
 def test_the_warehouse_stays_searchable_after_a_merge(spark, sample_dir, tmp_path):
     root = str(tmp_path)
     build_model(spark, Staging.in_folder(spark, sample_dir), root, False, [FCT_RECEIPTS])

@@ -152,7 +152,7 @@ def test_a_small_batch_reads_and_rewrites_a_small_share_of_a_keyed_table(spark,
     for batch_id, ids in ((1, spark.range(5, 7)), (2, spark.range(29_999, 30_001))):
         assert 0 < rows_in(keyed.lookup(states(ids, batch_id)).inputFiles()) < 4_000
         keyed.upsert(states(ids, batch_id), batch_id)
-    assert not [name for name in keyed.table.version().parts if name.startswith("batch")]
+    assert not [name for name in keyed.table.version().parts if "batch" in name]
     assert 0 < rows_in(set(keyed.read().inputFiles()) - settled) < 7_000
     everything = states(spark.range(30_001), 9)
     assert bag(keyed.lookup(everything), "value") == {(0,): 29_997, (1,): 2, (2,): 2}

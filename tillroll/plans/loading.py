@@ -105,7 +105,7 @@ def rebuild_table(
         for (name, width), longest in zip(widths.items(), lengths):
             if (longest or 0) > width:
                 raise LimitViolationError(f"{name} takes {width} characters, but got {longest}")
-    return checked_draft(table, typed, unique_keys).publish()
+    return checked_draft(table, typed, unique_keys).publish().read()
 
 
 def checked_draft(

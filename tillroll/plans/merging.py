@@ -151,7 +151,8 @@ def refresh_brand_month_summary(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     log.info("Summarising %d month(s)", len(stale))
-    return summary.draft_partitions(by_month(rows), SCAN_MONTH, stale, sources, base).publish()
+    draft = summary.draft_partitions(by_month(rows), SCAN_MONTH, stale, sources, base)
+    return draft.publish().read()
 
 
 def _merge_facts(target: TableGroup, messages: DataFrame) -> None:

@@ -49,7 +49,7 @@ class Version:
 
 
 def partitions_of(rows: DataFrame, column: str) -> set[str]:
-    """The names of the partitions that ``rows`` fall into by a date or integer column."""
+    """The names of the partitions that ``rows`` fall into by a date column."""
     # As text, because rounding the last second of 9999 gives a year that Python cannot hold.
     dates = rows.select(column).distinct().select(quoted(column).cast("string")).collect()
     return {f"{column}={date or _NULL_PARTITION}" for (date,) in dates}
@@ -127,7 +127,7 @@ class StoredTable:
         notes: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        return self.draft(rows, partition_by, notes).publish()
+        return self.draft(rows, partition_by, notes).publish().read()
 
     def draft_partitions(
         self,
@@ -147,12 +147,10 @@ class StoredTable:
         columns = [partition_by] if isinstance(partition_by, str) else partition_by
         return self._write(base, rows, columns, kept, notes)
 
-    def append(
-        self, rows: DataFrame, name: str, notes: Mapping[str, Any] | None = None
-    ) -> DataFrame:
+    def append(self, rows: DataFrame, name: str, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` under a name. Repeating a name replaces its rows, so retries are safe."""
         base = self.version()
-        return self._write(base, rows, (), base.parts, notes, name).publish()
+        self._write(base, rows, (), base.parts, notes, name).publish()
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version does not use, for a retention policy to act on."""
@@ -244,10 +242,10 @@ class Draft:
     def read(self) -> DataFrame:
         return self.table.read(version=self.version)
 
-    def publish(self) -> DataFrame:
-        """Make this the table's latest version, and return its rows."""
+    def publish(self) -> Draft:
+        """Make this the table's latest version."""
         self.table._publish(self.version)
-        return self.read()
+        return self
 
     def discard(self) -> None:
         """Remove the files that this draft wrote."""

@@ -55,7 +55,7 @@ class DatabaseTarget:
     connections: int = 8
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a table, and index its first column, a text id."""
+        """Replace a table, and index its first column, a text id that is never null."""
         key = rows.columns[0]
         width = max(rows.agg(F.max(F.length(key))).first()[0] or 0, _MIN_KEY_WIDTH)
         rows.write.options(

@@ -68,7 +68,9 @@ class KeyedTable:
         if not version.number:
             self._fold(stamped, version, batch_id)
         elif len(self._batch_parts(version)) + 1 < self.compact_after:
-            self.table.append(stamped, f"batch {batch_id}", {**version.notes, BATCH_ID: batch_id})
+            apart = stamped.withColumn(_RANGE, F.lit(f"batch_{batch_id}"))
+            notes = {**version.notes, BATCH_ID: batch_id}
+            self.table.draft_partitions(apart, _RANGE, (), notes, version).publish()
         else:
             recent = self._rows(self._batch_parts(version), version)
             self._fold(self._newest(stamped.unionByName(recent)), version, batch_id)
@@ -128,7 +130,7 @@ class KeyedTable:
         return {names[number] for (number,) in numbers}
 
     def _batch_parts(self, version: Version) -> list[str]:
-        return [name for name in version.parts if not name.startswith(_RANGE)]
+        return [name for name in version.parts if name.startswith(f"{_RANGE}=batch")]
 
     def _rows(self, parts: Collection[str], version: Version) -> DataFrame:
         return self.table.read(parts, version).drop(_RANGE)
