@@ -78,10 +78,11 @@ def test_further_hub_passes_and_other_settings_stay_exact(spark, monkeypatch):
 
 
 def test_links_are_every_similar_pair_of_distinct_sets(spark):
-    rows = tangled_rows()
+    rows = [*tangled_rows(), *tangled_rows()[:5], (900, None)]
     join = JaccardJoin.of(documents(spark, rows))
     texts = dict(rows)
-    sets = {name: shingles(texts[doc_id], 5) for doc_id, _, name in tuples(join.memberships())}
+    members = tuples(join.memberships().dropna())
+    sets = {name: shingles(texts[doc_id], 5) for doc_id, _, name in members}
     wanted = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
@@ -90,6 +91,10 @@ def test_links_are_every_similar_pair_of_distinct_sets(spark):
     assert len(wanted) > 100 and len(bag(join._segments(), "fragment")) == 8
     assert_rows(join.links(), wanted)
 
+    of_rows = [shingles(text, 5) for _, text in rows]
+    partners = [sum(linked(own, other, 75) for other in of_rows) - bool(own) for own in of_rows]
+    assert_rows(join.link_counts(), [(row[0], count) for row, count in zip(rows, partners)])
+
 
 def test_a_large_family_costs_one_comparison_a_member_and_no_task_gets_all_of_it(spark, monkeypatch):
     docs = documents(spark, [(n, f"{prose(1, 50)} copy{n}") for n in range(1_500)])

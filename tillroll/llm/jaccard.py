@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import record
 from tillroll.llm.corpus import array_sum, row_key, with_findings
 from tillroll.llm.shingles import SHINGLES_PER_TASK, index_shingles
 from tillroll.operators.graph import connected_components
@@ -72,6 +73,19 @@ class JaccardJoin:
         entries = self._contested(self._prefixes())
         return self._verified(self._all_candidates(entries)).select("a", "b", "overlap", "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``n_links``: the other rows that it links with, copies too."""
+        copies = self.members.dropna(subset="set_id").groupBy("set_id").count()
+        both_ways = F.array(*(record(own=F.col(x), set_id=F.col(y)) for x, y in ("ab", "ba")))
+        partners = join_lookup(self.links().select(F.inline(both_ways)), copies, "set_id")
+        totals = (
+            copies.union(partners.select("own", "count"))
+            .groupBy("set_id")
+            .agg((F.sum("count") - 1).alias("n_links"))
+        )
+        counted = join_lookup(self.members, totals, "set_id", "left")
+        return counted.select("row.doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
     def components(self) -> DataFrame:
         """Each row's ``doc_id`` and ``n_shingles``, and its group of rows reachable by links.
 
