@@ -4,8 +4,13 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is written to shared scratch space as Parquet and read again, so a lost executor never sends
 the job back further than the start of a stage. All stages but the last keep the columns that they
 are given, extra ones included. Every stage turns no rows into no rows.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``, or through ``spark-submit``.
 """
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from tillroll.llm.jaccard import drop_near_duplicates
 from tillroll.llm.line_dedup import drop_shared_lines
 from tillroll.llm.quality_rules import fit_profiles, keep_good_documents
 from tillroll.llm.queries import MULTILINGUAL_RANKS, read_table
-from tillroll.sources.scratch import materialize
+from tillroll.session import build_session
+from tillroll.sources.scratch import materialize, release_scratch, temporarily_materialized
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +81,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all the stages."""
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as intermediate:
+        for stage in earlier:
+            docs = intermediate.enter_context(temporarily_materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    with build_session() as spark:
+        try:
+            run(spark, args.data_dir).write.parquet(args.output)
+        finally:
+            release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
