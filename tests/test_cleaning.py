@@ -150,7 +150,8 @@ def test_json_numbers_keep_all_their_digits(spark):
     line = (
         '{"_id": {"$oid": "r"}, "totalSpent" : 1234567890.1234567891e0, "pointsEarned": 1e-99999,'
         f'"userId": 1e5, "bonusPointsEarnedReason": {json.dumps(quoted)},'
-        f'"rewardsReceiptItemList": [{{"finalPrice": -12345678901234567891E-10, "itemPrice": {long}}}]}}'
+        '"rewardsReceiptItemList": [{"finalPrice": -12345678901234567891E-10,'
+        f'"itemPrice": {long}}}]}}'
     )
     columns = ["total_spent", "points_earned", "user_id", "bonus_points_earned_reason"]
     exact = Decimal("1234567890.1234567891")

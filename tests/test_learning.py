@@ -174,7 +174,8 @@ def test_discovery_gives_whole_names_and_keywords_that_label_nothing_else(spark,
     ]
     listed = {"brand_id": "b", "barcode": "x", "brand_code": "ACME", "name": "Acme Foods"}
     staging = staging_of(spark, items=items * 3, brands=[listed])
-    found = discover_unlisted_brands(staging.items, staging.brands, table(spark, "keyword_rules", []))
+    no_rules = table(spark, "keyword_rules", [])
+    found = discover_unlisted_brands(staging.items, staging.brands, no_rules)
     proposals = tuples(found, "proposed_name", "keyword", "line_count", "foreign_lines")
     assert sorted(name for name, *_ in proposals) == sorted(unlisted)
     for name, keyword, line_count, foreign_lines in proposals:

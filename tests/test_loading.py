@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.small_shop import RECEIPTS, USERS, write_exports
-from tests.support import assert_same_rows, bag, document, staging_of, stop_before_publishing, tuples
+from tests.support import (
+    assert_same_rows,
+    bag,
+    document,
+    staging_of,
+    stop_before_publishing,
+    tuples,
+)
 from tillroll.errors import (
     KeyViolationError,
     LimitViolationError,

@@ -124,11 +124,14 @@ def test_cohorts_count_calendar_months_and_users_without_receipts(run):
     users = [("a", "2024-05-30"), ("a", "2024-05-30"), ("idle", "2024-05-01"), ("undated", None)]
     receipts = rows(
         "receipt_id user_id date_scanned total_spent",
-        *[("r1", "a", "2024-05-02", None), ("r2", "a", END_OF_MAY, 2), ("r3", "a", "2024-06-30", 3)],
+        *[("r1", "a", "2024-05-02", None), ("r2", "a", END_OF_MAY, 2)],
+        ("r3", "a", "2024-06-30", 3),
         *[("r4", "a", "2024-04-30", 9), ("r5", "a", None, 9), ("r6", "undated", END_OF_MAY, 9)],
     )
     assert run(
-        "signup_cohort_activity", stg_users=rows("user_id created_date", *users), stg_receipts=receipts
+        "signup_cohort_activity",
+        stg_users=rows("user_id created_date", *users),
+        stg_receipts=receipts,
     ) == {(MAY, 0, 2, 1, 1, None), (MAY, 1, 2, 1, 2, 5)}
 
 
@@ -192,7 +195,8 @@ def test_monthly_ranks_share_ties_and_look_back_exactly_one_month(run):
 def test_reconciling_rounds_each_quantity_and_ignores_nulls(run):
     receipts = rows(
         "receipt_id purchased_item_count total_spent",
-        *[("halves", 1, None), ("cent", None, 2.01), ("even", 2, 2), ("blank", 5, 5), ("bare", 1, 1)],
+        *[("halves", 1, None), ("cent", None, 2.01), ("even", 2, 2)],
+        *[("blank", 5, 5), ("bare", 1, 1)],
     )
     items = rows(
         "receipt_id quantity_purchased final_price",

@@ -94,7 +94,7 @@ class KeyedTable:
         return self._newest(every_state).select(*rows.columns)
 
     def _fold(self, changes: DataFrame, version: Version, batch_id: int) -> None:
-        """Rewrite the ranges that ``changes`` fall into. One that has grown comes out as several."""
+        """Rewrite the ranges that ``changes`` fall into. One that has grown is split."""
         touched = self._touched_ranges(changes, version)
         rows = self._overlaid(changes, self._rows(touched, version)) if touched else changes
         piece = (F.lit(batch_id), self._range_number(rows, version), F.spark_partition_id())
@@ -103,7 +103,8 @@ class KeyedTable:
 
         written = self.table.read(draft.version.parts.keys() - version.parts.keys(), draft.version)
         lowest = written.groupBy(_RANGE).agg(F.min(self.key)).collect()
-        ranges = [(low, name) for low, name in version.notes.get(_RANGES, []) if name not in touched]
+        earlier = version.notes.get(_RANGES, [])
+        ranges = [(low, name) for low, name in earlier if name not in touched]
         ranges += [(low, f"{_RANGE}={name}") for name, low in lowest]
         notes = {BATCH_ID: batch_id, _RANGES: sorted(ranges)}
         replace(draft, version=replace(draft.version, notes=notes)).publish()
