@@ -99,7 +99,8 @@ class KeyedTable:
         rows = self._overlaid(changes, self._rows(touched, version)) if touched else changes
         piece = (F.lit(batch_id), self._range_number(rows, version), F.spark_partition_id())
         pieces = rows.orderBy(self.key).withColumn(_RANGE, F.concat_ws("_", *piece))
-        draft = self.table.draft_partitions(pieces, _RANGE, touched, base=version)
+        superseded = [*touched, *self._batch_parts(version)]
+        draft = self.table.draft_partitions(pieces, _RANGE, superseded, base=version)
 
         written = self.table.read(draft.version.parts.keys() - version.parts.keys(), draft.version)
         lowest = written.groupBy(_RANGE).agg(F.min(self.key)).collect()
