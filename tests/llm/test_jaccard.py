@@ -96,7 +96,7 @@ def test_links_are_every_similar_pair_of_distinct_sets(spark):
     assert_rows(join.link_counts(), [(row[0], count) for row, count in zip(rows, partners)])
 
 
-def test_a_large_family_costs_one_comparison_a_member_and_no_task_gets_all_of_it(spark, monkeypatch):
+def test_a_large_family_costs_one_comparison_a_member_and_spreads_over_tasks(spark, monkeypatch):
     docs = documents(spark, [(n, f"{prose(1, 50)} copy{n}") for n in range(1_500)])
     compared, verified = [], JaccardJoin._verified
 
@@ -111,6 +111,13 @@ def test_a_large_family_costs_one_comparison_a_member_and_no_task_gets_all_of_it
     assert max(bag(tokens, "token", F.spark_partition_id()).values()) < 300
 
 
+def test_texts_that_only_share_a_long_boilerplate_do_not_meet_each_other(spark):
+    rows = [(n, f"{prose(1, 80)} {prose(n + 2, 20)}") for n in range(1_000)]
+    join = JaccardJoin.of(documents(spark, [*rows, (1_000, prose(1, 80)), (1_001, prose(1, 30))]))
+    entries = join._contested(join._prefixes())
+    assert 0 < entries.agg(F.sum("partners")).first()[0] < 50 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     near = [(3, prose(1, 90)), (2, prose(1, 90) + " more"), (None, prose(1, 90))]
     kept = drop_near_duplicates(documents(spark, [*near, *ODD_ROWS]))

@@ -124,7 +124,7 @@ class JaccardJoin:
         while True:
             groups = self._merged(groups, self._hub_candidates(entries, attempt=len(history)))
             entries = self._contested(_relabelled(self._prefixes(), groups))
-            meetings = entries.where("outsider").agg(F.sum(F.col("sets").cast("double")))
+            meetings = entries.where("outsider").agg(F.sum(F.col("partners").cast("double")))
             history.append(meetings.first()[0] or 0)
             stalled = len(history) > 2 and history[-1] > history[-3] / 2
             if history[-1] <= MEETINGS_WORTH_A_PASS or stalled:
@@ -139,9 +139,16 @@ class JaccardJoin:
         return materialize(merges)
 
     def _prefixes(self) -> DataFrame:
-        """The tokens that can be the first one that their set shares with a similar set."""
-        early = self.tokens.where(100 * F.col("rest") >= self.percent * F.col("size"))
-        return early.withColumn("group", F.col("set_id")).select("token", "rarity", *_ENTRY)
+        """The tokens that can be the first one that their set shares with a similar set.
+
+        An entry is an ``anchor`` if that set may be as large as its own. The smaller set of a link
+        always has one there, so the texts that only share a long boilerplate never meet.
+        """
+        rest, size = F.col("rest"), F.col("size")
+        early = self.tokens.where(100 * rest >= self.percent * size)
+        return early.withColumn("group", F.col("set_id")).select(
+            "token", "rarity", self._reaches(rest, size, size).alias("anchor"), *_ENTRY
+        )
 
     def _reaches(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
@@ -153,12 +160,19 @@ class JaccardJoin:
         return apart & self._reaches(most, F.col("size"), F.col("other.size"))
 
     def _contested(self, entries: DataFrame) -> DataFrame:
-        """The entries of tokens that several groups hold, marked if outside the largest group."""
+        """The entries of tokens that several groups hold, marked if outside the largest group.
+
+        Each gets its token's numbers of ``sets`` and ``anchors``, and of ``partners`` to meet.
+        """
+        anchor = F.col("anchor")
         holders = entries.groupBy("token", "group").agg(
-            F.count("*").alias("sets"), F.min("size").alias("smallest")
+            F.count("*").alias("sets"),
+            F.count_if(anchor).alias("anchors"),
+            F.min(F.when(anchor, F.col("size"))).alias("smallest"),
         )
         tokens = holders.groupBy("token").agg(
             F.sum("sets").alias("sets"),
+            F.sum("anchors").alias("anchors"),
             F.min("smallest").alias("smallest"),
             F.max(F.struct("sets", "group")).alias("largest"),
         )
@@ -166,6 +180,7 @@ class JaccardJoin:
             join_lookup(entries, tokens.where(F.col("largest.sets") < F.col("sets")), "token")
             .where(self._reaches(F.col("rest"), F.col("size"), F.col("smallest")))
             .withColumn("outsider", F.col("group") != F.col("largest.group"))
+            .withColumn("partners", F.when(anchor, F.col("sets")).otherwise(F.col("anchors")))
         )
         return materialize(marked.drop("largest", "smallest"))
 
@@ -177,7 +192,7 @@ class JaccardJoin:
         """
         merit = F.xxhash64(F.lit(attempt), "set_id") if attempt else F.col("rarity")
         hub = F.min(F.struct(merit.alias("merit"), *_ENTRY)).alias("other")
-        hubs = entries.where("outsider").groupBy("token").agg(hub)
+        hubs = entries.where("outsider AND anchor").groupBy("token").agg(hub)
         meetings = join_lookup(entries, hubs, "token").where(self._may_link())
         return _pairs(meetings.groupBy("set_id", "group").agg(F.min("other").alias("other")))
 
@@ -185,14 +200,14 @@ class JaccardJoin:
         """Every pair from different groups that passes the filters; one of each is an outsider.
 
         A token's sets are dealt into tiles, so a common token's meetings spread over many tasks.
+        The anchors fill the first tiles, and only an anchor visits the later ones.
         """
-        tiles = F.ceil(F.col("sets") / _TILE_SETS)
-        tiled = entries.select(
-            "token",
-            F.pmod(F.xxhash64("set_id"), tiles).alias("tile"),
-            F.struct(*_ENTRY).alias("other"),
-        )
-        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+        anchor, draw = F.col("anchor"), F.xxhash64("set_id")
+        first = F.ceil(F.col("anchors") / _TILE_SETS)
+        later = F.ceil((F.col("sets") - F.col("anchors")) / _TILE_SETS)
+        tile = F.when(anchor, F.pmod(draw, first)).otherwise(first + F.pmod(draw, later))
+        tiled = entries.select("token", tile.alias("tile"), F.struct(*_ENTRY).alias("other"))
+        every_tile = F.explode(F.sequence(F.lit(0), first + F.when(anchor, later).otherwise(0) - 1))
         outsiders = entries.where("outsider").withColumn("tile", every_tile)
         return _pairs(join_lookup(outsiders, tiled, ["token", "tile"]).where(self._may_link()))
 
