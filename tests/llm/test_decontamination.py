@@ -65,7 +65,8 @@ def test_spans_short_items_and_odd_rows(spark):
     found = find_contamination(docs, benchmark)
     wanted = [(row[0], True, *details) for row, details in leaks.items()]
     wanted += [(doc_id, False, [], [], []) for doc_id, _ in clean]
-    assert_rows(found, wanted, "doc_id", "contaminated", "item_ids", "overlaps.start", "overlaps.end")
+    columns = ["doc_id", "contaminated", "item_ids", "overlaps.start", "overlaps.end"]
+    assert_rows(found, wanted, *columns)
     assert_extras_pass_through(found)
     assert_rows(drop_contaminated(docs, benchmark), clean, "doc_id", "text")
     assert drop_contaminated(docs, items(spark, [])).count() == docs.count()

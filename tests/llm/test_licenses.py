@@ -31,7 +31,8 @@ def test_reworded_several_and_absent_notices(spark):
         "They read the MIT license aloud and were released under guard.": ([], None),
     }
     found = scan_licenses(documents(spark, list(enumerate(cases))))
-    assert_rows(found, [(text, *wanted) for text, wanted in cases.items()], "text", "licenses", "category")
+    wanted = [(text, *stated) for text, stated in cases.items()]
+    assert_rows(found, wanted, "text", "licenses", "category")
 
 
 def test_size_bounds_lose_no_passage_that_comparing_all_would_find(spark):

@@ -14,7 +14,8 @@ from tillroll.llm import pii, queries
 from tillroll.llm.mentions import BASE_KINDS, base_spans
 from tillroll.sources.literals import literal_rows
 
-PIECES = [*"ab_.@-+ ()019é😀", "255", "256", "10.0.0", "x@y.z", "4111 1111 1111 1111", "+1 (555) 01"]
+PIECES = [*"ab_.@-+ ()019é😀", "255", "256", "10.0.0", "x@y.z"]
+PIECES += ["4111 1111 1111 1111", "+1 (555) 01"]
 
 
 def digits(text: str) -> list[int]:

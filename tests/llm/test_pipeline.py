@@ -52,7 +52,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder_of):
 
     assert set(tuples(docs, "round_trip", "n_lines", "decoded")) == {(True, "extra", "extra")}
     assert_extras_pass_through(docs)
-    decoded = bpe.decode(docs.where("doc_id < 3"), bpe.Vocabulary.from_file(queries.MULTILINGUAL_RANKS))
+    vocabulary = bpe.Vocabulary.from_file(queries.MULTILINGUAL_RANKS)
+    decoded = bpe.decode(docs.where("doc_id < 3"), vocabulary)
     assert sorted(tuples(decoded, "doc_id", F.col("decoded").cast("string"), "n_chars")) == [
         (1, rows[0][1], len(rows[0][1])),
         (2, prose(2, 150), len(prose(2, 150))),

@@ -83,13 +83,15 @@ def test_short_texts_are_not_judged_by_their_histograms(spark, profiles):
 def test_distances_and_character_classes(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     distances = [jensen_shannon_distance(F.lit(left), F.lit(right)) for left, right in pairs]
-    *found, histogram = spark.range(1).select(*distances, character_histogram(F.lit("Éa漢 42,#😀"))).first()
+    classes = character_histogram(F.lit("Éa漢 42,#😀"))
+    *found, histogram = spark.range(1).select(*distances, classes).first()
     assert found == pytest.approx([0, 1, 0.5579230])
     assert histogram == [2, 1, 1, 2, 1, 2]
 
 
 def test_verdicts_match_sql_and_the_labels(spark, sample_dir):
-    verdicts, wanted = queries.quality_verdicts(spark, sample_dir), by_sql(sample_dir, "base_quality_counts")
+    verdicts = queries.quality_verdicts(spark, sample_dir)
+    wanted = by_sql(sample_dir, "base_quality_counts")
     assert_same_rows(verdicts.select(*wanted.column_names), wanted)
     assert not re.search("Exchange|Python|Arrow", executed_plan(verdicts))
     labelled = verdicts.join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
@@ -139,6 +141,7 @@ def test_labels_that_tell_nothing_apart_give_one_score(spark, marks, score):
 def test_held_out_labels_are_predicted(spark, sample_dir):
     scores = queries.quality_scores(spark, sample_dir)
     assert not re.search("Exchange|Python|Arrow", executed_plan(scores))
-    unseen = scores.where("held_out").join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    unseen = scores.where("held_out").join(labels, "doc_id")
     outcomes = bag(unseen, F.col("predicted") == F.col("quality"))
     assert outcomes[(True,)] >= 0.97 * outcomes.total() > 0

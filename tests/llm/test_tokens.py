@@ -31,7 +31,7 @@ SPECIAL = (1, "before<|endoftext|> after")
 
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def library_tokenizer(name: str = queries.STORE_TOKENIZER):
@@ -56,7 +56,8 @@ def tiktoken_ids():
 def encoders(vocabulary, tiktoken_ids):
     stored = text_encoder(Tokenizer.from_str(read_vocabulary(queries.STORE_TOKENIZER)))
     with duckdb.connect() as database:
-        yield [(bpe.Codec(database, vocabulary).encode, tiktoken_ids), (stored, library_tokenizer())]
+        in_sql = bpe.Codec(database, vocabulary).encode
+        yield [(in_sql, tiktoken_ids), (stored, library_tokenizer())]
 
 
 @settings(max_examples=40, deadline=None, derandomize=True)
@@ -71,7 +72,8 @@ def test_merges_follow_rank_then_position_in_short_and_long_words():
     merged = [b"aba", b"aa", b"ab", b"ba", b"abab", b"bbb"]
     ranks = {token: rank for rank, token in enumerate([bytes([n]) for n in range(256)] + merged)}
     random = np.random.default_rng(0)
-    texts = ["bbb", *("".join(random.choice(["a", "b"], size)) for size in [*range(40), 256, 257, 900])]
+    sizes = [*range(40), 256, 257, 900]
+    texts = ["bbb", *("".join(random.choice(["a", "b"], size)) for size in sizes)]
     with duckdb.connect() as database:
         found = bpe.Codec(database, bpe.Vocabulary.from_ranks(ranks)).encode(pa.array(texts))
     assert found.to_pylist() == list(map(library_encoding(ranks).encode_ordinary, texts))
@@ -118,7 +120,8 @@ def test_a_store_gives_back_odd_rows_in_order(spark, tmp_path, name, end_id):
 
 def test_the_dictionary_shrinks_short_documents_and_each_is_read_alone(spark, tmp_path):
     texts = [f"{prose(n % 7, 30)} {prose(100 + n, 5)}" for n in range(400)]
-    docs, tokenizer = documents(spark, list(enumerate(texts))), read_vocabulary(queries.STORE_TOKENIZER)
+    docs = documents(spark, list(enumerate(texts)))
+    tokenizer = read_vocabulary(queries.STORE_TOKENIZER)
     write_token_store(docs, f"{tmp_path}/with", tokenizer, dictionary_bytes=4_096)
     write_token_store(docs, f"{tmp_path}/without", tokenizer, dictionary_documents=0)
     shard, plain = (min(tmp_path.glob(f"{name}/shards/*.bin")) for name in ("with", "without"))

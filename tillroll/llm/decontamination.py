@@ -42,7 +42,7 @@ def matching_windows(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in any case. An
     item shorter than the window must occur whole and unchanged. One with fewer than ``min_words``
     words, or without text, matches nothing, as it would turn up by chance. A window that several
-    items share is credited to the smallest id.
+    items share is credited to the smallest id. An item with a null id matches like any other.
 
     Gives the document's ``row`` key, the ``item_id``, the window's ``start`` and exclusive ``end``
     among the document's words, and the number of ``substitutions``.

@@ -181,8 +181,9 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
 
     def encode_chunks(chunks: list[str]) -> pa.ListArray:
         starts = range(0, len(chunks), _CHUNKS_PER_CALL)
-        calls = (encode([chunks[at : at + _CHUNKS_PER_CALL]], is_pretokenized=True) for at in starts)
-        ids = np.fromiter(chain.from_iterable(call[0] for call in calls), np.int32)
+        groups = (chunks[start : start + _CHUNKS_PER_CALL] for start in starts)
+        encoded = (encode([group], is_pretokenized=True)[0] for group in groups)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         chunk_bounds = bounds_of(pc.binary_length(pa.array(chunks, pa.string())))
         return list_array(ids, np.searchsorted(bounds_of(token_bytes[ids]), chunk_bounds))
 
