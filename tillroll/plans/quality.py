@@ -27,10 +27,21 @@ log = logging.getLogger(__name__)
 
 Rules = Mapping[str, Column]
 
+ORPHANED_RECEIPTS = "Orphaned Receipts"
 ORPHANED_ITEMS = "Orphaned Items"
+UNBRANDED_ITEMS = "Items without Brands"
 INVALID_DATES = "Invalid Date Records"
 INVALID_NUMBERS = "Invalid Numeric Values"
 COUNT_MISMATCHES = "Receipts with Item Count Mismatch"
+REPORT_ORDER = (
+    *(f"{table.name} {measure}" for measure in ("rows", "duplicates") for table in MODEL),
+    ORPHANED_RECEIPTS,
+    ORPHANED_ITEMS,
+    UNBRANDED_ITEMS,
+    INVALID_DATES,
+    INVALID_NUMBERS,
+    COUNT_MISMATCHES,
+)
 
 
 def date_rules() -> dict[str, Column]:
@@ -91,7 +102,7 @@ def check_duplicate_keys(warehouse: Warehouse, staging: Staging | None = None) -
 
 def check_orphaned_receipts(warehouse: Warehouse) -> DataFrame:
     """Count the receipts whose user is missing or unknown."""
-    return _test("Orphaned Receipts", count_orphans(warehouse.receipts, warehouse.users, "user_id"))
+    return _test(ORPHANED_RECEIPTS, count_orphans(warehouse.receipts, warehouse.users, "user_id"))
 
 
 def check_orphaned_items(warehouse: Warehouse) -> DataFrame:
@@ -102,7 +113,7 @@ def check_orphaned_items(warehouse: Warehouse) -> DataFrame:
 def check_unbranded_items(warehouse: Warehouse) -> DataFrame:
     """Count the lines whose barcode is missing or not in the catalogue."""
     unbranded = count_orphans(warehouse.items, warehouse.brands, "barcode")
-    return _test("Items without Brands", unbranded)
+    return _test(UNBRANDED_ITEMS, unbranded)
 
 
 def check_date_order(warehouse: Warehouse) -> DataFrame:
@@ -167,14 +178,18 @@ def quality_report(
         )
         return {ORPHANED_ITEMS: orphans or 0, COUNT_MISMATCHES: mismatches}
 
+    def alone(check: Callable[[Warehouse], DataFrame]) -> dict[str, int]:
+        return dict(check(warehouse).collect())
+
     def layout() -> dict[str, int]:
         return {row.test: int(row.result) for row in check_warehouse_layout(warehouse).collect()}
 
     def record(passes: Mapping[str, Mapping[str, int]]) -> DataFrame:
+        counts = reduce(operator.or_, passes.values(), dict.fromkeys(REPORT_ORDER))
         outcomes = [
             (test, count, count > 0 if test.endswith(" rows") else count == 0)
-            for counts in passes.values()
             for test, count in counts.items()
+            if count is not None
         ]
         report = literal_rows(spark, outcomes, "test string, count long, passed boolean")
         run = run_id or uuid.uuid4().hex
@@ -187,9 +202,9 @@ def quality_report(
 
     steps = {
         **{table.name: partial(within, table) for table in MODEL},
-        "receipts against users": lambda: dict(check_orphaned_receipts(warehouse).collect()),
-        "lines against brands": lambda: dict(check_unbranded_items(warehouse).collect()),
-        "lines against receipts": lines_against_receipts,
+        "check_orphaned_receipts": partial(alone, check_orphaned_receipts),
+        "check_unbranded_items": partial(alone, check_unbranded_items),
+        "check_orphaned_items and check_item_counts": lines_against_receipts,
         **({"layout": layout} if audit_layout else {}),
     }
     try:
