@@ -60,12 +60,12 @@ def test_spans_short_items_and_odd_rows(spark):
     }
     halves = [(4, " ".join(long.split()[:10])), (5, " ".join(long.split()[10:20]))]
     clean = [*ODD_ROWS, (2, replaced(short, [4])), (3, tiny), *halves]
-    docs = documents(spark, [*leaks, *clean], "overlaps")
+    docs = documents(spark, [*leaks, *clean], "word_spans")
 
     found = find_contamination(docs, benchmark)
     wanted = [(row[0], True, *details) for row, details in leaks.items()]
     wanted += [(doc_id, False, [], [], []) for doc_id, _ in clean]
-    columns = ["doc_id", "contaminated", "item_ids", "overlaps.start", "overlaps.end"]
+    columns = ["doc_id", "contaminated", "item_ids", "word_spans.start", "word_spans.end"]
     assert_rows(found, wanted, *columns)
     assert_extras_pass_through(found)
     assert_rows(drop_contaminated(docs, benchmark), clean, "doc_id", "text")

@@ -81,7 +81,7 @@ def matching_windows(
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """Add ``contaminated``, the ``item_ids`` found, and their ``overlaps`` as spans of words.
+    """Add ``contaminated``, the ``item_ids`` found, and the ``word_spans`` that they cover.
 
     ``options`` are those of :func:`matching_windows`; windows that overlap or touch form one span.
     Null and empty texts are clean, and so is everything under an empty benchmark. Each row is
@@ -93,7 +93,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
         .groupBy("row")
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            _joined_spans(F.collect_set(F.struct("start", "end"))).alias("overlaps"),
+            _joined_spans(F.collect_set(F.struct("start", "end"))).alias("word_spans"),
         )
     )
     return with_findings(
@@ -102,7 +102,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
         lambda own: {
             "contaminated": own.isNotNull(),
             "item_ids": F.coalesce(own["item_ids"], F.array()),
-            "overlaps": F.coalesce(own["overlaps"], F.array()),
+            "word_spans": F.coalesce(own["word_spans"], F.array()),
         },
     )
 

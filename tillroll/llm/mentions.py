@@ -18,7 +18,9 @@ _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(f"[^{re.escape(SEPARATORS)}]+")
 _IDENTIFIER_SIGN = re.compile(r"[0-9@_]")
-_IDENTIFIER_LENGTHS = range(5, 257)
+# A longer run is encoded data, and neither a name nor a word that could introduce one.
+_LONGEST_WORD = 256
+_IDENTIFIER_LENGTHS = range(5, _LONGEST_WORD + 1)
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -41,9 +43,10 @@ def find_mentions(text: str) -> Iterator[dict]:
     starts, ends = [start for start, _ in places], [end for _, end in places]
 
     def phrase(first: int, count: int) -> str | None:
-        if first >= 0 and first + count <= len(places):
-            return " ".join(text[start:end] for start, end in places[first : first + count])
-        return None
+        own = places[first : first + count] if first >= 0 else []
+        if len(own) < count or any(end - start > _LONGEST_WORD for start, end in own):
+            return None
+        return " ".join(text[start:end] for start, end in own)
 
     def mention(kind: str | None, start: int, end: int) -> dict:
         first, following = bisect_right(ends, start), bisect_left(starts, end)

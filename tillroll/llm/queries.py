@@ -125,4 +125,4 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, from which items, and where."""
     docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
     found = find_contamination(docs, benchmark)
-    return found.select("doc_id", "contaminated", "item_ids", "overlaps")
+    return found.select("doc_id", "contaminated", "item_ids", "word_spans")
