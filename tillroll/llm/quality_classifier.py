@@ -28,9 +28,7 @@ def text_features(text: Column) -> Column:
     def measure(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
         classes = enumerate(statistics.CHARACTER_CLASSES)
-        triples = F.transform(
-            words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
-        )
+        triples = statistics.window_hashes(words, 3)
         return record(
             n_words=F.size(words).cast("double"),
             word_length=ratio(F.length(F.concat_ws("", words)), words),

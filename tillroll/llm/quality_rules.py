@@ -46,10 +46,17 @@ class QualityLimits:
 
 
 def fit_profiles(
-    docs: DataFrame, common_words: int = 20, min_documents: int = 10, max_languages: int = 500
+    docs: DataFrame,
+    common_words: int = 20,
+    max_word_length: int = 5,
+    min_documents: int = 10,
+    max_languages: int = 500,
 ) -> list[LanguageProfile]:
     """Measure a profile for each ``lang`` over all of its documents.
 
+    The word histogram is about function words, which are short, and not about topics. It has a bin
+    for each of the ``common_words`` of up to ``max_word_length`` letters, and one for all others.
+
     A language needs ``min_documents`` texts with a letter. Null counts as one more language.
     Character shares are medians over the documents, so junk among them does not shift the profile.
     Profiles become part of the query plan, so over ``max_languages`` of them raise ValueError.
@@ -59,7 +66,8 @@ def fit_profiles(
     characters = dict(_median_character_shares(texts, min_documents).take(max_languages + 1))
     if len(characters) > max_languages:
         raise ValueError(f"The column lang names more than {max_languages} languages.")
-    words = _common_word_shares(texts.where(F.col("lang").isin(list(characters))), common_words)
+    profiled = texts.where(F.col("lang").isin(list(characters)))
+    words = _common_word_shares(profiled, common_words, max_word_length)
     return [
         LanguageProfile(lang, [share / (sum(mix) or 1) for share in mix], words.get(lang, {}))
         for lang, mix in sorted(characters.items())
@@ -82,12 +90,16 @@ def _median_character_shares(texts: DataFrame, min_documents: int) -> DataFrame:
     )
 
 
-def _common_word_shares(texts: DataFrame, common_words: int) -> dict[str, dict[str, float]]:
+def _common_word_shares(
+    texts: DataFrame, common_words: int, max_length: int
+) -> dict[str, dict[str, float]]:
     terms = texts.select("lang", F.explode(statistics.terms_of(F.col("text"))).alias("term"))
+    short = F.when(F.length("term") <= max_length, F.col("term")).otherwise("").alias("term")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
-    with temporarily_materialized(terms.groupBy("lang", "term").count()) as counts:
+    with temporarily_materialized(terms.groupBy("lang", short).count()) as counts:
         totals = dict(counts.groupBy("lang").sum("count").collect())
-        commonest = counts.withColumn("rank", rank).where(F.col("rank") <= common_words).collect()
+        ranked = counts.where(F.col("term") != "").withColumn("rank", rank)
+        commonest = ranked.where(F.col("rank") <= common_words).collect()
     shares: dict[str, dict[str, float]] = {lang: {} for lang in totals}
     for lang, term, count, _ in sorted(commonest):
         shares[lang][term] = count / totals[lang]
@@ -174,9 +186,8 @@ def _nearest_profile(
 
     def histograms(terms: Column) -> Column:
         return record(
-            n_characters=F.length(text),
             n_terms=F.size(terms),
-            characters=statistics.shares(statistics.character_histogram(text)),
+            characters=statistics.character_histogram(text),
             words=statistics.value_histogram(F.filter(terms, lambda term: term.isin(vocabulary))),
         )
 
@@ -204,8 +215,10 @@ def _compare(own: Column, profile: Column, limits: QualityLimits) -> Column:
     with_rest = let(common, lambda seen: F.array_append(seen, own["n_terms"] - array_sum(seen)))
     distances = record(
         characters=F.when(
-            own["n_characters"] >= limits.min_characters_to_compare,
-            statistics.jensen_shannon_distance(own["characters"], profile["characters"]),
+            array_sum(own["characters"]) >= limits.min_characters_to_compare,
+            statistics.jensen_shannon_distance(
+                statistics.shares(own["characters"]), profile["characters"]
+            ),
         ),
         words=F.when(
             own["n_terms"] >= limits.min_terms_to_compare,

@@ -1,10 +1,13 @@
 """Measures of a single text, as column expressions. None of them shuffles or leaves the JVM."""
 
+import string
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions import let, record
-from tillroll.llm.corpus import array_sum
+from tillroll.llm.corpus import WHITE_SPACE, array_sum
 
 # The classes of a character histogram, commonest first. Whatever is in none of them is a symbol.
 _CLASS_PATTERNS = {
@@ -19,7 +22,9 @@ CHARACTER_CLASSES = (*_CLASS_PATTERNS, "symbol")
 
 def words_of(text: Column) -> Column:
     """The runs of anything but ASCII white space."""
-    return F.array_remove(F.split(text, r"\s+"), "")
+    # Java splits at a single character without starting its pattern matcher for every word.
+    spaced = F.regexp_replace(text, f"[{WHITE_SPACE.replace(' ', '')}]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def terms_of(text: Column) -> Column:
@@ -40,7 +45,8 @@ def count_repeats(values: Column) -> Column:
 def character_histogram(text: Column) -> Column:
     """The number of code points in each of :data:`CHARACTER_CLASSES`.
 
-    Each class is removed in turn, so only the first pattern has to read the whole text.
+    Each class is removed in turn. Most of a text is a-z and spaces, which go first and in long
+    runs, so the slower Unicode patterns read only what is left.
     """
 
     def peel(rest: Column, patterns: list[str]) -> Column:
@@ -53,7 +59,17 @@ def character_histogram(text: Column) -> Column:
             ),
         )
 
-    return peel(text, list(_CLASS_PATTERNS.values()))
+    def count(parts: Column) -> Column:
+        rest, spaces = parts["rest"], parts["spaces"]
+        plain = F.array(F.octet_length(text) - F.octet_length(rest) - spaces, spaces)
+        others = peel(rest, list(_CLASS_PATTERNS.values()))
+        return F.zip_with(others, plain, lambda some, more: some + F.coalesce(more, F.lit(0)))
+
+    parts = record(
+        rest=F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", ""),
+        spaces=F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))),
+    )
+    return let(parts, count)
 
 
 def value_histogram(values: Column) -> Column:
@@ -70,36 +86,51 @@ def value_histogram(values: Column) -> Column:
 def words_in_repeated_windows(words: Column, width: int) -> Column:
     """How many words lie in a run of ``width`` words that the text has more than once.
 
-    Most texts have no such run, which their windows' hashes show. Only in the others are the
-    windows spelled out and sorted, so that equal ones become neighbours.
+    Runs are compared by 64-bit hashes. If any repeat, they are sorted so that equal ones become
+    neighbours. Longs sort much faster than structs, so half of each hash goes first, to weed out.
     """
 
-    def count(own: Column) -> Column:
-        def window(start: Column) -> list[Column]:
-            return [own[start + offset] for offset in range(width)]
-
-        starts = F.sequence(F.lit(0), F.size(own) - width)
-        hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-        spelled = F.transform(
-            starts, lambda start: record(text=F.concat_ws(" ", *window(start)), start=start)
+    def count(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda own, start: F.shiftleft(own, 32) + start)
+        suspects = F.transform(
+            _with_equal_neighbour(packed, lambda own: F.shiftright(own, 32)),
+            lambda own: own.bitwiseAND(2**31 - 1).cast("int"),
         )
-        repeated = F.sort_array(let(F.sort_array(spelled), _with_equal_neighbour)["start"])
-        covered = F.transform(_gaps(repeated, F.size(own)), lambda gap: F.least(gap, F.lit(width)))
-        return (
-            F.when(F.size(own) <= width, 0)
-            .when(count_repeats(hashes) == 0, 0)
-            .otherwise(array_sum(covered))
+        windows = F.transform(suspects, lambda start: record(hash=hashes[start], start=start))
+        repeated = _with_equal_neighbour(windows, lambda window: window["hash"])
+        gaps = _gaps(F.sort_array(repeated["start"]), F.size(hashes) + width)
+        covered = array_sum(F.transform(gaps, lambda gap: F.least(gap, F.lit(width))))
+        return F.when(count_repeats(hashes) > 0, covered).otherwise(0)
+
+    return let(window_hashes(words, width), count)
+
+
+def window_hashes(words: Column, width: int) -> Column:
+    """A hash for each run of ``width`` words. Runs double in length with every pass."""
+
+    def joined_with_later(step: int):
+        return lambda runs: F.zip_with(
+            runs, F.slice(runs, step + 1, F.size(runs)), lambda run, later: F.xxhash64(run, later)
         )
 
-    return let(words, count)
+    hashes, covered = words if width > 1 else F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = let(hashes, joined_with_later(step)), covered + step
+    return let(hashes, lambda own: F.slice(own, 1, F.greatest(F.size(own) - width + 1, F.lit(0))))
 
 
-def _with_equal_neighbour(windows: Column) -> Column:
-    return F.filter(
-        windows,
-        lambda window, at: (window["text"] == F.get(windows, at - 1)["text"])
-        | (window["text"] == F.get(windows, at + 1)["text"]),
-    )
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. They must sort by that key."""
+
+    def keep(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda own, at: (key(own) == key(F.get(ordered, at - 1)))
+            | (key(own) == key(F.get(ordered, at + 1))),
+        )
+
+    return let(F.sort_array(values), keep)
 
 
 def _gaps(positions: Column, end: Column) -> Column:
