@@ -24,7 +24,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ from tillroll.sources import filesystem
 
 MAGIC = b"TOKZSTD1"
 _SHORT_DOCUMENT_BYTES = 4_096
-_CHUNKS_PER_CALL = 500
+_CHUNKS_PER_RUN = 100
 _INDEX_SCHEMA = (
     "doc_id long, shard int, file string, offset long, length long, start long, n_tokens long"
 )
@@ -180,16 +180,23 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode_chunks(chunks: list[str]) -> pa.ListArray:
-        starts = range(0, len(chunks), _CHUNKS_PER_CALL)
-        groups = (chunks[start : start + _CHUNKS_PER_CALL] for start in starts)
-        encoded = (encode([group], is_pretokenized=True)[0] for group in groups)
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        ids = np.fromiter(chain.from_iterable(encode(_in_long_runs(chunks))), np.int32)
         chunk_bounds = bounds_of(pc.binary_length(pa.array(chunks, pa.string())))
         return list_array(ids, np.searchsorted(bounds_of(token_bytes[ids]), chunk_bounds))
 
     return ChunkEncoder(encode_chunks)
 
 
+def _in_long_runs(chunks: list[str]) -> list[str]:
+    """Join each chunk to the one before it where the tokenizer is sure to split them again."""
+    starts = [
+        at
+        for at, chunk in enumerate(chunks)
+        if at % _CHUNKS_PER_RUN == 0 or chunk[0] != " " or not chunk[1:2].isalnum()
+    ]
+    return ["".join(chunks[start:end]) for start, end in pairwise([*starts, len(chunks)])]
+
+
 def _splits_into_chunks(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
