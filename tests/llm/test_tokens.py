@@ -88,8 +88,9 @@ def test_odd_rows_encode_and_decode(spark, vocabulary, tiktoken_ids):
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
-    rows = literal_rows(spark, [(None,), ([],), ([0, None],), ([0, 999_999],)], "ids array<long>")
-    assert tuples(bpe.decode(rows, vocabulary), "decoded") == [(b"",), (b"",), (None,), (None,)]
+    lists = [None, [], [0, None], [0, 999_999], [-1]]
+    rows = literal_rows(spark, [(ids,) for ids in lists], "ids array<long>")
+    assert tuples(bpe.decode(rows, vocabulary), "decoded") == [(b"",)] * 2 + [(None,)] * 3
 
 
 def test_round_trip_query(spark, sample_dir, tiktoken_ids):

@@ -49,10 +49,19 @@ WITH RECURSIVE state(word, position, token, next_position, next_token, final) AS
 SELECT word, token FROM state WHERE final ORDER BY position
 """
 
-DECODE_SQL = """
+# Ordering costs more than joining, so a row carries several consecutive ids. A document's last row
+# is filled up with an id that spells nothing.
+_IDS_PER_ROW, _FILLER, _UNKNOWN = 8, -1, -2
+_SLOTS = [f"id{slot}" for slot in range(_IDS_PER_ROW)]
+DECODE_SQL = f"""
+WITH spelled AS (
+    SELECT document, position, {" || ".join(f"of_{slot}.hex" for slot in _SLOTS)} AS hex
+    FROM ids
+    {" ".join(f"LEFT JOIN vocabulary AS of_{slot} ON of_{slot}.token = {slot}" for slot in _SLOTS)}
+)
 SELECT document,
        if(count(hex) = count(*), unhex(string_agg(hex, '' ORDER BY position)), NULL) AS bytes
-FROM ids LEFT JOIN vocabulary USING (token)
+FROM spelled
 GROUP BY document
 """
 
@@ -60,6 +69,7 @@ GROUP BY document
 MAX_SQL_WORD_BYTES = 256
 # Bounds a query's memory, and keeps the positions of MERGE_SQL within their 20 bits.
 _ROWS_PER_QUERY = 250_000
+_SLICE_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -100,7 +110,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def run(codec: Codec, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec.encode, text_slices(batches))
+        return map(codec.encode, text_slices(batches, _SLICE_BYTES))
 
     return docs.withColumn("ids", _in_tasks(vocabulary, run, "array<int>")(whole_text()))
 
@@ -122,7 +132,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one Python worker for each task."""
 
     def run(codec: Codec, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in map(codec.encode, text_slices(batches)):
+        for ids in map(codec.encode, text_slices(batches, _SLICE_BYTES)):
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
     both = _in_tasks(vocabulary, run, "ids array<int>, decoded binary")
@@ -146,6 +156,7 @@ class Codec:
         self._database, self._vocabulary = database, vocabulary
         database.from_arrow(vocabulary.merges).create("merges")
         database.from_arrow(vocabulary.tokens).select("token, hex(bytes) hex").create("vocabulary")
+        database.execute("INSERT INTO vocabulary VALUES (?, '')", [_FILLER])
         self._byte_tokens = self._look_up(pa.array([bytes([n]) for n in range(256)])).to_numpy()
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._merges: dict[int, int] = {}
@@ -154,10 +165,14 @@ class Codec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         sizes = pc.list_value_length(ids).to_numpy()
         decoded: list[bytes | None] = [b""] * len(ids)
-        for span in spans_of(sizes, _ROWS_PER_QUERY):
-            documents = np.repeat(np.arange(span.start, span.stop, dtype=np.int32), sizes[span])
-            positions = np.arange(len(documents), dtype=np.int32)
-            rows = {"document": documents, "position": positions, "token": ids[span].flatten()}
+        for span in spans_of(sizes, _ROWS_PER_QUERY * _IDS_PER_ROW):
+            given = ids[span].flatten().fill_null(_UNKNOWN).to_numpy()
+            gaps = -sizes[span] % _IDS_PER_ROW
+            ends = np.repeat(np.cumsum(sizes[span]), gaps)
+            filled = np.insert(np.where(given < 0, _UNKNOWN, given), ends, _FILLER)
+            owners = np.arange(span.start, span.stop).repeat((sizes[span] + gaps) // _IDS_PER_ROW)
+            slots = dict(zip(_SLOTS, filled.reshape(-1, _IDS_PER_ROW).T))
+            rows = {"document": owners, "position": np.arange(len(owners)), **slots}
             self._database.register("ids", pa.table(rows))
             for document, spelled in self._database.execute(DECODE_SQL).fetchall():
                 decoded[document] = spelled
