@@ -67,6 +67,16 @@ def test_encoding_chunk_by_chunk_gives_the_ids_of_whole_texts(encoders, texts):
         assert encode(pa.array(texts)).to_pylist() == list(map(by_library, texts))
 
 
+def test_the_memory_of_chunks_stays_bounded(vocabulary, tiktoken_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 200)
+    known: dict = {}
+    with duckdb.connect() as database:
+        codec = bpe.Codec(database, vocabulary, known)
+        for text in [*map(prose, range(20)), prose(0), ""]:
+            assert codec.encode(pa.array([text])).to_pylist() == [tiktoken_ids(text)]
+            assert len(known) < 270
+
+
 def test_merges_follow_rank_then_position_in_short_and_long_words():
     # "aba" ranks below the "ab" that it is made from, and no merge leads to "bbb".
     merged = [b"aba", b"aa", b"ab", b"ba", b"abab", b"bbb"]

@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import bounds_of, flat_bytes, list_array, spans_of, text_slices
-from tillroll.llm.chunks import SPLIT_PATTERN, ChunkEncoder, concatenate_lists, read_vocabulary
+from tillroll.llm.chunks import (
+    SPLIT_PATTERN,
+    ChunkEncoder,
+    concatenate_lists,
+    read_vocabulary,
+    worker_memory,
+)
 from tillroll.llm.corpus import whole_text, with_fields
 
 # A row is a token and its right neighbour. A rank is also the merged token's id. The rank and the
@@ -69,7 +75,8 @@ GROUP BY document
 MAX_SQL_WORD_BYTES = 256
 # Bounds a query's memory, and keeps the positions of MERGE_SQL within their 20 bits.
 _ROWS_PER_QUERY = 250_000
-_SLICE_BYTES = 4 * 1024 * 1024
+# Fewer than usual, which leaves DuckDB its share of a worker's memory.
+_REMEMBERED_CHUNKS = 400_000
 
 
 @dataclass(frozen=True)
@@ -110,9 +117,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def run(codec: Codec, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec.encode, text_slices(batches, _SLICE_BYTES))
+        return map(codec.encode, text_slices(batches))
 
-    return docs.withColumn("ids", _in_tasks(vocabulary, run, "array<int>")(whole_text()))
+    return docs.withColumn("ids", _in_tasks(docs, vocabulary, run, "array<int>")(whole_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -125,26 +132,30 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return map(codec.decode, batches)
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    return rows.withColumn("decoded", _in_tasks(vocabulary, run, "binary")(ids))
+    return rows.withColumn("decoded", _in_tasks(rows, vocabulary, run, "binary")(ids))
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one Python worker for each task."""
 
     def run(codec: Codec, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in map(codec.encode, text_slices(batches, _SLICE_BYTES)):
+        for ids in map(codec.encode, text_slices(batches)):
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
-    both = _in_tasks(vocabulary, run, "ids array<int>, decoded binary")
+    both = _in_tasks(docs, vocabulary, run, "ids array<int>, decoded binary")
     return with_fields(docs, both(whole_text()))
 
 
-def _in_tasks(vocabulary: Vocabulary, run: Callable, result_type: str) -> Callable[..., Column]:
+def _in_tasks(
+    rows: DataFrame, vocabulary: Vocabulary, run: Callable, result_type: str
+) -> Callable[[Column], Column]:
+    known_chunks = worker_memory(rows.sparkSession)
+
     @F.arrow_udf(result_type)
     def byte_pair_codec(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark gives a task one core. Queries are small, so nothing may spill to a local disk.
         with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
-            yield from run(Codec(database, vocabulary), batches)
+            yield from run(Codec(database, vocabulary, known_chunks.value), batches)
 
     return byte_pair_codec
 
@@ -152,7 +163,7 @@ def _in_tasks(vocabulary: Vocabulary, run: Callable, result_type: str) -> Callab
 class Codec:
     """One task's encoder and decoder."""
 
-    def __init__(self, database, vocabulary: Vocabulary):
+    def __init__(self, database, vocabulary: Vocabulary, known_chunks: dict | None = None):
         self._database, self._vocabulary = database, vocabulary
         database.from_arrow(vocabulary.merges).create("merges")
         database.from_arrow(vocabulary.tokens).select("token, hex(bytes) hex").create("vocabulary")
@@ -160,7 +171,7 @@ class Codec:
         self._byte_tokens = self._look_up(pa.array([bytes([n]) for n in range(256)])).to_numpy()
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._merges: dict[int, int] = {}
-        self.encode = ChunkEncoder(self._encode_chunks)
+        self.encode = ChunkEncoder(self._encode_chunks, known_chunks, _REMEMBERED_CHUNKS)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         sizes = pc.list_value_length(ids).to_numpy()

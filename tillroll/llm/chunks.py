@@ -1,18 +1,21 @@
-"""Encoding every distinct word of a task once, for byte-level BPE tokenizers.
+"""Encoding every distinct word once, for byte-level BPE tokenizers.
 
 Such a tokenizer first splits a text by :data:`SPLIT_PATTERN` and never merges across the splits.
 Some splits show in the two bytes around them alone. Cutting there gives *chunks*, mostly single
-words, whose ids add up to exactly the ids of the text, and of which few are new to a task.
+words, whose ids add up to exactly the ids of the text, and of which few are new to a worker.
 """
 
 import os
 import string
 from collections.abc import Callable
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 from tillroll.llm.arrays import binary_array, flat_bytes, list_array
 
@@ -20,7 +23,6 @@ from tillroll.llm.arrays import binary_array, flat_bytes, list_array
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
-_REMEMBERED_CHUNKS = 600_000
 _LETTERS = frozenset(string.ascii_letters.encode())
 # The bytes that a white-space character can begin with in UTF-8.
 _SPACE_STARTS = frozenset(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3")
@@ -37,23 +39,48 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
     return path.read_text(encoding="utf-8")
 
 
+def worker_memory(spark: SparkSession) -> Broadcast:
+    """An empty dict that each Python worker has for itself and keeps from task to task."""
+    return spark.sparkContext.broadcast({})
+
+
 class ChunkEncoder:
-    """Encodes texts with ``encode``, asking it only for chunks that it has not seen lately."""
+    """Encodes texts with ``encode``, asking it only for the chunks that are not yet ``known``.
+
+    About ``capacity`` chunks are remembered, at some 150 bytes each.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
-        self._encode = encode
-        self._chunks = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(
+        self,
+        encode: Callable[[list[str]], pa.ListArray],
+        known: dict | None = None,
+        capacity: int = 800_000,
+    ):
+        self._encode, self._capacity = encode, capacity
+        self._known: dict[bytes, bytes] = {} if known is None else known
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         chunks, bounds = cut_into_chunks(texts)
-        # Common words come early, so the older half is the one worth keeping.
-        keep = len(self._ids) if len(self._ids) <= _REMEMBERED_CHUNKS else _REMEMBERED_CHUNKS // 2
-        numbered = pa.concat_arrays([self._chunks[:keep], chunks]).dictionary_encode()
-        new = numbered.dictionary[keep:].cast(pa.string()).to_numpy(zero_copy_only=False)
-        self._chunks = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids[:keep], self._encode(new.tolist())])
-        return concatenate_lists(self._ids.take(numbered.indices[keep:]), bounds)
+        numbered = chunks.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(~packed.astype(bool))
+        packed[new] = self._learn(distinct[new])
+        data, offsets = flat_bytes(pa.array(packed, pa.binary()).take(numbered.indices))
+        return list_array(data.view(np.int32), offsets[bounds] // 4)
+
+    def _learn(self, chunks: np.ndarray) -> np.ndarray:
+        """The ids of new chunks, each packed as the bytes of 32-bit integers."""
+        ids = self._encode(list(map(bytes.decode, chunks)))
+        offsets = ids.offsets.to_numpy()
+        packed = binary_array(ids.flatten().to_numpy(), offsets - offsets[0])
+        packed = packed.to_numpy(zero_copy_only=False)
+        if len(self._known) > self._capacity:
+            # Common words come early, so the newest chunks make room.
+            for chunk in list(islice(reversed(self._known), self._capacity // 8 + len(chunks))):
+                del self._known[chunk]
+        self._known.update(zip(chunks, packed))
+        return packed
 
 
 def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

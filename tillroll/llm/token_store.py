@@ -46,7 +46,7 @@ from tillroll.llm.arrays import (
     spans_of,
     text_slices,
 )
-from tillroll.llm.chunks import ChunkEncoder
+from tillroll.llm.chunks import ChunkEncoder, worker_memory
 from tillroll.llm.corpus import bounded_sample, whole_text
 from tillroll.operators.joins import join_lookup
 from tillroll.sources import filesystem
@@ -102,20 +102,21 @@ def write_token_store(
     root = filesystem.qualified(spark, path)
     largest_id = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
     id_bytes = 2 if largest_id < 2**16 else 4
-    shared = spark.sparkContext.broadcast(tokenizer_json)
+    shared, memory = spark.sparkContext.broadcast(tokenizer_json), worker_memory(spark)
 
-    def serializer() -> Callable[[pa.Array], pa.Array]:
-        encode = text_encoder(Tokenizer.from_str(shared.value))
-        return lambda texts: _serialized(encode(texts), end_id, id_bytes)
+    def to_bytes(texts: pa.Array) -> pa.Array:
+        if not memory.value:
+            memory.value["encode"] = text_encoder(Tokenizer.from_str(shared.value))
+        return _serialized(memory.value["encode"](texts), end_id, id_bytes)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    dictionary = _train_dictionary(texts, serializer, dictionary_bytes, dictionary_documents)
+    dictionary = _train_dictionary(texts, to_bytes, dictionary_bytes, dictionary_documents)
     digest, encoded = hashlib.sha256(dictionary).hexdigest(), base64.b64encode(dictionary).decode()
     manifest = Manifest(id_bytes, end_id, digest, encoded)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            yield from _write_shard(chain([first], batches), root, manifest, serializer(), level)
+            yield from _write_shard(chain([first], batches), root, manifest, to_bytes, level)
 
     # The scanning task's number only splits up a mass of identical rows.
     ties = {"text_hash": F.xxhash64("text"), "task": F.spark_partition_id()}
@@ -217,9 +218,8 @@ def _serialized(ids: pa.ListArray, end_id: int, id_bytes: int) -> pa.Array:
     return binary_array(ended, bounds_of(sizes + 1))
 
 
-def _train_dictionary(texts: DataFrame, serializer: Callable, size: int, documents: int) -> bytes:
+def _train_dictionary(texts: DataFrame, to_bytes: Callable, size: int, documents: int) -> bytes:
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_bytes = serializer()
         return (pa.record_batch({"ids": to_bytes(rows["text"])}) for rows in text_slices(batches))
 
     short = texts.select("text").where(F.octet_length("text") <= _SHORT_DOCUMENT_BYTES)
