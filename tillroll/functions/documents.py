@@ -15,8 +15,9 @@ from tillroll.functions.numbers import coerce_number
 from tillroll.functions.times import epoch_millis_to_timestamp
 
 _JSON_WHITE_SPACE = " \t\r\n"
-# A key and a number that the parser would round to a double, for its exponent or its many digits.
-_ROUNDED_NUMBER = r'"(?<!\\")(\w++)"\s*+:\s*+(-?[0-9.]++[eE][+-]?[0-9]++|-?[0-9.]{39,}+)'
+# A value that the parser would round to a double, for its exponent or its many digits.
+_ROUNDED_NUMBER = r":\s*+(-?[0-9](?:[0-9.]*+[eE][+-]?[0-9]++|[0-9.]{38,}+))"
+_KEY = r'"(?<!\\")(\w++)"\s*+'
 _AS_WRITTEN = " as written\u2063"
 
 
@@ -120,7 +121,8 @@ def parse_document(line: ColumnOrName, exact_numbers: bool = False) -> Column:
     seal = F.hash(line).cast("string")
     text = line
     if exact_numbers:
-        text = F.regexp_replace(line, _ROUNDED_NUMBER, f'$0,"$1{_AS_WRITTEN}":"$2"')
+        doubled = F.regexp_replace(line, _KEY + _ROUNDED_NUMBER, f'$0,"$1{_AS_WRITTEN}":"$2"')
+        text = F.when(line.rlike(_ROUNDED_NUMBER), doubled).otherwise(line)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     opens_object = F.btrim(line, F.lit(_JSON_WHITE_SPACE)).startswith("{")
     candidate = F.array(F.when(opens_object, parsed))

@@ -5,28 +5,30 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions import ColumnOrName, as_column
+from tillroll.functions import ColumnOrName, as_column, let
 from tillroll.schemas import NUMBER, WHOLE
 
-_MANTISSA = r"^ *[+-]?(?=\.?[0-9])0*+([0-9]*+)(?:\.(0*+)([0-9]*+))?"
-_EVERYDAY_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9])? *\z"
-_ANY_NUMBER = _MANTISSA + r"[eE]([+-]?[0-9]++) *\z"
+_EVERYDAY_NUMBER = r"^[+-]?[0-9]++(?:\.[0-9]*+)?\z"
+# Its groups are the whole part and the fraction's leading zeros, other digits and the exponent.
+_ANY_NUMBER = (
+    r"^ *[+-]?(?=\.?[0-9])0*+([0-9]*+)(?:\.(0*+)([0-9]*+))?(?:[eE]([+-]?[0-9]++))? *\z"
+)
 _SHORT_DIGITS = r"^[0-9]{1,9}\z"
 
 
 def coerce_number(text: ColumnOrName) -> Column:
     """Decimal text as a number with ten places; ``NaN``, ``$4.50``, ``4,50`` and such give null."""
     everyday = F.regexp_extract(text, _EVERYDAY_NUMBER, 0).try_cast(NUMBER)
-    return F.coalesce(everyday, _with_any_exponent(text))
+    return F.coalesce(everyday, let(as_column(text), _in_any_notation))
 
 
-def _with_any_exponent(text: ColumnOrName) -> Column:
+def _in_any_notation(text: Column) -> Column:
     """Zero, underflow and overflow are settled first: rescaling 1e-999999999 would stall a task."""
     number, whole, zeros, fraction, exponent = (
         F.regexp_extract(text, _ANY_NUMBER, group) for group in range(5)
     )
     point = F.when(whole != "", F.length(whole)).otherwise(-F.length(zeros))
-    magnitude = point + exponent.try_cast("double")
+    magnitude = point + F.coalesce(exponent.try_cast("double"), F.lit(0))
     vanishes = (F.concat(whole, fraction) == "") | (magnitude < -NUMBER.scale)
     fits = magnitude <= NUMBER.precision - NUMBER.scale
     return F.when(number != "", F.when(vanishes, "0").when(fits, number)).try_cast(NUMBER)
