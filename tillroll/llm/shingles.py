@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import (
     binary_array,
-    bounds_of,
     find_sorted,
     flat_bytes,
     list_array,
