@@ -93,11 +93,12 @@ class JaccardJoin:
         ``component_size`` its number of rows. Rows are grouped by their texts alone, so repeated
         rows fall together, and rows that only share an id do not. No rows give no rows.
         """
-        return self._grouped_rows().select(
+        return self.grouped_rows().select(
             "row.doc_id", "n_shingles", "component_id", "component_size"
         )
 
-    def _grouped_rows(self) -> DataFrame:
+    def grouped_rows(self) -> DataFrame:
+        """:meth:`components` by ``row`` key, and whether the row ``leads`` its group."""
         blank = F.col("set_id").isNull()
         grouped = join_lookup(self.members, self._groups(), "set_id", "left")
         rows = grouped.withColumn("group", F.coalesce("group", "set_id"))
@@ -243,14 +244,20 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     hash of the text, then to the lower values of the other columns, so repeated rows become one.
     Texts without words link with nothing and stay. ``options`` are those of :meth:`JaccardJoin.of`.
     """
-    rows = JaccardJoin.of(docs, **options)._grouped_rows()
-    leaders = materialize(rows.where("leads").groupBy("row").count())
-    copies = unused_name("_copies", docs)
-    counted = with_findings(docs, leaders, lambda leader: {copies: leader["count"]})
+    keys = (
+        JaccardJoin.of(docs, **options)
+        .grouped_rows()
+        .groupBy("row", "leads")
+        .agg(F.count("*").alias("copies"))
+    )
+    # Most rows simply stay. Only the others are joined, and Spark can often broadcast those.
+    exceptions = materialize(keys.where("NOT leads OR copies > 1"))
+    leads = unused_name("_leads", docs)
+    judged = with_findings(docs, exceptions, lambda exception: {leads: exception["leads"]})
     single, repeated = (
-        counted.where(test).drop(copies) for test in (F.col(copies) == 1, F.col(copies) > 1)
+        judged.where(test).drop(leads) for test in (F.col(leads).isNull(), F.col(leads))
     )
-    if leaders.where(F.col("count") > 1).isEmpty():
+    if exceptions.where("leads").isEmpty():
         return single
     whole = repeated.select(row_key().alias("row"), F.struct("*").alias("columns"))
     best = whole.groupBy("row").agg(F.min_by("columns", F.to_json("columns")).alias("columns"))
