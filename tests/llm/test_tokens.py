@@ -67,6 +67,22 @@ def test_encoding_chunk_by_chunk_gives_the_ids_of_whole_texts(encoders, texts):
         assert encode(pa.array(texts)).to_pylist() == list(map(by_library, texts))
 
 
+def test_code_points_of_any_unicode_version_split_as_in_tiktoken():
+    # "a" and "1" merge with the first byte of whatever follows them within one match.
+    tokens = [head + bytes([byte]) for head in (b"", b"a", b"1") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    points = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = [
+        "".join(f"a{point}\n1{point}\n" for point in points[start : start + 64])
+        for start in range(0, len(points), 64)
+    ]
+    with duckdb.connect() as database:
+        found = bpe.Codec(database, bpe.Vocabulary.from_ranks(ranks)).encode(pa.array(texts))
+    wanted = map(library_encoding(ranks).encode_ordinary, texts)
+    differing = [text[1] for text, ids, own in zip(texts, wanted, found.to_pylist()) if ids != own]
+    assert not differing
+
+
 def test_the_memory_of_chunks_stays_bounded(vocabulary, tiktoken_ids, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 200)
     known: dict = {}

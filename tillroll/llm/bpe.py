@@ -7,8 +7,10 @@ those that tiktoken gives for the same ranks. Nothing is shuffled.
 
 import base64
 import heapq
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 
 import duckdb
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,14 +80,19 @@ MAX_SQL_WORD_BYTES = 256
 _ROWS_PER_QUERY = 250_000
 # Fewer than usual, which leaves DuckDB its share of a worker's memory.
 _REMEMBERED_CHUNKS = 400_000
+_SPLIT = regex.compile(SPLIT_PATTERN)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens`` has each ``token`` and its ``bytes``; ``merges`` each ``pair`` that makes one."""
+    """``tokens`` has each ``token`` and its ``bytes``; ``merges`` each ``pair`` that makes one.
+
+    The ``unassigned`` letters and digits count as symbols when a text is split.
+    """
 
     tokens: pa.Table
     merges: pa.Table
+    unassigned: str
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int]) -> "Vocabulary":
@@ -100,6 +108,7 @@ class Vocabulary:
         return cls(
             pa.table({"token": ids, "bytes": pa.array(list(ranks), pa.binary())}),
             pa.table({"pair": pa.array(list(merges), pa.int64()), "merged": merged}),
+            _unassigned_in_tiktoken(),
         )
 
     @classmethod
@@ -109,6 +118,19 @@ class Vocabulary:
         return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
+@cache
+def _unassigned_in_tiktoken() -> str:
+    """The letters and digits that ``regex`` knows from a later Unicode version than tiktoken's."""
+    is_known = regex.compile(r"[\p{L}\p{N}]").match
+    known = "".join(filter(is_known, map(chr, range(sys.maxunicode + 1))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    # An encoding skips whatever its pattern does not match.
+    symbols = tiktoken.Encoding(
+        "symbols", pat_str=r"[^\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={}
+    )
+    return bytes(symbols.encode_ordinary(known)).decode()
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``ids`` of each text. There are no special tokens; their spelling is ordinary text.
 
@@ -169,7 +191,7 @@ class Codec:
         database.from_arrow(vocabulary.tokens).select("token, hex(bytes) hex").create("vocabulary")
         database.execute("INSERT INTO vocabulary VALUES (?, '')", [_FILLER])
         self._byte_tokens = self._look_up(pa.array([bytes([n]) for n in range(256)])).to_numpy()
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._unassigned = frozenset(vocabulary.unassigned)
         self._merges: dict[int, int] = {}
         self.encode = ChunkEncoder(self._encode_chunks, known_chunks, _REMEMBERED_CHUNKS)
 
@@ -189,6 +211,12 @@ class Codec:
                 decoded[document] = spelled
         return pa.array(decoded, pa.binary())
 
+    def _split(self, chunk: str) -> list[str]:
+        if chunk.isascii() or self._unassigned.isdisjoint(chunk):
+            return _SPLIT.findall(chunk)
+        masked = "".join("?" if character in self._unassigned else character for character in chunk)
+        return [chunk[match.start() : match.end()] for match in _SPLIT.finditer(masked)]
+
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         matches = list(map(self._split, chunks))
         words = pa.array(list(chain.from_iterable(matches)), pa.binary()).dictionary_encode()
