@@ -1,5 +1,6 @@
 import re
 import textwrap
+from itertools import accumulate
 from random import Random
 
 from tests.llm.support import ODD_ROWS, assert_extras_pass_through, assert_rows, documents, prose
@@ -27,6 +28,16 @@ def test_reworded_several_and_absent_notices(spark):
             ["CC-BY-NC-4.0", "ISC"],
             "restricted",
         ),
+        "This little tool is released under the MIT License and comes with no support at all": (
+            ["MIT"],
+            "permissive",
+        ),
+        "<p>Copyright 2020 the makers, all rights reserved, printed on good paper</p>": (
+            ["All-Rights-Reserved"],
+            "proprietary",
+        ),
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */ int main(void)": (["GPL-2.0"], "copyleft"),
+        "SPDX-License-Identifier: Example": ([], None),
         "Released under the Example License.": ([], None),
         "They read the MIT license aloud and were released under guard.": ([], None),
     }
@@ -42,9 +53,11 @@ def test_size_bounds_lose_no_passage_that_comparing_all_would_find(spark):
         return set(zip(words, words[1:]))
 
     def best_dice(text: str) -> float | None:
-        lines, template = text.split("\n"), bigrams(wording)
-        runs = (lines[start:end] for end in range(len(lines) + 1) for start in range(end))
-        sets = (bigrams(" ".join(run).split()) for run in runs)
+        words, template = text.split(), bigrams(wording)
+        breaks = {0, *accumulate(len(line.split()) for line in text.split("\n"))}
+        starts = breaks | {at for at in range(len(words)) if words[at : at + 2] == wording[:2]}
+        ends = breaks | {at + 2 for at in range(len(words)) if words[at : at + 2] == wording[-2:]}
+        sets = (bigrams(words[start:end]) for start in starts for end in ends)
         best = max(2 * len(own & template) / (len(own) + len(template)) for own in sets)
         return best if best >= 0.7 else None
 

@@ -46,10 +46,12 @@ class Template(NamedTuple):
 
 
 def default_templates() -> list[Template]:
-    """One-line notices for each licence, and the full texts and headers in ``license_texts``."""
+    """Each licence's one-line notices and SPDX tag, and its longer text in ``license_texts``."""
     templates = [Template("All-Rights-Reserved", "proprietary", "All rights reserved.")]
     for name, (category, *titles) in _LICENSES.items():
         wordings = [f"{opening} {title}." for opening in _OPENINGS for title in titles]
+        # Without the leading "SPDX", the words that all tags share are too few to match alone.
+        wordings.append(f"License-Identifier: {name}")
         if name.startswith("CC-BY"):
             terms = "-".join(_COMMONS_TERMS[part] for part in name.split("-")[1:-1])
             title = f"a Creative Commons {terms} 4.0 International License"

@@ -1,9 +1,11 @@
 """Finding licence notices and texts by their Dice coefficient with templates, over word bigrams.
 
-A notice is usually a small part of its document, so *passages* are compared: runs of whole lines or
-sentences. Two sets can reach a coefficient t only if the smaller has t / (2 - t) of the larger's
-size. That bound first rules out the templates of which a whole document holds too few bigrams, and
-then, for the few that are left, the passages that are too short or too long.
+A notice is usually a small part of its document, so *passages* are compared. One begins with a
+line, a sentence or the template's first two words, and ends with a line, a sentence or its last two.
+
+Two sets can reach a coefficient t only if the smaller has t / (2 - t) of the larger's size. That
+bound first rules out the templates of which a whole document holds too few bigrams, and then, for
+the few that are left, the passages that are too short or too long.
 
 The scan is one built-in expression for each row, without a shuffle.
 """
@@ -23,7 +25,7 @@ from tillroll.sources.literals import literal_rows
 MAX_TEMPLATE_CHARACTERS = 2_000_000
 _TEMPLATES_TYPE = (
     "array<struct<license: string, category: string, bigrams: array<string>, "
-    "fewest: int, most: int>>"
+    "opening: string, closing: string, fewest: int, most: int>>"
 )
 
 
@@ -74,6 +76,8 @@ def _prepare(spark: SparkSession, templates: Sequence[Template], percent: int) -
             "license": name,
             "category": category,
             "bigrams": sorted(set(bigrams)),
+            "opening": bigrams[0],
+            "closing": bigrams[-1],
             "fewest": -(-len(set(bigrams)) * percent // (200 - percent)),
             "most": len(bigrams) * (200 - percent) // percent,
         }
@@ -124,8 +128,11 @@ def _passages(text: Column, template: Column, percent: int) -> Column:
         return F.transform(F.sequence(start, start + count - 1), lambda at: F.get(bigrams, at))
 
     def may_start(start: Column) -> Column:
-        longest = span(start, template["most"])
-        return breaks[start] & let(longest, lambda own: _holds_enough(own, template))
+        opens = breaks[start] | (bigrams[start] == template["opening"])
+        return opens & let(span(start, template["most"]), lambda own: _holds_enough(own, template))
+
+    def may_end(last: Column) -> Column:
+        return F.get(breaks, last + 2) | (F.get(bigrams, last) == template["closing"])
 
     def dice(own: Column) -> Column:
         shared = F.size(F.array_intersect(template["bigrams"], own))
@@ -134,7 +141,7 @@ def _passages(text: Column, template: Column, percent: int) -> Column:
     def from_start(start: Column) -> Column:
         sizes = F.sequence(template["fewest"], template["most"])
         return F.transform(
-            F.filter(sizes, lambda count: F.get(breaks, start + count + 1)),
+            F.filter(sizes, lambda count: may_end(start + count - 1)),
             lambda count: record(
                 start=start,
                 end=start + count + 1,
