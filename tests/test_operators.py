@@ -222,3 +222,20 @@ def test_flatten_structs_keeps_arrays_whole(spark):
         "SELECT named_struct('b', named_struct('c.d', 1), 'e', array(2)) AS `a.z`, 3 AS f"
     )
     assert flatten_structs(nested).first().asDict() == {"a.z.b.c.d": 1, "a.z.e": [2], "f": 3}
+
+
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_tied_leaders_are_all_kept_and_stay_in_their_tasks(spark, k):
+    number = F.col("id")
+    rows = spark.range(0, 6_000, numPartitions=6).select(
+        F.when(number % 10 > 0, "hot").alias("group"),
+        F.when(number % 7 > 0, number % 2).alias("score"),
+        "id",
+    )
+    rank = F.dense_rank().over(Window.partitionBy("group").orderBy(F.desc_nulls_last("score")))
+    wanted = rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    leaders = ranking.top_ranks_per_group(rows, ["group"], "score", k)
+    assert leaders.dtypes == wanted.dtypes
+    assert Counter(leaders.collect()) == Counter(wanted.collect())
+    per_task = Counter(leaders.select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) <= 1_000

@@ -34,10 +34,13 @@ def top_ranks_per_group(
 ) -> DataFrame:
     """The rows ranked ``k`` or better in their group. Ties share a rank, without gaps.
 
-    Spark applies the limit in every task before the shuffle, so only contenders are moved.
+    Only the distinct values are ranked, and each task sends its best ``k`` of a group, so rows that
+    tie never gather in one task. ``rows`` is read twice, as in :func:`rank_within`.
     """
-    rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(measure)))
-    return rows.withColumn(name, rank).where(F.col(name) <= k)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(measure)))
+    values = rows.select(*keys, measure).distinct()
+    leading = values.withColumn(name, rank).where(F.col(name) <= k)
+    return join_groups(rows, leading, [*keys, measure])
 
 
 def rank_within(

@@ -65,7 +65,7 @@ def brand_rank_month_over_month(
     latest, earliest = (F.lit(months[end] if months else None).cast("date") for end in (0, -1))
     before = F.add_months(latest, -1) if strict_previous else earliest
 
-    scans = _scans_per_brand(warehouse, lines, "receipts")
+    scans = materialize(_scans_per_brand(warehouse, lines, "receipts"))
     leaders = top_ranks_per_group(scans, [SCAN_MONTH], "scans", k)
     ranks = pivot_periods(
         leaders, "brand_name", SCAN_MONTH, "rank", {"current_rank": latest, "previous_rank": before}
