@@ -83,9 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all the stages."""
     *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir)
-    with ExitStack() as intermediate:
+    with ExitStack() as stored:
         for stage in earlier:
-            docs = intermediate.enter_context(temporarily_materialized(stage(spark, docs, sf_dir)))
+            # A stage's stored input is removed as soon as its output is written.
+            with stored.pop_all():
+                docs = stored.enter_context(temporarily_materialized(stage(spark, docs, sf_dir)))
         return materialize(last(spark, docs, sf_dir))
 
 
