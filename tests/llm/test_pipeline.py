@@ -10,6 +10,7 @@ from tests.llm.support import ODD_ROWS, assert_extras_pass_through, documents, p
 from tests.support import bag, tuples
 from tillroll.llm import bpe, queries
 from tillroll.session import attempt_all
+from tillroll.sources import filesystem
 from tillroll.sources.literals import literal_rows
 from tillroll.sources.scratch import materialize
 
@@ -60,6 +61,21 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder_of):
     ]
 
 
+def test_a_run_keeps_one_stage_on_disk_at_a_time(spark, folder_of, monkeypatch):
+    inputs, present = [], []
+
+    def note_inputs(spark, docs, folder):
+        inputs.append(docs.inputFiles()[0])
+        present.append([filesystem.exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("note_inputs", note_inputs)] * 4)
+    result = corpus_pipeline.run(spark, folder_of([(1, "some text")]))
+    assert tuples(result, "doc_id", "text") == [(1, "some text")]
+    assert present[-1] == [True, False, False, True]
+    assert [filesystem.exists(spark, path) for path in inputs] == [True, False, False, False]
+
+
 def test_empty_tables_give_empty_results(spark, folder_of):
     folder = folder_of([])
     jobs = [
