@@ -87,6 +87,19 @@ def test_a_hot_key_is_salted_where_spark_would_not_split_it(spark, hot_rows, how
         assert_same_rows(joined, rows.join(table, "key", how))
 
 
+def test_rows_without_a_key_do_not_gather_in_one_task(spark, hot_rows):
+    rows, table = hot_rows.replace(0, None, "key"), spark.range(3_000).toDF("key")
+    shuffled_as_is = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, shuffled_as_is):
+        joined = joins.left_join_many(rows, table, "key")
+        assert max(bag(joined, F.spark_partition_id()).values()) < rows.count() / 6
+        assert_same_rows(joined, rows.join(table, "key", "left"))
+
+
 def test_very_many_partitions_hide_hot_keys_from_an_untuned_session(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
         assert spark_splits_hot_keys(spark)
