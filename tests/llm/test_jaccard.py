@@ -118,6 +118,29 @@ def test_texts_that_only_share_a_long_boilerplate_do_not_meet_each_other(spark):
     assert 0 < entries.agg(F.sum("partners")).first()[0] < 50 * len(rows)
 
 
+def test_an_ngram_costs_the_same_few_bytes_however_many_tasks_share_them(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 24)) for n in range(300)])
+    sizes, deal = [], type(docs).repartitionById
+
+    def measure_and_deal(postings, *args):
+        packed = sum(F.octet_length(name) for name, kind in postings.dtypes if kind == "binary")
+        sizes.append(postings.agg(F.sum(packed)).first()[0])
+        return deal(postings, *args)
+
+    monkeypatch.setattr(type(docs), "repartitionById", measure_and_deal)
+    for shingles_per_task in (1_000, 5):
+        index_shingles(docs, 5, shingles_per_task)
+    assert sizes[0] == sizes[1] <= 12 * 300 * 20
+
+
+def test_sets_whose_ids_end_alike_get_different_numbers(spark):
+    members, _ = index_shingles(documents(spark, [(n, prose(n % 100)) for n in range(120)]), 5)
+    numbered = set(tuples(members, "set_id", "number"))
+    numbers = {number for _, number in numbered}
+    assert len(numbered) == len(numbers) == 100
+    assert min(numbers) < 128 <= max(numbers) < 256
+
+
 def test_one_row_of_each_group_stays(spark):
     near = [(3, prose(1, 90)), (2, prose(1, 90) + " more"), (None, prose(1, 90))]
     kept = drop_near_duplicates(documents(spark, [*near, *ODD_ROWS]))

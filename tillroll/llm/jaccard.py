@@ -56,10 +56,10 @@ class JaccardJoin:
         if words < 1 or fragments < 1 or not 0 < percent <= 100:
             raise ValueError("Words and fragments must be positive, and percent from 1 to 100.")
         members, pieces = index_shingles(docs, words, shingles_per_task)
-        tokens = materialize(_in_global_order(pieces, percent))
+        tokens = materialize(_in_global_order(pieces, members, percent))
         quantiles = [cut / fragments for cut in range(1, fragments + 1)]
         pivots = tokens.select(_place().alias("place")).approxQuantile("place", quantiles, 0.01)
-        return cls(percent, members, tokens, pivots[:-1])
+        return cls(percent, members.drop("number"), tokens, pivots[:-1])
 
     def memberships(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``set_id``. Copies share a set."""
@@ -264,19 +264,26 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     return single.union(best.select("columns.*"))
 
 
-def _in_global_order(pieces: DataFrame, percent: int) -> DataFrame:
+def _in_global_order(pieces: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Add each token's ``rest``, the n-grams from it to its set's end, and the set's ``rarity``.
 
     A set that shares too few n-grams with all the others together can have no link, and goes.
     """
-    own = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("token"))
+    sets = (
+        members.dropna(subset="set_id")
+        .select("number", "set_id", F.col("n_shingles").alias("size"))
+        .repartition("number")
+        .distinct()
+    )
+    own = Window.partitionBy("number").orderBy(F.desc("frequency"), F.desc("token"))
     so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     familiar = F.round(F.col("weight") * (1_000 - 1_000 / F.col("frequency"))).cast("long")
     return (
-        pieces.repartition("set_id")
-        .groupBy("set_id", "size", "token", "frequency")
+        pieces.repartition("number")
+        .groupBy("number", "token", "frequency")
         .agg(F.sum("weight").alias("weight"))
+        .join(sets.hint("merge"), "number")
         .withColumn("familiar", familiar)
         .withColumns(
             {
@@ -286,7 +293,7 @@ def _in_global_order(pieces: DataFrame, percent: int) -> DataFrame:
             }
         )
         .where(100 * F.col("shared") >= percent * F.col("size"))
-        .drop("shared", "familiar")
+        .drop("number", "shared", "familiar")
     )
 
 

@@ -3,9 +3,13 @@
 Most n-grams of a corpus occur in one text only, and the rest come in long runs that the same texts
 share. One shuffle of packed hashes finds both facts. It drops the first kind and folds each run
 into one weighted *token*, which leaves a join far less to do and changes no overlap.
+
+In a large corpus a set's n-grams all go to different tasks, and each must say whose it is. Sets
+therefore travel under short numbers, and get their ids back once the index is folded.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
 
@@ -31,14 +35,57 @@ from tillroll.sources.scratch import materialize
 SHINGLES_PER_TASK = 2_000_000
 # No n-gram beyond the commonest million can make up more than a millionth of all.
 _MAX_HOT_SHINGLES = 1_000_000
-# A set is named by its content: its size and 96 bits of its hash.
-_SET_ID = np.dtype([("size", ">u4"), ("check", "<u4"), ("hash", "<i8")])
+# Set numbers get another byte if more sets than this are likely to need a spare number.
+_LIKELY_CLASHES = 250_000
 _SETS_SCHEMA = (
     f"row {ROW_KEY_TYPE}, set_id binary, n_shingles long, "
     "repeats array<struct<shingle: long, sets: long>>"
 )
-_POSTINGS_SCHEMA = "bucket int, set_ids binary, run_lengths binary, shingles binary"
-_TOKENS_SCHEMA = "set_id binary, size long, token long, frequency long, weight long"
+_POSTINGS_SCHEMA = "bucket int, owners binary, shingles binary"
+_TOKENS_SCHEMA = "number long, token long, frequency long, weight long"
+
+
+@dataclass(frozen=True)
+class _SetNumbers:
+    """A different number of ``width`` bytes for each set, which any task can tell from its id.
+
+    It is the end of the id, less one bit. Sets for which that is the same have ``spare`` numbers
+    from the upper half of the range.
+    """
+
+    width: int
+    spare: dict[bytes, int]
+
+    @classmethod
+    def among(cls, sets: DataFrame, count: int) -> "_SetNumbers":
+        """The numbers for a ``set_id`` column of at most ``count`` distinct values."""
+        needed = max(count, count**2 // _LIKELY_CLASHES)
+        width = min(needed.bit_length() // 8 + 1, 7)
+        end = F.conv(F.hex(F.substring("set_id", -width, width)), 16, 10).cast("long")
+        clashing = (
+            sets.groupBy(F.shiftright(end, 1))
+            .agg(F.collect_set("set_id").alias("set_ids"))
+            .where(F.size("set_ids") > 1)
+            .select(F.explode("set_ids"))
+            .toArrow()
+        )
+        spare = enumerate(sorted(clashing.column(0).to_pylist()), 256**width // 2)
+        return cls(width, {set_id: number for number, set_id in spare})
+
+    def of(self, set_ids: Iterable[bytes]) -> np.ndarray:
+        numbers = (
+            self.spare.get(set_id, int.from_bytes(set_id[-self.width :], "big") >> 1)
+            for set_id in set_ids
+        )
+        return np.fromiter(numbers, np.int64)
+
+    def packed(self, numbers: np.ndarray) -> np.ndarray:
+        digits = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, : self.width]
+        return digits.flatten().view(f"V{self.width}")
+
+    def unpacked(self, content: bytearray) -> np.ndarray:
+        digits = np.frombuffer(content, np.uint8).reshape(-1, self.width)
+        return np.pad(digits, ((0, 0), (0, 8 - self.width))).ravel().view("<i8")
 
 
 def index_shingles(
@@ -47,15 +94,16 @@ def index_shingles(
     """Each row's set, and the tokens that each distinct set shares with others.
 
     The first result has ``row, set_id, n_shingles``, with a null id for an empty set. The second
-    has ``set_id, size, token, frequency, weight``: the set holds ``weight`` n-grams that all lie in
-    the same ``frequency`` sets. One token may come in several rows, whose weights add up.
+    has ``number, token, frequency, weight``: the set holds ``weight`` n-grams that all lie in the
+    same ``frequency`` sets. One token may come in several rows, whose weights add up. The first
+    result also has each set's ``number``.
 
     The texts are scanned twice. The first scan sizes the shuffle and finds the n-grams that are too
     common for one task. The second sends those by their set, and all others by their own hash.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
     sets = materialize(texts.mapInArrow(lambda rows: _describe_sets(rows, width), _SETS_SCHEMA))
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    total, count = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("set_id")).first()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, ceil(total / shingles_per_task))
 
@@ -70,16 +118,22 @@ def index_shingles(
         .sort_by("shingle")
     )
     hot = spark.sparkContext.broadcast([column.to_numpy() for column in commonest.columns])
+    numbers = spark.sparkContext.broadcast(_SetNumbers.among(sets, count))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _deal_postings(batches, width, buckets, hot.value[0])
+        return _deal_postings(batches, width, buckets, numbers.value, hot.value[0])
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _fold_postings(batches, *hot.value)
+        return _fold_postings(batches, numbers.value, *hot.value)
+
+    @F.arrow_udf("long")
+    def number(set_ids: pa.Array) -> pa.Array:
+        found = numbers.value.of(set_ids.fill_null(b"").to_pylist())
+        return pa.array(found, mask=set_ids.is_null().to_numpy(zero_copy_only=False))
 
     postings = texts.select("text").mapInArrow(deal, _POSTINGS_SCHEMA)
     tokens = postings.repartitionById(buckets, "bucket").mapInArrow(fold, _TOKENS_SCHEMA)
-    return sets.drop("repeats"), tokens
+    return sets.drop("repeats").withColumn("number", number("set_id")), tokens
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[bytes | None, np.ndarray]]:
@@ -93,6 +147,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[bytes | None, np
             own = window_hashes(words[start:end], max(end - start, 1))
         own = np.sort(own.view(np.int64))
         own = own[run_starts(own)]
+        # A set is named by its content: its size and 96 bits of its hash.
         set_id = len(own).to_bytes(4, "big") + xxhash.xxh3_128_digest(own)[:12]
         yield set_id if len(own) else None, own
 
@@ -114,67 +169,83 @@ def _describe_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
         )
 
 
+def _scattered(numbers: np.ndarray) -> np.ndarray:
+    """A different 64-bit hash for each set number, and never zero (SplitMix64)."""
+    bits = (numbers.view(np.uint64) + 1) * np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ bits >> 31).view(np.int64)
+
+
 def _deal_postings(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: np.ndarray
+    batches: Iterator[pa.RecordBatch],
+    width: int,
+    buckets: int,
+    numbers: _SetNumbers,
+    hot: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """A row for each slice and bucket, with a run of n-grams for each set not yet sent."""
+    """A row for each slice and bucket: the n-grams of the sets not yet sent, and their owners."""
     sent: set[bytes | None] = {None}
     for rows in text_slices(batches):
         new = {key: own for key, own in shingle_sets(rows["text"], width) if key not in sent}
         if not new:
             continue
         sent.update(new)
-        set_ids, shingles = np.frombuffer(b"".join(new), _SET_ID), np.concatenate([*new.values()])
-        owner = np.repeat(np.arange(len(new)), set_ids["size"])
-        route = np.where(find_sorted(hot, shingles) >= 0, set_ids["hash"][owner], shingles)
+        shingles = np.concatenate([*new.values()])
+        owner = np.repeat(numbers.of(new), [len(own) for own in new.values()])
+        route, is_hot = shingles.copy(), find_sorted(hot, shingles) >= 0
+        route[is_hot] = _scattered(owner[is_hot])
         bucket = (route.view(np.uint64) % buckets).astype(np.min_scalar_type(buckets))
 
         order = np.argsort(bucket, kind="stable")
-        bucket, owner = bucket[order], owner[order]
-        runs = np.flatnonzero(run_starts(bucket) | run_starts(owner))
+        bucket = bucket[order]
         edges = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
-        run_edges = np.searchsorted(runs, edges)
-        run_lengths = np.diff(runs, append=len(bucket)).astype(np.int32)
         yield pa.record_batch(
             {
                 "bucket": bucket[edges[:-1]].astype(np.int32),
-                "set_ids": binary_array(set_ids[owner[runs]], run_edges),
-                "run_lengths": binary_array(run_lengths, run_edges),
+                "owners": binary_array(numbers.packed(owner[order]), edges),
                 "shingles": binary_array(shingles[order], edges),
             }
         )
 
 
-def _unpack_postings(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
-    """A bucket's distinct set ids, its sorted n-grams, and the number of the set that has each."""
-    kinds = {"set_ids": _SET_ID, "run_lengths": np.int32, "shingles": np.int64}
-    packed = {name: bytearray() for name in kinds}
+def _unpack_postings(
+    batches: Iterator[pa.RecordBatch], numbers: _SetNumbers
+) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket's sorted n-grams, and the number of the set that has each."""
+    packed = {"owners": bytearray(), "shingles": bytearray()}
     for batch in batches:
         for name, content in packed.items():
             content += flat_bytes(batch[name])[0].data
-    run_ids, run_lengths, shingles = (np.frombuffer(packed.pop(n), kinds[n]) for n in kinds)
+    owner = numbers.unpacked(packed.pop("owners"))
+    shingles = np.frombuffer(packed.pop("shingles"), np.int64)
 
-    numbered = binary_array(run_ids, np.arange(len(run_ids) + 1)).dictionary_encode()
-    numbers = numbered.indices.to_numpy()
-    # Several tasks may have sent one set. Numbers rise with each set's first appearance.
-    first = run_starts(np.maximum.accumulate(numbers))
-    shingles = shingles[np.repeat(first, run_lengths)]
+    # Several tasks may have sent one set, each as the same run of rising n-grams.
+    starts = run_starts(owner)
+    starts[1:] |= shingles[1:] <= shingles[:-1]
+    runs = np.flatnonzero(starts)
+    first = np.zeros(len(runs), bool)
+    first[np.unique(owner[runs], return_index=True)[1]] = True
+    kept = np.repeat(first, np.diff(runs, append=len(owner)))
+    shingles, owner = shingles[kept], owner[kept]
     order = np.argsort(shingles)
-    owner = np.repeat(numbers[first], run_lengths[first])
-    return run_ids[first], shingles[order], owner[order]
+    return shingles[order], owner[order]
 
 
 def _fold_postings(
-    batches: Iterator[pa.RecordBatch], hot: np.ndarray, hot_frequencies: np.ndarray
+    batches: Iterator[pa.RecordBatch],
+    numbers: _SetNumbers,
+    hot: np.ndarray,
+    hot_frequencies: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
     """Name each shared n-gram by the sum of its sets' hashes, and count those of one name."""
-    set_ids, shingles, owner = _unpack_postings(batches)
+    shingles, owner = _unpack_postings(batches, numbers)
     starts = run_starts(shingles)
     shared = ~(starts & np.roll(starts, -1)) | (find_sorted(hot, shingles) >= 0)
     shingles, owner, starts = shingles[shared], owner[shared], np.flatnonzero(starts[shared])
 
     holders = np.diff(starts, append=len(shingles))
-    token, frequency = np.add.reduceat(set_ids["hash"][owner], starts), holders.copy()
+    token, frequency = np.add.reduceat(_scattered(owner), starts), holders.copy()
     # This task sees only some of the sets of a hot n-gram, so that stays a token of its own.
     place = find_sorted(hot, shingles[starts])
     is_hot = place >= 0
@@ -187,11 +258,9 @@ def _fold_postings(
     kept = np.flatnonzero(weight[shingle])
     kept = kept[np.argsort(owner[kept], kind="stable")]
     for rows in np.array_split(kept, len(kept) // 100_000 + 1):
-        own = set_ids[owner[rows]]
         yield pa.record_batch(
             {
-                "set_id": binary_array(own, np.arange(len(own) + 1)),
-                "size": own["size"].astype(np.int64),
+                "number": owner[rows],
                 "token": token[shingle[rows]],
                 "frequency": frequency[shingle[rows]],
                 "weight": weight[shingle[rows]],
